@@ -1,0 +1,260 @@
+"""Classical duplicate classifiers on Spark ML.
+
+Every ``fit_*`` function takes train rows with ``inputs`` and ``is_duplicate`` and returns a
+``PipelineModel``, which ``score`` applies and ``save_model`` stores.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LinearSVC,
+    LogisticRegression,
+    NaiveBayes,
+    RandomForestClassifier,
+)
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pairwright.functions.randomness import DEFAULT_SEED, uniform
+from pairwright.operators.partitioning import run_side_by_side
+from pairwright.operators.scaling import fit_standardiser
+from pairwright.operators.splits import with_folds
+from pairwright.sources.storage import find_paths, join_path, materialise, write_new_file
+
+Fit = Callable[..., PipelineModel]
+
+N_FOLDS = 3
+# Spark's trees go no deeper than this.
+DEEPEST_TREE = 30
+# A forest must fit into the memory of every executor. Up to this many train rows a leaf may hold
+# a single one; beyond that, leaves grow in proportion so that the trees do not.
+MAX_LEAVES_PER_TREE = 1_000_000
+
+_TREES_PER_GROVE = 25
+_GROVES_SIDE_BY_SIDE = 4
+_COLUMNS = {"featuresCol": "inputs", "labelCol": "is_duplicate"}
+# A model's last stages write the weights of both classes to columns that start with this name.
+_VOTES = "votes"
+_SAVED_MARKER = "_SAVED"
+
+
+def fit_logistic_regression(train: DataFrame, c: float = 1.0, max_iter: int = 1000) -> PipelineModel:
+    """Minimise ``c`` times the summed log loss plus half the squared norm of the weights."""
+    return fit_elastic_net(train, 1 / (c * _checked_size(train)), 0.0, max_iter, tolerance=1e-8)
+
+
+def fit_elastic_net(
+    train: DataFrame, alpha: float, l1_ratio: float, max_iter: int = 1000, tolerance: float = 1e-5
+) -> PipelineModel:
+    """Minimise the mean log loss plus ``alpha`` times a mix of L1 and L2 on the unscaled weights."""
+    estimator = LogisticRegression(
+        **_COLUMNS,
+        probabilityCol=_VOTES,
+        predictionCol="",
+        regParam=alpha,
+        elasticNetParam=l1_ratio,
+        standardization=False,
+        maxIter=max_iter,
+        tol=tolerance,
+    )
+    return PipelineModel([estimator.fit(train)])
+
+
+def fit_naive_bayes(train: DataFrame) -> PipelineModel:
+    """Gaussian naive Bayes; every variance is raised by 1e-9 times the largest overall one."""
+    _checked_size(train)
+    estimator = NaiveBayes(**_COLUMNS, probabilityCol=_VOTES, predictionCol="", modelType="gaussian")
+    return PipelineModel([estimator.fit(train)])
+
+
+def fit_linear_svm(train: DataFrame, c: float = 1.0, max_iter: int = 100) -> PipelineModel:
+    """Minimise ``c`` times the summed hinge loss plus half the squared norm of the weights.
+
+    The model decides by the sign of its margin, and needs ``calibrated`` to give probabilities.
+    """
+    estimator = LinearSVC(
+        **_COLUMNS,
+        predictionCol="verdict",
+        regParam=1 / (c * _checked_size(train)),
+        standardization=False,
+        maxIter=max_iter,
+    )
+    return PipelineModel([estimator.fit(train)])
+
+
+def fit_random_forest(
+    train: DataFrame,
+    n_trees: int = 100,
+    max_depth: int | None = None,
+    min_split_rows: int = 2,
+    min_leaf_rows: int = 1,
+    bootstrap: bool = True,
+    seed: int = DEFAULT_SEED,
+) -> PipelineModel:
+    """A random forest, grown as several groves side by side whose votes are added up.
+
+    Spark shuffles one histogram per node and partition, which dominates for deep trees. Groves
+    keep as many tasks busy on a quarter of the partitions, so they shuffle a quarter as much.
+    Spark limits only the size of leaves, so ``min_split_rows`` asks for half as many in each.
+    """
+    smallest_leaf = max(
+        min_leaf_rows,
+        math.ceil(min_split_rows / 2),
+        math.ceil(_checked_size(train) / MAX_LEAVES_PER_TREE),
+    )
+    merged = train.coalesce(math.ceil(train.rdd.getNumPartitions() / _GROVES_SIDE_BY_SIDE))
+
+    def grow(first_tree: int):
+        return RandomForestClassifier(
+            **_COLUMNS,
+            rawPredictionCol=f"{_VOTES}_from_{first_tree}",
+            probabilityCol="",
+            predictionCol="",
+            numTrees=min(_TREES_PER_GROVE, n_trees - first_tree),
+            maxDepth=max_depth or DEEPEST_TREE,
+            minInstancesPerNode=smallest_leaf,
+            featureSubsetStrategy="sqrt",
+            bootstrap=bootstrap,
+            cacheNodeIds=True,
+            seed=_spread_seed(seed, first_tree),
+        ).fit(merged)
+
+    groves = run_side_by_side(train.sparkSession, grow, range(0, n_trees, _TREES_PER_GROVE))
+    return PipelineModel(groves)
+
+
+def fit_boosted_trees(
+    train: DataFrame,
+    n_rounds: int = 100,
+    learning_rate: float = 0.1,
+    max_depth: int = 6,
+    row_share: float = 1.0,
+    input_share: float = 1.0,
+    min_gain: float = 0.0,
+    seed: int = DEFAULT_SEED,
+) -> PipelineModel:
+    """Gradient-boosted trees for logistic loss.
+
+    ``input_share`` is sampled per split. ``min_gain`` is a gain in summed loss; Spark compares
+    gains per row, so it gets the value that is equivalent at the root.
+    """
+    estimator = GBTClassifier(
+        **_COLUMNS,
+        predictionCol="",
+        maxIter=n_rounds,
+        stepSize=learning_rate,
+        maxDepth=max_depth,
+        subsamplingRate=row_share,
+        featureSubsetStrategy=str(float(input_share)),
+        minInfoGain=min_gain / _checked_size(train),
+        seed=seed,
+    )
+    return PipelineModel([estimator.fit(train).setProbabilityCol(_VOTES)])
+
+
+def standardised(fit: Fit) -> Fit:
+    """Wrap ``fit`` so that it sees inputs standardised with the train rows' mean and deviation."""
+
+    def fit_standardised(train: DataFrame, **settings) -> PipelineModel:
+        standardiser = fit_standardiser(train, "inputs")
+        return PipelineModel([*standardiser.stages, *fit(standardiser.transform(train), **settings).stages])
+
+    return fit_standardised
+
+
+def calibrated(fit: Fit) -> Fit:
+    """Wrap the ``fit`` of a linear model so that a fitted sigmoid turns margins into probabilities.
+
+    The sigmoid is fitted to the margins that rows get from models of the other folds, since a
+    model's margins on its own train rows are too confident.
+    """
+
+    def fit_calibrated(train: DataFrame, **settings) -> PipelineModel:
+        folded = with_folds(train, N_FOLDS)
+
+        def fit_without(fold: int | None) -> PipelineModel:
+            *first, last = fit(folded.where(~F.col("fold").eqNullSafe(fold)), **settings).stages
+            if last.hasParam("probabilityCol"):
+                last.setProbabilityCol("")
+            margin = VectorSlicer(inputCol="rawPrediction", outputCol="margin", indices=[1])
+            return PipelineModel([*first, last, margin])
+
+        whole, *others = run_side_by_side(train.sparkSession, fit_without, [None, *range(N_FOLDS)])
+        held_out = [
+            model.transform(folded.where(F.col("fold") == fold)).select("is_duplicate", "margin")
+            for fold, model in enumerate(others)
+        ]
+        return PipelineModel([*whole.stages, _fit_sigmoid(reduce(DataFrame.union, held_out))])
+
+    return fit_calibrated
+
+
+def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Replace ``inputs`` by ``margin`` (calibrated models only), ``probability`` and ``prediction``."""
+    applied = model.transform(rows)
+    votes = [vector_to_array(name) for name in applied.columns if name.startswith(_VOTES)]
+    total = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), votes)
+    against, in_favour = F.get("total", 0), F.get("total", 1)
+    probability = in_favour / (against + in_favour)
+    verdict = F.col("verdict") if "verdict" in applied.columns else probability > 0.5
+    margin = [vector_to_array("margin")[0].alias("margin")] if "margin" in applied.columns else []
+    return applied.withColumn("total", total).select(
+        *(name for name in rows.columns if name != "inputs"),
+        *margin,
+        probability.alias("probability"),
+        verdict.cast("int").alias("prediction"),
+    )
+
+
+def score_at_random(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Like ``score``, but with a uniform random probability: the baseline for any real model."""
+    drawn = rows.drop("inputs").withColumn("probability", uniform(seed, "baseline", "id"))
+    return drawn.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+
+
+def save_model(spark: SparkSession, model: PipelineModel, location: str) -> None:
+    """Store a model, and mark it as whole once all of its stages are written."""
+    model.write().overwrite().save(location)
+    write_new_file(spark, join_path(location, _SAVED_MARKER), b"")
+
+
+def is_saved(spark: SparkSession, location: str) -> bool:
+    """Whether ``save_model`` has finished at this location."""
+    return bool(find_paths(spark, join_path(location, _SAVED_MARKER)))
+
+
+def _checked_size(train: DataFrame) -> int:
+    n, n_duplicate = train.agg(F.count("*"), F.sum("is_duplicate")).first()
+    if n_duplicate in (None, 0, n):
+        raise ValueError("training needs both duplicates and non-duplicates")
+    return n
+
+
+def _spread_seed(seed: int, first_tree: int) -> int:
+    """Spark adds partition numbers to a seed, so seeds that lie close together share samples."""
+    return seed + (first_tree << 32)
+
+
+def _fit_sigmoid(margins: DataFrame):
+    """Platt's smoothed targets, given as weights, keep the slope finite on separable margins."""
+    margins = materialise(margins)
+    n, positives = margins.agg(F.count("*"), F.sum("is_duplicate")).first()
+    label = F.col("is_duplicate")
+    target = F.when(label == 1, (positives + 1) / (positives + 2)).otherwise(1 / (n - positives + 2))
+    weighted = margins.select("margin", F.posexplode(F.array(1 - target, target)).alias("label", "weight"))
+    estimator = LogisticRegression(
+        featuresCol="margin",
+        weightCol="weight",
+        probabilityCol=_VOTES,
+        rawPredictionCol="",
+        predictionCol="",
+    )
+    return estimator.fit(weighted)
