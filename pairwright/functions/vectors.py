@@ -57,10 +57,10 @@ def constant(values: Iterable[float]) -> Column:
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Inside a task: a non-empty Arrow column of equally long vectors, one per matrix row."""
+    """Inside a task: an Arrow column of equally long vectors, one per matrix row."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwright.functions.randomness import DEFAULT_SEED
+from pairwright.models.scoring import checked_size
 from pairwright.operators.cleaning import labelled
 from pairwright.operators.partitioning import pin_for_training
-from pairwright.operators.splits import SplitRule, with_split
+from pairwright.operators.splits import TRAIN, SplitRule, part, with_split
 
 
 def array_dataset(
@@ -20,7 +21,10 @@ def array_dataset(
     Ids only identify rows; they never become an input.
     """
     rows = with_split(labelled(table), rule, seed)
-    return pin_for_training(rows.select("id", "split", "is_duplicate", inputs.alias("inputs")), "id")
+    columns = "id", "split", "is_duplicate", inputs.alias("inputs")
+    dataset = pin_for_training(rows.select(*columns), "id")
+    checked_size(part(dataset, TRAIN))
+    return dataset
 
 
 def vector_dataset(
@@ -28,8 +32,3 @@ def vector_dataset(
 ) -> DataFrame:
     """``array_dataset`` with the inputs as the vectors that Spark ML takes."""
     return array_dataset(table, array_to_vector(inputs), rule, seed)
-
-
-def part(dataset: DataFrame, *splits: str) -> DataFrame:
-    """The rows of the given splits."""
-    return dataset.where(F.col("split").isin(*splits))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pairwright.functions.randomness import DEFAULT_SEED, random_bits, uniform
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
+N_FOLDS = 3
 
 # Each counting pass looks at twelve more leading bits of the draws.
 _SHIFTS = (52, 40, 28, 16, 4, 0)
@@ -65,7 +66,7 @@ def with_split(rows: DataFrame, rule: SplitRule, seed: int = DEFAULT_SEED) -> Da
     return rows.withColumn("split", _deal(rows, stratum, random_bits(seed, "split", "id"), rule.quotas))
 
 
-def with_folds(rows: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_folds(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold``, from 0, such that the folds of a class differ by one row at most."""
 
     def quotas(sizes: Mapping[int, int]) -> Quotas:
@@ -87,6 +88,11 @@ def with_stable_split(
     return rows.withColumn("split", split)
 
 
+def part(dataset: DataFrame, *splits: str) -> DataFrame:
+    """The rows of the given splits."""
+    return dataset.where(F.col("split").isin(*splits))
+
+
 def split_sizes(rows: DataFrame) -> DataFrame:
     """Per split that has rows: their number and how many carry each label."""
     return rows.groupBy("split").agg(

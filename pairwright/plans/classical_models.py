@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from pairwright.functions.losses import log_loss
 from pairwright.functions.randomness import DEFAULT_SEED
-from pairwright.models import classical, search
-from pairwright.models.classical import Fit, calibrated, score, standardised
-from pairwright.models.datasets import part, vector_dataset
+from pairwright.models import search
+from pairwright.models.bayes import fit_naive_bayes
+from pairwright.models.datasets import vector_dataset
+from pairwright.models.linear import fit_linear_svm, fit_logistic_regression
+from pairwright.models.scoring import Fit, score, score_at_random, standardised
+from pairwright.models.trees import fit_boosted_trees, fit_random_forest
 from pairwright.operators import splits
 from pairwright.operators.cleaning import trainable
 from pairwright.operators.evaluation import probability_metrics
 from pairwright.operators.partitioning import run_side_by_side
-from pairwright.operators.splits import TEST, TRAIN, VALIDATION
+from pairwright.operators.splits import TEST, TRAIN, VALIDATION, part
 from pairwright.operators.training_tables import EMBEDDING_STORE_INPUTS, FINAL_FEATURE_INPUTS
 from pairwright.plans.features import (
     build_embedding_store,
@@ -40,11 +43,11 @@ Search = Callable[[DataFrame], search.SearchResult]
 
 # The models that ``train_on_store`` knows by name.
 STORE_MODELS: dict[str, Fit] = {
-    "random_forest": classical.fit_random_forest,
-    "logistic_regression": standardised(classical.fit_logistic_regression),
-    "linear_svm": standardised(calibrated(classical.fit_linear_svm)),
-    "boosted_trees": classical.fit_boosted_trees,
-    "gaussian_naive_bayes": standardised(classical.fit_naive_bayes),
+    "random_forest": fit_random_forest,
+    "logistic_regression": standardised(fit_logistic_regression),
+    "linear_svm": standardised(fit_linear_svm),
+    "boosted_trees": fit_boosted_trees,
+    "gaussian_naive_bayes": standardised(fit_naive_bayes),
 }
 
 _METRICS_SCHEMA = (
@@ -58,7 +61,7 @@ def random_baseline(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     """Score the pairs at random; ``split_log_loss``, close to 1, is what any model must beat."""
     pairs = trainable(read_pairs(spark, data_dir))
     rows = splits.with_split(pairs, splits.STRATIFIED_70_0_30, seed).select("id", "split", "is_duplicate")
-    scored = classical.score_at_random(rows, seed)
+    scored = score_at_random(rows, seed)
     loss = F.avg(log_loss(F.col("probability"), F.col("is_duplicate"))).alias("split_log_loss")
     per_split = scored.groupBy("split").agg(loss)
     return scored.join(F.broadcast(per_split), "split").select(*scored.columns, "split_log_loss")
@@ -68,14 +71,14 @@ def logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | No
     """Train an L2-regularised logistic regression on the final features and score every pair."""
     output = OutputFolder(spark, output_dir)
     dataset = _final_feature_dataset(data_dir, output)
-    return _fit_and_score("logistic_regression", classical.fit_logistic_regression, dataset, output)
+    return _fit_and_score("logistic_regression", fit_logistic_regression, dataset, output)
 
 
 def gaussian_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train Gaussian naive Bayes on the final features and score every pair."""
     output = OutputFolder(spark, output_dir)
     dataset = _final_feature_dataset(data_dir, output)
-    return _fit_and_score("gaussian_naive_bayes", classical.fit_naive_bayes, dataset, output)
+    return _fit_and_score("gaussian_naive_bayes", fit_naive_bayes, dataset, output)
 
 
 def random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,8 +104,8 @@ def train_from_feature_sheet(spark: SparkSession, data_dir: str, output_dir: str
     output = OutputFolder(spark, output_dir)
     complete = coerce_feature_sheet(spark, data_dir, output.location).where(F.col("n_null_after") == 0)
     dataset = _dataset(materialise(complete), ["features"], splits.STRATIFIED_70_0_30, output)
-    _report_metrics("random_baseline", classical.score_at_random(dataset), output)
-    return _fit_and_score("logistic_regression", classical.fit_logistic_regression, dataset, output)
+    _report_metrics("random_baseline", score_at_random(dataset), output)
+    return _fit_and_score("logistic_regression", fit_logistic_regression, dataset, output)
 
 
 def elastic_net_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -136,13 +139,13 @@ def compare_models_on_final_features(
     output = OutputFolder(spark, output_dir)
     dataset = _final_feature_dataset(data_dir, output)
     fits = {
-        "logistic_regression": classical.fit_logistic_regression,
+        "logistic_regression": fit_logistic_regression,
         "elastic_net_search": lambda train: _search(search.search_elastic_net, train, output).model,
-        "gaussian_naive_bayes": classical.fit_naive_bayes,
+        "gaussian_naive_bayes": fit_naive_bayes,
         "boosted_trees_search": lambda train: _search(search.search_boosting, train, output).model,
         "random_forest_search": lambda train: _search(search.search_forests, train, output).model,
     }
-    baseline = _report_metrics("random_baseline", classical.score_at_random(dataset), output)
+    baseline = _report_metrics("random_baseline", score_at_random(dataset), output)
     metrics = spark.createDataFrame(baseline + _compare(fits, dataset, (TRAIN, TEST), output), _METRICS_SCHEMA)
     n_duplicate = (F.col("fn") + F.col("tp")).alias("n_duplicate")
     return metrics.select(*metrics.columns[:3], n_duplicate, *metrics.columns[3:])

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwright.functions.randomness import DEFAULT_SEED
-from pairwright.models.datasets import part
 from pairwright.operators import splits
 from pairwright.operators.cleaning import trainable
 from pairwright.operators.ordering import with_random_position
@@ -30,7 +29,7 @@ def split_random(
     """Split exactly 85/5/10 into train, validation and test, and save the latter as ``test_split``."""
     output = OutputFolder(spark, output_dir)
     rows = splits.with_split(trainable(read_pairs(spark, data_dir)), splits.RANDOM_85_5_10, seed)
-    output.save_table("test_split", part(rows, splits.TEST).drop("split"))
+    output.save_table("test_split", splits.part(rows, splits.TEST).drop("split"))
     output.report("split_sizes", splits.split_sizes(rows))
     return rows.select(*_ASSIGNMENT)
 
@@ -41,7 +40,7 @@ def split_stratified(
     """Split exactly 90/5/5 keeping the class ratio, and export the test pairs to ``test_pairs``."""
     output = OutputFolder(spark, output_dir)
     rows = splits.with_split(trainable(read_pairs(spark, data_dir)), splits.STRATIFIED_90_5_5, seed)
-    output.save_pairs_csv("test_pairs", part(rows, splits.TEST))
+    output.save_pairs_csv("test_pairs", splits.part(rows, splits.TEST))
     output.report("split_sizes", splits.split_sizes(rows))
     return rows.select(*_ASSIGNMENT)
 

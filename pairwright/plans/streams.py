@@ -11,7 +11,8 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
-from pairwright.models.classical import fit_random_forest, is_saved, save_model
+from pairwright.models.scoring import is_saved, save_model
+from pairwright.models.trees import fit_random_forest
 from pairwright.operators.cleaning import labelled, with_both_texts
 from pairwright.operators.evaluation import CELLS, with_agreement
 from pairwright.operators.features import feature_array, side_counts

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairwright.sources.schemas import PAIR_COLUMNS, SCHEMAS
 
-# Spark's defaults escape with backslashes and trim fields, either of which damages question text.
+# Spark's defaults escape with backslashes, trim fields and swallow NUL, all of which damage text.
 _DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairwright.models.classical import score
+from pairwright.models.scoring import score
 from pairwright.operators.embeddings import with_cosine_verdict, with_embeddings
 from pairwright.operators.features import (
     feature_array,
