@@ -3,13 +3,16 @@
 Pairs of similar lengths are stacked side by side, so every step is one array operation over
 hundreds of pairs. Texts are always compared whole: time is the product of the two lengths, and
 memory is their sum.
+
+These are pandas functions, while the stemmer before them is an Arrow function, on purpose: Spark
+inlines, and so repeats, all expressions that lie between two Python functions of the same kind.
 """
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,17 +22,17 @@ _CHARACTERS_PER_STACK = 1 << 17
 _SHORT_PAD, _LONG_PAD = 0, 1
 
 
-@F.arrow_udf(T.IntegerType())
-def subsequence_length(left: pa.Array, right: pa.Array) -> pa.Array:
+@F.pandas_udf(T.IntegerType())
+def subsequence_length(left: pd.Series, right: pd.Series) -> pd.Series:
     """Length of the longest common subsequence; null counts as empty."""
     lengths = np.zeros(len(left), np.int32)
     for rows, short, long in _stacks(left, right):
         lengths[rows] = (_comb(short.matrix(_SHORT_PAD), long.matrix(_LONG_PAD)) == 0).sum(axis=0)
-    return pa.array(lengths)
+    return pd.Series(lengths)
 
 
-@F.arrow_udf(T.StructType([T.StructField(name, T.IntegerType()) for name in _MEASURES]))
-def common_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
+@F.pandas_udf(T.StructType([T.StructField(name, T.IntegerType()) for name in _MEASURES]))
+def common_lengths(left: pd.Series, right: pd.Series) -> pd.DataFrame:
     """Lengths of the longest common ``subsequence``, ``substring``, ``prefix`` and ``suffix``.
 
     ``best_window`` is the longest subsequence that the shorter text shares with any equally long
@@ -48,7 +51,7 @@ def common_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
                 short.matrix(_SHORT_PAD, backwards=True), long.matrix(_LONG_PAD, backwards=True)
             ),
         )
-    return pa.StructArray.from_arrays(list(lengths), names=_MEASURES)
+    return pd.DataFrame(lengths.T, columns=_MEASURES)
 
 
 class _Texts(NamedTuple):
@@ -67,9 +70,9 @@ class _Texts(NamedTuple):
         return characters
 
 
-def _stacks(left: pa.Array, right: pa.Array) -> Iterator[tuple[np.ndarray, _Texts, _Texts]]:
+def _stacks(left: pd.Series, right: pd.Series) -> Iterator[tuple[np.ndarray, _Texts, _Texts]]:
     """Row numbers, shorter texts and longer texts of non-empty pairs with similar lengths."""
-    texts = left.fill_null("").to_pylist() + right.fill_null("").to_pylist()
+    texts = [text or "" for text in (*left, *right)]
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     # Numbering only the characters that occur usually fits them into one byte each.
     alphabet = np.cumsum(np.bincount(points, minlength=1) > 0) + _LONG_PAD

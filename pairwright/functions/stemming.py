@@ -46,6 +46,8 @@ _ENDINGS = dict.fromkeys(
     "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), ""
 )
 _LONGEST_SUFFIX = 7
+# No rule applies to a word that ends otherwise.
+_ANY_SUFFIX = (*_PLURALS, *_DOUBLE_SUFFIXES, *_DERIVATIONS, *_ENDINGS, "ed", "ing", "y", "e", "ll")
 
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
@@ -68,7 +70,7 @@ def stem_tokens(token_lists: pa.Array) -> pa.Array:
 
 def porter_stem(word: str) -> str:
     """The stem of one lower-case word. Words of one or two characters are their own stem."""
-    if len(word) <= 2:
+    if len(word) <= 2 or not word.endswith(_ANY_SUFFIX):
         return word
     word = _strip_participle(_replace_suffix(word, _PLURALS, min_measure=0))
     if word.endswith("y") and "v" in _shape(word[:-1]):

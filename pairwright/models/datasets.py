@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from pairwright.functions.randomness import DEFAULT_SEED
 from pairwright.models.scoring import checked_size

@@ -1,0 +1,197 @@
+"""Run a frozen, pretrained text encoder inside tasks.
+
+The encoder is either a BERT-style transformer exported to ONNX or, where none is at hand, one step
+of self-attention over pretrained word vectors. A text that is too long for the encoder is read in
+several windows, so no part of it is lost. This module needs the ``encoders`` extra.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import groupby, product
+from string import ascii_lowercase, digits
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pairwright.functions.randomness import DEFAULT_SEED
+from pairwright.functions.stemming import stem_tokens
+from pairwright.functions.vectors import from_matrix, is_usable, to_matrix
+from pairwright.operators.encoder_inputs import MASK, PADDING, SEPARATOR, START
+from pairwright.sources.schemas import WORD_VECTOR_WIDTH
+from pairwright.sources.storage import join_path, read_file
+
+# The vocabulary of a word vector encoder is sent to every executor.
+MAX_VOCABULARY = 2_000_000
+
+_UNKNOWN = "[UNK]"
+_TEXTS_PER_STEP = 256
+# How strongly a word attends to its own repetitions rather than to merely similar words.
+_ATTENTION_SHARPNESS = 12
+
+# Token ids, attention mask and segment numbers by window and position, to their states.
+Backend = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+class TokenStates(NamedTuple):
+    """The states of all tokens of several rows, with each token's row and id."""
+
+    states: np.ndarray
+    rows: np.ndarray
+    ids: np.ndarray
+
+
+@dataclass
+class Encoder:
+    """A tokenizer and a model, broadcast once and opened by each task that uses them."""
+
+    name: str
+    width: int
+    files: Broadcast = field(repr=False)
+    open_model: Callable[..., Backend] = field(repr=False)
+    window: int = 512
+
+    @cached_property
+    def tokenizer(self):
+        """The tokenizer, which neither cuts nor pads."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.files.value["tokenizer"])
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _model(self) -> Backend:
+        return self.open_model(self.files.value["model"])
+
+    def token_ids(self, text: str) -> np.ndarray:
+        """The ids of all tokens of a text, without special tokens."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
+
+    def read(self, rows: Sequence[Sequence[np.ndarray]]) -> TokenStates:
+        """Encode rows of one or two tokenised texts, those of a row together."""
+        windows = [(row, window) for row, texts in enumerate(rows) for window in self._windows(texts)]
+        lengths = [window.shape[1] for _, window in windows]
+        states = [None] * len(windows)
+        by_length = sorted(range(len(windows)), key=lengths.__getitem__)
+        for _, similar in groupby(by_length, key=lambda index: lengths[index].bit_length()):
+            similar = list(similar)
+            padded = np.zeros((3, len(similar), lengths[similar[-1]]), np.int64)
+            for place, index in enumerate(similar):
+                padded[:, place, : lengths[index]] = windows[index][1]
+            for index, result in zip(similar, self._model(*padded), strict=True):
+                states[index] = result[: lengths[index]]
+        ids = np.concatenate([window[0] for _, window in windows])
+        return TokenStates(np.concatenate(states), np.repeat([row for row, _ in windows], lengths), ids)
+
+    def _windows(self, texts: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """Ids, mask and segments of as few windows as hold an equal share of every text."""
+        start, separator = map(self.tokenizer.token_to_id, (START, SEPARATOR))
+        n_windows = max(1, math.ceil(sum(map(len, texts)) / (self.window - 2 * len(texts))))
+        for index in range(n_windows):
+            ids, segments = [start], [0]
+            for segment, text in enumerate(texts):
+                share = text[index * len(text) // n_windows : (index + 1) * len(text) // n_windows]
+                ids += [*share.tolist(), separator]
+                segments += [segment] * (len(share) + 1)
+            yield np.array([ids, [1] * len(ids), segments])
+
+
+def load_transformer(spark: SparkSession, model_dir: str) -> Encoder:
+    """The encoder in a folder with ``model.onnx`` and ``tokenizer.json``.
+
+    The model takes ``input_ids``, and if it likes ``attention_mask`` and ``token_type_ids``. Its
+    first output holds the token states.
+    """
+    model = read_file(spark, join_path(model_dir, "model.onnx"))
+    tokenizer = read_file(spark, join_path(model_dir, "tokenizer.json")).decode()
+    width = _open_onnx(model)(*np.ones((3, 1, 1), np.int64)).shape[-1]
+    files = spark.sparkContext.broadcast({"model": model, "tokenizer": tokenizer})
+    return Encoder(model_dir, width, files, _open_onnx)
+
+
+def build_word_vector_encoder(word_vectors: DataFrame, width: int = WORD_VECTOR_WIDTH) -> Encoder:
+    """An encoder that knows the lower-case form and the stem of each term with a vector.
+
+    Other words fall apart into pieces of one or two characters, which get fixed random vectors.
+    """
+    from tokenizers.implementations import BertWordPieceTokenizer
+
+    word = F.array(F.lower("term"))
+    known = (
+        word_vectors.where(is_usable(F.col("embedding"), width))
+        .withColumn("piece", F.explode(F.array_union(word, stem_tokens(word))))
+        .groupBy("piece")
+        .agg(F.min_by("embedding", F.struct(F.length("term"), "term")).alias("embedding"))
+        .limit(MAX_VOCABULARY + 1)
+        .toArrow()
+        .sort_by("piece")
+    )
+    if len(known) > MAX_VOCABULARY:
+        raise ValueError(f"an encoder's vocabulary may hold at most {MAX_VOCABULARY} words")
+
+    letters = ["".join(run) for n in (1, 2) for run in product(ascii_lowercase + digits, repeat=n)]
+    fragments = [*letters, *(f"##{run}" for run in letters)]
+    random_vectors = np.random.default_rng(DEFAULT_SEED).standard_normal((len(fragments), width))
+    vectors = {
+        **dict.fromkeys((PADDING, START, SEPARATOR, MASK, _UNKNOWN), np.zeros(width)),
+        **dict(zip(fragments, random_vectors, strict=True)),
+        **dict(zip(known["piece"].to_pylist(), to_matrix(known["embedding"]), strict=True)),
+    }
+    tokenizer = BertWordPieceTokenizer({piece: index for index, piece in enumerate(vectors)})
+    files = {"model": np.array(list(vectors.values()), np.float32), "tokenizer": tokenizer.to_str()}
+    shared = word_vectors.sparkSession.sparkContext.broadcast(files)
+    return Encoder("word_vectors", width + 1, shared, _open_word_vectors)
+
+
+def first_token_vector(encoder: Encoder, text: Column) -> Column:
+    """The state of a non-null text's start token, averaged over the windows of a long one."""
+
+    @F.arrow_udf("array<float>")
+    def encode(texts: pa.Array) -> pa.Array:
+        vectors = np.zeros((len(texts), encoder.width), np.float32)
+        for start in range(0, len(texts), _TEXTS_PER_STEP):
+            step = texts[start : start + _TEXTS_PER_STEP].to_pylist()
+            states, rows, ids = encoder.read([[encoder.token_ids(each)] for each in step])
+            is_first = ids == encoder.tokenizer.token_to_id(START)
+            rows = rows[is_first]
+            np.add.at(vectors, start + rows, states[is_first] / np.bincount(rows)[rows, None])
+        return from_matrix(vectors)
+
+    return encode(text)
+
+
+def _open_onnx(model: bytes) -> Backend:
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = TaskContext.get().cpus() if TaskContext.get() else 1
+    session = onnxruntime.InferenceSession(model, options)
+
+    def run(ids: np.ndarray, mask: np.ndarray, segments: np.ndarray) -> np.ndarray:
+        offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": segments}
+        return session.run(None, {each.name: offered[each.name] for each in session.get_inputs()})[0]
+
+    return run
+
+
+def _open_word_vectors(table: np.ndarray) -> Backend:
+    """A token's state is the mean of the tokens like it, and the share of those in the other text.
+
+    The start token resembles nothing, so it gets the mean of the whole window.
+    """
+    units = table / np.linalg.norm(table, axis=1, keepdims=True).clip(1e-12)
+
+    def run(ids: np.ndarray, mask: np.ndarray, segments: np.ndarray) -> np.ndarray:
+        vectors, segments = units[ids], segments[..., None].astype(np.float32)
+        attention = np.exp(_ATTENTION_SHARPNESS * vectors @ vectors.mT) * (mask[:, None] == 1)
+        attention /= attention.sum(axis=2, keepdims=True)
+        return np.dstack([attention @ vectors, np.abs(attention @ segments - segments)])
+
+    return run

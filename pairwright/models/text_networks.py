@@ -1,0 +1,122 @@
+"""Networks that read raw questions through a frozen encoder and a trainable top layer.
+
+The top layer is what a transformer's last layer amounts to when only its first token is used: it
+transforms every token's state and attends over them with one learned query.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from pairwright.models.encoders import Encoder
+from pairwright.models.networks import Backward, CosineNetwork, Layers, Network, paired_cosines
+from pairwright.operators.encoder_inputs import MASK
+
+
+@dataclass
+class TextNetwork(Network):
+    """Takes structs of ``question1``, ``question2`` and ``code_diff`` as inputs.
+
+    While training, ``masked_share`` of the tokens are hidden, anew in every epoch.
+    """
+
+    encoder: Encoder
+    masked_share: float = 0.0
+    hidden: int = 128
+
+    def shapes(self):
+        return {
+            "token": (self.encoder.width, self.hidden),
+            "query": (self.hidden, 1),
+            "pooled": (self.hidden, self.hidden),
+        }
+
+    def prepare(self, inputs: pa.Array) -> np.ndarray:
+        prepared = np.empty((len(inputs), 3), object)
+        for index, row in enumerate(inputs.to_pylist()):
+            first, second = map(self.encoder.token_ids, (row["question1"], row["question2"]))
+            prepared[index] = first, second, row["code_diff"]
+        return prepared
+
+    def augment(self, inputs, generator):
+        if not self.masked_share:
+            return inputs
+        masked, mask_id = inputs.copy(), self.encoder.tokenizer.token_to_id(MASK)
+        for place, ids in np.ndenumerate(inputs[:, :2]):
+            masked[place] = np.where(generator.random(len(ids)) < self.masked_share, mask_id, ids)
+        return masked
+
+    def summarise(self, layers: Layers, texts: np.ndarray) -> tuple[np.ndarray, Backward]:
+        """One vector per row of tokenised ``texts``."""
+        states, rows, _ = self.encoder.read(texts)
+        starts = np.searchsorted(rows, np.arange(len(texts)))
+        tokens, back_tokens = layers.dense("token", states, rectify=True)
+        relevance, back_relevance = layers.dense("query", tokens)
+        attention = np.exp(relevance - np.maximum.reduceat(relevance, starts)[rows])
+        attention /= np.add.reduceat(attention, starts)[rows]
+        pooled = np.add.reduceat(attention * tokens, starts)
+        vectors, back_vectors = layers.dense("pooled", pooled)
+
+        def backward(slope):
+            direct = attention * back_vectors(slope)[rows]
+            by_attention = (direct * (tokens - pooled[rows])).sum(axis=1, keepdims=True)
+            back_tokens(direct + back_relevance(by_attention))
+
+        return vectors, backward
+
+
+@dataclass
+class CrossEncoder(TextNetwork):
+    """Reads both questions together, then narrows through two rectified layers to a logit."""
+
+    def shapes(self):
+        half, quarter = self.hidden // 2, self.hidden // 4
+        head = {"half": (self.hidden, half), "quarter": (half, quarter), "logit": (quarter, 1)}
+        return super().shapes() | head
+
+    def forward(self, layers, inputs):
+        pair, back_pair = self.summarise(layers, inputs[:, :2])
+        half, back_half = layers.dense("half", pair, rectify=True)
+        quarter, back_quarter = layers.dense("quarter", half, rectify=True)
+        logit, back_logit = layers.dense("logit", quarter)
+        return logit[:, 0], lambda slope: back_pair(back_half(back_quarter(back_logit(slope[:, None]))))
+
+
+@dataclass
+class SiameseEncoder(TextNetwork):
+    """Reads each question alone and classifies ``u``, ``v`` and ``|u - v|``.
+
+    With ``question_words``, the gap between the question-word codes bypasses the encoder.
+    """
+
+    question_words: bool = False
+
+    def shapes(self):
+        return super().shapes() | {"hidden": (3 * self.hidden + 1, self.hidden), "logit": (self.hidden, 1)}
+
+    def forward(self, layers, inputs):
+        vectors, back_vectors = self.summarise(layers, inputs[:, :2].reshape(-1, 1))
+        u, v = vectors[0::2], vectors[1::2]
+        gap = inputs[:, 2:].astype(np.float32) * self.question_words
+        hidden, back_hidden = layers.dense("hidden", np.hstack([u, v, np.abs(u - v), gap]), rectify=True)
+        logit, back_logit = layers.dense("logit", hidden)
+
+        def backward(slope):
+            by_u, by_v, by_distance = np.hsplit(back_hidden(back_logit(slope[:, None]))[:, :-1], 3)
+            apart = by_distance * np.sign(u - v)
+            back_vectors(np.hstack([by_u + apart, by_v - apart]).reshape(vectors.shape))
+
+        return logit[:, 0], backward
+
+
+@dataclass
+class ContrastiveEncoder(TextNetwork, CosineNetwork):
+    """Reads each question alone; the score is the cosine of the two vectors."""
+
+    def forward(self, layers, inputs):
+        vectors, back_vectors = self.summarise(layers, inputs[:, :2].reshape(-1, 1))
+        cosines, back_cosines = paired_cosines(vectors)
+        return cosines, lambda slope: back_vectors(back_cosines(slope))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pairwright.functions.stemming import stem_tokens
 from pairwright.functions.text import normalised_tokens, to_number
+from pairwright.operators.partitioning import shuffle_width
 
 TEXT_COLUMNS = ("question1", "question2")
 
@@ -44,6 +45,13 @@ def by_side(pairs: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def question_texts(pairs: DataFrame) -> DataFrame:
+    """Per ``qid`` its smallest non-null ``text``, spread over all cores for the work that follows."""
+    sides = by_side(pairs).where(F.col("question").isNotNull())
+    texts = sides.groupBy("qid").agg(F.min("question").alias("text"))
+    return texts.repartition(shuffle_width(pairs.sparkSession), "qid")
+
+
 def preprocessed_tokens(text: Column) -> Column:
     """The stems of the normalised tokens in text order, stop words and repeats included."""
     return stem_tokens(normalised_tokens(text))

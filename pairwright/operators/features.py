@@ -16,6 +16,7 @@ from pairwright.functions.text import WHITE_SPACE, question_word_code
 from pairwright.operators.cleaning import preprocessed_tokens, with_both_texts
 from pairwright.operators.partitioning import find_hot_keys, salted_join, use_all_cores
 from pairwright.sources.schemas import PAIR_COLUMNS
+from pairwright.sources.storage import materialise
 
 FREQUENCY_FEATURES = ("freq_qid1", "freq_qid2", "freq_diff", "freq_sum")
 RAW_TEXT_FEATURES = tuple(
@@ -55,7 +56,8 @@ def pair_features(pairs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """The pair columns, texts preprocessed, and all ``FEATURES`` for each pair with both texts."""
     kept = with_both_texts(pairs)
     # The frequencies are joined up on ids alone, so the texts cross the network at most once.
-    frequencies = with_frequency_features(kept.select("id", "qid1", "qid2"), side_counts(kept))
+    keys = materialise(use_all_cores(kept.select("id", "qid1", "qid2")))
+    frequencies = with_frequency_features(keys, side_counts(keys))
     per_row = with_text_features(use_all_cores(kept), stop_words)
     return per_row.join(frequencies.drop("qid1", "qid2"), "id").select(*PAIR_COLUMNS, *FEATURES)
 
@@ -107,7 +109,9 @@ def with_raw_text_features(rows: DataFrame) -> DataFrame:
         text = F.col(f"question{side}")
         pieces = F.split(F.lower(text), " ")
         per_side[f"q{side}len"] = F.length(text)
-        per_side[f"words{side}"] = F.transform(pieces, lambda p: F.btrim(p, F.lit(WHITE_SPACE)))
+        trimmed = F.transform(pieces, lambda piece: F.btrim(piece, F.lit(WHITE_SPACE)))
+        # Printable ASCII, which most texts are, leaves nothing to trim.
+        per_side[f"words{side}"] = F.when(text.rlike("[^ -~]"), trimmed).otherwise(pieces)
     counts = {
         "q1_n_words": F.size("words1"),
         "q2_n_words": F.size("words2"),

@@ -33,14 +33,14 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Repartition a scan of a few small files ahead of expensive per-row work.
+    """Spread a scan of a few small files by its first column, the key, ahead of costly row work.
 
     Such a scan would run as one task. Inputs that fill the cluster anyway are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(cores, scan.columns[0])
 
 
 def pin_for_training(rows: DataFrame, key: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pairwright.plans import (
     classical_models,
     discovery,
     embeddings,
+    encoder_models,
     exploration,
     feature_analysis,
     features,
@@ -98,6 +99,9 @@ JOBS = {
         neural_models.train_recurrent_head,
         neural_models.train_siamese_head,
         neural_models.train_contrastive_projection,
+        encoder_models.encode_questions,
+        encoder_models.finetune_cross_encoder,
+        encoder_models.finetune_siamese_encoder,
         training_runs.decode_logits,
         training_runs.confusion_matrix,
         training_runs.classification_report,

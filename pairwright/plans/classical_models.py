@@ -146,7 +146,8 @@ def compare_models_on_final_features(
         "random_forest_search": lambda train: _search(search.search_forests, train, output).model,
     }
     baseline = _report_metrics("random_baseline", score_at_random(dataset), output)
-    metrics = spark.createDataFrame(baseline + _compare(fits, dataset, (TRAIN, TEST), output), _METRICS_SCHEMA)
+    trained = _compare(fits, dataset, (TRAIN, TEST), output)
+    metrics = spark.createDataFrame(baseline + trained, _METRICS_SCHEMA)
     n_duplicate = (F.col("fn") + F.col("tp")).alias("n_duplicate")
     return metrics.select(*metrics.columns[:3], n_duplicate, *metrics.columns[3:])
 

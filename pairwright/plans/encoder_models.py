@@ -1,0 +1,108 @@
+"""Jobs that read question text with a pretrained encoder.
+
+``model_dir`` names a transformer exported as ``model.onnx`` and ``tokenizer.json``. Without it, a
+much weaker encoder is built from the ``word_vectors`` table. Fine-tuning trains a new attention
+layer and a head on top; the pretrained weights themselves stay frozen.
+"""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pairwright.models.datasets import array_dataset
+from pairwright.models.encoders import (
+    Encoder,
+    build_word_vector_encoder,
+    first_token_vector,
+    load_transformer,
+)
+from pairwright.models.text_networks import ContrastiveEncoder, CrossEncoder, SiameseEncoder
+from pairwright.models.training import Schedule
+from pairwright.operators.cleaning import preprocess, question_texts, trainable
+from pairwright.operators.features import with_question_word_codes
+from pairwright.operators.partitioning import run_side_by_side
+from pairwright.operators.splits import STRATIFIED_90_5_5, TEST
+from pairwright.plans.neural_models import export_pairs, train_and_score
+from pairwright.sources.outputs import OutputFolder
+from pairwright.sources.tables import read_pairs, read_table
+
+SIAMESE_VARIANTS = {
+    "plain": SiameseEncoder,
+    "masked": partial(SiameseEncoder, masked_share=0.15),
+    "question_word": partial(SiameseEncoder, question_words=True),
+    "contrastive": ContrastiveEncoder,
+}
+
+
+def encode_questions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Give every question the first-token vector of its preprocessed text as its ``embedding``.
+
+    A question is encoded once, however many pairs it stands in. Saved as ``encoded_questions``.
+    """
+    questions = preprocess(question_texts(read_pairs(spark, data_dir)), ["text"])
+    embedding = first_token_vector(_encoder(spark, data_dir, model_dir), F.col("text"))
+    encoded = questions.select("qid", embedding.alias("embedding"))
+    return OutputFolder(spark, output_dir).save_table("encoded_questions", encoded)
+
+
+def finetune_cross_encoder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    epochs: int = 5,
+) -> DataFrame:
+    """Train a classifier that reads both questions together, split 90/5/5, and score every pair."""
+    output = OutputFolder(spark, output_dir)
+    network = CrossEncoder(_encoder(spark, data_dir, model_dir))
+    return train_and_score(network, _text_dataset(data_dir, output), _schedule(epochs), output)
+
+
+def finetune_siamese_encoder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    variant: str = "all",
+    epochs: int = 5,
+) -> DataFrame:
+    """Train an encoder that both questions share, in one or all of the ``SIAMESE_VARIANTS``.
+
+    One row per variant and pair. ``score`` is a probability, or for the contrastive variant a
+    cosine. Each variant keeps its checkpoints and reports in a sub-folder of its name.
+    """
+    if variant != "all" and variant not in SIAMESE_VARIANTS:
+        raise ValueError(f"unknown variant {variant!r}; choose from {sorted(SIAMESE_VARIANTS)} or 'all'")
+    output = OutputFolder(spark, output_dir)
+    encoder, dataset = _encoder(spark, data_dir, model_dir), _text_dataset(data_dir, output)
+
+    def train(name: str) -> DataFrame:
+        folder = OutputFolder(spark, output.path(name))
+        scored = train_and_score(SIAMESE_VARIANTS[name](encoder), dataset, _schedule(epochs), folder)
+        renamed = scored.withColumnsRenamed({"probability": "score", "cosine": "score"})
+        return renamed.select(F.lit(name).alias("variant"), "*")
+
+    names = SIAMESE_VARIANTS if variant == "all" else [variant]
+    return reduce(DataFrame.union, run_side_by_side(spark, train, names))
+
+
+def _encoder(spark: SparkSession, data_dir: str, model_dir: str | None) -> Encoder:
+    if model_dir:
+        return load_transformer(spark, model_dir)
+    return build_word_vector_encoder(read_table(spark, data_dir, "word_vectors"))
+
+
+def _text_dataset(data_dir: str, output: OutputFolder) -> DataFrame:
+    pairs = with_question_word_codes(trainable(read_pairs(output.spark, data_dir)))
+    dataset = array_dataset(pairs, F.struct("question1", "question2", "code_diff"), STRATIFIED_90_5_5)
+    export_pairs(data_dir, dataset, TEST, output)
+    return dataset
+
+
+def _schedule(epochs: int) -> Schedule:
+    return Schedule(epochs, learning_rate=3e-3, batch_rows=32)

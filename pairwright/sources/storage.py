@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_FILE_BYTES = 900 * 2**20
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -73,7 +74,12 @@ def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
 
 
 def read_file(spark: SparkSession, location: str) -> bytes:
-    """The content of one small file."""
+    """The content of one file, such as a model, of at most ``MAX_FILE_BYTES``."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        raise FileNotFoundError(location)
+    if file_system.getFileStatus(path).getLen() > MAX_FILE_BYTES:
+        raise ValueError(f"{location} is larger than {MAX_FILE_BYTES} bytes")
     return bytes(spark.read.format("binaryFile").load(location).select("content").first()[0])
 
 

@@ -3,7 +3,6 @@
 import csv
 import io
 import re
-from collections import Counter
 from difflib import SequenceMatcher
 from fractions import Fraction
 from functools import cache

@@ -98,7 +98,8 @@ def _requests(chance, texts):
     for number in range(60):
         a, b = chance.randrange(len(texts) - 4), chance.randrange(len(texts) - 4)
         qid1 = chance.choice([_qid(a), _qid(a), _qid(25), None, 999])
-        rows.append((number, START + timedelta(hours=chance.randrange(96)), qid1, _qid(b), texts[a], texts[b]))
+        requested_at = START + timedelta(hours=chance.randrange(96))
+        rows.append((number, requested_at, qid1, _qid(b), texts[a], texts[b]))
     return rows + rows[:10]
 
 
@@ -109,7 +110,7 @@ def _files():
         ("UTF-8", HEADER + b"\n12,2,3,caf\xe9 \xf0\x9f,back\\slash\\,0\n" + HEADER + b"\n13,1,2,few,1\n"),
         ("UTF-8", HEADER + b'\n14,1,2,a,b,1,many\n-1,1,2,a,b,1\n15,1,2,a,b,2\n16,1,2,a,b,"0'),
         ("UTF-8", HEADER + b"\n9223372036854775807,0,007,a,b,\n9223372036854775808,1,2,a,b,1\n"),
-        ("UTF-8", HEADER + b'\n"17","1","2",5" nail,b,"1"\n 18,1,2,a,b,1\n19,1,2,"cut off,b,1\n20,1,2,a,b,1\n'),
+        ("UTF-8", HEADER + b'\n"17",1,2,5" nail,b,"1"\n 18,1,2,a,b,1\n19,1,2,"cut off,b,1\n20,1,2,a,b,1\n'),
         ("UTF-8", HEADER + b"\n11,4,5,tied in time,higher file wins,\n1,9,9,older,loses,0\n"),
         ("UTF-8", None),
         ("UTF-8", b""),

@@ -18,8 +18,9 @@ READ_OTHER_FOLDERS = {"ingest_csv_folder", "import_pairs_csv", "train_on_store"}
 
 
 def trains(name):
-    in_model_module = JOBS[name].__module__.endswith("_models") and name != "random_baseline"
-    return in_model_module or name == "stream_classify_requests"
+    if name in ("random_baseline", "encode_questions"):
+        return False
+    return JOBS[name].__module__.endswith("_models") or name == "stream_classify_requests"
 
 
 @pytest.fixture(scope="module")

@@ -1,0 +1,156 @@
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from tokenizers.implementations import BertWordPieceTokenizer
+
+from pairwright.models.encoders import build_word_vector_encoder
+from pairwright.models.text_networks import ContrastiveEncoder, CrossEncoder, SiameseEncoder
+from pairwright.plans import encoder_models
+from pairwright.sources.tables import read_table
+from tests import brute_force
+from tests.network_checks import assert_gradient_is_right, contrastive, cross_entropy
+from tests.support import assert_same_rows, columns_of, grouped, records, reported, write_tables
+
+VOCABULARY = ["[PAD]", "[CLS]", "[SEP]", "[MASK]", "[UNK]", "cat", "dog"]
+
+
+def message(*fields):
+    """A protocol buffer from field numbers with integer, text or nested values."""
+
+    def varint(n):
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += varint(number << 3) + varint(value)
+        else:
+            content = value.encode() if isinstance(value, str) else value
+            encoded += varint(number << 3 | 2) + varint(len(content)) + content
+    return encoded
+
+
+@pytest.fixture
+def counting_model_dir(tmp_path):
+    """A made-up ONNX model whose state at a position counts each token from there to the end."""
+    size = len(VOCABULARY)
+    table = np.diag(np.float32([0] + [1] * (size - 1)))
+    reverse = message((1, "reverse"), (3, 1), (20, 2))
+    graph = message(
+        (1, message((1, "table"), (1, "input_ids"), (2, "one_hot"), (4, "Gather"))),
+        (1, message((1, "one_hot"), (1, "axis"), (2, "states"), (4, "CumSum"), (5, reverse))),
+        (2, "counting"),
+        (5, message((1, size), (1, size), (2, 1), (8, "table"), (9, table.tobytes()))),
+        (5, message((2, 7), (8, "axis"), (9, np.int64(1).tobytes()))),
+        (11, message((1, "input_ids"), (2, message((1, message((1, 7))))))),
+        (12, message((1, "states"), (2, message((1, message((1, 1))))))),
+    )
+    (tmp_path / "model.onnx").write_bytes(message((1, 8), (7, graph), (8, message((2, 14)))))
+    tokenizer = BertWordPieceTokenizer({piece: index for index, piece in enumerate(VOCABULARY)})
+    tokenizer.enable_truncation(4)
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def encoder(spark, odd_dir):
+    return build_word_vector_encoder(read_table(spark, odd_dir, "word_vectors"))
+
+
+def as_inputs(*pairs):
+    return pa.array([{"question1": a, "question2": b, "code_diff": len(a) / 9} for a, b in pairs])
+
+
+def test_an_exported_model_reads_every_token_of_the_preprocessed_text(spark, counting_model_dir):
+    pairs = [(1, 10, 11, "Cats, cats and dogs!", "", 0), (2, 12, 13, "cat " * 900 + "dogs", None, 0)]
+    data_dir = write_tables(counting_model_dir, question_pairs=pairs)
+
+    assert_same_rows(
+        encoder_models.encode_questions(spark, data_dir, model_dir=counting_model_dir),
+        [
+            {"qid": 10, "embedding": [0, 1, 1, 0, 1, 2, 1]},
+            {"qid": 11, "embedding": [0, 1, 1, 0, 0, 0, 0]},
+            {"qid": 12, "embedding": [0, 1, 1, 0, 0, 450, 0.5]},
+        ],
+    )
+
+
+def test_a_missing_model_is_an_error(spark, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        encoder_models.encode_questions(spark, odd_dir, model_dir=str(tmp_path))
+
+
+@pytest.mark.parametrize("lengths", [(0, 0), (3, 3), (4, 3), (0, 40), (19, 23)])
+def test_windows_fit_the_encoder_and_hold_both_texts_whole(encoder, lengths):
+    first, second = np.arange(100, 100 + lengths[0]), np.arange(200, 200 + lengths[1])
+    ids = replace(encoder, window=10).read([(first, second)]).ids
+
+    starts = np.flatnonzero(ids == encoder.tokenizer.token_to_id("[CLS]"))
+    assert np.diff([*starts, len(ids)]).max() <= 10
+    assert sorted(ids[ids >= 100]) == [*first, *second]
+
+
+def test_states_do_not_depend_on_the_rest_of_the_batch(encoder):
+    texts = [[encoder.token_ids(text)] for text in ("cheap flights", "best way to learn spark")]
+    alone, together = encoder.read(texts[:1]), encoder.read(texts)
+    np.testing.assert_allclose(together.states[together.rows == 0], alone.states, atol=1e-6)
+
+
+@pytest.mark.parametrize(
+    "kind, settings, loss",
+    [
+        (CrossEncoder, {}, cross_entropy),
+        (SiameseEncoder, {"question_words": True}, cross_entropy),
+        (ContrastiveEncoder, {}, contrastive),
+    ],
+)
+def test_gradients_match_finite_differences(encoder, kind, settings, loss):
+    network = kind(encoder, hidden=8, **settings)
+    inputs = as_inputs(("cheap flights", "best city"), ("", "dogs"), ("learn spark", "learn python"))
+    assert_gradient_is_right(network, network.prepare(inputs), loss)
+
+
+def test_masking_hides_its_share_of_a_copy(encoder):
+    network = SiameseEncoder(encoder, masked_share=0.15)
+    inputs = network.prepare(as_inputs(("spark " * 5000, "python " * 5000)))
+    masked = network.augment(inputs, np.random.default_rng(0))
+
+    mask_id = encoder.tokenizer.token_to_id("[MASK]")
+    assert (np.concatenate(masked[0, :2]) == mask_id).mean() == pytest.approx(0.15, abs=0.015)
+    assert mask_id not in np.concatenate(inputs[0, :2])
+
+
+def test_duplicates_get_closer_embeddings(spark, sample_dir):
+    rows = records(encoder_models.encode_questions(spark, sample_dir))
+    encoded = {row["qid"]: np.array(row["embedding"]) for row in rows}
+    pairs = brute_force.trainable_pairs(sample_dir)
+    cosines = [brute_force.cosine(encoded[pair["qid1"]], encoded[pair["qid2"]]) for pair in pairs]
+
+    assert encoded.keys() == brute_force.question_stems(sample_dir).keys()
+    assert brute_force.auc(cosines, [pair["is_duplicate"] for pair in pairs]) > 0.8
+
+
+def test_cross_encoder_resumes_and_predicts_held_out_pairs(spark, larger_dir, tmp_path):
+    encoder_models.finetune_cross_encoder(spark, larger_dir, str(tmp_path), epochs=1)
+    result = encoder_models.finetune_cross_encoder(spark, larger_dir, str(tmp_path), epochs=3)
+
+    held_out = columns_of(result.where("split != 'train'"))
+    assert brute_force.auc(held_out["probability"], held_out["is_duplicate"]) > 0.85
+    assert [entry["epoch"] for entry in reported(tmp_path, "epochs")] == [1, 1, 2, 2, 3, 3]
+
+
+def test_every_siamese_variant_predicts_held_out_pairs(spark, larger_dir):
+    result = encoder_models.finetune_siamese_encoder(spark, larger_dir, epochs=2)
+    variants = grouped(records(result.where("split != 'train'")), "variant")
+
+    assert {name for (name,) in variants} == set(encoder_models.SIAMESE_VARIANTS)
+    for held_out in map(columns_of, variants.values()):
+        assert brute_force.auc(held_out["score"], held_out["is_duplicate"]) > 0.8
+
+
+def test_odd_texts_get_finite_scores(spark, odd_dir):
+    scored = columns_of(encoder_models.finetune_siamese_encoder(spark, odd_dir, variant="masked", epochs=1))
+    assert len(scored["id"]) == len(brute_force.trainable_pairs(odd_dir))
+    assert np.isfinite(scored["score"]).all()

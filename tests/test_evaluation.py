@@ -30,7 +30,8 @@ def test_auc_of_large_groups_with_ties_and_crowded_scores(spark, no_broadcasts):
     label = (F.col("id") % 5 == 0).cast("int")
     noisy = F.randn(1) + label
     shapes = F.array(noisy, F.round(noisy), 800 + noisy * 1e-9, F.exp(20 * noisy))
-    scored = spark.range(8000).select(label.alias("is_duplicate"), F.posexplode(shapes).alias("shape", "score"))
+    scores = F.posexplode(shapes).alias("shape", "score")
+    scored = spark.range(8000).select(label.alias("is_duplicate"), scores)
     expected = [
         {"shape": shape, "auc": brute_force.auc(*(columns_of(rows)[c] for c in ("score", "is_duplicate")))}
         for (shape,), rows in grouped(records(scored), "shape").items()

@@ -107,6 +107,11 @@ def test_features_that_are_not_selected_are_not_computed(spark, odd_dir):
     assert "EvalPython" not in plan
 
 
+def test_token_arrays_are_built_once_per_side(spark, odd_dir):
+    plan = compute_pair_features(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toJSON()
+    assert plan.count("ArrayFilter") == plan.count("RegExpExtractAll") == 2
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir):
     assert "EqualTo(stage,validation)" in plan_of(JOBS["best_checkpoints"](spark, odd_dir))
     assert "question1" not in plan_of(JOBS["pair_cosine"](spark, odd_dir))

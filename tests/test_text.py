@@ -1,6 +1,7 @@
 import math
 import random
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -119,10 +120,10 @@ def test_token_lists_keep_nulls_and_empties():
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.tuples(*[st.text("ab \N{GRINNING FACE}\0", max_size=20)] * 2), max_size=12))
 def test_alignment_of_short_texts(pairs):
-    left, right = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
+    left, right = (pd.Series([pair[side] for pair in pairs], dtype=object) for side in (0, 1))
     expected = [brute_force.common_lengths(*pair) for pair in pairs]
-    assert common_lengths.func(left, right).to_pylist() == expected
-    assert subsequence_length.func(right, left).to_pylist() == [e["subsequence"] for e in expected]
+    assert common_lengths.func(left, right).to_dict("records") == expected
+    assert subsequence_length.func(right, left).tolist() == [e["subsequence"] for e in expected]
 
 
 def test_alignment_beyond_one_byte_of_length_and_alphabet():
@@ -131,8 +132,8 @@ def test_alignment_beyond_one_byte_of_length_and_alphabet():
     sizes = [(254, 255), (255, 256), (256, 257), (300, 340), (3, 900)]
     pairs = [tuple("".join(chance.choices(alphabet, k=n)) for n in size) for size in sizes]
     pairs += [("a" * 255, "a" * 255), ("a" * 256, "a" * 300)]
-    measured = common_lengths.func(*map(pa.array, zip(*pairs, strict=True)))
-    assert measured.to_pylist() == [brute_force.common_lengths(*pair) for pair in pairs]
+    measured = common_lengths.func(*map(pd.Series, zip(*pairs, strict=True)))
+    assert measured.to_dict("records") == [brute_force.common_lengths(*pair) for pair in pairs]
 
 
 def test_masks_hit_only_words_at_the_asked_rate(spark, larger_dir):
@@ -141,7 +142,8 @@ def test_masks_hit_only_words_at_the_asked_rate(spark, larger_dir):
     for row in rows:
         assert row["masked_tokens"][0] == "[CLS]" and row["masked_tokens"][-1] == "[SEP]"
         assert row["n_masked"] == row["masked_tokens"].count("[MASK]")
-        for place, (word, shown) in enumerate(zip(row["tokens"][1:-1], row["masked_tokens"][1:-1], strict=True)):
+        both = list(zip(row["tokens"], row["masked_tokens"], strict=True))
+        for place, (word, shown) in enumerate(both[1:-1]):
             assert shown in (word, "[MASK]")
             hits.setdefault(place, []).append(shown != word)
     for draws in (draws for draws in hits.values() if len(draws) >= 1000):
