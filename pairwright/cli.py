@@ -40,10 +40,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="the folder that the job reads")
     command.add_argument("--result-dir", help="a new folder to write the result to as Parquet")
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.default is not parameter.empty:
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=str if parameter.default is None else type(parameter.default),
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+        option, default = f"--{name.replace('_', '-')}", parameter.default
+        if default is False:
+            command.add_argument(option, action="store_true")
+        elif default is not parameter.empty:
+            kind = str if default is None else type(default)
+            command.add_argument(option, type=kind, default=default, help="default: %(default)s")

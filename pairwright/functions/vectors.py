@@ -31,9 +31,12 @@ def norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
-def cosine(left: Column, right: Column) -> Column:
-    """The cosine of the angle: 0 if either vector is all zeros, null if either is null."""
-    quotient = F.try_divide(dot(left, right), norm(left) * norm(right))
+def cosine(left: Column, right: Column, lengths: Column | None = None) -> Column:
+    """The cosine of the angle: 0 if either vector is all zeros, null if either is null.
+
+    ``lengths`` is the product of the two norms, where that is already known.
+    """
+    quotient = F.try_divide(dot(left, right), norm(left) * norm(right) if lengths is None else lengths)
     return F.when(left.isNotNull() & right.isNotNull(), F.coalesce(quotient, F.lit(0.0)))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pairwright.functions.randomness import DEFAULT_SEED, uniform
 from pairwright.operators.scaling import fit_standardiser
-from pairwright.sources.storage import find_paths, join_path, write_new_file
+from pairwright.sources.storage import find_paths, join_path, timestamped_name, write_new_file
 
 Fit = Callable[..., PipelineModel]
 
@@ -70,15 +70,17 @@ def score_at_random(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return _with_prediction(rows.drop("inputs").withColumn("probability", probability))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, location: str) -> None:
-    """Store a model for ``PipelineModel.load``, and mark it as whole once all stages are there."""
-    model.write().overwrite().save(location)
-    write_new_file(spark, join_path(location, _SAVED_MARKER), b"")
+def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    """Add a version of a model to a folder, and mark it as whole once all its stages are there."""
+    version = join_path(folder, timestamped_name())
+    model.save(version)
+    write_new_file(spark, join_path(version, _SAVED_MARKER), b"")
 
 
-def is_saved(spark: SparkSession, location: str) -> bool:
-    """Whether ``save_model`` has finished at this location."""
-    return bool(find_paths(spark, join_path(location, _SAVED_MARKER)))
+def load_model(spark: SparkSession, folder: str) -> PipelineModel | None:
+    """The latest whole version that ``save_model`` has added to a folder, if any."""
+    markers = find_paths(spark, join_path(folder, "*", _SAVED_MARKER))
+    return PipelineModel.load(markers[-1].removesuffix(f"/{_SAVED_MARKER}")) if markers else None
 
 
 def _with_prediction(scored: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pairwright.functions.stemming import stem_tokens
 from pairwright.functions.text import normalised_tokens, to_number
-from pairwright.operators.partitioning import shuffle_width
 
 TEXT_COLUMNS = ("question1", "question2")
 
@@ -46,10 +45,9 @@ def by_side(pairs: DataFrame, *keep: str) -> DataFrame:
 
 
 def question_texts(pairs: DataFrame) -> DataFrame:
-    """Per ``qid`` its smallest non-null ``text``, spread over all cores for the work that follows."""
+    """Per ``qid`` on either side, its smallest non-null ``text`` in code point order."""
     sides = by_side(pairs).where(F.col("question").isNotNull())
-    texts = sides.groupBy("qid").agg(F.min("question").alias("text"))
-    return texts.repartition(shuffle_width(pairs.sparkSession), "qid")
+    return sides.groupBy("qid").agg(F.min("question").alias("text"))
 
 
 def preprocessed_tokens(text: Column) -> Column:

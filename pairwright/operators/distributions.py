@@ -139,11 +139,11 @@ def matched_divergence(rows: DataFrame, features: Sequence[str], n_best: int = 5
     """Per feature: divergence ``kl`` between the classes' values matched up in ``id`` order.
 
     The smallest ranks first. This compares individual rows, so it depends on the ids;
-    ``histogram_divergence`` compares the distributions instead. ``rows`` is read twice.
+    ``histogram_divergence`` compares the distributions instead. ``rows`` is read several times.
     """
     values = F.array(*features).cast("array<double>")
-    packed = rows.select("id", "is_duplicate", values.alias("values"))
-    ranked = with_running_total(packed, ["is_duplicate"], "id")
+    ranks = with_running_total(rows.select("id", "is_duplicate"), ["is_duplicate"], "id")
+    ranked = rows.withColumn("values", values).join(ranks, ["id", "is_duplicate"])
     duplicates, others = (
         ranked.where(F.col("is_duplicate") == label).select("before", F.col("values").alias(name))
         for label, name in ((1, "p"), (0, "q"))

@@ -1,12 +1,11 @@
-"""Clean sentence embeddings, attach them to pairs, and pool token vectors into them."""
+"""Clean sentence embeddings, judge pairs by them, and pool token vectors into them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwright.functions.vectors import cosine, is_usable
-from pairwright.operators.partitioning import HotKeys, join_both_questions
+from pairwright.functions.vectors import cosine, is_usable, norm
 from pairwright.sources.schemas import EMBEDDING_WIDTH, TOKEN_STATE_WIDTH
 
 # From this cosine up, two questions are called duplicates.
@@ -16,26 +15,18 @@ EMPTY_MAXIMUM = -1e9
 
 
 def usable_embeddings(embeddings: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
-    """One row per ``qid`` whose embedding has exactly ``width`` finite values."""
-    return embeddings.where(is_usable(F.col("embedding"), width)).dropDuplicates(["qid"])
-
-
-def with_embeddings(
-    pairs: DataFrame,
-    usable: DataFrame,
-    *,
-    row_key: str = "id",
-    how: str = "inner",
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Add ``q1_embedding`` and ``q2_embedding`` from the result of ``usable_embeddings``."""
-    vectors = usable.select("qid", "embedding")
-    return join_both_questions(pairs, vectors, spread_by=row_key, how=how, hot=hot)
+    """One row per ``qid`` whose ``embedding`` has exactly ``width`` finite values, with its ``norm``."""
+    usable = embeddings.where(is_usable(F.col("embedding"), width)).dropDuplicates(["qid"])
+    return usable.select("qid", "embedding", norm(F.col("embedding")).alias("norm"))
 
 
 def with_cosine_verdict(embedded: DataFrame, threshold: float = COSINE_THRESHOLD) -> DataFrame:
-    """Add the ``cosine`` of the two embeddings and a ``prediction`` of 1 from ``threshold`` up."""
-    scored = embedded.withColumn("cosine", cosine(F.col("q1_embedding"), F.col("q2_embedding")))
+    """Add ``cosine`` and a ``prediction`` of 1 from ``threshold`` up.
+
+    The pairs must have ``usable_embeddings`` attached by ``join_both_questions``.
+    """
+    lengths = F.col("q1_norm") * F.col("q2_norm")
+    scored = embedded.withColumn("cosine", cosine(F.col("q1_embedding"), F.col("q2_embedding"), lengths))
     return scored.withColumn("prediction", (F.col("cosine") >= threshold).cast("int"))
 
 

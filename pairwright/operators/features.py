@@ -6,7 +6,7 @@ row only, so they run without a shuffle and serve batch and streaming jobs alike
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +48,14 @@ MAP_FEATURES = (*TOKEN_FEATURES[:10], *FUZZY_FEATURES, "longest_substr_ratio")
 
 # Added to the denominators of the overlap ratios so that they are never zero.
 OVERLAP_EPSILON = 0.000001
-# The stop list becomes part of the query plan, so it must stay a list of function words.
-MAX_STOP_WORDS = 50_000
+# A stop list up to this size becomes part of the query plan; a longer one is joined.
+MAX_INLINE_STOP_WORDS = 2_000
 
+# Older feature tables carry each of these two features under the other's name.
+LEGACY_SWAPS = (("csc_min", "csc_max"), ("ctc_min", "ctc_max"), ("last_word_eq", "first_word_eq"))
 
-def pair_features(pairs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+
+def pair_features(pairs: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The pair columns, texts preprocessed, and all ``FEATURES`` for each pair with both texts."""
     kept = with_both_texts(pairs)
     # The frequencies are joined up on ids alone, so the texts cross the network at most once.
@@ -67,12 +70,10 @@ def feature_array(element_type: str = "double") -> Column:
     return F.array(*FEATURES).cast(f"array<{element_type}>").alias("features")
 
 
-def stop_list(stop_words: DataFrame) -> list[str]:
-    """The words of a stop word table, after checking that it is small enough for a plan."""
-    rows = stop_words.select("word").take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop list may hold at most {MAX_STOP_WORDS} words")
-    return sorted({row.word for row in rows if row.word})
+def with_legacy_names(features: DataFrame) -> DataFrame:
+    """Apply ``LEGACY_SWAPS``, for models that were trained on such an older table."""
+    swaps = [*LEGACY_SWAPS, *map(reversed, LEGACY_SWAPS)]
+    return features.withColumns({name: F.col(other) for name, other in swaps})
 
 
 def side_counts(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -96,10 +97,10 @@ def with_frequency_features(
     )
 
 
-def with_text_features(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def with_text_features(rows: DataFrame, stop_words: DataFrame, row_key: str = "id") -> DataFrame:
     """Add every feature that follows from the two raw texts, and preprocess those."""
     tokenised = with_tokens(with_raw_text_features(rows))
-    return with_character_features(with_token_features(tokenised, stop_words))
+    return with_character_features(with_token_features(tokenised, stop_words, row_key))
 
 
 def with_raw_text_features(rows: DataFrame) -> DataFrame:
@@ -132,12 +133,8 @@ def with_tokens(rows: DataFrame) -> DataFrame:
     return rows.withColumns(tokens).withColumns(texts)
 
 
-def with_token_features(tokenised: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def with_token_features(tokenised: DataFrame, stop_words: DataFrame, row_key: str = "id") -> DataFrame:
     """Add ``TOKEN_FEATURES`` to the result of ``with_tokens``; all are 0 if a text is empty."""
-    content = {
-        f"content{side}": F.filter(f"tokens{side}", lambda token: ~token.isin(*stop_words))
-        for side in (1, 2)
-    }
     sizes = {
         "n_tokens1": _n_distinct("tokens1"),
         "n_tokens2": _n_distinct("tokens2"),
@@ -165,8 +162,8 @@ def with_token_features(tokenised: DataFrame, stop_words: Sequence[str]) -> Data
     }
     has_tokens = F.least(length1, length2) > 0
     guarded = {name: F.when(has_tokens, value).otherwise(0) for name, value in features.items()}
-    measured = tokenised.withColumns(content).withColumns(sizes)
-    return measured.withColumns(guarded).drop(*content, *sizes)
+    measured = _with_content_tokens(tokenised, stop_words, row_key).withColumns(sizes)
+    return measured.withColumns(guarded).drop("content1", "content2", *sizes)
 
 
 def with_character_features(tokenised: DataFrame) -> DataFrame:
@@ -233,6 +230,26 @@ def jaccard(left: str, right: str) -> Column:
     return _ratio(_n_shared(left, right), F.size(F.array_union(left, right)))
 
 
+def _with_content_tokens(tokenised: DataFrame, stop_words: DataFrame, row_key: str) -> DataFrame:
+    """Add ``content1`` and ``content2``: the tokens that are no stop words, in text order."""
+
+    def content(is_stop_word: Callable[[Column], Column]) -> dict[str, Column]:
+        return {
+            f"content{side}": F.filter(f"tokens{side}", lambda token: ~is_stop_word(token))
+            for side in (1, 2)
+        }
+
+    listed = [row.word for row in stop_words.dropna().take(MAX_INLINE_STOP_WORDS + 1)]
+    if len(listed) <= MAX_INLINE_STOP_WORDS:
+        return tokenised.withColumns(content(lambda token: token.isin(listed)))
+    tokenised = materialise(tokenised)
+    held = tokenised.select(row_key, F.explode(F.array_union("tokens1", "tokens2")).alias("word"))
+    found = salted_join(held, stop_words, "word", spread_by=row_key)
+    per_row = found.groupBy(row_key).agg(F.collect_list("word").alias("stops"))
+    kept = content(lambda token: F.array_contains("stops", token).eqNullSafe(True))
+    return tokenised.join(per_row, row_key, "left").withColumns(kept).drop("stops")
+
+
 def _n_distinct(tokens: str) -> Column:
     return F.size(F.array_distinct(tokens))
 

@@ -20,7 +20,7 @@ ROWS_PER_SLICE = 10_000
 MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_BYTES = 128 * 2**20
 MIN_TRAINING_TASK_ROWS = 4_000
-MAX_TRAINING_TASK_ROWS = 100_000
+MAX_TRAINING_TASK_ROWS = 250_000
 CONCURRENT_JOBS = 8
 
 _BYTES_PER_NARROW_ROW = 64
@@ -56,6 +56,15 @@ def pin_for_training(rows: DataFrame, key: str) -> DataFrame:
     return materialise(spread.sortWithinPartitions(F.xxhash64(key)))
 
 
+def narrowed_for(rows: DataFrame, n_jobs: int) -> DataFrame:
+    """Merge the partitions of pinned rows on which ``n_jobs`` fits are about to run side by side.
+
+    Together they keep as many tasks busy as one fit did before, and each shuffles that much less.
+    """
+    fewest = math.ceil(rows.count() / MAX_TRAINING_TASK_ROWS)
+    return rows.coalesce(max(1, fewest, math.ceil(rows.rdd.getNumPartitions() / n_jobs)))
+
+
 def run_side_by_side(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
     """Run ``job`` for each argument, several at a time, so one's tasks fill another's pauses."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwright.operators.cleaning import labelled
-from pairwright.operators.embeddings import with_embeddings
 from pairwright.operators.features import FEATURES, feature_array
-from pairwright.operators.partitioning import HotKeys
+from pairwright.operators.partitioning import HotKeys, join_both_questions
 from pairwright.sources.schemas import EMBEDDING_WIDTH, WORD_VECTOR_WIDTH
 
 # The array columns of each table with their lengths, in the order in which models take them.
@@ -34,7 +33,7 @@ def final_features(features: DataFrame, text_vectors: DataFrame) -> DataFrame:
 def embedding_store(features: DataFrame, usable: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Both sentence embeddings, the features and the label of each pair that has them all."""
     packed = labelled(features).select("id", "qid1", "qid2", "is_duplicate", feature_array("float"))
-    embedded = with_embeddings(packed, usable, hot=hot)
+    embedded = join_both_questions(packed, usable, hot=hot)
     return embedded.select("id", *EMBEDDING_STORE_INPUTS, "is_duplicate")
 
 

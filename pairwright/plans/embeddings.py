@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairwright.functions.losses import CONTRASTIVE_MARGIN
 from pairwright.functions.randomness import DEFAULT_SEED
-from pairwright.functions.vectors import compose, norm, to_unit_length
+from pairwright.functions.vectors import compose, to_unit_length
 from pairwright.operators import evaluation
 from pairwright.operators.cleaning import labelled
 from pairwright.operators.embeddings import (
@@ -15,11 +15,10 @@ from pairwright.operators.embeddings import (
     pool_states,
     usable_embeddings,
     with_cosine_verdict,
-    with_embeddings,
 )
 from pairwright.operators.features import with_question_word_codes
 from pairwright.operators.maps import with_clusters, with_principal_components
-from pairwright.operators.partitioning import use_all_cores
+from pairwright.operators.partitioning import join_both_questions, use_all_cores
 from pairwright.sources.tables import read_pairs, read_table
 
 
@@ -30,7 +29,7 @@ def read_usable_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedded_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose questions both have a usable embedding, with those embeddings."""
-    return with_embeddings(read_pairs(spark, data_dir), read_usable_embeddings(spark, data_dir))
+    return join_both_questions(read_pairs(spark, data_dir), read_usable_embeddings(spark, data_dir))
 
 
 def pair_cosine(spark: SparkSession, data_dir: str, threshold: float = COSINE_THRESHOLD) -> DataFrame:
@@ -57,7 +56,7 @@ def contrastive_loss(spark: SparkSession, data_dir: str, margin: float = CONTRAS
 def compose_pair_vectors(spark: SparkSession, data_dir: str, blocks: int = 4) -> DataFrame:
     """Join ``u``, ``v``, ``|u - v|`` and ``u * v`` into one input, beside the question-word gap."""
     coded = with_question_word_codes(read_pairs(spark, data_dir))
-    embedded = with_embeddings(coded, read_usable_embeddings(spark, data_dir))
+    embedded = join_both_questions(coded, read_usable_embeddings(spark, data_dir))
     composed = compose(F.col("q1_embedding"), F.col("q2_embedding"), blocks)
     return embedded.select("id", "is_duplicate", composed.alias("composed"), "code_diff")
 
@@ -69,25 +68,27 @@ def pool_token_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale every embedding to unit length, so that dot products are cosines."""
-    measured = read_usable_embeddings(spark, data_dir).withColumn("norm", norm(F.col("embedding")))
     unit = to_unit_length(F.col("embedding"), F.col("norm"))
-    return measured.select("qid", "norm", unit.alias("unit_vector"))
+    return read_usable_embeddings(spark, data_dir).select("qid", "norm", unit.alias("unit_vector"))
 
 
 def embedding_pca(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Reduce the centred embeddings to their ``k`` leading principal components."""
-    embeddings = read_usable_embeddings(spark, data_dir)
-    return with_principal_components(embeddings, F.col("embedding"), k).drop("embedding")
+    return with_principal_components(_vectors(spark, data_dir), F.col("embedding"), k).drop("embedding")
 
 
 def cluster_questions(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Group the questions into ``k`` topics by k-means, each with its distance from the centre."""
-    return with_clusters(read_usable_embeddings(spark, data_dir), k, seed=seed).drop("embedding")
+    return with_clusters(_vectors(spark, data_dir), k, seed=seed).drop("embedding")
 
 
 def question_map(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Place every question at ``x``, ``y`` and ``z`` on the principal axes, with its topic cluster."""
-    clustered = with_clusters(read_usable_embeddings(spark, data_dir), k, seed=seed)
+    clustered = with_clusters(_vectors(spark, data_dir), k, seed=seed)
     placed = with_principal_components(clustered, F.col("embedding"), 3)
     axes = (F.get("components", index).alias(axis) for index, axis in enumerate("xyz"))
     return placed.select("qid", "cluster_id", *axes)
+
+
+def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_usable_embeddings(spark, data_dir).drop("norm")

@@ -23,7 +23,7 @@ from pairwright.models.text_networks import ContrastiveEncoder, CrossEncoder, Si
 from pairwright.models.training import Schedule
 from pairwright.operators.cleaning import preprocess, question_texts, trainable
 from pairwright.operators.features import with_question_word_codes
-from pairwright.operators.partitioning import run_side_by_side
+from pairwright.operators.partitioning import run_side_by_side, shuffle_width
 from pairwright.operators.splits import STRATIFIED_90_5_5, TEST
 from pairwright.plans.neural_models import export_pairs, train_and_score
 from pairwright.sources.outputs import OutputFolder
@@ -44,7 +44,9 @@ def encode_questions(
 
     A question is encoded once, however many pairs it stands in. Saved as ``encoded_questions``.
     """
-    questions = preprocess(question_texts(read_pairs(spark, data_dir)), ["text"])
+    # Encoding costs far more than moving the texts, so even a few of them go to all cores.
+    texts = question_texts(read_pairs(spark, data_dir)).repartition(shuffle_width(spark))
+    questions = preprocess(texts, ["text"])
     embedding = first_token_vector(_encoder(spark, data_dir, model_dir), F.col("text"))
     encoded = questions.select("qid", embedding.alias("embedding"))
     return OutputFolder(spark, output_dir).save_table("encoded_questions", encoded)

@@ -11,7 +11,7 @@ from pairwright.operators.distributions import density_curves
 from pairwright.operators.features import with_tokens
 from pairwright.operators.ordering import top
 from pairwright.operators.partitioning import use_all_cores
-from pairwright.sources.tables import read_pairs, read_table
+from pairwright.sources.tables import read_pairs, read_stop_words
 
 
 def explore_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def length_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> Data
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per side of complete rows, every stemmed word that is no stop word."""
     pairs = use_all_cores(complete_rows(read_pairs(spark, data_dir)))
-    return profiling.word_counts(pairs, read_table(spark, data_dir, "stop_words"))
+    return profiling.word_counts(pairs, read_stop_words(spark, data_dir))
 
 
 def top_words_compared(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:

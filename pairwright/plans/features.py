@@ -13,22 +13,24 @@ from pairwright.operators.partitioning import find_hot_keys, use_all_cores
 from pairwright.operators.profiling import missing_values
 from pairwright.operators.scaling import with_standardised
 from pairwright.sources.outputs import OutputFolder
-from pairwright.sources.tables import read_pairs, read_table
-
-
-def read_stop_list(spark: SparkSession, data_dir: str) -> list[str]:
-    """The words of the ``stop_words`` table."""
-    return features.stop_list(read_table(spark, data_dir, "stop_words"))
+from pairwright.sources.tables import read_pairs, read_stop_words, read_table
 
 
 def compute_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``extract_pair_features``, not saved, so unused features are never computed."""
-    return features.pair_features(read_pairs(spark, data_dir), read_stop_list(spark, data_dir))
+    return features.pair_features(read_pairs(spark, data_dir), read_stop_words(spark, data_dir))
 
 
-def extract_pair_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compute all 37 lexical features of every pair with both texts, saved as ``pair_features``."""
+def extract_pair_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, legacy_names: bool = False
+) -> DataFrame:
+    """Compute all 37 lexical features of every pair with both texts, saved as ``pair_features``.
+
+    With ``legacy_names``, six features stand under the swapped names of older feature tables.
+    """
     rows = compute_pair_features(spark, data_dir)
+    if legacy_names:
+        rows = features.with_legacy_names(rows)
     return OutputFolder(spark, output_dir).save_table("pair_features", rows)
 
 
@@ -48,7 +50,7 @@ def raw_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_overlap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the content words, stop words, ends and sizes of the two preprocessed texts."""
     tokenised = features.with_tokens(_texts(spark, data_dir))
-    compared = features.with_token_features(tokenised, read_stop_list(spark, data_dir))
+    compared = features.with_token_features(tokenised, read_stop_words(spark, data_dir))
     return compared.select("id", *features.TOKEN_FEATURES)
 
 

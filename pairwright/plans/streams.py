@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
-from pairwright.models.scoring import is_saved, save_model
+from pairwright.models.scoring import load_model, save_model
 from pairwright.models.trees import fit_random_forest
 from pairwright.operators.cleaning import labelled, with_both_texts
 from pairwright.operators.evaluation import CELLS, with_agreement
@@ -19,10 +19,10 @@ from pairwright.operators.features import feature_array, side_counts
 from pairwright.operators.partitioning import pin_for_training
 from pairwright.operators.training_logs import EVALUATION
 from pairwright.plans.embeddings import read_usable_embeddings
-from pairwright.plans.features import compute_pair_features, read_stop_list
+from pairwright.plans.features import compute_pair_features
 from pairwright.sources.outputs import OutputFolder
 from pairwright.sources.storage import materialise
-from pairwright.sources.tables import read_pairs, stream_table
+from pairwright.sources.tables import read_pairs, read_stop_words, stream_table
 from pairwright.streaming import deliveries, requests, training_logs
 
 # Every micro-batch sends the model to its tasks, so it is kept small.
@@ -35,7 +35,7 @@ def stream_request_features(
     """Compute the 37 pair features once for each of the ``pair_requests`` that has both texts."""
     output = OutputFolder(spark, output_dir)
     arrivals = stream_table(spark, data_dir, "pair_requests")
-    counts, stop_words = _saved_side_counts(data_dir, output), read_stop_list(spark, data_dir)
+    counts, stop_words = _saved_side_counts(data_dir, output), read_stop_words(spark, data_dir)
     requests.start_featuring(arrivals, counts, stop_words, output, interval).awaitTermination()
     return requests.feature_table(output).read()
 
@@ -49,7 +49,7 @@ def stream_classify_requests(
     """
     output = OutputFolder(spark, output_dir)
     arrivals = stream_table(spark, data_dir, "pair_requests")
-    counts, stop_words = _saved_side_counts(data_dir, output), read_stop_list(spark, data_dir)
+    counts, stop_words = _saved_side_counts(data_dir, output), read_stop_words(spark, data_dir)
     model = _saved_model(data_dir, output)
     requests.start_classifying(arrivals, model, counts, stop_words, output, interval).awaitTermination()
     return requests.verdict_table(output).read()
@@ -97,10 +97,11 @@ def _saved_side_counts(data_dir: str, output: OutputFolder) -> list[DataFrame]:
 
 
 def _saved_model(data_dir: str, output: OutputFolder) -> PipelineModel:
-    location = output.path("request_model")
-    if not is_saved(output.spark, location):
-        features = labelled(compute_pair_features(output.spark, data_dir))
-        rows = features.select("id", "is_duplicate", array_to_vector(feature_array()).alias("inputs"))
-        train = pin_for_training(materialise(rows), "id")
-        save_model(output.spark, fit_random_forest(train, **REQUEST_MODEL_SETTINGS), location)
-    return PipelineModel.load(location)
+    folder = output.path("request_model")
+    if saved := load_model(output.spark, folder):
+        return saved
+    features = labelled(compute_pair_features(output.spark, data_dir))
+    rows = features.select("id", "is_duplicate", array_to_vector(feature_array()).alias("inputs"))
+    train = pin_for_training(materialise(rows), "id")
+    save_model(output.spark, fit_random_forest(train, **REQUEST_MODEL_SETTINGS), folder)
+    return load_model(output.spark, folder)

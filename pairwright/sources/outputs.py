@@ -5,12 +5,12 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwright.sources.pair_csv import read_pairs_csv, write_pairs_csv
-from pairwright.sources.storage import find_paths, join_path, scratch_folder, write_new_file
+from pairwright.sources.storage import find_paths, join_path, scratch_folder, timestamped_name, write_new_file
 
 MAX_REPORT_ROWS = 10_000
 
@@ -34,7 +34,7 @@ class OutputFolder:
 
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.parquet(self._replaceable(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def table_once(self, name: str, rows: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ class OutputFolder:
 
     def save_pairs_csv(self, name: str, pairs: DataFrame) -> DataFrame:
         """Write pairs as CSV files and return them as read back."""
-        write_pairs_csv(pairs, self.path(name))
+        write_pairs_csv(pairs, self._replaceable(name), mode="overwrite")
         return read_pairs_csv(self.spark, self.path(name))
 
     def report(self, name: str, summary: DataFrame) -> list[dict]:
@@ -59,9 +59,16 @@ class OutputFolder:
 
     def record(self, name: str, entries: Iterable[Mapping]) -> None:
         """Log entries and append them, with a timestamp, to ``reports/<name>``."""
-        now = datetime.now(timezone.utc)
+        now = datetime.now(UTC)
         lines = [json.dumps({"reported_at": now, **entry}, default=str) for entry in entries]
         for line in lines:
             logger.info("%s %s", name, line)
-        location = self.path("reports", name, f"{now:%Y%m%dT%H%M%S%f}.json")
+        location = self.path("reports", name, f"{timestamped_name()}.json")
         write_new_file(self.spark, location, "".join(f"{line}\n" for line in lines).encode())
+
+    def _replaceable(self, name: str) -> str:
+        """The location of a table, provided that nothing but an earlier write of it lies there."""
+        for entry in find_paths(self.spark, self.path(name, "*")):
+            if not entry.rpartition("/")[2].startswith(("part-", "_", ".")):
+                raise FileExistsError(f"{entry} is not part of a table; choose another output folder")
+        return self.path(name)

@@ -17,10 +17,9 @@ _DIALECT = {
 }
 
 
-def write_pairs_csv(pairs: DataFrame, path: str) -> None:
-    """Write UTF-8 files, each with a header, in place of an earlier export."""
-    writer = pairs.select(*PAIR_COLUMNS).write.mode("overwrite")
-    writer.csv(path, emptyValue="", lineSep="\n", **_DIALECT)
+def write_pairs_csv(pairs: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write UTF-8 files, each with a header."""
+    pairs.select(*PAIR_COLUMNS).write.csv(path, mode=mode, emptyValue="", lineSep="\n", **_DIALECT)
 
 
 def read_pairs_csv(

@@ -18,6 +18,11 @@ def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "question_pairs")
 
 
+def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``stop_words``: function words that say nothing about a question's topic."""
+    return read_table(spark, data_dir, "stop_words")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairwright.sources.storage import find_paths, join_path
+from pairwright.sources.storage import find_paths, join_path, timestamped_name
 
 # After this many batches of changes, a keyed table is rewritten as one snapshot.
 BATCHES_PER_SNAPSHOT = 32
@@ -49,7 +49,10 @@ def start_batches(
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table with one ``batch=<number>`` folder per micro-batch."""
+    """A Parquet table with one ``batch-<number>`` folder per micro-batch.
+
+    Each attempt at a batch writes a sub-folder of its own, and the first finished one counts.
+    """
 
     spark: SparkSession
     location: str
@@ -57,19 +60,18 @@ class BatchTable:
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         """Write a batch's rows, unless an earlier attempt has finished doing so."""
-        if not find_paths(self.spark, join_path(self._folder(batch_no), "_SUCCESS")):
-            rows.write.mode("overwrite").parquet(self._folder(batch_no))
+        if not self._folders(batch_no):
+            rows.write.parquet(join_path(self.location, f"batch-{batch_no}", timestamped_name()))
 
     def finished(self, before: float = math.inf) -> list[int]:
         """The ascending numbers of the finished batches."""
-        markers = find_paths(self.spark, join_path(self._folder("*"), "_SUCCESS"))
-        numbers = (int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return sorted(number for number in numbers if number < before)
+        return sorted(number for number in self._folders() if number < before)
 
     def read(self, batch_nos: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
-        folders = map(self._folder, self.finished() if batch_nos is None else batch_nos)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = self._folders()
+        chosen = folders.values() if batch_nos is None else (folders[number] for number in batch_nos)
+        return self.spark.read.schema(self.schema).parquet(*chosen)
 
     def latest(self, before: float = math.inf) -> DataFrame:
         """The rows of the last finished batch, for tables that each batch writes in full."""
@@ -82,8 +84,10 @@ class BatchTable:
         totals = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
         self.write(batch_no, totals.where(F.array_max(F.array(*counts)) > 0))
 
-    def _folder(self, batch_no: int | str) -> str:
-        return join_path(self.location, f"batch={batch_no}")
+    def _folders(self, batch_no: int | str = "*") -> dict[int, str]:
+        markers = find_paths(self.spark, join_path(self.location, f"batch-{batch_no}", "*", "_SUCCESS"))
+        attempts = (re.fullmatch(r"(.*/batch-(-?\d+)/[^/]+)/_SUCCESS", marker) for marker in markers[::-1])
+        return {int(attempt[2]): attempt[1] for attempt in attempts}
 
 
 class KeyedTable:

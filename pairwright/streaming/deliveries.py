@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pairwright.operators.partitioning import shuffle_width
 from pairwright.sources.deliveries import bad_records, parse_deliveries, valid_records
 from pairwright.sources.outputs import OutputFolder
 from pairwright.sources.schemas import SCHEMAS
@@ -37,7 +38,8 @@ def start_merging(
     table.initialise(pairs)
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        parsed = materialise(parse_deliveries(batch))
+        spread = batch.repartition(shuffle_width(output.spark), "file_id")
+        parsed = materialise(parse_deliveries(spread))
         quarantine.write(batch_no, bad_records(parsed))
         table.upsert(batch_no, valid_records(parsed))
 

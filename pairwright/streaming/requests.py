@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairwright.models.scoring import score
-from pairwright.operators.embeddings import with_cosine_verdict, with_embeddings
+from pairwright.operators.embeddings import with_cosine_verdict
 from pairwright.operators.features import (
     feature_array,
     with_frequency_features,
     with_text_features,
 )
+from pairwright.operators.partitioning import join_both_questions
 from pairwright.sources.outputs import OutputFolder
 from pairwright.sources.storage import materialise
 from pairwright.streaming.batches import BatchTable, start_batches
@@ -51,7 +52,7 @@ def daily_table(output: OutputFolder) -> BatchTable:
 def start_featuring(
     requests: DataFrame,
     side_counts: Sequence[DataFrame],
-    stop_words: Sequence[str],
+    stop_words: DataFrame,
     output: OutputFolder,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -68,7 +69,7 @@ def start_classifying(
     requests: DataFrame,
     model: PipelineModel,
     side_counts: Sequence[DataFrame],
-    stop_words: Sequence[str],
+    stop_words: DataFrame,
     output: OutputFolder,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -94,7 +95,7 @@ def start_daily_counts(
 
 
 def request_features(
-    requests: DataFrame, side_counts: Sequence[DataFrame], stop_words: Sequence[str]
+    requests: DataFrame, side_counts: Sequence[DataFrame], stop_words: DataFrame
 ) -> DataFrame:
     """``request_id`` and ``features`` of the requests with two non-empty texts.
 
@@ -104,7 +105,7 @@ def request_features(
     keys = accepted.select("request_id", "qid1", "qid2")
     needed = [_asked_for(table, table.columns[0], keys) for table in side_counts]
     frequencies = with_frequency_features(keys, needed, "request_id").drop("qid1", "qid2")
-    features = with_text_features(accepted, stop_words).join(frequencies, "request_id")
+    features = with_text_features(accepted, stop_words, "request_id").join(frequencies, "request_id")
     return features.select("request_id", feature_array())
 
 
@@ -112,7 +113,7 @@ def classify_requests(
     requests: DataFrame,
     model: PipelineModel,
     side_counts: Sequence[DataFrame],
-    stop_words: Sequence[str],
+    stop_words: DataFrame,
 ) -> DataFrame:
     """``status`` of every request and, unless it lacks a text, ``probability`` and ``prediction``."""
     inputs = request_features(requests, side_counts, stop_words).select(
@@ -132,7 +133,7 @@ def daily_outcomes(requests: DataFrame, usable: DataFrame) -> DataFrame:
         F.date_from_unix_date(day).alias("request_date"),
         _has_both_texts().alias("is_accepted"),
     )
-    embedded = with_embeddings(keys, _asked_for(usable, "qid", keys), row_key="request_id", how="left")
+    embedded = join_both_questions(keys, _asked_for(usable, "qid", keys), spread_by="request_id", how="left")
     outcome = (
         F.when(~F.col("is_accepted"), "rejected")
         .when(F.col("prediction") == 1, "duplicate")

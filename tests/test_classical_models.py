@@ -3,13 +3,12 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from pairwright.models import linear, search
 from pairwright.models.datasets import vector_dataset
-from pairwright.models.scoring import is_saved, save_model, score, standardised
+from pairwright.models.scoring import load_model, save_model, score, standardised
 from pairwright.models.trees import fit_boosted_trees, fit_random_forest
 from pairwright.operators.features import FEATURES
 from pairwright.operators.splits import STRATIFIED_70_0_30, part, with_folds
@@ -224,13 +223,14 @@ def test_training_by_name_appends_to_the_log(spark, odd_dir, tmp_path):
         classical_models.train_on_store(spark, str(tmp_path / "absent"))
 
 
-def test_a_saved_model_scores_like_the_original(spark, toy, tmp_path):
+def test_the_last_saved_model_scores_like_the_original(spark, toy, tmp_path):
     model, location = standardised(linear.fit_linear_svm)(toy, max_iter=20), str(tmp_path / "model")
-    assert not is_saved(spark, location)
-    save_model(spark, model, location)
+    assert load_model(spark, location) is None
+    for version in (linear.fit_logistic_regression(toy), model):
+        save_model(spark, version, location)
+    (tmp_path / "model" / "unfinished").mkdir()
 
-    assert is_saved(spark, location)
-    assert_same_rows(score(PipelineModel.load(location), toy), records(score(model, toy)))
+    assert_same_rows(score(load_model(spark, location), toy), records(score(model, toy)))
 
 
 @pytest.mark.parametrize("fit", classical_models.STORE_MODELS.values())

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pairwright.operators import partitioning, reduction
+from pairwright.operators import features, partitioning, reduction
 from pairwright.operators.ordering import with_running_total
 from pairwright.operators.partitioning import salted_join, with_blocks
 from pairwright.plans.catalogue import JOBS
@@ -78,6 +78,7 @@ def test_the_ways_for_large_inputs_give_the_same_rows(spark, odd_dir, request, m
     request.getfixturevalue("no_broadcasts")
     monkeypatch.setattr(partitioning, "ROWS_PER_SLICE", 2)
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(features, "MAX_INLINE_STOP_WORDS", 3)
     assert_same_rows(JOBS[name](spark, odd_dir), expected)
 
 

@@ -7,10 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 
-from pairwright.models.scoring import score
+from pairwright.models.scoring import load_model, score
 from pairwright.operators.features import FEATURES
 from pairwright.plans import features, streams
 from pairwright.sources.outputs import OutputFolder
@@ -94,7 +93,7 @@ def test_arrival_order_and_restarts_do_not_matter(spark, odd_dir, run_with_resta
 def test_each_request_is_classified_once_by_the_saved_model(spark, odd_dir, tmp_path, run_with_restarts):
     result = run_with_restarts(streams.stream_classify_requests, "pair_requests")
 
-    model = PipelineModel.load(str(tmp_path / "out" / "request_model"))
+    model = load_model(spark, str(tmp_path / "out" / "request_model"))
     inputs = streams.stream_request_features(spark, odd_dir).withColumn("inputs", array_to_vector("features"))
     rejected = {"status": "rejected", "probability": None, "prediction": None}
     expected = {row["request_id"]: row | rejected for row in load(odd_dir, "pair_requests")}
@@ -117,8 +116,9 @@ def test_merging_quarantines_bad_records(spark, odd_dir, tmp_path):
 def test_an_unfinished_batch_is_invisible_and_written_again(spark, tmp_path):
     table = batches.BatchTable(spark, str(tmp_path), "id bigint")
     table.write(0, spark.range(3))
-    (tmp_path / "batch=1").mkdir()
-    pq.write_table(spark.range(3, 4).toArrow(), tmp_path / "batch=1" / "half.parquet")
+    unfinished = tmp_path / "batch-1" / "0"
+    unfinished.mkdir(parents=True)
+    pq.write_table(spark.range(3, 4).toArrow(), unfinished / "half.parquet")
     assert table.read().count() == 3
 
     table.write(1, spark.range(3, 5))
