@@ -9,7 +9,7 @@ from pairwright.operators import features, training_tables
 from pairwright.operators.cleaning import with_both_texts
 from pairwright.operators.embeddings import usable_embeddings
 from pairwright.operators.idf import inverse_document_frequency, weighted_text_vectors
-from pairwright.operators.partitioning import find_hot_keys, use_all_cores
+from pairwright.operators.partitioning import find_hot_keys, run_side_by_side, use_all_cores
 from pairwright.operators.profiling import missing_values
 from pairwright.operators.scaling import with_standardised
 from pairwright.sources.outputs import OutputFolder
@@ -87,11 +87,9 @@ def build_final_features(spark: SparkSession, data_dir: str, output_dir: str | N
     gaps per column; only labels may be missing.
     """
     output = OutputFolder(spark, output_dir)
-    merged = training_tables.final_features(
-        extract_pair_features(spark, data_dir, output.location),
-        idf_weighted_vectors(spark, data_dir, output.location),
-    )
-    table = output.save_table("final_features", merged)
+    jobs = extract_pair_features, idf_weighted_vectors
+    saved = run_side_by_side(spark, lambda job: job(spark, data_dir, output.location), jobs)
+    table = output.save_table("final_features", training_tables.final_features(*saved))
     for entry in output.report("missing_values", missing_values(table)):
         if entry["n_missing"] and entry["column_name"] != "is_duplicate":
             raise ValueError(f"final_features has missing inputs: {entry}")

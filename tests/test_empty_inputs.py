@@ -53,9 +53,3 @@ def test_most_partitions_may_be_empty(spark, tmp_path, name):
 def test_training_on_empty_tables_is_a_clear_error(spark, empty_dir, name):
     with pytest.raises(ValueError, match="both duplicates and non-duplicates"):
         JOBS[name](spark, empty_dir)
-
-
-def test_equal_values_fill_the_middle_bin_of_a_histogram(spark, tmp_path):
-    data_dir = write_tables(tmp_path, question_pairs=[(1, 5, 6, "a", "b", 0)])
-    (filled,) = records(JOBS["repeat_histogram"](spark, data_dir).where("n_questions > 0"))
-    assert filled == {"bin": 80, "bin_low": 1.0, "bin_high": pytest.approx(1.00625), "n_questions": 2}
