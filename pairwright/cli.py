@@ -15,10 +15,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then save its result or show the first rows."""
     options = vars(_parser().parse_args(arguments))
     job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pairwright").setLevel(logging.INFO)
 
-    result = job(build_session(f"pairwright {job.__name__}"), **options)
+    result = job(build_session(f"pairwright {job.__name__}", settings=settings), **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:
@@ -39,6 +40,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """A job's options are its keyword parameters."""
     command.add_argument("data_dir", help="the folder that the job reads")
     command.add_argument("--result-dir", help="a new folder to write the result to as Parquet")
+    command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     for name, parameter in inspect.signature(job).parameters.items():
         option, default = f"--{name.replace('_', '-')}", parameter.default
         if default is False:

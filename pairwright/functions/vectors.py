@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 import numpy as np
@@ -56,7 +57,7 @@ def compose(left: Column, right: Column, blocks: int = 4) -> Column:
 
 def constant(values: Iterable[float]) -> Column:
     """An array literal of finite doubles, sent to the JVM in one piece."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -23,7 +23,6 @@ from pairwright.functions.randomness import DEFAULT_SEED
 from pairwright.functions.stemming import stem_tokens
 from pairwright.functions.vectors import from_matrix, is_usable, to_matrix
 from pairwright.operators.encoder_inputs import MASK, PADDING, SEPARATOR, START
-from pairwright.sources.schemas import WORD_VECTOR_WIDTH
 from pairwright.sources.storage import join_path, read_file
 
 # The vocabulary of a word vector encoder is sent to every executor.
@@ -116,7 +115,7 @@ def load_transformer(spark: SparkSession, model_dir: str) -> Encoder:
     return Encoder(model_dir, width, files, _open_onnx)
 
 
-def build_word_vector_encoder(word_vectors: DataFrame, width: int = WORD_VECTOR_WIDTH) -> Encoder:
+def build_word_vector_encoder(word_vectors: DataFrame, width: int) -> Encoder:
     """An encoder that knows the lower-case form and the stem of each term with a vector.
 
     Other words fall apart into pieces of one or two characters, which get fixed random vectors.

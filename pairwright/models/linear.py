@@ -1,19 +1,19 @@
 """Linear classifiers: penalised logistic regression and the support vector machine.
 
-Unscaled lexical features are so badly conditioned that Spark ML's quasi-Newton solver needs
-hundreds of passes for one logistic model. Here tasks add up Hessians instead, so all settings and
-folds of a search converge together in about ten passes.
+Spark ML's quasi-Newton solvers need hundreds of passes over the rows for one such model, because
+lexical features are badly conditioned and the hinge has a kink. Here tasks add up Hessians instead,
+so all settings and folds converge together in ten to forty passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.stat import Summarizer
@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 from pairwright.functions.losses import sigmoid
 from pairwright.functions.vectors import constant, dot, to_matrix
-from pairwright.models.scoring import ESTIMATOR_COLUMNS, checked_size
+from pairwright.models.scoring import checked_size
 from pairwright.operators.calibration import fit_sigmoids
 from pairwright.operators.newton import minimise
-from pairwright.operators.partitioning import run_side_by_side
 from pairwright.operators.reduction import sum_over_partitions
 from pairwright.operators.splits import N_FOLDS, with_folds
 
@@ -59,8 +58,29 @@ class LinearScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
 
 @dataclass(frozen=True)
-class LogisticProblem:
-    """Mean log loss plus ``alpha * (l1_ratio * L1 + (1 - l1_ratio) * L2 / 2)`` outside one fold.
+class SoftHinge:
+    """The loss ``softness * ln(1 + exp((gap - margin) / softness))`` of a margin towards the label.
+
+    It is minimised until a step gains less than ``tolerance``.
+    """
+
+    gap: float
+    softness: float
+    tolerance: float
+
+
+LOG_LOSS = (SoftHinge(gap=0.0, softness=1.0, tolerance=1e-12),)
+# Each is minimised from the optimum of the one before. The last differs from the hinge loss by at
+# most 0.014, and only right at its kink.
+HINGE_LOSS = (
+    *(SoftHinge(gap=1.0, softness=softness, tolerance=1e-5) for softness in (0.5, 0.16, 0.05)),
+    SoftHinge(gap=1.0, softness=0.02, tolerance=1e-8),
+)
+
+
+@dataclass(frozen=True)
+class LinearProblem:
+    """The mean loss plus ``alpha * (l1_ratio * L1 + (1 - l1_ratio) * L2 / 2)`` outside one fold.
 
     The penalty is on the weights of the inputs as they are, and not on the intercept.
     """
@@ -72,8 +92,8 @@ class LogisticProblem:
 
 def fit_logistic_regression(train: DataFrame, c: float = 1.0) -> PipelineModel:
     """Minimise ``c`` times the summed log loss plus half the squared norm of the weights."""
-    problem = LogisticProblem(alpha=1 / (c * checked_size(train)))
-    (coefficients,) = solve_logistic(train.withColumn("fold", F.lit(0)), [problem])
+    problem = LinearProblem(alpha=1 / (c * checked_size(train)))
+    (coefficients,) = solve_linear(train.withColumn("fold", F.lit(0)), [problem])
     return PipelineModel([LinearScorer(coefficients)])
 
 
@@ -82,17 +102,10 @@ def fit_linear_svm(train: DataFrame, c: float = 1.0, max_iter: int = 100) -> Pip
 
     The model decides by the sign of its margin, and its probabilities come from ``calibrate``.
     """
-    folded = with_folds(train)
-
-    def fit_without(fold: int) -> np.ndarray:
-        rows = folded.where(F.col("fold") != fold)
-        penalty = 1 / (c * checked_size(rows))
-        model = LinearSVC(
-            **ESTIMATOR_COLUMNS, regParam=penalty, standardization=False, maxIter=max_iter
-        ).fit(rows)
-        return np.append(model.coefficients.toArray(), model.intercept)
-
-    whole, *per_fold = run_side_by_side(train.sparkSession, fit_without, [NO_FOLD, *range(N_FOLDS)])
+    n, folded = checked_size(train), with_folds(train)
+    sizes = {NO_FOLD: n} | dict.fromkeys(range(N_FOLDS), n - n / N_FOLDS)
+    problems = [LinearProblem(1 / (c * size), held_out_fold=fold) for fold, size in sizes.items()]
+    whole, *per_fold = solve_linear(folded, problems, HINGE_LOSS)
     return PipelineModel([LinearScorer(whole, calibrate(folded, per_fold), keeps_margin=True)])
 
 
@@ -112,26 +125,33 @@ def held_out_margin(per_fold: Sequence[np.ndarray]) -> Column:
     return _margin(F.get(F.array(*map(constant, per_fold)), "fold"))
 
 
-def solve_logistic(folded: DataFrame, problems: Sequence[LogisticProblem]) -> np.ndarray:
-    """One row per problem: the weights that minimise it, then the intercept."""
+def solve_linear(
+    folded: DataFrame, problems: Sequence[LinearProblem], losses: Sequence[SoftHinge] = LOG_LOSS
+) -> np.ndarray:
+    """One row per problem: the weights that minimise it under the last loss, then the intercept."""
     moments = folded.select(Summarizer.metrics("mean", "std").summary(F.col("inputs"))).first()[0]
     centre, deviation = (vector.toArray() for vector in moments)
     scale = np.where(deviation > 0, deviation, 1.0)
     rows = folded.select("is_duplicate", "fold", vector_to_array("inputs").alias("inputs"))
 
     # The search runs on standardised inputs, with the penalties rescaled to match.
+    def design(inputs: pa.Array) -> np.ndarray:
+        return np.column_stack([(to_matrix(inputs) - centre) / scale, np.ones(len(inputs))])
+
     penalised = np.append(1 / scale, 0.0)
     l1 = np.outer([p.alpha * p.l1_ratio for p in problems], penalised)
     l2 = np.outer([p.alpha * (1 - p.l1_ratio) for p in problems], penalised**2)
     held_out = np.array([p.held_out_fold for p in problems])
     per_pass = max(1, _HESSIAN_ENTRIES_PER_PASS // len(penalised) ** 2)
 
-    def evaluate(chosen: np.ndarray, points: np.ndarray):
+    def evaluate(loss: SoftHinge, chosen: np.ndarray, points: np.ndarray):
         shares = [slice(start, start + per_pass) for start in range(0, len(chosen), per_pass)]
-        parts = [_derivatives(rows, centre, scale, points[s], held_out[chosen[s]]) for s in shares]
+        parts = [_derivatives(rows, design, loss, points[s], held_out[chosen[s]]) for s in shares]
         return tuple(np.concatenate(values) for values in zip(*parts, strict=True))
 
-    solutions = minimise(evaluate, np.zeros_like(l1), l1, l2)
+    solutions = np.zeros_like(l1)
+    for loss in losses:
+        solutions = minimise(partial(evaluate, loss), solutions, l1, l2, loss.tolerance)
     weights = solutions[:, :-1] / scale
     return np.column_stack([weights, solutions[:, -1] - weights @ centre])
 
@@ -141,24 +161,29 @@ def _margin(coefficients: Column) -> Column:
 
 
 def _derivatives(
-    rows: DataFrame, centre: np.ndarray, scale: np.ndarray, points: np.ndarray, held_out: np.ndarray
+    rows: DataFrame,
+    design: Callable[[pa.Array], np.ndarray],
+    loss: SoftHinge,
+    points: np.ndarray,
+    held_out: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Mean log loss, gradient and Hessian at each point, over the rows outside its fold."""
+    """Mean loss, gradient and Hessian at each point, over the rows outside its fold."""
     n_points, width = points.shape
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """Per point: the row count, then the sums of loss, gradient and Hessian."""
         sums = np.zeros((n_points, 2 + width + width**2))
         for batch in batches:
-            inputs = np.column_stack([(to_matrix(batch["inputs"]) - centre) / scale, np.ones(len(batch))])
-            labels, folds = batch["is_duplicate"].to_numpy(), batch["fold"].to_numpy()
+            inputs, labels = design(batch["inputs"]), batch["is_duplicate"].to_numpy()
             for total, point, fold in zip(sums, points, held_out, strict=True):
-                x, y = inputs[folds != fold], labels[folds != fold]
-                margin = x @ point
-                softplus = np.logaddexp(0, margin)
-                probability = np.exp(margin - softplus)
-                total[:2] += len(y), softplus.sum() - y @ margin
-                total[2 : 2 + width] += (probability - y) @ x
-                x *= np.sqrt(probability * (1 - probability))[:, None]
+                is_used = batch["fold"].to_numpy() != fold
+                x, y = inputs[is_used], labels[is_used]
+                z = (x @ point - loss.gap * (2 * y - 1)) / loss.softness
+                softplus = np.logaddexp(0, z)
+                slope = np.exp(z - softplus)
+                total[:2] += len(y), loss.softness * (softplus - y * z).sum()
+                total[2 : 2 + width] += (slope - y) @ x
+                x *= np.sqrt(slope * (1 - slope) / loss.softness)[:, None]
                 total[2 + width :] += (x.T @ x).ravel()
         return sums
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwright.functions.vectors import cosine, is_usable, norm
-from pairwright.sources.schemas import EMBEDDING_WIDTH, TOKEN_STATE_WIDTH
 
 # From this cosine up, two questions are called duplicates.
 COSINE_THRESHOLD = 0.5
@@ -14,7 +13,7 @@ COSINE_THRESHOLD = 0.5
 EMPTY_MAXIMUM = -1e9
 
 
-def usable_embeddings(embeddings: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
+def usable_embeddings(embeddings: DataFrame, width: int) -> DataFrame:
     """One row per ``qid`` whose ``embedding`` has exactly ``width`` finite values, with its ``norm``."""
     usable = embeddings.where(is_usable(F.col("embedding"), width)).dropDuplicates(["qid"])
     return usable.select("qid", "embedding", norm(F.col("embedding")).alias("norm"))
@@ -23,14 +22,14 @@ def usable_embeddings(embeddings: DataFrame, width: int = EMBEDDING_WIDTH) -> Da
 def with_cosine_verdict(embedded: DataFrame, threshold: float = COSINE_THRESHOLD) -> DataFrame:
     """Add ``cosine`` and a ``prediction`` of 1 from ``threshold`` up.
 
-    The pairs must have ``usable_embeddings`` attached by ``join_both_questions``.
+    The pairs must have ``usable_embeddings`` attached by ``join_both_sides``.
     """
     lengths = F.col("q1_norm") * F.col("q2_norm")
     scored = embedded.withColumn("cosine", cosine(F.col("q1_embedding"), F.col("q2_embedding"), lengths))
     return scored.withColumn("prediction", (F.col("cosine") >= threshold).cast("int"))
 
 
-def pool_states(states: DataFrame, width: int = TOKEN_STATE_WIDTH) -> DataFrame:
+def pool_states(states: DataFrame, width: int) -> DataFrame:
     """Masked mean, masked maximum and first vector of each well-formed row of token states."""
     n_positions = F.size("hidden_states")
     well_formed = states.where(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pairwright.functions.alignment import common_lengths, subsequence_length
 from pairwright.functions.text import WHITE_SPACE, question_word_code
 from pairwright.operators.cleaning import preprocessed_tokens, with_both_texts
-from pairwright.operators.partitioning import find_hot_keys, salted_join, use_all_cores
+from pairwright.operators.partitioning import use_all_cores
+from pairwright.operators.skew import find_hot_keys, salted_join
 from pairwright.sources.schemas import PAIR_COLUMNS
 from pairwright.sources.storage import materialise
 
@@ -33,13 +34,12 @@ SEQUENCE_FEATURES = tuple(
 )
 
 # All features, in the order in which they stand in tables and in model inputs.
-FEATURES = (
-    *"freq_qid1 freq_qid2 q1len q2len q1_n_words q2_n_words freq_diff freq_sum".split(),
-    *"word_common word_total word_share".split(),
-    *TOKEN_FEATURES,
-    *FUZZY_FEATURES,
-    *"longest_substr_ratio lcs_ratio len_ratio common_prefix common_suffix".split(),
-    *"diff_words diff_chars jaccard".split(),
+FEATURES = tuple(
+    """freq_qid1 freq_qid2 q1len q2len q1_n_words q2_n_words freq_diff freq_sum word_common word_total
+    word_share cwc_min cwc_max csc_min csc_max ctc_min ctc_max last_word_eq first_word_eq abs_len_diff
+    mean_len first_word_eq_cw last_word_eq_cw abs_len_diff_cw mean_len_cw token_set_ratio
+    token_sort_ratio fuzz_ratio fuzz_partial_ratio longest_substr_ratio lcs_ratio len_ratio
+    common_prefix common_suffix diff_words diff_chars jaccard""".split()
 )
 # The features whose distributions are compared between the classes.
 ANALYSED_FEATURES = tuple(name for name in FEATURES if not name.endswith("_cw"))
@@ -58,11 +58,14 @@ LEGACY_SWAPS = (("csc_min", "csc_max"), ("ctc_min", "ctc_max"), ("last_word_eq",
 def pair_features(pairs: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The pair columns, texts preprocessed, and all ``FEATURES`` for each pair with both texts."""
     kept = with_both_texts(pairs)
-    # The frequencies are joined up on ids alone, so the texts cross the network at most once.
-    keys = materialise(use_all_cores(kept.select("id", "qid1", "qid2")))
-    frequencies = with_frequency_features(keys, side_counts(keys))
     per_row = with_text_features(use_all_cores(kept), stop_words)
-    return per_row.join(frequencies.drop("qid1", "qid2"), "id").select(*PAIR_COLUMNS, *FEATURES)
+    return per_row.join(pair_frequencies(kept), "id").select(*PAIR_COLUMNS, *FEATURES)
+
+
+def pair_frequencies(pairs: DataFrame) -> DataFrame:
+    """``id`` and ``FREQUENCY_FEATURES``. Only the three ids are counted and joined, never texts."""
+    keys = materialise(use_all_cores(pairs.select("id", "qid1", "qid2")))
+    return with_frequency_features(keys, side_counts(keys)).select("id", *FREQUENCY_FEATURES)
 
 
 def feature_array(element_type: str = "double") -> Column:
@@ -134,7 +137,12 @@ def with_tokens(rows: DataFrame) -> DataFrame:
 
 
 def with_token_features(tokenised: DataFrame, stop_words: DataFrame, row_key: str = "id") -> DataFrame:
-    """Add ``TOKEN_FEATURES`` to the result of ``with_tokens``; all are 0 if a text is empty."""
+    """Add ``TOKEN_FEATURES`` to the result of ``with_tokens``; all are 0 if a text is empty.
+
+    ``cwc``, ``csc`` and ``ctc`` are the distinct shared content words, stop words and tokens, as a
+    share of the smaller (``_min``) and the larger (``_max``) side. The other features compare the
+    ends and sizes of all tokens or, with ``_cw``, of the content words.
+    """
     sizes = {
         "n_tokens1": _n_distinct("tokens1"),
         "n_tokens2": _n_distinct("tokens2"),
@@ -167,7 +175,11 @@ def with_token_features(tokenised: DataFrame, stop_words: DataFrame, row_key: st
 
 
 def with_character_features(tokenised: DataFrame) -> DataFrame:
-    """Add ``FUZZY_FEATURES`` and ``SEQUENCE_FEATURES`` to the result of ``with_tokens``."""
+    """Add ``FUZZY_FEATURES`` and ``SEQUENCE_FEATURES`` to the result of ``with_tokens``.
+
+    A fuzzy score is the percentage of two strings that their longest common subsequence covers:
+    of the texts, of their sorted tokens, or of the shorter text and its best window in the other.
+    """
     measures = {
         "length1": F.length("question1"),
         "length2": F.length("question2"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwright.functions.randomness import random_bits
-from pairwright.operators.partitioning import join_both_questions, salted_join
+from pairwright.operators.skew import join_both_sides, salted_join
 from pairwright.sources.storage import materialise
 
 # Once contraction has left no more links than this, one task finishes them.
@@ -45,7 +45,7 @@ def _components(links: DataFrame, level: int) -> DataFrame:
     """Per linked ``qid``, a ``root`` that it shares with exactly the rest of its component."""
     clusters = materialise(_join_lowest_neighbour(links, level))
     keyed = links.withColumn("link", F.hash("qid1", "qid2"))
-    between = join_both_questions(keyed, clusters, spread_by="link")
+    between = join_both_sides(keyed, clusters, spread_by="link")
     remaining = _distinct_links(between, "q1_root", "q2_root")
     if remaining.count() <= MAX_LINKS_IN_ONE_TASK:
         merged = remaining.groupBy().applyInArrow(_label_components, "qid bigint, root bigint")

@@ -14,35 +14,41 @@ import numpy as np
 Evaluate = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _MAX_PASSES = 200
-# A step that promises to lower the mean loss by less than this is taken as the last one.
-_NEGLIGIBLE_GAIN = 1e-12
+# Objectives and slopes that differ by less than this differ only by rounding.
+_NOISE = 1e-12
 # Keeps steps finite where inputs are collinear. It does not move the optimum.
 _DAMPING = 1e-10
 
 
 def minimise(
-    evaluate: Evaluate, start: np.ndarray, l1: np.ndarray | float = 0.0, l2: np.ndarray | float = 0.0
+    evaluate: Evaluate,
+    start: np.ndarray,
+    l1: np.ndarray | float = 0.0,
+    l2: np.ndarray | float = 0.0,
+    tolerance: float = _NOISE,
 ) -> np.ndarray:
-    """For each row ``w`` of ``start``, minimise ``loss(w) + sum(l1 * |w| + l2 * w**2 / 2)``."""
+    """For each row ``w`` of ``start``, minimise ``loss(w) + sum(l1 * |w| + l2 * w**2 / 2)``.
+
+    A problem ends with the first step that promises to gain less than ``tolerance``. Only a share
+    of each step is tried: it shrinks when a trial fails and recovers when one succeeds.
+    """
     l1, l2 = np.broadcast_to(l1, start.shape), np.broadcast_to(l2, start.shape)
-    point, step = start.copy(), np.zeros_like(start)
-    best = np.full(len(start), np.inf)
-    is_open = np.ones(len(start), bool)
+    point, step, share = start.copy(), np.zeros_like(start), np.ones((len(start), 1))
+    best, is_open = np.full(len(start), np.inf), np.ones(len(start), bool)
     for _ in range(_MAX_PASSES):
         problems = np.flatnonzero(is_open)
         if not len(problems):
             return point + step
-        results = evaluate(problems, (point + step)[problems])
-        for i, loss, gradient, hessian in zip(problems, *results, strict=True):
-            trial = point[i] + step[i]
+        trials = (point + share * step)[problems]
+        for i, trial, loss, gradient, hessian in zip(problems, trials, *evaluate(problems, trials)):
             objective = loss + l1[i] @ np.abs(trial) + l2[i] @ trial**2 / 2
-            if not objective <= best[i] + _NEGLIGIBLE_GAIN:
-                step[i] /= 4
+            if not objective <= best[i] + _NOISE:
+                share[i] /= 8
                 continue
             curvature = hessian + np.diag(l2[i] + _DAMPING * (hessian.diagonal() + _DAMPING))
-            point[i], best[i] = trial, objective
+            point[i], best[i], share[i] = trial, objective, np.minimum(3 * share[i], 1)
             step[i] = _newton_step(trial, gradient + l2[i] * trial, curvature, l1[i])
-            is_open[i] = step[i] @ curvature @ step[i] > _NEGLIGIBLE_GAIN
+            is_open[i] = step[i] @ curvature @ step[i] > tolerance
     raise RuntimeError(f"{is_open.sum()} problems did not converge in {_MAX_PASSES} passes")
 
 
@@ -68,7 +74,7 @@ def _newton_step(
             continue
         moved += change
         slope = gradient + curvature @ (moved - point)
-        entering = ~active & (np.abs(slope) > l1 + _NEGLIGIBLE_GAIN)
+        entering = ~active & (np.abs(slope) > l1 + _NOISE)
         if not entering.any():
             break
         signs[entering] = -np.sign(slope[entering])

@@ -61,5 +61,6 @@ def _add_totals(sliced: DataFrame, by: Sequence[str], order: str, weight: Column
     )
     in_slice = Window.partitionBy(*by, "_slice").orderBy(order)
     running = F.sum(weight).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    joined = sliced.join(offsets, [*by, "_slice"])
+    # A shuffled join leaves the rows partitioned by slice, which is just what the window needs.
+    joined = sliced.join(offsets.hint("shuffle_hash"), [*by, "_slice"])
     return joined.withColumn("before", F.col("before") + running - weight).drop("_slice")

@@ -1,11 +1,10 @@
-"""Keep work evenly spread: over all cores for small inputs, and around hot keys in joins."""
+"""Choose how many tasks a step gets, and how many jobs run at once."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +12,10 @@ from pyspark.sql import functions as F
 
 from pairwright.sources.storage import materialise
 
-# A key with more rows than this is spread over several join tasks.
-ROWS_PER_SLICE = 10_000
-# Only the most frequent keys are salted. Each of the others holds under 0.1% of the rows and is
-# joined the ordinary way, where adaptive execution can still split it.
-MAX_HOT_KEYS = 1_000
-MAX_BROADCAST_BYTES = 128 * 2**20
 MIN_TRAINING_TASK_ROWS = 4_000
 MAX_TRAINING_TASK_ROWS = 250_000
 CONCURRENT_JOBS = 8
 
-_BYTES_PER_NARROW_ROW = 64
-
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle can feed."""
@@ -70,98 +61,3 @@ def run_side_by_side(spark: SparkSession, job: Callable, arguments: Iterable) ->
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), each) for each in arguments]
         return [future.result() for future in futures]
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """Key values that are too frequent for one task, and the slices to cut each into."""
-
-    values: tuple = ()
-    slices: int = 1
-
-
-def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
-    """Count the values of the key columns, with map-side combining, and keep the frequent ones."""
-    frequent = (
-        rows.select(F.explode(F.array(*keys)).alias("key"))
-        .groupBy("key")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") > ROWS_PER_SLICE)
-        .orderBy(F.desc("n"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    if not frequent:
-        return HotKeys()
-    slices = min(4 * math.ceil(frequent[0].n / ROWS_PER_SLICE), 4 * shuffle_width(rows.sparkSession))
-    return HotKeys(tuple(row.key for row in frequent), slices)
-
-
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    *,
-    spread_by: str,
-    how: str = "inner",
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Inner or left join of ``rows``, where one key may dominate, with a table of few rows per key.
-
-    Rows of a hot key are dealt into slices by their ``spread_by`` column, and only that key's
-    table rows are copied to every slice. Finding the hot keys reads the key column of ``rows``
-    once more, so pass ``hot`` or materialise ``rows`` where they are costly to compute.
-    """
-    hot = hot or find_hot_keys(rows, key)
-    if not hot.values:
-        return rows.join(table, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin(*hot.values)
-    one_slice = F.when(is_hot, F.pmod(F.hash(spread_by), hot.slices)).otherwise(0)
-    every_slice = F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.slices - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", one_slice)
-    return salted.join(table.withColumn("_salt", every_slice), [key, "_salt"], how).drop("_salt")
-
-
-def join_both_questions(
-    pairs: DataFrame,
-    per_question: DataFrame,
-    *,
-    spread_by: str = "id",
-    how: str = "inner",
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Attach a table keyed by ``qid`` to both sides of a pair, as ``q1_*`` and ``q2_*`` columns."""
-    hot = hot or find_hot_keys(pairs, "qid1", "qid2")
-    for side in (1, 2):
-        names = [f"qid{side}" if c == "qid" else f"q{side}_{c}" for c in per_question.columns]
-        table = per_question.toDF(*names)
-        pairs = salted_join(pairs, table, f"qid{side}", spread_by=spread_by, how=how, hot=hot)
-    return pairs
-
-
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    *,
-    table_bytes: int,
-    spread_by: str,
-    how: str = "inner",
-) -> DataFrame:
-    """Broadcast ``table`` if ``table_bytes``, an upper bound of its size, allows; else salt."""
-    if table_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, spread_by=spread_by, how=how)
-
-
-def with_blocks(rows: DataFrame, key: str, *, spread_by: str, block_rows: int) -> DataFrame:
-    """Cut each group of a short ``key`` into blocks of about ``block_rows`` rows at most.
-
-    Adds ``n_blocks`` and the row's ``block``. Work that needs the members of a group to meet can
-    then run block against block, in many bounded tasks, without leaving any member out.
-    """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n_blocks"))
-    crowded = materialise(sizes.where(F.col("n_blocks") > 1))
-    table_bytes = crowded.count() * _BYTES_PER_NARROW_ROW
-    joined = lookup_join(rows, crowded, key, table_bytes=table_bytes, spread_by=spread_by, how="left")
-    return joined.fillna(1, ["n_blocks"]).withColumn("block", F.pmod(F.hash(spread_by), "n_blocks"))

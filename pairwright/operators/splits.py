@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwright.functions.randomness import DEFAULT_SEED, random_bits, uniform
+from pairwright.sources.storage import materialise
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 N_FOLDS = 3
@@ -61,7 +62,7 @@ STRATIFIED_70_0_30 = SplitRule(Fraction(3, 10), Fraction(1), stratified=True)
 
 
 def with_split(rows: DataFrame, rule: SplitRule, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``split`` to labelled rows with a unique ``id``. Ids and labels are read a few times."""
+    """Add ``split`` to labelled rows with a unique ``id``. Ids and labels are read once right away."""
     stratum = F.col("is_duplicate") if rule.stratified else F.lit(0)
     return rows.withColumn("split", _deal(rows, stratum, random_bits(seed, "split", "id"), rule.quotas))
 
@@ -145,7 +146,7 @@ def _deal(
     rows: DataFrame, stratum: Column, draw: Column, plan: Callable[[Mapping[int, int]], Quotas]
 ) -> Column:
     """An expression that names each row's part, such that the quotas are met exactly."""
-    draws = rows.select(stratum.alias("stratum"), draw.alias("draw"))
+    draws = materialise(rows.select(stratum.alias("stratum"), draw.alias("draw")))
     histograms = _count_draws(draws, _SHIFTS[0])
     sizes = {key: sum(n for _, n in histogram) for key, histogram in histograms.items()}
 

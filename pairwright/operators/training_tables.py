@@ -1,28 +1,17 @@
-"""The two tables that models are trained on, and the check that they were stored intact."""
+"""The two tables that models are trained on, and the check that the store was saved intact."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwright.operators.cleaning import labelled
 from pairwright.operators.features import FEATURES, feature_array
-from pairwright.operators.partitioning import HotKeys, join_both_questions
-from pairwright.sources.schemas import EMBEDDING_WIDTH, WORD_VECTOR_WIDTH
-
-# The array columns of each table with their lengths, in the order in which models take them.
-FINAL_FEATURE_INPUTS = {
-    "features": len(FEATURES),
-    "q1_vector": WORD_VECTOR_WIDTH,
-    "q2_vector": WORD_VECTOR_WIDTH,
-}
-EMBEDDING_STORE_INPUTS = {
-    "q1_embedding": EMBEDDING_WIDTH,
-    "q2_embedding": EMBEDDING_WIDTH,
-    "features": len(FEATURES),
-}
+from pairwright.operators.skew import HotKeys, join_both_sides
+
+# The array columns of each table, in the order in which models take them.
+FINAL_FEATURE_INPUTS = ("features", "q1_vector", "q2_vector")
+EMBEDDING_STORE_INPUTS = ("q1_embedding", "q2_embedding", "features")
 
 
 def final_features(features: DataFrame, text_vectors: DataFrame) -> DataFrame:
@@ -33,20 +22,17 @@ def final_features(features: DataFrame, text_vectors: DataFrame) -> DataFrame:
 def embedding_store(features: DataFrame, usable: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Both sentence embeddings, the features and the label of each pair that has them all."""
     packed = labelled(features).select("id", "qid1", "qid2", "is_duplicate", feature_array("float"))
-    embedded = join_both_questions(packed, usable, hot=hot)
+    embedded = join_both_sides(packed, usable, hot=hot)
     return embedded.select("id", *EMBEDDING_STORE_INPUTS, "is_duplicate")
 
 
-def verify_table(table: DataFrame, inputs: Mapping[str, int]) -> int:
-    """Return the row count, or raise ``ValueError`` for a lost column or a wrong array length."""
-    absent = {"id", "is_duplicate", *inputs} - set(table.columns)
+def verify_store(store: DataFrame, embedding_width: int) -> None:
+    """Raise ``ValueError`` if an embedding store has lost a column or holds a wrong array length."""
+    absent = {"id", "is_duplicate", *EMBEDDING_STORE_INPUTS} - set(store.columns)
     if absent:
-        raise ValueError(f"the table lacks the columns {sorted(absent)}")
-    misfits = (
-        F.count_if(~F.size(name).eqNullSafe(length)).alias(name) for name, length in inputs.items()
-    )
-    counts = table.agg(F.count("*").alias("n_rows"), *misfits).first()
-    damaged = {name: counts[name] for name in inputs if counts[name]}
+        raise ValueError(f"the store lacks the columns {sorted(absent)}")
+    lengths = zip(EMBEDDING_STORE_INPUTS, (embedding_width, embedding_width, len(FEATURES)), strict=True)
+    misfits = store.agg(*(F.count_if(~F.size(name).eqNullSafe(n)).alias(name) for name, n in lengths))
+    damaged = {name: n_rows for name, n_rows in misfits.first().asDict().items() if n_rows}
     if damaged:
         raise ValueError(f"rows with a wrong array length, by column: {damaged}")
-    return counts.n_rows

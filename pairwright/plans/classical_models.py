@@ -51,7 +51,7 @@ STORE_MODELS: dict[str, Fit] = {
 }
 
 _METRICS_SCHEMA = (
-    "model string, split string, n bigint, tn bigint, fp bigint, fn bigint, tp bigint, "
+    "model string, split string, n bigint, n_duplicate bigint, tn bigint, fp bigint, fn bigint, tp bigint, "
     "log_loss double, accuracy double, f1_macro double, f1_micro double, kappa double, auc double"
 )
 _OUTCOME_SCHEMA = "cv_log_loss double, is_best boolean, test_log_loss double, test_auc double"
@@ -147,9 +147,7 @@ def compare_models_on_final_features(
     }
     baseline = _report_metrics("random_baseline", score_at_random(dataset), output)
     trained = _compare(fits, dataset, (TRAIN, TEST), output)
-    metrics = spark.createDataFrame(baseline + trained, _METRICS_SCHEMA)
-    n_duplicate = (F.col("fn") + F.col("tp")).alias("n_duplicate")
-    return metrics.select(*metrics.columns[:3], n_duplicate, *metrics.columns[3:])
+    return spark.createDataFrame(baseline + trained, _METRICS_SCHEMA)
 
 
 def compare_models_on_embedding_store(
@@ -171,7 +169,7 @@ def train_on_store(
     store, output = load_embedding_store(spark, data_dir), OutputFolder(spark, output_dir)
     dataset = _dataset(store, EMBEDDING_STORE_INPUTS, splits.RANDOM_85_5_10, output)
     metrics = _compare(fits, dataset, (VALIDATION, TEST), output)
-    return spark.createDataFrame(metrics, _METRICS_SCHEMA).drop("log_loss", "kappa")
+    return spark.createDataFrame(metrics, _METRICS_SCHEMA).drop("n_duplicate", "log_loss", "kappa")
 
 
 def _dataset(
@@ -207,7 +205,7 @@ def _fit_and_score(name: str, fit: Fit, dataset: DataFrame, output: OutputFolder
 
 
 def _report_metrics(name: str, scored: DataFrame, output: OutputFolder) -> list[dict]:
-    metrics = probability_metrics(scored, ["split"])
+    metrics = probability_metrics(scored, ["split"]).withColumn("n_duplicate", F.col("fn") + F.col("tp"))
     return output.report("metrics", metrics.select(F.lit(name).alias("model"), "*"))
 
 

@@ -18,18 +18,21 @@ from pairwright.operators.embeddings import (
 )
 from pairwright.operators.features import with_question_word_codes
 from pairwright.operators.maps import with_clusters, with_principal_components
-from pairwright.operators.partitioning import join_both_questions, use_all_cores
+from pairwright.operators.partitioning import use_all_cores
+from pairwright.operators.skew import join_both_sides
+from pairwright.sources.schemas import vector_width
 from pairwright.sources.tables import read_pairs, read_table
 
 
 def read_usable_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per question of ``question_embeddings`` whose vector is complete and finite."""
-    return usable_embeddings(read_table(spark, data_dir, "question_embeddings"))
+    embeddings = read_table(spark, data_dir, "question_embeddings")
+    return usable_embeddings(embeddings, vector_width(spark, "embedding"))
 
 
 def embedded_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose questions both have a usable embedding, with those embeddings."""
-    return join_both_questions(read_pairs(spark, data_dir), read_usable_embeddings(spark, data_dir))
+    return join_both_sides(read_pairs(spark, data_dir), read_usable_embeddings(spark, data_dir))
 
 
 def pair_cosine(spark: SparkSession, data_dir: str, threshold: float = COSINE_THRESHOLD) -> DataFrame:
@@ -56,14 +59,15 @@ def contrastive_loss(spark: SparkSession, data_dir: str, margin: float = CONTRAS
 def compose_pair_vectors(spark: SparkSession, data_dir: str, blocks: int = 4) -> DataFrame:
     """Join ``u``, ``v``, ``|u - v|`` and ``u * v`` into one input, beside the question-word gap."""
     coded = with_question_word_codes(read_pairs(spark, data_dir))
-    embedded = join_both_questions(coded, read_usable_embeddings(spark, data_dir))
+    embedded = join_both_sides(coded, read_usable_embeddings(spark, data_dir))
     composed = compose(F.col("q1_embedding"), F.col("q2_embedding"), blocks)
     return embedded.select("id", "is_duplicate", composed.alias("composed"), "code_diff")
 
 
 def pool_token_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool each question's ``token_states`` by masked mean, masked maximum and first position."""
-    return pool_states(use_all_cores(read_table(spark, data_dir, "token_states")))
+    states = use_all_cores(read_table(spark, data_dir, "token_states"))
+    return pool_states(states, vector_width(spark, "token_state"))
 
 
 def unit_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

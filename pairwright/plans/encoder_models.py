@@ -27,6 +27,7 @@ from pairwright.operators.partitioning import run_side_by_side, shuffle_width
 from pairwright.operators.splits import STRATIFIED_90_5_5, TEST
 from pairwright.plans.neural_models import export_pairs, train_and_score
 from pairwright.sources.outputs import OutputFolder
+from pairwright.sources.schemas import vector_width
 from pairwright.sources.tables import read_pairs, read_table
 
 SIAMESE_VARIANTS = {
@@ -96,7 +97,8 @@ def finetune_siamese_encoder(
 def _encoder(spark: SparkSession, data_dir: str, model_dir: str | None) -> Encoder:
     if model_dir:
         return load_transformer(spark, model_dir)
-    return build_word_vector_encoder(read_table(spark, data_dir, "word_vectors"))
+    word_vectors = read_table(spark, data_dir, "word_vectors")
+    return build_word_vector_encoder(word_vectors, vector_width(spark, "word_vector"))
 
 
 def _text_dataset(data_dir: str, output: OutputFolder) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from pairwright.operators import features, training_tables
 from pairwright.operators.cleaning import with_both_texts
-from pairwright.operators.embeddings import usable_embeddings
 from pairwright.operators.idf import inverse_document_frequency, weighted_text_vectors
-from pairwright.operators.partitioning import find_hot_keys, run_side_by_side, use_all_cores
+from pairwright.operators.partitioning import run_side_by_side, use_all_cores
 from pairwright.operators.profiling import missing_values
 from pairwright.operators.scaling import with_standardised
+from pairwright.operators.skew import find_hot_keys
+from pairwright.plans.embeddings import read_usable_embeddings
 from pairwright.sources.outputs import OutputFolder
+from pairwright.sources.schemas import vector_width
 from pairwright.sources.tables import read_pairs, read_stop_words, read_table
 
 
@@ -36,9 +38,7 @@ def extract_pair_features(
 
 def question_frequency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each pair with both texts how often its questions occur on their own side."""
-    pairs = with_both_texts(read_pairs(spark, data_dir))
-    counted = features.with_frequency_features(pairs, features.side_counts(pairs))
-    return counted.select("id", *features.FREQUENCY_FEATURES)
+    return features.pair_frequencies(with_both_texts(read_pairs(spark, data_dir)))
 
 
 def raw_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +75,8 @@ def question_word_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def idf_weighted_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum each question's word vectors weighted by their idf, saved as ``text_vectors``."""
     pairs = use_all_cores(read_pairs(spark, data_dir))
-    word_vectors = read_table(spark, data_dir, "word_vectors")
-    vectors = weighted_text_vectors(pairs, inverse_document_frequency(pairs), word_vectors)
+    word_vectors, width = read_table(spark, data_dir, "word_vectors"), vector_width(spark, "word_vector")
+    vectors = weighted_text_vectors(pairs, inverse_document_frequency(pairs), word_vectors, width)
     return OutputFolder(spark, output_dir).save_table("text_vectors", vectors)
 
 
@@ -104,7 +104,7 @@ def build_embedding_store(spark: SparkSession, data_dir: str, output_dir: str |
     output = OutputFolder(spark, output_dir)
     rows = training_tables.embedding_store(
         compute_pair_features(spark, data_dir),
-        usable_embeddings(read_table(spark, data_dir, "question_embeddings")),
+        read_usable_embeddings(spark, data_dir),
         find_hot_keys(read_pairs(spark, data_dir), "qid1", "qid2"),
     )
     output.save_table("embedding_store", rows)
@@ -112,7 +112,7 @@ def build_embedding_store(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def standard_scale_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the embedding store and standardise each of its 165 inputs over all rows."""
+    """Build the embedding store and standardise each of its inputs over all rows."""
     store = build_embedding_store(spark, data_dir, output_dir)
     scaled = with_standardised(store, F.concat(*training_tables.EMBEDDING_STORE_INPUTS), "scaled")
     return scaled.select("id", "is_duplicate", "scaled")
@@ -121,7 +121,7 @@ def standard_scale_store(spark: SparkSession, data_dir: str, output_dir: str | N
 def load_embedding_store(spark: SparkSession, location: str) -> DataFrame:
     """Read a saved store and check its columns and array lengths. A missing store is an error."""
     store = spark.read.parquet(location)
-    training_tables.verify_table(store, training_tables.EMBEDDING_STORE_INPUTS)
+    training_tables.verify_store(store, vector_width(spark, "embedding"))
     return store
 
 

@@ -12,6 +12,7 @@ from pairwright.operators import splits
 from pairwright.operators.cleaning import trainable
 from pairwright.operators.ordering import with_random_position
 from pairwright.sources.outputs import OutputFolder
+from pairwright.sources.storage import materialise
 from pairwright.sources.tables import read_pairs
 
 _ASSIGNMENT = ("id", "is_duplicate", "split")
@@ -30,8 +31,7 @@ def split_random(
     output = OutputFolder(spark, output_dir)
     rows = splits.with_split(trainable(read_pairs(spark, data_dir)), splits.RANDOM_85_5_10, seed)
     output.save_table("test_split", splits.part(rows, splits.TEST).drop("split"))
-    output.report("split_sizes", splits.split_sizes(rows))
-    return rows.select(*_ASSIGNMENT)
+    return _reported(rows, output)
 
 
 def split_stratified(
@@ -41,8 +41,7 @@ def split_stratified(
     output = OutputFolder(spark, output_dir)
     rows = splits.with_split(trainable(read_pairs(spark, data_dir)), splits.STRATIFIED_90_5_5, seed)
     output.save_pairs_csv("test_pairs", splits.part(rows, splits.TEST))
-    output.report("split_sizes", splits.split_sizes(rows))
-    return rows.select(*_ASSIGNMENT)
+    return _reported(rows, output)
 
 
 def split_balance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -55,3 +54,9 @@ def approx_stable_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     """Split about 85/5/10 such that no pair ever changes its set when others are added."""
     rows = splits.with_stable_split(trainable(read_pairs(spark, data_dir)), seed=seed)
     return rows.select(*_ASSIGNMENT)
+
+
+def _reported(rows: DataFrame, output: OutputFolder) -> DataFrame:
+    assignment = materialise(rows.select(*_ASSIGNMENT))
+    output.report("split_sizes", splits.split_sizes(assignment))
+    return assignment

@@ -26,7 +26,7 @@ from pairwright.sources.tables import read_pairs, read_stop_words, stream_table
 from pairwright.streaming import deliveries, requests, training_logs
 
 # Every micro-batch sends the model to its tasks, so it is kept small.
-REQUEST_MODEL_SETTINGS = {"n_trees": 25, "max_depth": 10}
+REQUEST_MODEL_SETTINGS = {"n_trees": 25, "max_depth": 10, "n_groves": 1}
 
 
 def stream_request_features(

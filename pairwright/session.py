@@ -13,12 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Tree training shuffles objects rather than rows.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    # One job generates more classes than the default keeps, and each new one is compiled anew.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording where each expression was made doubles the time to build a wide plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

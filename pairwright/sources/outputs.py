@@ -10,7 +10,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwright.sources.pair_csv import read_pairs_csv, write_pairs_csv
-from pairwright.sources.storage import find_paths, join_path, scratch_folder, timestamped_name, write_new_file
+from pairwright.sources.storage import (
+    find_paths,
+    is_file,
+    join_path,
+    scratch_folder,
+    timestamped_name,
+    write_new_file,
+)
 
 MAX_REPORT_ROWS = 10_000
 
@@ -68,7 +75,9 @@ class OutputFolder:
 
     def _replaceable(self, name: str) -> str:
         """The location of a table, provided that nothing but an earlier write of it lies there."""
-        for entry in find_paths(self.spark, self.path(name, "*")):
+        location = self.path(name)
+        entries = [location] if is_file(self.spark, location) else find_paths(self.spark, f"{location}/*")
+        for entry in entries:
             if not entry.rpartition("/")[2].startswith(("part-", "_", ".")):
                 raise FileExistsError(f"{entry} is not part of a table; choose another output folder")
-        return self.path(name)
+        return location

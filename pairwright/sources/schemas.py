@@ -1,8 +1,9 @@
 """Schemas of the input tables. They are declared, so no job spends a pass on inferring them."""
 
-EMBEDDING_WIDTH = 64
-WORD_VECTOR_WIDTH = 32
-TOKEN_STATE_WIDTH = 16
+from pyspark.sql import SparkSession
+
+# How many values a whole vector of each kind has, unless the session says otherwise.
+DEFAULT_WIDTHS = {"embedding": 64, "word_vector": 32, "token_state": 16}
 
 PAIR_COLUMNS = ("id", "qid1", "qid2", "question1", "question2", "is_duplicate")
 SHEET_CELLS = tuple(f"q{side}_feat_{index}" for side in (1, 2) for index in range(8))
@@ -32,3 +33,8 @@ SCHEMAS = {
     "search_probes": "probe_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
 }
+
+
+def vector_width(spark: SparkSession, kind: str) -> int:
+    """The setting ``spark.pairwright.width.<kind>``, for one of the kinds in ``DEFAULT_WIDTHS``."""
+    return int(spark.conf.get(f"spark.pairwright.width.{kind}", str(DEFAULT_WIDTHS[kind])))

@@ -64,6 +64,12 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a file, rather than a folder or nothing, lies at the location."""
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
+
+
 def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small file under a name that is still free. It appears whole or not at all."""
     file_system, path = _locate(spark, location)
@@ -82,7 +88,7 @@ def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
 def read_file(spark: SparkSession, location: str) -> bytes:
     """The content of one file, such as a model, of at most ``MAX_FILE_BYTES``."""
     file_system, path = _locate(spark, location)
-    if not file_system.exists(path):
+    if not file_system.isFile(path):
         raise FileNotFoundError(location)
     if file_system.getFileStatus(path).getLen() > MAX_FILE_BYTES:
         raise ValueError(f"{location} is larger than {MAX_FILE_BYTES} bytes")

@@ -6,8 +6,10 @@ watermark: one small state entry per request, spread over the executors.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -21,7 +23,7 @@ from pairwright.operators.features import (
     with_frequency_features,
     with_text_features,
 )
-from pairwright.operators.partitioning import join_both_questions
+from pairwright.operators.skew import join_both_sides
 from pairwright.sources.outputs import OutputFolder
 from pairwright.sources.storage import materialise
 from pairwright.streaming.batches import BatchTable, start_batches
@@ -133,7 +135,7 @@ def daily_outcomes(requests: DataFrame, usable: DataFrame) -> DataFrame:
         F.date_from_unix_date(day).alias("request_date"),
         _has_both_texts().alias("is_accepted"),
     )
-    embedded = join_both_questions(keys, _asked_for(usable, "qid", keys), spread_by="request_id", how="left")
+    embedded = join_both_sides(keys, _asked_for(usable, "qid", keys), spread_by="request_id", how="left")
     outcome = (
         F.when(~F.col("is_accepted"), "rejected")
         .when(F.col("prediction") == 1, "duplicate")
@@ -157,10 +159,16 @@ def _start_on_new_requests(
         # Every further read of the batch would otherwise load and update the state again.
         process(materialise(batch), batch_no)
 
-    new = requests.dropDuplicates(["request_id"])
+    new = requests.mapInArrow(_drop_adjacent_copies, requests.schema).dropDuplicates(["request_id"])
     return start_batches(new, process_once, f"{table.location}_progress", interval)
 
 
+def _drop_adjacent_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream is not combined before its shuffle, so a flood of copies would all reach one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
+
+
 def _has_both_texts() -> Column:
     return F.coalesce((F.col("question1") != "") & (F.col("question2") != ""), F.lit(False))
 

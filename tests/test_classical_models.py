@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
 from pairwright.models import linear, search
@@ -11,6 +11,7 @@ from pairwright.models.datasets import vector_dataset
 from pairwright.models.scoring import load_model, save_model, score, standardised
 from pairwright.models.trees import fit_boosted_trees, fit_random_forest
 from pairwright.operators.features import FEATURES
+from pairwright.operators.scaling import fit_standardiser
 from pairwright.operators.splits import STRATIFIED_70_0_30, part, with_folds
 from pairwright.operators.training_tables import FINAL_FEATURE_INPUTS
 from pairwright.plans import classical_models
@@ -76,15 +77,29 @@ def test_logistic_regression_agrees_with_spark_ml(toy):
     np.testing.assert_allclose(scored["probability"], expected, atol=1e-4)
 
 
+def test_svm_gets_as_low_an_objective_as_spark_ml(toy):
+    scaled = fit_standardiser(toy, "inputs").transform(toy)
+    rows = scaled.collect()
+    x, sign = np.array([row.inputs for row in rows]), np.array([2 * row.is_duplicate - 1 for row in rows])
+
+    def objective(weights, intercept):
+        return np.maximum(0, 1 - sign * (x @ weights + intercept)).sum() + np.dot(weights, weights) / 2
+
+    estimator = LinearSVC(featuresCol="inputs", labelCol="is_duplicate", standardization=False)
+    other = estimator.setRegParam(1 / len(rows)).fit(scaled)
+    *weights, intercept = linear.fit_linear_svm(scaled).stages[0].getOrDefault("coefficients")
+    assert objective(weights, intercept) < 1.001 * objective(other.coefficients.toArray(), other.intercept)
+
+
 def test_elastic_net_solutions_meet_the_optimality_conditions(toy, monkeypatch):
     monkeypatch.setattr(linear, "_HESSIAN_ENTRIES_PER_PASS", 4 * 8**2)
     folded = with_folds(toy)
     settings = search.all_settings(search.ELASTIC_NET_GRID)
-    problems = [linear.LogisticProblem(**setting, held_out_fold=1) for setting in settings]
+    problems = [linear.LinearProblem(**setting, held_out_fold=1) for setting in settings]
     rows = folded.where("fold != 1").collect()
     x, y = np.array([row.inputs for row in rows]), np.array([row.is_duplicate for row in rows])
 
-    solutions = linear.solve_logistic(folded, problems)
+    solutions = linear.solve_linear(folded, problems)
     for problem, (*weights, intercept) in zip(problems, solutions, strict=True):
         weights, l1 = np.array(weights), problem.alpha * problem.l1_ratio
         errors = (brute_force.sigmoid(x @ weights + intercept) - y) / len(y)
@@ -224,7 +239,7 @@ def test_training_by_name_appends_to_the_log(spark, odd_dir, tmp_path):
 
 
 def test_the_last_saved_model_scores_like_the_original(spark, toy, tmp_path):
-    model, location = standardised(linear.fit_linear_svm)(toy, max_iter=20), str(tmp_path / "model")
+    model, location = standardised(linear.fit_linear_svm)(toy), str(tmp_path / "model")
     assert load_model(spark, location) is None
     for version in (linear.fit_logistic_regression(toy), model):
         save_model(spark, version, location)

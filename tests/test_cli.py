@@ -7,7 +7,7 @@ from tests.support import reported
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr("pairwright.cli.build_session", lambda name: spark)
+    monkeypatch.setattr("pairwright.cli.build_session", lambda name, settings: spark)
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, odd_dir, tmp_path):

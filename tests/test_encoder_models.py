@@ -56,7 +56,7 @@ def counting_model_dir(tmp_path):
 
 @pytest.fixture
 def encoder(spark, odd_dir):
-    return build_word_vector_encoder(read_table(spark, odd_dir, "word_vectors"))
+    return build_word_vector_encoder(read_table(spark, odd_dir, "word_vectors"), 32)
 
 
 def as_inputs(*pairs):

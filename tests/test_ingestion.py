@@ -87,6 +87,14 @@ def test_a_plain_export_becomes_the_pair_table(spark, tmp_path):
     assert rows == [(1, 2, 3, "café", 'a, "b"', 1), (4, 5, 6, "NA", None, None)]
 
 
+def test_an_import_does_not_replace_a_table_that_another_tool_wrote(spark, tmp_path):
+    (tmp_path / "train.csv").write_bytes(HEADER)
+    write_tables(tmp_path, question_pairs=[(1, 2, 3, "a", "b", 0)])
+    with pytest.raises(FileExistsError):
+        ingestion.import_pairs_csv(spark, str(tmp_path / "train.csv"), str(tmp_path))
+    assert len(load(tmp_path, "question_pairs")) == 1
+
+
 def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
     chance = random.Random(4)
     pieces = [*'a ,"\\\n\r\t#\0\x1a\x85', '""', "\r\n", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}"]

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pairwright.operators import features, partitioning, reduction
+from pairwright.operators import features, reduction, skew
 from pairwright.operators.ordering import with_running_total
-from pairwright.operators.partitioning import salted_join, with_blocks
+from pairwright.operators.skew import salted_join, with_blocks
 from pairwright.plans.catalogue import JOBS
 from pairwright.plans.features import compute_pair_features
 from pairwright.sources.storage import shared_folder, write_new_file
@@ -76,8 +76,8 @@ def test_the_ways_for_large_inputs_give_the_same_rows(spark, odd_dir, request, m
     expected = records(JOBS[name](spark, odd_dir))
 
     request.getfixturevalue("no_broadcasts")
-    monkeypatch.setattr(partitioning, "ROWS_PER_SLICE", 2)
-    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(features, "MAX_INLINE_STOP_WORDS", 3)
     assert_same_rows(JOBS[name](spark, odd_dir), expected)
 

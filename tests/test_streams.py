@@ -12,8 +12,11 @@ from pyspark.ml.functions import array_to_vector
 from pairwright.models.scoring import load_model, score
 from pairwright.operators.features import FEATURES
 from pairwright.plans import features, streams
+from pairwright.plans.embeddings import read_usable_embeddings
 from pairwright.sources.outputs import OutputFolder
+from pairwright.sources.tables import stream_table
 from pairwright.streaming import batches, deliveries
+from pairwright.streaming.requests import daily_table, start_daily_counts
 from tests import brute_force
 from tests.support import assert_same_rows, columns_of, load, records, write_tables
 
@@ -108,6 +111,23 @@ def test_similar_requests_get_higher_probabilities(spark, larger_dir):
     assert scored["probability"][is_similar].mean() > scored["probability"][~is_similar].mean() + 0.2
 
 
+def test_a_running_query_picks_up_new_files(spark, odd_dir, tmp_path):
+    arrivals, output = tmp_path / "pair_requests.parquet", OutputFolder(spark, str(tmp_path / "out"))
+    arrivals.mkdir()
+    table = pq.read_table(Path(odd_dir, arrivals.name))
+    stream = stream_table(spark, str(tmp_path), "pair_requests")
+    query = start_daily_counts(stream, read_usable_embeddings(spark, odd_dir), output, "1 second")
+    try:
+        for n_requests in (10, 25):
+            whole_file = tmp_path / f"{n_requests}.parquet"
+            pq.write_table(table.slice(0, n_requests), whole_file)
+            (arrivals / whole_file.name).hardlink_to(whole_file)
+            query.processAllAvailable()
+            assert columns_of(daily_table(output).latest())["n_requests"].sum() == n_requests
+    finally:
+        query.stop()
+
+
 def test_merging_quarantines_bad_records(spark, odd_dir, tmp_path):
     streams.stream_merge_deliveries(spark, odd_dir, str(tmp_path))
     assert deliveries.quarantine_table(OutputFolder(spark, str(tmp_path))).read().count() == 9
