@@ -132,7 +132,8 @@ def histogram_divergence(rows: DataFrame, features: Sequence[str], bins: int = 5
         .agg(F.sum(F.col("p") * F.log(F.col("p") / F.col("q"))).alias("kl"))
         .dropna()
     )
-    return with_place(divergences, F.desc("kl"), "feature", place="kl_rank")
+    # Rounding lets equal divergences tie even if their bins were added up in another order.
+    return with_place(divergences, F.round("kl", 12).desc(), "feature", place="kl_rank")
 
 
 def matched_divergence(rows: DataFrame, features: Sequence[str], n_best: int = 5) -> DataFrame:

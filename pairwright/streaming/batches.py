@@ -117,19 +117,24 @@ class KeyedTable:
         """Add a batch's rows. All of them become visible at once."""
         self._changes.write(batch_no, self.newest(rows))
         if (batch_no + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self._snapshots.write(batch_no, self.current(before=batch_no + 1))
+            whole = self.current(before=batch_no + 1)
+            self._snapshots.write(batch_no, whole.sortWithinPartitions(*self._key))
 
     def current(self, before: float = math.inf) -> DataFrame:
         """The whole table. Only rows whose key has changed are compared by version."""
         snapshot, changes = self._parts(before)
-        untouched = snapshot.join(changes.select(*self._key).distinct(), self._key, "left_anti")
-        return untouched.unionByName(self.lookup(changes, before))
+        changed = changes.select(*self._key).distinct()
+        contenders = snapshot.join(changed, self._key, "left_semi").unionByName(changes)
+        return snapshot.join(changed, self._key, "left_anti").unionByName(self.newest(contenders))
 
     def lookup(self, keys: DataFrame, before: float = math.inf) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``."""
+        """The current rows of ``keys``, which are read twice. Their range lets the scan skip files."""
         snapshot, changes = self._parts(before)
-        wanted = keys.select(*self._key).distinct()
-        return self.newest(snapshot.union(changes).join(wanted, self._key, "left_semi"))
+        stored = snapshot.union(changes)
+        ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in self._key)).first()
+        for name, (low, high) in zip(self._key, ranges, strict=True):
+            stored = stored.where(F.col(name).between(low, high))
+        return self.newest(stored.join(keys, self._key, "left_semi"))
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Per key, the row with the highest version; a null version is the lowest."""
