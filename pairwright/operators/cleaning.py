@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairwright.functions.markup import strip_html
 from pairwright.functions.stemming import stem_tokens
 from pairwright.functions.text import normalised_tokens, to_number
 
@@ -56,9 +57,14 @@ def preprocessed_tokens(text: Column) -> Column:
 
 
 def preprocess(
-    rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS, stem: bool = True
+    rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS, stem: bool = True, html: bool = False
 ) -> DataFrame:
-    """Replace raw texts by their normalised, by default also stemmed, tokens joined by spaces."""
+    """Replace raw texts by their normalised, by default also stemmed, tokens joined by spaces.
+
+    With ``html``, markup is removed first; otherwise tag names count as words.
+    """
+    if html:
+        rows = rows.withColumns({name: strip_html(F.col(name)) for name in columns})
     tokens = preprocessed_tokens if stem else normalised_tokens
     return rows.withColumns({name: F.array_join(tokens(F.col(name)), " ") for name in columns})
 

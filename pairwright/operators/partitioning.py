@@ -23,15 +23,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of a few small files by its first column, the key, ahead of costly row work.
+def use_all_cores(scan: DataFrame, has_key: bool = True) -> DataFrame:
+    """Spread a scan of a few small files, which would run as one task, ahead of costly row work.
 
-    Such a scan would run as one task. Inputs that fill the cluster anyway are not shuffled.
+    Rows are dealt by their first column, so that a later join on it needs no shuffle, unless that
+    is no key and may repeat. Inputs that fill the cluster anyway are left as they are.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(cores, scan.columns[0])
+    return scan.repartition(cores, scan.columns[0]) if has_key else scan.repartition(cores)
 
 
 def pin_for_training(rows: DataFrame, key: str) -> DataFrame:

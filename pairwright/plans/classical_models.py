@@ -3,12 +3,17 @@
 Models on ``final_features`` use the stratified 70/30 split, and those on ``embedding_store`` the
 random 85/5/10 split. Only train rows influence a fit or a choice. Every job reports its
 ``split_sizes`` and, per split, ``metrics``: log loss, confusion counts, F1, kappa and AUC.
+
+A job for one model returns every pair with its split, probability and prediction. A search returns
+one row per setting with its cross-validated log loss, and test results for the winner only. A
+comparison returns the metrics per model and split.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterable
+from functools import partial
 from itertools import chain
 
 from pyspark.ml import PipelineModel
@@ -22,7 +27,7 @@ from pairwright.models.bayes import fit_naive_bayes
 from pairwright.models.datasets import vector_dataset
 from pairwright.models.linear import fit_linear_svm, fit_logistic_regression
 from pairwright.models.scoring import Fit, score, score_at_random, standardised
-from pairwright.models.trees import fit_boosted_trees, fit_random_forest
+from pairwright.models.trees import DEEPEST_TREE, fit_boosted_trees, fit_random_forest
 from pairwright.operators import splits
 from pairwright.operators.cleaning import trainable
 from pairwright.operators.evaluation import probability_metrics
@@ -67,11 +72,12 @@ def random_baseline(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     return scored.join(F.broadcast(per_split), "split").select(*scored.columns, "split_log_loss")
 
 
-def logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train an L2-regularised logistic regression on the final features and score every pair."""
-    output = OutputFolder(spark, output_dir)
-    dataset = _final_feature_dataset(data_dir, output)
-    return _fit_and_score("logistic_regression", fit_logistic_regression, dataset, output)
+def logistic_regression(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0
+) -> DataFrame:
+    """Train a logistic regression on the final features; a larger ``c`` weakens its L2 penalty."""
+    output, fit = OutputFolder(spark, output_dir), partial(fit_logistic_regression, c=c)
+    return _fit_and_score("logistic_regression", fit, _final_feature_dataset(data_dir, output), output)
 
 
 def gaussian_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,19 +87,36 @@ def gaussian_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | N
     return _fit_and_score("gaussian_naive_bayes", fit_naive_bayes, dataset, output)
 
 
-def random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train a forest of 100 deep trees on the embedding store and score every pair."""
-    return _score_store("random_forest", data_dir, OutputFolder(spark, output_dir))
+def random_forest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_trees: int = 100,
+    max_depth: int = DEEPEST_TREE,
+) -> DataFrame:
+    """Train a random forest of deep trees on the embedding store and score every pair."""
+    output = OutputFolder(spark, output_dir)
+    return _score_store("random_forest", data_dir, output, n_trees=n_trees, max_depth=max_depth)
 
 
-def boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train 100 gradient-boosted trees of depth 6 on the embedding store and score every pair."""
-    return _score_store("boosted_trees", data_dir, OutputFolder(spark, output_dir))
+def boosted_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_rounds: int = 100,
+    max_depth: int = 6,
+    learning_rate: float = 0.1,
+) -> DataFrame:
+    """Train gradient-boosted trees on the embedding store and score every pair."""
+    settings = {"n_rounds": n_rounds, "max_depth": max_depth, "learning_rate": learning_rate}
+    return _score_store("boosted_trees", data_dir, OutputFolder(spark, output_dir), **settings)
 
 
-def linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def linear_svm(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0
+) -> DataFrame:
     """Train a linear SVM on the standardised embedding store and calibrate its margins."""
-    return _score_store("linear_svm", data_dir, OutputFolder(spark, output_dir))
+    return _score_store("linear_svm", data_dir, OutputFolder(spark, output_dir), c=c)
 
 
 def train_from_feature_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -185,10 +208,10 @@ def _final_feature_dataset(data_dir: str, output: OutputFolder) -> DataFrame:
     return _dataset(table, FINAL_FEATURE_INPUTS, splits.STRATIFIED_70_0_30, output)
 
 
-def _score_store(name: str, data_dir: str, output: OutputFolder) -> DataFrame:
+def _score_store(name: str, data_dir: str, output: OutputFolder, **settings) -> DataFrame:
     store = build_embedding_store(output.spark, data_dir, output.location)
     dataset = _dataset(store, EMBEDDING_STORE_INPUTS, splits.RANDOM_85_5_10, output)
-    return _fit_and_score(name, STORE_MODELS[name], dataset, output)
+    return _fit_and_score(name, partial(STORE_MODELS[name], **settings), dataset, output)
 
 
 def _timed_fit(name: str, fit: Fit, dataset: DataFrame, output: OutputFolder) -> PipelineModel:

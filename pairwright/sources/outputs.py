@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairwright.sources.pair_csv import read_pairs_csv, write_pairs_csv
 from pairwright.sources.storage import (
+    MARK_SUCCESS,
     find_paths,
     is_file,
     join_path,
@@ -41,7 +42,7 @@ class OutputFolder:
 
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        rows.write.parquet(self._replaceable(name), mode="overwrite")
+        rows.write.options(**MARK_SUCCESS).parquet(self._replaceable(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def table_once(self, name: str, rows: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_FILE_BYTES = 900 * 2**20
+# Restarts tell finished tables by their ``_SUCCESS`` file, which some clusters turn off by default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def join_path(folder: str, *names: str) -> str:

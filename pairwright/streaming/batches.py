@@ -6,19 +6,19 @@ writes to a folder named after its number, and readers look only at folders that
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairwright.sources.storage import find_paths, join_path, timestamped_name
+from pairwright.sources.storage import MARK_SUCCESS, find_paths, join_path, timestamped_name
 
 # After this many batches of changes, a keyed table is rewritten as one snapshot.
 BATCHES_PER_SNAPSHOT = 32
+BEFORE_FIRST_BATCH = -1
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,22 +60,24 @@ class BatchTable:
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         """Write a batch's rows, unless an earlier attempt has finished doing so."""
-        if not self._folders(batch_no):
-            rows.write.parquet(join_path(self.location, f"batch-{batch_no}", timestamped_name()))
+        if not self._finished([batch_no]):
+            attempt = join_path(self.location, f"batch-{batch_no}", timestamped_name())
+            rows.write.options(**MARK_SUCCESS).parquet(attempt)
 
-    def finished(self, before: float = math.inf) -> list[int]:
-        """The ascending numbers of the finished batches."""
-        return sorted(number for number in self._folders() if number < before)
+    def read(self, batch_nos: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the finished batches among the given ones, by default among all."""
+        return self.spark.read.schema(self.schema).parquet(*self._finished(batch_nos).values())
 
-    def read(self, batch_nos: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all finished ones."""
-        folders = self._folders()
-        chosen = folders.values() if batch_nos is None else (folders[number] for number in batch_nos)
-        return self.spark.read.schema(self.schema).parquet(*chosen)
+    def last_batch(self, before: int | None = None) -> int:
+        """The highest finished number, or ``BEFORE_FIRST_BATCH``. The likely one needs no listing."""
+        if before is not None and self._finished([before - 1]):
+            return before - 1
+        earlier = (number for number in self._finished() if before is None or number < before)
+        return max(earlier, default=BEFORE_FIRST_BATCH)
 
-    def latest(self, before: float = math.inf) -> DataFrame:
-        """The rows of the last finished batch, for tables that each batch writes in full."""
-        return self.read(self.finished(before)[-1:])
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The rows of ``last_batch``, for tables that each batch writes in full."""
+        return self.read([self.last_batch(before)])
 
     def add_counts(self, batch_no: int, changes: DataFrame, key: Sequence[str]) -> None:
         """Write the previous batch's counts plus ``changes``, without keys that fall to zero."""
@@ -84,8 +86,9 @@ class BatchTable:
         totals = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
         self.write(batch_no, totals.where(F.array_max(F.array(*counts)) > 0))
 
-    def _folders(self, batch_no: int | str = "*") -> dict[int, str]:
-        markers = find_paths(self.spark, join_path(self.location, f"batch-{batch_no}", "*", "_SUCCESS"))
+    def _finished(self, batch_nos: Iterable[int] | None = None) -> dict[int, str]:
+        numbers = "*" if batch_nos is None else "{" + ",".join(map(str, batch_nos)) + "}"
+        markers = find_paths(self.spark, join_path(self.location, f"batch-{numbers}", "*", "_SUCCESS"))
         attempts = (re.fullmatch(r"(.*/batch-(-?\d+)/[^/]+)/_SUCCESS", marker) for marker in markers[::-1])
         return {int(attempt[2]): attempt[1] for attempt in attempts}
 
@@ -111,7 +114,7 @@ class KeyedTable:
 
     def initialise(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless that has been done before."""
-        self._snapshots.write(-1, rows)
+        self._snapshots.write(BEFORE_FIRST_BATCH, rows)
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
         """Add a batch's rows. All of them become visible at once."""
@@ -120,14 +123,14 @@ class KeyedTable:
             whole = self.current(before=batch_no + 1)
             self._snapshots.write(batch_no, whole.sortWithinPartitions(*self._key))
 
-    def current(self, before: float = math.inf) -> DataFrame:
+    def current(self, before: int | None = None) -> DataFrame:
         """The whole table. Only rows whose key has changed are compared by version."""
         snapshot, changes = self._parts(before)
         changed = changes.select(*self._key).distinct()
         contenders = snapshot.join(changed, self._key, "left_semi").unionByName(changes)
         return snapshot.join(changed, self._key, "left_anti").unionByName(self.newest(contenders))
 
-    def lookup(self, keys: DataFrame, before: float = math.inf) -> DataFrame:
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows of ``keys``, which are read twice. Their range lets the scan skip files."""
         snapshot, changes = self._parts(before)
         stored = snapshot.union(changes)
@@ -142,7 +145,7 @@ class KeyedTable:
         winner = F.max_by(F.struct(*others), F.struct(*self._version)).alias("winner")
         return rows.groupBy(*self._key).agg(winner).select(*self._key, "winner.*")
 
-    def _parts(self, before: float) -> tuple[DataFrame, DataFrame]:
-        snapshot = self._snapshots.finished(before)[-1:]
-        since = [no for no in self._changes.finished(before) if not snapshot or no > snapshot[0]]
-        return self._snapshots.read(snapshot), self._changes.read(since)
+    def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame]:
+        snapshot = self._snapshots.last_batch(before)
+        end = self._changes.last_batch() + 1 if before is None else before
+        return self._snapshots.read([snapshot]), self._changes.read(range(snapshot + 1, end))

@@ -6,13 +6,22 @@ from tests.support import reported
 
 
 @pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    monkeypatch.setattr("pairwright.cli.build_session", lambda name, settings: spark)
+def requested_settings(spark, monkeypatch):
+    """Run on the tests' session, and note the settings that the command line asked for."""
+    requested = {}
 
+    def build_session(name, settings):
+        requested.update(settings)
+        return spark
 
-def test_options_reach_the_job_and_the_result_is_saved(spark, odd_dir, tmp_path):
-    main(["top_questions", odd_dir, "--n", "3", "--result-dir", str(tmp_path / "top")])
+    monkeypatch.setattr("pairwright.cli.build_session", build_session)
+    return requested
+
+
+def test_options_reach_the_job_and_the_result_is_saved(spark, odd_dir, tmp_path, requested_settings):
+    main(["top_questions", odd_dir, "--n", "3", "--conf", "a=b=c", "--result-dir", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3
+    assert requested_settings == {"a": "b=c"}
 
 
 def test_a_job_writes_to_its_output_folder_and_shows_its_result(odd_dir, tmp_path, capsys):

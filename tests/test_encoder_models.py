@@ -10,7 +10,7 @@ from pairwright.models.text_networks import ContrastiveEncoder, CrossEncoder, Si
 from pairwright.plans import encoder_models
 from pairwright.sources.tables import read_table
 from tests import brute_force
-from tests.network_checks import assert_gradient_is_right, contrastive, cross_entropy
+from tests.gradients import assert_gradient_is_right, contrastive, cross_entropy
 from tests.support import assert_same_rows, columns_of, grouped, records, reported, write_tables
 
 VOCABULARY = ["[PAD]", "[CLS]", "[SEP]", "[MASK]", "[UNK]", "cat", "dog"]

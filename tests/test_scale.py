@@ -125,6 +125,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize("configured", [None, "hdfs:///shared"])
+def test_a_local_session_gets_a_folder_only_if_it_names_none(configured):
+    chosen = []
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": configured}, sparkContext=context))
+    assert folder and chosen == [configured or folder]
+
+
 def test_a_small_file_never_replaces_another(spark, tmp_path):
     write_new_file(spark, str(tmp_path / "file"), b"first")
     with pytest.raises(FileExistsError):

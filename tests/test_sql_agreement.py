@@ -1,5 +1,6 @@
 """Every job that has an SQL statement returns the same rows, columns and types as that statement."""
 
+import random
 from pathlib import Path
 
 import duckdb
@@ -8,7 +9,7 @@ import pytest
 from pairwright.plans.catalogue import JOBS
 from pairwright.plans.sql import statement, statement_names
 from pairwright.sources.schemas import SCHEMAS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 
 def run_sql(data_dir, name):
@@ -29,3 +30,19 @@ def test_job_agrees_with_sql(spark, data_dir, name):
     assert len(expected) > 0
     assert types_of(actual) == types_of(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
+def test_stems_of_made_up_words_with_stacked_suffixes_agree_with_sql(spark, tmp_path):
+    chance = random.Random(9)
+    suffixes = """s es ies sses ed eed ing y e l at bl iz ational tional enci izer abli alli entli eli ousli
+        ization ator alism iveness fulness aliti biliti icate ative alize iciti ical ful ness ance er ic
+        able ant ement ment ent ion sion ou ism ate ous logi""".split()
+    words = [
+        "".join(chance.choices("aeioyybcltswxzé7", k=chance.randrange(7)) + chance.choices(suffixes, k=n % 3))
+        for n in range(60_000)
+    ]
+    tables = dict.fromkeys(SCHEMAS, ()) | {"question_pairs": [(1, 1, 2, " ".join(words), "", 0)]}
+    data_dir = write_tables(tmp_path, **tables)
+
+    expected = run_sql(data_dir, "stem_vocabulary").to_pylist()
+    assert_same_rows(JOBS["stem_vocabulary"](spark, data_dir), expected)

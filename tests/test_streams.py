@@ -14,6 +14,7 @@ from pairwright.operators.features import FEATURES
 from pairwright.plans import features, streams
 from pairwright.plans.embeddings import read_usable_embeddings
 from pairwright.sources.outputs import OutputFolder
+from pairwright.sources.storage import MARK_SUCCESS
 from pairwright.sources.tables import stream_table
 from pairwright.streaming import batches, deliveries
 from pairwright.streaming.requests import daily_table, start_daily_counts
@@ -128,6 +129,21 @@ def test_a_running_query_picks_up_new_files(spark, odd_dir, tmp_path):
         query.stop()
 
 
+def test_seen_requests_are_kept_on_disk_without_changing_the_session(spark, odd_dir, tmp_path):
+    streams.stream_daily_verdicts(spark, odd_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "daily_verdicts_progress" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_batches_finish_where_success_markers_are_turned_off(spark, tmp_path, request):
+    (setting,) = MARK_SUCCESS
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    spark.conf.set(setting, "false")
+    table = batches.BatchTable(spark, str(tmp_path), "id bigint")
+    table.write(0, spark.range(3))
+    assert table.read().count() == 3
+
+
 def test_merging_quarantines_bad_records(spark, odd_dir, tmp_path):
     streams.stream_merge_deliveries(spark, odd_dir, str(tmp_path))
     assert deliveries.quarantine_table(OutputFolder(spark, str(tmp_path))).read().count() == 9

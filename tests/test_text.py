@@ -12,6 +12,7 @@ from pairwright.functions.alignment import common_lengths, subsequence_length
 from pairwright.functions.markup import strip_html
 from pairwright.functions.stemming import porter_stem, stem_tokens
 from pairwright.functions.text import WHITE_SPACE, normalise, words
+from pairwright.operators.cleaning import preprocess
 from pairwright.operators.encoder_inputs import mask_windows, question_windows
 from pairwright.plans import text
 from pairwright.sources.tables import read_pairs
@@ -99,6 +100,12 @@ def test_pages_are_stripped_and_normalised(spark, sample_dir):
         assert row["normalised"].split() == brute_force.normalised_tokens(row["plain_text"])
 
 
+def test_markup_in_questions_is_removed_only_on_request(spark):
+    rows = spark.createDataFrame([("<b>Cats</b> &amp; dogs",)], "text string")
+    assert preprocess(rows, ["text"]).first().text == "b cat b amp dog"
+    assert preprocess(rows, ["text"], html=True).first().text == "cat dog"
+
+
 def test_stems_of_the_published_examples():
     expected = dict(entry.split(":") for entry in STEMS.split())
     assert {word: porter_stem(word) for word in expected} == expected
