@@ -1,7 +1,5 @@
 """Stem tokens as in M. F. Porter, "An algorithm for suffix stripping", Program 14(3), 1980."""
 
-import re
-
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +43,6 @@ _DERIVATIONS = {
 _ENDINGS = dict.fromkeys(
     "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), ""
 )
-_LONGEST_SUFFIX = 7
 # No rule applies to a word that ends otherwise.
 _ANY_SUFFIX = (*_PLURALS, *_DOUBLE_SUFFIXES, *_DERIVATIONS, *_ENDINGS, "ed", "ing", "y", "e", "ll")
 
@@ -103,16 +100,17 @@ def _is_short(stem: str) -> bool:
 
 def _replace_suffix(word: str, rules: dict[str, str], min_measure: int) -> str:
     """Try only the rule with the longest matching suffix."""
-    for cut in range(max(len(word) - _LONGEST_SUFFIX, 0), len(word)):
-        if word[cut:] in rules:
-            return word[:cut] + rules[word[cut:]] if _measure(word[:cut]) >= min_measure else word
-    return word
+    if not word.endswith(tuple(rules)):
+        return word
+    suffix = max(filter(word.endswith, rules), key=len)
+    stem = word.removesuffix(suffix)
+    return stem + rules[suffix] if not min_measure or _measure(stem) >= min_measure else word
 
 
 def _strip_participle(word: str) -> str:
     if word.endswith("eed"):
         return word[:-1] if _measure(word[:-3]) > 0 else word
-    stem = re.sub(r"(?:ed|ing)\Z", "", word)
+    stem = word.removesuffix("ed" if word.endswith("ed") else "ing")
     if stem == word or "v" not in _shape(stem):
         return word
     if stem.endswith(("at", "bl", "iz")):

@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import groupby, product
+from itertools import chain, groupby, product
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -75,19 +75,27 @@ class Encoder:
 
     def read(self, rows: Sequence[Sequence[np.ndarray]]) -> TokenStates:
         """Encode rows of one or two tokenised texts, those of a row together."""
-        windows = [(row, window) for row, texts in enumerate(rows) for window in self._windows(texts)]
-        lengths = [window.shape[1] for _, window in windows]
-        states = [None] * len(windows)
+        per_row = [list(self._windows(texts)) for texts in rows]
+        windows = list(chain.from_iterable(per_row))
+        n_tokens = [sum(window.shape[1] for window in own) for own in per_row]
+        return TokenStates(
+            states=np.concatenate(self._run(windows)),
+            rows=np.repeat(np.arange(len(rows)), n_tokens),
+            ids=np.concatenate([window[0] for window in windows]),
+        )
+
+    def _run(self, windows: list[np.ndarray]) -> list[np.ndarray]:
+        """The states of each window. Those of similar length run together, so little is padded."""
+        lengths = [window.shape[1] for window in windows]
         by_length = sorted(range(len(windows)), key=lengths.__getitem__)
-        for _, similar in groupby(by_length, key=lambda index: lengths[index].bit_length()):
-            similar = list(similar)
+        states = {}
+        for _, group in groupby(by_length, key=lambda index: lengths[index].bit_length()):
+            similar = list(group)
             padded = np.zeros((3, len(similar), lengths[similar[-1]]), np.int64)
             for place, index in enumerate(similar):
-                padded[:, place, : lengths[index]] = windows[index][1]
-            for index, result in zip(similar, self._model(*padded), strict=True):
-                states[index] = result[: lengths[index]]
-        ids = np.concatenate([window[0] for _, window in windows])
-        return TokenStates(np.concatenate(states), np.repeat([row for row, _ in windows], lengths), ids)
+                padded[:, place, : lengths[index]] = windows[index]
+            states.update(zip(similar, self._model(*padded), strict=True))
+        return [states[index][:length] for index, length in enumerate(lengths)]
 
     def _windows(self, texts: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         """Ids, mask and segments of as few windows as hold an equal share of every text."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pairwright.sources.storage import materialise
 
+# With fewer rows a training task is mostly overhead, and with more it crowds its executor.
 MIN_TRAINING_TASK_ROWS = 4_000
 MAX_TRAINING_TASK_ROWS = 250_000
 CONCURRENT_JOBS = 8

@@ -151,6 +151,7 @@ def _deal(
     sizes = {key: sum(n for _, n in histogram) for key, histogram in histograms.items()}
 
     cuts, last_parts = [], {}
+    # Without any rows, the plan for a single one still gives the expression its type.
     for key, quotas in plan(sizes or {0: 1}).items():
         *parts, last_parts[key] = (part for part, n in quotas.items() if n)
         ends = accumulate(quotas[part] for part in parts)

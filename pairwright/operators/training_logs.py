@@ -9,7 +9,7 @@ from pairwright.functions.losses import cross_entropy, log_loss_of_margin, sigmo
 from pairwright.functions.vectors import is_usable
 from pairwright.operators.evaluation import confusion_counts, exact_auc, with_agreement
 from pairwright.operators.ordering import with_place
-from pairwright.operators.splits import TEST, VALIDATION
+from pairwright.operators.splits import VALIDATION
 
 CHECKPOINT = ("run_name", "epoch_no")
 EVALUATION = (*CHECKPOINT, "stage")
@@ -92,7 +92,7 @@ def leaderboard(history: DataFrame, test_metrics: DataFrame) -> DataFrame:
         "place",
         "epoch_no",
         "validation_loss",
-        F.coalesce("n", F.lit(0)).alias(f"n_{TEST}"),
+        F.coalesce("n", F.lit(0)).alias("n_test"),
         "accuracy",
         "f1_macro",
         "auc",
