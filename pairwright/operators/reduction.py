@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pairwright.functions.vectors import from_matrix, to_matrix
 
 # The arrays are added in a tree; nothing ever receives more than this many of them.
-FAN_IN = 32
+FAN_IN = 16
 
 _SCHEMA = "position int, values array<double>"
 
