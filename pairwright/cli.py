@@ -5,16 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pairwright.plans.catalogue import JOBS
 from pairwright.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, then save its result or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, result_dir = jobs[options.pop("job")], options.pop("result_dir")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pairwright").setLevel(logging.INFO)
@@ -26,10 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("pairwright", description="Find and judge duplicate questions.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("pairwright", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)

@@ -22,8 +22,8 @@ MAX_LINKS_IN_ONE_TASK = 500_000
 
 def group_questions(pairs: DataFrame) -> DataFrame:
     """Per ``qid``: ``group_id``, the smallest qid that it is linked to, and ``group_size``."""
-    links = _distinct_links(pairs.where(F.col("is_duplicate") == 1), "qid1", "qid2")
-    members = materialise(_components(links, level=0))
+    links = pairs.where(F.col("is_duplicate") == 1)
+    members = connected_components(links, "qid1", "qid2").withColumnRenamed("node", "qid")
     groups = members.groupBy("root").agg(
         F.min("qid").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -36,13 +36,20 @@ def group_questions(pairs: DataFrame) -> DataFrame:
     )
 
 
+def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
+    """Per linked ``node``, a ``root`` that it shares with exactly the rest of its component.
+
+    ``first`` and ``second`` name the bigint ends of the links. The result is materialised.
+    """
+    return materialise(_components(_distinct_links(links, first, second), level=0).toDF("node", "root"))
+
+
 def _distinct_links(rows: DataFrame, first: str, second: str) -> DataFrame:
     ends = rows.select(F.least(first, second).alias("qid1"), F.greatest(first, second).alias("qid2"))
     return materialise(ends.where(F.col("qid1") != F.col("qid2")).distinct())
 
 
 def _components(links: DataFrame, level: int) -> DataFrame:
-    """Per linked ``qid``, a ``root`` that it shares with exactly the rest of its component."""
     clusters = materialise(_join_lowest_neighbour(links, level))
     keyed = links.withColumn("link", F.hash("qid1", "qid2"))
     between = join_both_sides(keyed, clusters, spread_by="link")

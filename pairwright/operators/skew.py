@@ -31,18 +31,16 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     """Count the values of the key columns, with map-side combining, and keep the frequent ones."""
-    frequent = (
-        rows.select(F.explode(F.array(*keys)).alias("key"))
-        .groupBy("key")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") > ROWS_PER_SLICE)
-        .orderBy(F.desc("n"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
+    return hot_keys_among(rows.select(F.explode(F.array(*keys)).alias("key")).groupBy("key").count())
+
+
+def hot_keys_among(counts: DataFrame) -> HotKeys:
+    """The frequent keys in a table of two columns: a key and its number of rows."""
+    crowded = counts.toDF("key", "n").where(F.col("n") > ROWS_PER_SLICE)
+    frequent = crowded.orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
     if not frequent:
         return HotKeys()
-    slices = min(4 * math.ceil(frequent[0].n / ROWS_PER_SLICE), 4 * shuffle_width(rows.sparkSession))
+    slices = min(4 * math.ceil(frequent[0].n / ROWS_PER_SLICE), 4 * shuffle_width(counts.sparkSession))
     return HotKeys(tuple(row.key for row in frequent), slices)
 
 

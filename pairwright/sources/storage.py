@@ -18,6 +18,8 @@ MAX_FILE_BYTES = 900 * 2**20
 # Restarts tell finished tables by their ``_SUCCESS`` file, which some clusters turn off by default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def join_path(folder: str, *names: str) -> str:
     """Join path parts without disturbing a URI scheme."""
@@ -51,6 +53,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, for bulky rows: they become a compressed table in a scratch folder.
+
+    Readers then pay only for the columns that they use, and the shuffle files behind the rows are
+    released as soon as the table is written.
+    """
+    spark = rows.sparkSession
+    location = join_path(scratch_folder(spark), "rows")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(location, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
     folder = join_path(shared_folder(spark), f"pairwright-{uuid.uuid4().hex}")
