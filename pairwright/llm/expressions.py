@@ -1,13 +1,20 @@
-"""Building blocks for array expressions that run inside the JVM."""
+"""Building blocks for expressions that run inside the JVM."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def set_aside(names: Sequence[str]) -> tuple[list[Column], list[Column]]:
+    """Columns that carry a caller's ``names`` past an operator's own, and columns that restore them."""
+    quoted = (F.col("`" + name.replace("`", "``") + "`") for name in names)
+    hidden = [column.alias(f"_carried{n}") for n, column in enumerate(quoted)]
+    return hidden, [F.col(f"_carried{n}").alias(name) for n, name in enumerate(names)]
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once; inside a lambda Spark would redo it per element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

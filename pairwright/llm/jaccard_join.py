@@ -21,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairwright.llm.expressions import set_aside
 from pairwright.llm.heavy_light import Similarity, similar_sets
 from pairwright.llm.shingles import to_shingles
 from pairwright.operators.groups import connected_components
@@ -87,12 +88,13 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
     verdicts = materialise(counts.where(~F.col("stays") | (F.col("count") > 1)).select("row_key", "stays"))
     n_verdicts, n_repeated = verdicts.agg(F.count("*"), F.count_if("stays")).first()
 
-    keyed = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
+    carried, restored = set_aside(docs.columns)
+    keyed = docs.select(*carried, _row_key().alias("row_key"))
     judged = _look_up(keyed, verdicts, "row_key", n_verdicts, "left")
     kept = judged.where(F.col("stays").isNull())
     if n_repeated:
         kept = kept.union(judged.where("stays").dropDuplicates(["row_key"]))
-    return kept.select("row.*")
+    return kept.select(*restored)
 
 
 def _link(

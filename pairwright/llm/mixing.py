@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwright.functions.randomness import DEFAULT_SEED, random_bits, uniform
-from pairwright.llm.expressions import let, running
+from pairwright.llm.expressions import let, running, set_aside
 from pairwright.operators.partitioning import shuffle_width
 from pairwright.operators.skew import lookup_join
 from pairwright.sources.storage import materialise
@@ -49,24 +49,21 @@ def mix_sources(
     total_size, top_rate, table_bytes = rates.agg(size, F.max("rate"), table_bytes).first()
     tables = rates.select(_source_key().alias("source"), poisson_table(F.col("rate")).alias("table"))
 
-    keyed = docs.select(
-        F.struct("*").alias("row"),
-        _source_key().alias("source"),
-        random_bits(seed, "document", "doc_id", "text").alias("draw"),
-    )
+    carried, restored = set_aside(docs.drop("copy", "shuffle_key").columns)
+    draw = random_bits(seed, "document", "doc_id", "text").alias("draw")
+    keyed = docs.select(*carried, _source_key().alias("source"), draw)
     joined = lookup_join(keyed, tables, "source", table_bytes=table_bytes or 0, spread_by="draw")
     copies = poisson_quantile(F.col("table"), uniform(seed, "copies", "draw"))
-    repeated = _repeat(joined.select("row", "draw", copies.alias("copies")), top_rate or 0)
+    repeated = _repeat(joined.withColumn("copies", copies), top_rate or 0)
 
     # The keys are uniform, so equal ranges of them are balanced without a pass to sample them.
     n_partitions = max(shuffle_width(docs.sparkSession), math.ceil((total_size or 0) / CHARS_PER_PARTITION))
     shuffled = (
-        repeated.select("row", "copy", uniform(seed, "order", "draw", "copy").alias("shuffle_key"))
+        repeated.withColumn("shuffle_key", uniform(seed, "order", "draw", "copy"))
         .repartitionById(n_partitions, (F.col("shuffle_key") * n_partitions).cast("int"))
         .sortWithinPartitions("shuffle_key")
     )
-    kept = [name for name in docs.columns if name.lower() not in ("copy", "shuffle_key")]
-    return shuffled.select(*(F.col("row")[name].alias(name) for name in kept), "copy", "shuffle_key")
+    return shuffled.select(*restored, "copy", "shuffle_key")
 
 
 def repetition_rates(
@@ -135,4 +132,4 @@ def _repeat(counted: DataFrame, top_rate: float) -> DataFrame:
     if top_rate > COPIES_PER_TASK:
         runs = runs.repartition(shuffle_width(counted.sparkSession), "draw", "first")
     copies = F.sequence("first", F.least(last, F.col("first") + COPIES_PER_TASK - 1))
-    return runs.select("row", "draw", F.explode(copies).alias("copy"))
+    return runs.withColumn("copy", F.explode(copies))
