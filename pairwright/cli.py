@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from typing import get_args
 
 from pairwright.plans.catalogue import JOBS
 from pairwright.session import build_session
@@ -41,10 +42,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="the folder that the job reads")
     command.add_argument("--result-dir", help="a new folder to write the result to as Parquet")
     command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    for name, parameter in inspect.signature(job).parameters.items():
+    for name, parameter in inspect.signature(job, eval_str=True).parameters.items():
         option, default = f"--{name.replace('_', '-')}", parameter.default
         if default is False:
             command.add_argument(option, action="store_true")
         elif default is not parameter.empty:
-            kind = str if default is None else type(default)
+            kind = get_args(parameter.annotation)[0] if default is None else type(default)
             command.add_argument(option, type=kind, default=default, help="default: %(default)s")

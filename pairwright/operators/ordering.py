@@ -50,6 +50,13 @@ def with_place(summary: DataFrame, *order: Column | str, place: str = "place") -
     return summary.withColumn(place, F.row_number().over(Window.orderBy(*order)))
 
 
+def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Per key, the row with the highest version, combined on the map side. Null is the lowest."""
+    others = [name for name in rows.columns if name not in key]
+    winner = F.max_by(F.struct(*others), F.struct(*version)).alias("winner")
+    return rows.groupBy(*key).agg(winner).select(*key, "winner.*")
+
+
 def _add_totals(sliced: DataFrame, by: Sequence[str], order: str, weight: Column) -> DataFrame:
     group = Window.partitionBy(*by)
     slices = sliced.groupBy(*by, "_slice").agg(F.sum(weight).alias("_weight"))

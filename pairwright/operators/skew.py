@@ -53,7 +53,7 @@ def salted_join(
     how: str = "inner",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Inner or left join of ``rows``, where one key may dominate, with a table of few rows per key.
+    """Inner or left-sided join of ``rows``, where one key may dominate, with a table of few rows per key.
 
     Rows of a hot key are dealt into slices by their ``spread_by`` column, and only that key's
     table rows are copied to every slice. Finding the hot keys reads the key column of ``rows``
@@ -94,11 +94,12 @@ def lookup_join(
     table_bytes: int,
     spread_by: str,
     how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Broadcast ``table`` if ``table_bytes``, an upper bound of its size, allows; else salt."""
     if table_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, spread_by=spread_by, how=how)
+    return salted_join(rows, table, key, spread_by=spread_by, how=how, hot=hot)
 
 
 def with_blocks(

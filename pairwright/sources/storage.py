@@ -6,13 +6,19 @@ store, and nothing that a job still needs disappears with an executor.
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairwright.session import default_setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_FILE_BYTES = 900 * 2**20
 # Restarts tell finished tables by their ``_SUCCESS`` file, which some clusters turn off by default.
@@ -34,7 +40,8 @@ def timestamped_name() -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder,
+    which is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -42,6 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="pairwright-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -53,6 +61,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialise``, for bulky rows: they become a compressed table in a scratch folder.
 
@@ -61,12 +79,8 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = join_path(scratch_folder(spark), "rows")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with default_setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(location, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(location)
 
 
@@ -79,6 +93,24 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+class OwnFolders:
+    """Folders under names that this object has made up, which are the only ones that it can remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._by_name = spark, {}
+
+    def name_new(self, parent: str) -> str:
+        """A location inside ``parent`` that nothing has used yet."""
+        name = timestamped_name()
+        return self._by_name.setdefault(name, join_path(parent, name))
+
+    def remove_all_but(self, needed: Iterable[str]) -> None:
+        """Remove every folder from ``name_new`` that is not among the ``needed`` locations."""
+        for name in self._by_name.keys() - {location.rpartition("/")[2] for location in needed}:
+            file_system, path = _locate(self._spark, self._by_name.pop(name))
+            file_system.delete(path, True)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     file_system, path = _locate(spark, pattern)

@@ -22,15 +22,21 @@ def spark():
     return session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """Enough rows for held-out accuracy to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
