@@ -13,7 +13,7 @@ from pairwright.operators.splits import TRAIN, SplitRule, part, with_split
 
 
 def array_dataset(
-    table: DataFrame, inputs: Column, rule: SplitRule, seed: int = DEFAULT_SEED
+    table: DataFrame, inputs: Column, rule: SplitRule, seed: int = DEFAULT_SEED, shards: int | None = None
 ) -> DataFrame:
     """id, is_duplicate, split and ``inputs`` of the labelled rows of a table that is cheap to scan.
 
@@ -21,7 +21,7 @@ def array_dataset(
     """
     rows = with_split(labelled(table), rule, seed)
     columns = "id", "split", "is_duplicate", inputs.alias("inputs")
-    dataset = pin_for_training(rows.select(*columns), "id")
+    dataset = pin_for_training(rows.select(*columns), "id", shards)
     checked_size(part(dataset, TRAIN))
     return dataset
 

@@ -15,6 +15,7 @@ from pairwright.sources.storage import materialise
 # With fewer rows a training task is mostly overhead, and with more it crowds its executor.
 MIN_TRAINING_TASK_ROWS = 4_000
 MAX_TRAINING_TASK_ROWS = 250_000
+USUAL_TRAINING_SHARDS = 8
 CONCURRENT_JOBS = 8
 
 
@@ -36,17 +37,18 @@ def use_all_cores(scan: DataFrame, has_key: bool = True) -> DataFrame:
     return scan.repartition(cores, scan.columns[0]) if has_key else scan.repartition(cores)
 
 
-def pin_for_training(rows: DataFrame, key: str) -> DataFrame:
-    """Materialise rows, which are read twice, in a random layout that only their keys decide.
+def pin_for_training(rows: DataFrame, key: str, shards: int | None = None) -> DataFrame:
+    """Materialise rows in a random layout that only their keys and the number of ``shards`` decide.
 
-    Training samples by partition and position, so this makes it repeatable, also when a task is
-    retried. Small inputs get few partitions, because every iteration pays for each task.
+    Training samples by partition and position, so this makes it repeatable on any cluster, also
+    when a task is retried. By default the rows are counted first and get ``USUAL_TRAINING_SHARDS``
+    shards, or as many fewer or more as keep each within the two limits of a task's rows.
     """
-    n = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    fewest, most = math.ceil(n / MAX_TRAINING_TASK_ROWS), math.ceil(n / MIN_TRAINING_TASK_ROWS)
-    spread = rows.repartition(max(1, fewest, min(cores, most)), key)
-    return materialise(spread.sortWithinPartitions(F.xxhash64(key)))
+    if shards is None:
+        n = rows.count()
+        fewest, most = math.ceil(n / MAX_TRAINING_TASK_ROWS), math.ceil(n / MIN_TRAINING_TASK_ROWS)
+        shards = max(1, fewest, min(USUAL_TRAINING_SHARDS, most))
+    return materialise(rows.repartition(shards, key).sortWithinPartitions(F.xxhash64(key)))
 
 
 def narrowed_for(rows: DataFrame, n_jobs: int) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from pairwright.functions.stemming import stem_tokens
 from pairwright.functions.text import normalised_tokens, terms, words
-from pairwright.operators.cleaning import by_side
+from pairwright.operators.cleaning import by_side, question_texts
+from pairwright.operators.skew import salted_join
+from pairwright.sources.storage import materialise
 
 # 2**16 registers give a standard error of 0.4% in a sketch of 64 KiB.
 _SKETCH_BITS = 16
@@ -137,6 +139,12 @@ def label_votes(pairs: DataFrame) -> DataFrame:
     return votes.withColumn("majority", (2 * F.col("n_duplicate") > F.col("n_votes")).cast("int"))
 
 
+def question_votes(pairs: DataFrame) -> DataFrame:
+    """Per ``qid`` of labelled pairs: its smallest text as ``question``, with that text's ``label_votes``."""
+    questions = materialise(question_texts(pairs).withColumnRenamed("text", "question"))
+    return salted_join(questions, label_votes(pairs), "question", spread_by="qid")
+
+
 def vocabulary(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each normalised ``token`` with its ``stem`` and count ``n``; stemmed after counting."""
     tokens = by_side(pairs).select(*by, F.explode(normalised_tokens(F.col("question"))).alias("token"))

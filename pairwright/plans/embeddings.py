@@ -9,7 +9,7 @@ from pairwright.functions.losses import CONTRASTIVE_MARGIN
 from pairwright.functions.randomness import DEFAULT_SEED
 from pairwright.functions.vectors import compose, to_unit_length
 from pairwright.operators import evaluation
-from pairwright.operators.cleaning import labelled
+from pairwright.operators.cleaning import labelled, trainable
 from pairwright.operators.embeddings import (
     COSINE_THRESHOLD,
     pool_states,
@@ -19,8 +19,10 @@ from pairwright.operators.embeddings import (
 from pairwright.operators.features import with_question_word_codes
 from pairwright.operators.maps import with_clusters, with_principal_components
 from pairwright.operators.partitioning import use_all_cores
+from pairwright.operators.profiling import question_votes
 from pairwright.operators.skew import join_both_sides
 from pairwright.sources.schemas import vector_width
+from pairwright.sources.storage import materialise
 from pairwright.sources.tables import read_pairs, read_table
 
 
@@ -78,20 +80,27 @@ def unit_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_pca(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Reduce the centred embeddings to their ``k`` leading principal components."""
-    return with_principal_components(_vectors(spark, data_dir), F.col("embedding"), k).drop("embedding")
+    vectors = materialise(_vectors(spark, data_dir))
+    return with_principal_components(vectors, F.col("embedding"), k).drop("embedding")
 
 
-def cluster_questions(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def cluster_questions(
+    spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED, shards: int | None = None
+) -> DataFrame:
     """Group the questions into ``k`` topics by k-means, each with its distance from the centre."""
-    return with_clusters(_vectors(spark, data_dir), k, seed=seed).drop("embedding")
+    return with_clusters(_vectors(spark, data_dir), k, seed=seed, shards=shards).drop("embedding")
 
 
 def question_map(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Place every question at ``x``, ``y`` and ``z`` on the principal axes, with its topic cluster."""
+    """Place every question at ``x``, ``y`` and ``z`` on the principal axes, with its topic cluster.
+
+    ``majority`` is the label that most pairs with the question's text carry, or null if none has one.
+    """
     clustered = with_clusters(_vectors(spark, data_dir), k, seed=seed)
     placed = with_principal_components(clustered, F.col("embedding"), 3)
     axes = (F.get("components", index).alias(axis) for index, axis in enumerate("xyz"))
-    return placed.select("qid", "cluster_id", *axes)
+    votes = question_votes(trainable(read_pairs(spark, data_dir))).select("qid", "majority")
+    return placed.select("qid", "cluster_id", *axes).join(votes, "qid", "left")
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
