@@ -63,8 +63,13 @@ STRATIFIED_70_0_30 = SplitRule(Fraction(3, 10), Fraction(1), stratified=True)
 
 def with_split(rows: DataFrame, rule: SplitRule, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``split`` to labelled rows with a unique ``id``. Ids and labels are read once right away."""
+    return rows.withColumn("split", split_of(_keys(rows), rule, seed))
+
+
+def split_of(keys: DataFrame, rule: SplitRule, seed: int = DEFAULT_SEED) -> Column:
+    """The split as an expression of ``id`` and label, given all of those in a table that is cheap to reread."""
     stratum = F.col("is_duplicate") if rule.stratified else F.lit(0)
-    return rows.withColumn("split", _deal(rows, stratum, random_bits(seed, "split", "id"), rule.quotas))
+    return _deal(keys, stratum, random_bits(seed, "split", "id"), rule.quotas)
 
 
 def with_folds(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -77,7 +82,7 @@ def with_folds(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED
         }
 
     draw = random_bits(seed, "fold", "id")
-    return rows.withColumn("fold", _deal(rows, F.col("is_duplicate"), draw, quotas))
+    return rows.withColumn("fold", _deal(_keys(rows), F.col("is_duplicate"), draw, quotas))
 
 
 def with_stable_split(
@@ -116,6 +121,10 @@ def class_balance(rows: DataFrame, splits: tuple[str, ...]) -> DataFrame:
     return counted.select(F.inline("cells")).toDF("split", "is_duplicate", "n_pairs", "share")
 
 
+def _keys(rows: DataFrame) -> DataFrame:
+    return materialise(rows.select("id", "is_duplicate"))
+
+
 def _proportional_draw(sizes: Mapping[int, int], share: Fraction) -> Counter:
     total = sum(sizes.values())
     drawn = math.ceil(share * total)
@@ -143,10 +152,10 @@ class _Cut:
 
 
 def _deal(
-    rows: DataFrame, stratum: Column, draw: Column, plan: Callable[[Mapping[int, int]], Quotas]
+    keys: DataFrame, stratum: Column, draw: Column, plan: Callable[[Mapping[int, int]], Quotas]
 ) -> Column:
     """An expression that names each row's part, such that the quotas are met exactly."""
-    draws = materialise(rows.select(stratum.alias("stratum"), draw.alias("draw")))
+    draws = keys.select(stratum.alias("stratum"), draw.alias("draw"))
     histograms = _count_draws(draws, _SHIFTS[0])
     sizes = {key: sum(n for _, n in histogram) for key, histogram in histograms.items()}
 

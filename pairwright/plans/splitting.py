@@ -29,9 +29,9 @@ def split_random(
 ) -> DataFrame:
     """Split exactly 85/5/10 into train, validation and test, and save the latter as ``test_split``."""
     output = OutputFolder(spark, output_dir)
-    rows = splits.with_split(trainable(read_pairs(spark, data_dir)), splits.RANDOM_85_5_10, seed)
-    output.save_table("test_split", splits.part(rows, splits.TEST).drop("split"))
-    return _reported(rows, output)
+    assignment, test_pairs = _split(data_dir, splits.RANDOM_85_5_10, seed, output)
+    output.save_table("test_split", test_pairs)
+    return assignment
 
 
 def split_stratified(
@@ -39,9 +39,9 @@ def split_stratified(
 ) -> DataFrame:
     """Split exactly 90/5/5 keeping the class ratio, and export the test pairs to ``test_pairs``."""
     output = OutputFolder(spark, output_dir)
-    rows = splits.with_split(trainable(read_pairs(spark, data_dir)), splits.STRATIFIED_90_5_5, seed)
-    output.save_pairs_csv("test_pairs", splits.part(rows, splits.TEST))
-    return _reported(rows, output)
+    assignment, test_pairs = _split(data_dir, splits.STRATIFIED_90_5_5, seed, output)
+    output.save_pairs_csv("test_pairs", test_pairs)
+    return assignment
 
 
 def split_balance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -56,7 +56,11 @@ def approx_stable_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return rows.select(*_ASSIGNMENT)
 
 
-def _reported(rows: DataFrame, output: OutputFolder) -> DataFrame:
-    assignment = materialise(rows.select(*_ASSIGNMENT))
+def _split(data_dir: str, rule: splits.SplitRule, seed: int, output: OutputFolder) -> tuple[DataFrame, DataFrame]:
+    """The reported assignment, and the whole test pairs. Only ids and labels are materialised."""
+    pairs = trainable(read_pairs(output.spark, data_dir))
+    keys = materialise(pairs.select("id", "is_duplicate"))
+    split = splits.split_of(keys, rule, seed)
+    assignment = keys.withColumn("split", split)
     output.report("split_sizes", splits.split_sizes(assignment))
-    return assignment
+    return assignment, pairs.where(split == splits.TEST)

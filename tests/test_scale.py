@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from pairwright.operators import features, reduction, skew
 from pairwright.operators.ordering import with_running_total
+from pairwright.operators.sampling import bounded_sample
 from pairwright.operators.skew import salted_join, with_blocks
 from pairwright.plans.catalogue import JOBS
 from pairwright.plans.features import compute_pair_features
-from pairwright.sources.storage import shared_folder, write_new_file
+from pairwright.sources.storage import shared_folder, stage, write_new_file
 from tests.support import assert_same_rows, plan_of, records
 
 
@@ -50,6 +51,28 @@ def test_a_running_total_does_not_put_its_group_into_one_task(spark, no_broadcas
     assert largest_share(totals.where("before >= 0")) < 0.6
 
 
+def test_a_sample_is_exactly_as_large_as_its_bound_and_never_larger(spark, skewed):
+    first, second = (records(bounded_sample(skewed.repartition(n), "id", 50)) for n in (1, 7))
+    assert len(first) == 50
+    assert_same_rows(first, second)
+    assert bounded_sample(spark.range(5), "id", 5).count() == 5
+    assert bounded_sample(skewed.withColumn("key", F.col("id") % 3000), "key", 100).count() == 90
+
+
+def test_staging_keeps_the_rows_and_the_settings_of_the_session(spark, skewed):
+    settings = spark.conf.getAll
+    assert stage(skewed.groupBy("key").count()).count() == 30_002
+    assert spark.conf.getAll == settings
+
+
+def test_an_exact_split_is_materialised_once(spark, odd_dir, monkeypatch):
+    frame_type, calls = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: calls.append(rows.columns) or checkpoint(rows))
+    JOBS["split_random"](spark, odd_dir)
+    assert calls == [["id", "is_duplicate"]]
+
+
 def test_partition_sums_are_added_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(reduction, "FAN_IN", 3)
 
