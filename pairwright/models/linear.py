@@ -2,7 +2,8 @@
 
 Spark ML's quasi-Newton solvers need hundreds of passes over the rows for one such model, because
 lexical features are badly conditioned and the hinge has a kink. Here tasks add up Hessians instead,
-so all settings and folds converge together in ten to forty passes.
+so all settings and folds converge together in ten to forty passes. A pass costs the square of the
+number of inputs, so for wide inputs Spark ML's solvers can be chosen with ``solver="spark_ml"``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.stat import Summarizer
@@ -23,13 +25,18 @@ from pyspark.sql import functions as F
 
 from pairwright.functions.losses import sigmoid
 from pairwright.functions.vectors import constant, dot, to_matrix
-from pairwright.models.scoring import checked_size
+from pairwright.models.scoring import ESTIMATOR_COLUMNS, checked_size
 from pairwright.operators.calibration import fit_sigmoids
 from pairwright.operators.newton import minimise
+from pairwright.operators.partitioning import run_side_by_side
 from pairwright.operators.reduction import sum_over_partitions
 from pairwright.operators.splits import N_FOLDS, with_folds
+from pairwright.sources.storage import cached
 
 NO_FOLD = -1
+NEWTON, SPARK_ML = "newton", "spark_ml"
+# The share of each kind of penalty that falls on the absolute weights.
+L1_RATIOS = {"l2": 0.0, "elasticnet": 0.5, "l1": 1.0}
 
 # Problems share a pass as long as their Hessians have no more entries than this together.
 _HESSIAN_ENTRIES_PER_PASS = 2_000_000
@@ -90,14 +97,18 @@ class LinearProblem:
     held_out_fold: int = NO_FOLD
 
 
-def fit_logistic_regression(train: DataFrame, c: float = 1.0) -> PipelineModel:
-    """Minimise ``c`` times the summed log loss plus half the squared norm of the weights."""
-    problem = LinearProblem(alpha=1 / (c * checked_size(train)))
-    (coefficients,) = solve_linear(train.withColumn("fold", F.lit(0)), [problem])
+def fit_logistic_regression(
+    train: DataFrame, c: float = 1.0, penalty: str = "l2", solver: str = NEWTON
+) -> PipelineModel:
+    """Minimise ``c`` times the summed log loss plus a penalty, by default half the squared weights."""
+    if penalty not in L1_RATIOS:
+        raise ValueError(f"unknown penalty {penalty!r}; choose from {sorted(L1_RATIOS)}")
+    problem = LinearProblem(1 / (c * checked_size(train)), L1_RATIOS[penalty])
+    (coefficients,) = _solver(solver)(train.withColumn("fold", F.lit(0)), [problem], LOG_LOSS)
     return PipelineModel([LinearScorer(coefficients)])
 
 
-def fit_linear_svm(train: DataFrame, c: float = 1.0, max_iter: int = 100) -> PipelineModel:
+def fit_linear_svm(train: DataFrame, c: float = 1.0, solver: str = NEWTON) -> PipelineModel:
     """Minimise ``c`` times the summed hinge loss plus half the squared norm of the weights.
 
     The model decides by the sign of its margin, and its probabilities come from ``calibrate``.
@@ -105,7 +116,7 @@ def fit_linear_svm(train: DataFrame, c: float = 1.0, max_iter: int = 100) -> Pip
     n, folded = checked_size(train), with_folds(train)
     sizes = {NO_FOLD: n} | dict.fromkeys(range(N_FOLDS), n - n / N_FOLDS)
     problems = [LinearProblem(1 / (c * size), held_out_fold=fold) for fold, size in sizes.items()]
-    whole, *per_fold = solve_linear(folded, problems, HINGE_LOSS)
+    whole, *per_fold = _solver(solver)(folded, problems, HINGE_LOSS)
     return PipelineModel([LinearScorer(whole, calibrate(folded, per_fold), keeps_margin=True)])
 
 
@@ -150,12 +161,36 @@ def solve_linear(
         return tuple(np.concatenate(values) for values in zip(*parts, strict=True))
 
     solutions = np.zeros_like(l1)
-    for loss in losses:
-        solutions = minimise(partial(evaluate, loss), solutions, l1, l2, loss.tolerance)
+    with cached(rows):
+        for loss in losses:
+            solutions = minimise(partial(evaluate, loss), solutions, l1, l2, loss.tolerance)
     weights = solutions[:, :-1] / scale
     return np.column_stack([weights, solutions[:, -1] - weights @ centre])
 
 
+def solve_with_spark_ml(
+    folded: DataFrame, problems: Sequence[LinearProblem], losses: Sequence[SoftHinge]
+) -> np.ndarray:
+    """Like ``solve_linear``, in many more passes whose cost is only linear in the number of inputs."""
+
+    def solve(problem: LinearProblem) -> np.ndarray:
+        settings = {**ESTIMATOR_COLUMNS, "regParam": problem.alpha, "standardization": False}
+        if losses == HINGE_LOSS:
+            estimator = LinearSVC(**settings, maxIter=200)
+        else:
+            estimator = LogisticRegression(**settings, elasticNetParam=problem.l1_ratio, maxIter=1000)
+        model = estimator.fit(folded.where(F.col("fold") != problem.held_out_fold))
+        return np.append(model.coefficients.toArray(), model.intercept)
+
+    return np.array(run_side_by_side(folded.sparkSession, solve, problems))
+
+
+def _solver(name: str) -> Callable[..., np.ndarray]:
+    if name not in (NEWTON, SPARK_ML):
+        raise ValueError(f"unknown solver {name!r}; choose {NEWTON!r} or {SPARK_ML!r}")
+    return solve_linear if name == NEWTON else solve_with_spark_ml
+
+
 def _margin(coefficients: Column) -> Column:
     return dot(F.array_append(vector_to_array("inputs"), 1.0), coefficients)
 

@@ -1,13 +1,12 @@
 """What all classical models have in common: their columns, scoring, scaling and storage.
 
 Every ``fit_*`` function takes train rows with ``inputs`` and ``is_duplicate`` and returns a
-``PipelineModel``. Its last stages write either a ``probability`` or vectors of class votes.
+``PipelineModel``. Its last stage writes either a ``probability`` or a vector of class votes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -22,7 +21,7 @@ Fit = Callable[..., PipelineModel]
 
 # The column settings of Spark ML estimators. Predictions are derived in ``score``.
 ESTIMATOR_COLUMNS = {"featuresCol": "inputs", "labelCol": "is_duplicate", "predictionCol": ""}
-# Columns whose names start like this hold the votes for both classes, and are added up.
+# The column in which Spark ML models leave their probabilities of both classes.
 VOTES = "votes"
 
 _SAVED_MARKER = "_SAVED"
@@ -56,11 +55,8 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     if "margin" in applied.columns:
         prediction = (F.col("margin") > 0).cast("int").alias("prediction")
         return applied.select(*kept, "margin", "probability", prediction)
-    votes = [vector_to_array(name) for name in applied.columns if name.startswith(VOTES)]
-    if votes:
-        total = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), votes)
-        share = F.get("total", 1) / (F.get("total", 0) + F.get("total", 1))
-        applied = applied.withColumn("total", total).withColumn("probability", share)
+    if VOTES in applied.columns:
+        applied = applied.withColumn("probability", F.get(vector_to_array(VOTES), 1))
     return _with_prediction(applied.select(*kept, "probability"))
 
 
@@ -70,17 +66,36 @@ def score_at_random(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return _with_prediction(rows.drop("inputs").withColumn("probability", probability))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
-    """Add a version of a model to a folder, and mark it as whole once all its stages are there."""
+def save_model(
+    spark: SparkSession, model: PipelineModel, folder: str, tables: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Add a version of a model, and of ``tables`` that it needs, to a folder; mark it once it is whole."""
     version = join_path(folder, timestamped_name())
     model.save(version)
+    for name, rows in (tables or {}).items():
+        rows.write.parquet(join_path(version, "tables", name))
     write_new_file(spark, join_path(version, _SAVED_MARKER), b"")
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel | None:
     """The latest whole version that ``save_model`` has added to a folder, if any."""
+    version = _latest_version(spark, folder)
+    return version and PipelineModel.load(version)
+
+
+def load_with_tables(
+    spark: SparkSession, folder: str, names: Sequence[str]
+) -> tuple[PipelineModel, list[DataFrame]]:
+    """The latest whole version and the named tables that were saved with it. There must be one."""
+    version = _latest_version(spark, folder)
+    if not version:
+        raise FileNotFoundError(f"no saved model in {folder}")
+    return PipelineModel.load(version), [spark.read.parquet(join_path(version, "tables", n)) for n in names]
+
+
+def _latest_version(spark: SparkSession, folder: str) -> str | None:
     markers = find_paths(spark, join_path(folder, "*", _SAVED_MARKER))
-    return PipelineModel.load(markers[-1].removesuffix(f"/{_SAVED_MARKER}")) if markers else None
+    return markers[-1].removesuffix(f"/{_SAVED_MARKER}") if markers else None
 
 
 def _with_prediction(scored: DataFrame) -> DataFrame:

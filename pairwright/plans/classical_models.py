@@ -1,8 +1,8 @@
-"""Jobs that train, search and compare classical models, starting from the raw tables.
+"""Jobs that train, search and compare classical models.
 
 Models on ``final_features`` use the stratified 70/30 split, and those on ``embedding_store`` the
-random 85/5/10 split. Only train rows influence a fit or a choice. Every job reports its
-``split_sizes`` and, per split, ``metrics``: log loss, confusion counts, F1, kappa and AUC.
+random 85/5/10 split. A job builds its table from the raw ones, unless ``table_dir`` names a saved
+copy. Only train rows influence a fit or a choice. See ``Experiment`` for what is saved and reported.
 
 A job for one model returns every pair with its split, probability and prediction. A search returns
 one row per setting with its cross-validated log loss, and test results for the winner only. A
@@ -11,12 +11,8 @@ comparison returns the metrics per model and split.
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Iterable
 from functools import partial
-from itertools import chain
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,28 +20,26 @@ from pairwright.functions.losses import log_loss
 from pairwright.functions.randomness import DEFAULT_SEED
 from pairwright.models import search
 from pairwright.models.bayes import fit_naive_bayes
-from pairwright.models.datasets import vector_dataset
-from pairwright.models.linear import fit_linear_svm, fit_logistic_regression
-from pairwright.models.scoring import Fit, score, score_at_random, standardised
-from pairwright.models.trees import DEEPEST_TREE, fit_boosted_trees, fit_random_forest
+from pairwright.models.experiments import Experiment, Search
+from pairwright.models.linear import NEWTON, fit_linear_svm, fit_logistic_regression
+from pairwright.models.scoring import Fit, score_at_random, standardised
+from pairwright.models.trees import DEEPEST_TREE, DEFAULT_FOREST_ROWS, fit_boosted_trees, fit_random_forest
 from pairwright.operators import splits
 from pairwright.operators.cleaning import trainable
-from pairwright.operators.evaluation import probability_metrics
-from pairwright.operators.partitioning import run_side_by_side
-from pairwright.operators.splits import TEST, TRAIN, VALIDATION, part
+from pairwright.operators.evaluation import class_report, with_predicted_shares
+from pairwright.operators.splits import TEST, TRAIN, VALIDATION
 from pairwright.operators.training_tables import EMBEDDING_STORE_INPUTS, FINAL_FEATURE_INPUTS
 from pairwright.plans.features import (
     build_embedding_store,
     build_final_features,
     load_embedding_store,
+    load_final_features,
 )
 from pairwright.plans.ingestion import coerce_feature_sheet
 from pairwright.sources.outputs import OutputFolder
 from pairwright.sources.storage import materialise
 from pairwright.sources.tables import read_pairs
 
-Search = Callable[[DataFrame], search.SearchResult]
-
 # The models that ``train_on_store`` knows by name.
 STORE_MODELS: dict[str, Fit] = {
     "random_forest": fit_random_forest,
@@ -60,6 +54,10 @@ _METRICS_SCHEMA = (
     "log_loss double, accuracy double, f1_macro double, f1_micro double, kappa double, auc double"
 )
 _OUTCOME_SCHEMA = "cv_log_loss double, is_best boolean, test_log_loss double, test_auc double"
+_REPORT_COLUMNS = (
+    "model entry support n_predicted_0 n_predicted_1 share_predicted_0 share_predicted_1 precision recall f1 "
+    "accuracy train_log_loss test_log_loss"
+).split()
 
 
 def random_baseline(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -73,50 +71,82 @@ def random_baseline(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 
 
 def logistic_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_dir: str | None = None,
+    c: float = 1.0,
+    penalty: str = "l2",
+    solver: str = NEWTON,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train a logistic regression on the final features; a larger ``c`` weakens its L2 penalty."""
-    output, fit = OutputFolder(spark, output_dir), partial(fit_logistic_regression, c=c)
-    return _fit_and_score("logistic_regression", fit, _final_feature_dataset(data_dir, output), output)
+    """Train a logistic regression on the final features and score every pair.
+
+    The ``penalty`` is ``l2``, ``l1`` or ``elasticnet``, and a larger ``c`` weakens it. The ``solver``
+    is ``newton`` or, for more than about a thousand inputs, ``spark_ml``.
+    """
+    fit = partial(fit_logistic_regression, c=c, penalty=penalty, solver=solver)
+    return _on_final_features(spark, data_dir, output_dir, table_dir, seed).run("logistic_regression", fit).scored
 
 
-def gaussian_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gaussian_naive_bayes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_dir: str | None = None
+) -> DataFrame:
     """Train Gaussian naive Bayes on the final features and score every pair."""
-    output = OutputFolder(spark, output_dir)
-    dataset = _final_feature_dataset(data_dir, output)
-    return _fit_and_score("gaussian_naive_bayes", fit_naive_bayes, dataset, output)
+    experiment = _on_final_features(spark, data_dir, output_dir, table_dir)
+    return experiment.run("gaussian_naive_bayes", fit_naive_bayes).scored
 
 
 def random_forest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    table_dir: str | None = None,
     n_trees: int = 100,
     max_depth: int = DEEPEST_TREE,
+    max_train_rows: int = DEFAULT_FOREST_ROWS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train a random forest of deep trees on the embedding store and score every pair."""
-    output = OutputFolder(spark, output_dir)
-    return _score_store("random_forest", data_dir, output, n_trees=n_trees, max_depth=max_depth)
+    """Train a random forest of deep trees on the embedding store and score every pair.
+
+    Leaves may hold one row. The fit sees a seeded sample of at most ``max_train_rows`` train rows.
+    """
+    fit = partial(fit_random_forest, n_trees=n_trees, max_depth=max_depth, max_train_rows=max_train_rows, seed=seed)
+    return _on_store(spark, data_dir, output_dir, table_dir, seed).run("random_forest", fit).scored
 
 
 def boosted_trees(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    table_dir: str | None = None,
     n_rounds: int = 100,
     max_depth: int = 6,
     learning_rate: float = 0.1,
+    row_share: float = 1.0,
+    input_share: float = 1.0,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train gradient-boosted trees on the embedding store and score every pair."""
-    settings = {"n_rounds": n_rounds, "max_depth": max_depth, "learning_rate": learning_rate}
-    return _score_store("boosted_trees", data_dir, OutputFolder(spark, output_dir), **settings)
+    shape = {"n_rounds": n_rounds, "max_depth": max_depth, "learning_rate": learning_rate}
+    fit = partial(fit_boosted_trees, **shape, row_share=row_share, input_share=input_share, seed=seed)
+    return _on_store(spark, data_dir, output_dir, table_dir, seed).run("boosted_trees", fit).scored
 
 
 def linear_svm(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_dir: str | None = None,
+    c: float = 1.0,
+    solver: str = NEWTON,
 ) -> DataFrame:
-    """Train a linear SVM on the standardised embedding store and calibrate its margins."""
-    return _score_store("linear_svm", data_dir, OutputFolder(spark, output_dir), c=c)
+    """Train a linear SVM on the standardised embedding store and calibrate its margins.
+
+    The ``solver`` is ``newton`` or, for more than about a thousand inputs, ``spark_ml``.
+    """
+    fit = partial(STORE_MODELS["linear_svm"], c=c, solver=solver)
+    return _on_store(spark, data_dir, output_dir, table_dir).run("linear_svm", fit).scored
 
 
 def train_from_feature_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,51 +156,58 @@ def train_from_feature_sheet(spark: SparkSession, data_dir: str, output_dir: str
     """
     output = OutputFolder(spark, output_dir)
     complete = coerce_feature_sheet(spark, data_dir, output.location).where(F.col("n_null_after") == 0)
-    dataset = _dataset(materialise(complete), ["features"], splits.STRATIFIED_70_0_30, output)
-    _report_metrics("random_baseline", score_at_random(dataset), output)
-    return _fit_and_score("logistic_regression", fit_logistic_regression, dataset, output)
+    experiment = Experiment(materialise(complete), ["features"], splits.STRATIFIED_70_0_30, output)
+    experiment.baseline()
+    return experiment.run("logistic_regression", fit_logistic_regression).scored
 
 
-def elastic_net_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def elastic_net_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_dir: str | None = None
+) -> DataFrame:
     """Cross-validate ten elastic-net penalties, then calibrate and test the winner."""
-    columns = "alpha double, l1_ratio double"
-    return _search_table(search.search_elastic_net, columns, data_dir, OutputFolder(spark, output_dir))
+    experiment = _on_final_features(spark, data_dir, output_dir, table_dir)
+    return _search_table(experiment, "elastic_net_search", search.search_elastic_net, "alpha double, l1_ratio double")
 
 
-def random_forest_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def random_forest_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_dir: str | None = None,
+    max_train_rows: int = DEFAULT_FOREST_ROWS,
+) -> DataFrame:
     """Cross-validate five random forest settings, then refit and test the best."""
-    columns = (
-        "trial int, n_trees int, max_depth int, min_split_rows int, min_leaf_rows int, "
-        "bootstrap boolean"
-    )
-    return _search_table(search.search_forests, columns, data_dir, OutputFolder(spark, output_dir))
+    columns = "trial int, n_trees int, max_depth int, min_split_rows int, min_leaf_rows int, bootstrap boolean"
+    run = partial(search.search_forests, max_train_rows=max_train_rows)
+    experiment = _on_final_features(spark, data_dir, output_dir, table_dir)
+    return _search_table(experiment, "random_forest_search", run, columns)
 
 
-def boosted_trees_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_trees_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_dir: str | None = None
+) -> DataFrame:
     """Cross-validate five random boosting settings, then refit and test the best."""
     columns = (
         "trial int, n_rounds int, learning_rate double, max_depth int, row_share double, "
         "input_share double, min_gain double"
     )
-    return _search_table(search.search_boosting, columns, data_dir, OutputFolder(spark, output_dir))
+    experiment = _on_final_features(spark, data_dir, output_dir, table_dir)
+    return _search_table(experiment, "boosted_trees_search", search.search_boosting, columns)
 
 
 def compare_models_on_final_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_dir: str | None = None
 ) -> DataFrame:
     """Compare a random baseline, two plain models and three searches on train and test rows."""
-    output = OutputFolder(spark, output_dir)
-    dataset = _final_feature_dataset(data_dir, output)
+    experiment = _on_final_features(spark, data_dir, output_dir, table_dir)
     fits = {
         "logistic_regression": fit_logistic_regression,
-        "elastic_net_search": lambda train: _search(search.search_elastic_net, train, output).model,
+        "elastic_net_search": search.search_elastic_net,
         "gaussian_naive_bayes": fit_naive_bayes,
-        "boosted_trees_search": lambda train: _search(search.search_boosting, train, output).model,
-        "random_forest_search": lambda train: _search(search.search_forests, train, output).model,
+        "boosted_trees_search": search.search_boosting,
+        "random_forest_search": search.search_forests,
     }
-    baseline = _report_metrics("random_baseline", score_at_random(dataset), output)
-    trained = _compare(fits, dataset, (TRAIN, TEST), output)
-    return spark.createDataFrame(baseline + trained, _METRICS_SCHEMA)
+    return spark.createDataFrame(experiment.baseline() + experiment.compare(fits, (TRAIN, TEST)), _METRICS_SCHEMA)
 
 
 def compare_models_on_embedding_store(
@@ -186,73 +223,78 @@ def train_on_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = "all"
 ) -> DataFrame:
     """Train the named model, or all, on the store saved at ``data_dir``; give held-out metrics."""
-    if model != "all" and model not in STORE_MODELS:
-        raise ValueError(f"unknown model {model!r}; choose from {sorted(STORE_MODELS)} or 'all'")
-    fits = STORE_MODELS if model == "all" else {model: STORE_MODELS[model]}
-    store, output = load_embedding_store(spark, data_dir), OutputFolder(spark, output_dir)
-    dataset = _dataset(store, EMBEDDING_STORE_INPUTS, splits.RANDOM_85_5_10, output)
-    metrics = _compare(fits, dataset, (VALIDATION, TEST), output)
+    fits = _chosen(STORE_MODELS, model)
+    metrics = _on_store(spark, data_dir, output_dir, table_dir=data_dir).compare(fits, (VALIDATION, TEST))
     return spark.createDataFrame(metrics, _METRICS_SCHEMA).drop("n_duplicate", "log_loss", "kappa")
 
 
-def _dataset(
-    table: DataFrame, inputs: Iterable[str], rule: splits.SplitRule, output: OutputFolder
-) -> DataFrame:
-    dataset = vector_dataset(table, F.concat(*inputs), rule)
-    output.report("split_sizes", splits.split_sizes(dataset))
-    return dataset
-
-
-def _final_feature_dataset(data_dir: str, output: OutputFolder) -> DataFrame:
-    table = build_final_features(output.spark, data_dir, output.location)
-    return _dataset(table, FINAL_FEATURE_INPUTS, splits.STRATIFIED_70_0_30, output)
-
-
-def _score_store(name: str, data_dir: str, output: OutputFolder, **settings) -> DataFrame:
-    store = build_embedding_store(output.spark, data_dir, output.location)
-    dataset = _dataset(store, EMBEDDING_STORE_INPUTS, splits.RANDOM_85_5_10, output)
-    return _fit_and_score(name, partial(STORE_MODELS[name], **settings), dataset, output)
-
-
-def _timed_fit(name: str, fit: Fit, dataset: DataFrame, output: OutputFolder) -> PipelineModel:
-    started = time.monotonic()
-    model = fit(part(dataset, TRAIN))
-    output.record("training_time", [{"model": name, "seconds": time.monotonic() - started}])
-    return model
+def report_saved_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the final features, then train, save, reload and report all five models on them."""
+    output = OutputFolder(spark, output_dir)
+    build_final_features(spark, data_dir, output.location)
+    return train_on_final_features(spark, output.path("final_features"), output.location)
 
 
-def _fit_and_score(name: str, fit: Fit, dataset: DataFrame, output: OutputFolder) -> DataFrame:
-    scored = materialise(score(_timed_fit(name, fit, dataset, output), dataset))
-    _report_metrics(name, scored, output)
-    return scored
+def train_on_final_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = "all",
+    seed: int = DEFAULT_SEED,
+    n_trees: int = 100,
+    max_depth: int | None = None,
+    learning_rate: float = 0.1,
+    row_share: float = 1.0,
+    input_share: float = 1.0,
+    penalty: str = "l2",
+    c: float = 1.0,
+) -> DataFrame:
+    """Train the named model, or all, on the table saved at ``data_dir``; report each as reloaded.
 
+    One row per model and class, or average of the classes, on the test rows. ``n_trees`` and
+    ``max_depth`` apply to both kinds of trees; by default a forest has depth 30 and boosting 6.
+    """
+    boosting = {"learning_rate": learning_rate, "row_share": row_share, "input_share": input_share}
+    models = {
+        "logistic_regression": partial(fit_logistic_regression, c=c, penalty=penalty),
+        "gaussian_naive_bayes": fit_naive_bayes,
+        "elastic_net_search": search.search_elastic_net,
+        "random_forest": partial(fit_random_forest, n_trees=n_trees, max_depth=max_depth, seed=seed),
+        "boosted_trees": partial(fit_boosted_trees, n_rounds=n_trees, max_depth=max_depth or 6, seed=seed, **boosting),
+    }
+    fits = _chosen(models, model)
+    experiment = _on_final_features(spark, data_dir, output_dir, table_dir=data_dir, seed=seed)
+    metrics = spark.createDataFrame(experiment.compare(fits, (TRAIN, TEST), reload=True), _METRICS_SCHEMA)
+    train_losses = splits.part(metrics, TRAIN).select("model", F.col("log_loss").alias("train_log_loss"))
+    tested = splits.part(metrics, TEST).withColumnRenamed("log_loss", "test_log_loss")
+    return with_predicted_shares(class_report(tested.join(train_losses, "model"))).select(*_REPORT_COLUMNS)
 
-def _report_metrics(name: str, scored: DataFrame, output: OutputFolder) -> list[dict]:
-    metrics = probability_metrics(scored, ["split"]).withColumn("n_duplicate", F.col("fn") + F.col("tp"))
-    return output.report("metrics", metrics.select(F.lit(name).alias("model"), "*"))
 
+def _on_final_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None, table_dir: str | None, seed: int = DEFAULT_SEED
+) -> Experiment:
+    output = OutputFolder(spark, output_dir)
+    table = load_final_features(table_dir, output) if table_dir else build_final_features(spark, data_dir, output.location)
+    return Experiment(table, FINAL_FEATURE_INPUTS, splits.STRATIFIED_70_0_30, output, seed)
 
-def _compare(
-    fits: dict[str, Fit], dataset: DataFrame, evaluated: tuple[str, ...], output: OutputFolder
-) -> list[dict]:
-    def evaluate(name: str) -> list[dict]:
-        model = _timed_fit(name, fits[name], dataset, output)
-        return _report_metrics(name, materialise(score(model, part(dataset, *evaluated))), output)
 
-    return list(chain.from_iterable(run_side_by_side(output.spark, evaluate, fits)))
+def _on_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None, table_dir: str | None, seed: int = DEFAULT_SEED
+) -> Experiment:
+    output = OutputFolder(spark, output_dir)
+    store = load_embedding_store(spark, table_dir) if table_dir else build_embedding_store(spark, data_dir, output.location)
+    return Experiment(store, EMBEDDING_STORE_INPUTS, splits.RANDOM_85_5_10, output, seed)
 
 
-def _search(run: Search, train: DataFrame, output: OutputFolder) -> search.SearchResult:
-    result = run(train)
-    output.record("best_settings", [{"search": run.__name__, **result.best}])
-    return result
+def _chosen(models: dict[str, Fit], name: str) -> dict[str, Fit]:
+    if name != "all" and name not in models:
+        raise ValueError(f"unknown model {name!r}; choose from {sorted(models)} or 'all'")
+    return models if name == "all" else {name: models[name]}
 
 
-def _search_table(run: Search, columns: str, data_dir: str, output: OutputFolder) -> DataFrame:
-    dataset = _final_feature_dataset(data_dir, output)
-    result = _search(run, part(dataset, TRAIN), output)
-    metrics = _report_metrics(run.__name__, materialise(score(result.model, dataset)), output)
-    test = next(entry for entry in metrics if entry["split"] == TEST)
+def _search_table(experiment: Experiment, name: str, run: Search, columns: str) -> DataFrame:
+    outcome = experiment.run(name, run)
+    test = next(entry for entry in outcome.metrics if entry["split"] == TEST)
     tested = {"test_log_loss": test["log_loss"], "test_auc": test["auc"]}
-    trials = [trial | tested if trial["is_best"] else trial for trial in result.trials]
-    return output.spark.createDataFrame(trials, f"{columns}, {_OUTCOME_SCHEMA}")
+    trials = [trial | tested if trial["is_best"] else trial for trial in outcome.trials]
+    return outcome.scored.sparkSession.createDataFrame(trials, f"{columns}, {_OUTCOME_SCHEMA}")

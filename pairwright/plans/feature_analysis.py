@@ -1,4 +1,7 @@
-"""Jobs that show how the lexical features differ between duplicates and other pairs."""
+"""Jobs that show how the lexical features differ between duplicates and other pairs.
+
+Each computes the features from the raw pairs, unless ``table_dir`` names a saved ``pair_features``.
+"""
 
 from __future__ import annotations
 
@@ -9,65 +12,106 @@ from pairwright.operators import distributions
 from pairwright.operators.cleaning import labelled
 from pairwright.operators.features import ANALYSED_FEATURES, FEATURES, MAP_FEATURES
 from pairwright.operators.maps import with_principal_components
+from pairwright.operators.partitioning import run_side_by_side
 from pairwright.operators.scaling import min_max_scale
-from pairwright.plans.features import compute_pair_features
+from pairwright.plans.features import compute_pair_features, extract_pair_features
+from pairwright.sources.outputs import OutputFolder
 from pairwright.sources.storage import materialise
 
 
-def feature_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_class_means(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Compare the mean of each of the 37 features between the classes, in a single pass."""
-    return distributions.class_means(_labelled_features(spark, data_dir), FEATURES)
+    return distributions.class_means(labelled(_features(spark, data_dir, table_dir)), FEATURES)
 
 
-def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_quantiles(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Give mean, extremes and exact quartiles per feature and class, as violin plots show them."""
-    return distributions.exact_quartiles(_labelled_features(spark, data_dir), ANALYSED_FEATURES)
+    return distributions.exact_quartiles(labelled(_features(spark, data_dir, table_dir)), ANALYSED_FEATURES)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Estimate the quartiles per feature and class with sketches of a fixed size."""
-    return distributions.sketched_quartiles(_labelled_features(spark, data_dir), ANALYSED_FEATURES)
+    rows = labelled(_features(spark, data_dir, table_dir))
+    return distributions.sketched_quartiles(rows, ANALYSED_FEATURES)
 
 
-def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_density(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Estimate the density of each feature per class at 200 points, from all rows."""
-    return distributions.density_curves(_labelled_features(spark, data_dir), ANALYSED_FEATURES)
+    return distributions.density_curves(labelled(_features(spark, data_dir, table_dir)), ANALYSED_FEATURES)
 
 
-def feature_histogram_kl(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_histogram_kl(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Rank the features by how much their 50-bin histograms differ between the classes."""
-    return distributions.histogram_divergence(_labelled_features(spark, data_dir), ANALYSED_FEATURES)
+    rows = labelled(_features(spark, data_dir, table_dir))
+    return distributions.histogram_divergence(rows, ANALYSED_FEATURES)
 
 
-def rank_features_kl(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_features_kl(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Rank the features by the divergence of the classes' rows matched in id order, lowest first."""
-    return distributions.matched_divergence(_stored_features(spark, data_dir), ANALYSED_FEATURES)
+    rows = labelled(_stored(spark, data_dir, table_dir, ANALYSED_FEATURES))
+    return distributions.matched_divergence(rows, ANALYSED_FEATURES)
 
 
-def top_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_feature_correlation(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Correlate the five best features of ``rank_features_kl`` with each other, per class."""
-    rows = _stored_features(spark, data_dir)
-    best = distributions.matched_divergence(rows, ANALYSED_FEATURES).where("is_best")
-    return distributions.correlations(rows, [row.feature for row in best.collect()])
+    rows = labelled(_stored(spark, data_dir, table_dir, ANALYSED_FEATURES))
+    return _correlate_best(rows, distributions.matched_divergence(rows, ANALYSED_FEATURES))
 
 
-def minmax_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def minmax_scale_features(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Scale the fifteen features that maps of the pairs are drawn from to the range 0 to 1."""
-    rows = compute_pair_features(spark, data_dir).select("id", "is_duplicate", *MAP_FEATURES)
-    return min_max_scale(materialise(rows), MAP_FEATURES)
+    return min_max_scale(_stored(spark, data_dir, table_dir, MAP_FEATURES), MAP_FEATURES)
 
 
-def pair_feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_feature_map(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Place every pair at ``x``, ``y`` and ``z`` on the principal axes of its scaled features."""
-    scaled = minmax_scale_features(spark, data_dir)
+    scaled = minmax_scale_features(spark, data_dir, table_dir)
     placed = with_principal_components(scaled, F.array(*MAP_FEATURES), 3)
     axes = (F.get("components", index).alias(axis) for index, axis in enumerate("xyz"))
     return placed.select("id", "is_duplicate", *axes)
 
 
-def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled(compute_pair_features(spark, data_dir))
+def analyse_saved_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save ``pair_features`` once, then run ``analyse_feature_table`` on it."""
+    output = OutputFolder(spark, output_dir)
+    extract_pair_features(spark, data_dir, output.location)
+    return analyse_feature_table(spark, output.path("pair_features"), output.location)
+
+
+def analyse_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give both medians and both divergences of each feature in the table saved at ``data_dir``.
+
+    No raw pair is read, and a missing table is an error. Also writes ``feature_quantiles``,
+    ``feature_density``, ``top_feature_correlation`` and ``minmax_scale_features``.
+    """
+    output, rows = OutputFolder(spark, output_dir), labelled(spark.read.parquet(data_dir))
+
+    def save(job) -> DataFrame:
+        return output.save_table(job.__name__, job(spark, data_dir, table_dir=data_dir))
+
+    def keep(job) -> DataFrame:
+        return materialise(job(spark, data_dir, table_dir=data_dir))
+
+    quartiles, _, _ = run_side_by_side(spark, save, (feature_quantiles, feature_density, minmax_scale_features))
+    matched, binned = run_side_by_side(spark, keep, (rank_features_kl, feature_histogram_kl))
+    output.save_table("top_feature_correlation", _correlate_best(rows, matched))
+    medians = quartiles.groupBy("feature").pivot("is_duplicate", [1, 0]).max("p50")
+    return (
+        medians.toDF("feature", "duplicate_median", "non_duplicate_median")
+        .join(matched.select("feature", "kl", "kl_rank", "is_best"), "feature")
+        .join(binned.toDF("feature", "histogram_kl", "histogram_rank"), "feature")
+    )
+
+
+def _features(spark: SparkSession, data_dir: str, table_dir: str | None) -> DataFrame:
+    return spark.read.parquet(table_dir) if table_dir else compute_pair_features(spark, data_dir)
+
+
+def _stored(spark: SparkSession, data_dir: str, table_dir: str | None, names: tuple[str, ...]) -> DataFrame:
+    """Ids, labels and some features, in a form that is cheap to read several times."""
+    rows = _features(spark, data_dir, table_dir).select("id", "is_duplicate", *names)
+    return rows if table_dir else materialise(rows)
 
 
-def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialise(_labelled_features(spark, data_dir).select("id", "is_duplicate", *ANALYSED_FEATURES))
+def _correlate_best(rows: DataFrame, ranking: DataFrame) -> DataFrame:
+    return distributions.correlations(rows, [row.feature for row in ranking.where("is_best").collect()])

@@ -89,11 +89,8 @@ def build_final_features(spark: SparkSession, data_dir: str, output_dir: str | N
     output = OutputFolder(spark, output_dir)
     jobs = extract_pair_features, idf_weighted_vectors
     saved = run_side_by_side(spark, lambda job: job(spark, data_dir, output.location), jobs)
-    table = output.save_table("final_features", training_tables.final_features(*saved))
-    for entry in output.report("missing_values", missing_values(table)):
-        if entry["n_missing"] and entry["column_name"] != "is_duplicate":
-            raise ValueError(f"final_features has missing inputs: {entry}")
-    return table
+    output.save_table("final_features", training_tables.final_features(*saved))
+    return load_final_features(output.path("final_features"), output)
 
 
 def build_embedding_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,6 +115,15 @@ def standard_scale_store(spark: SparkSession, data_dir: str, output_dir: str | N
     return scaled.select("id", "is_duplicate", "scaled")
 
 
+def load_final_features(location: str, output: OutputFolder) -> DataFrame:
+    """Read a saved ``final_features`` and report its ``missing_values``. Missing inputs are an error."""
+    table = output.spark.read.parquet(location)
+    for entry in output.report("missing_values", missing_values(table)):
+        if entry["n_missing"] and entry["column_name"] != "is_duplicate":
+            raise ValueError(f"final_features has missing inputs: {entry}")
+    return table
+
+
 def load_embedding_store(spark: SparkSession, location: str) -> DataFrame:
     """Read a saved store and check its columns and array lengths. A missing store is an error."""
     store = spark.read.parquet(location)

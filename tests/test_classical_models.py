@@ -1,18 +1,20 @@
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from pairwright.models import linear, search
+from pairwright.models import flat_forest, linear, search, trees
 from pairwright.models.datasets import vector_dataset
 from pairwright.models.scoring import load_model, save_model, score, standardised
 from pairwright.models.trees import fit_boosted_trees, fit_random_forest
 from pairwright.operators.features import FEATURES
 from pairwright.operators.scaling import fit_standardiser
-from pairwright.operators.splits import STRATIFIED_70_0_30, part, with_folds
+from pairwright.operators.splits import STRATIFIED_70_0_30, part, with_folds, with_split
 from pairwright.operators.training_tables import FINAL_FEATURE_INPUTS
 from pairwright.plans import classical_models
 from pairwright.plans.features import build_embedding_store
@@ -154,14 +156,74 @@ def test_trees_beat_the_best_raw_feature_on_held_out_rows(spark, larger_dir, tmp
     assert_beats_word_share(rows)
 
 
-def test_a_forest_of_several_groves_averages_all_of_its_different_trees(toy):
+def reachable_nodes(tree):
+    nodes = [tree[0]]
+    for node in nodes:
+        if node["input"] != flat_forest.NO_INPUT:
+            nodes += [tree[node["left"]], tree[node["right"]]]
+    return np.array(nodes)
+
+
+def smallest_leaf_and_split(model):
+    nodes = np.concatenate([reachable_nodes(tree) for tree in model.stages[0].trees])
+    is_leaf = nodes["input"] == flat_forest.NO_INPUT
+    return nodes["n_rows"][is_leaf].min(), nodes["n_rows"][~is_leaf].min()
+
+
+def test_a_forest_of_several_groves_averages_all_of_its_different_trees(toy, monkeypatch):
+    groves = []
+    monkeypatch.setattr(trees, "flat_trees", lambda *given: groves.append(given[1]) or flat_forest.flat_trees(*given))
     model = fit_random_forest(part(toy, "train"), n_trees=30, min_leaf_rows=4)
-    trees = [tree for grove in model.stages for tree in grove.trees]
-    row = toy.orderBy("id").first()
+    grown, rows = [tree for grove in groves for tree in grove.trees], toy.orderBy("id").take(10)
+
+    assert len({tree.toDebugString.partition("\n")[2] for tree in grown}) == 30
+    expected = [np.mean([tree.predictProbability(row.inputs)[1] for tree in grown]) for row in rows]
+    assert columns_of(score(model, toy))["probability"][:10] == pytest.approx(expected)
+
+
+def test_a_bounded_forest_keeps_one_row_leaves_and_scores_every_pair(spark, sample_dir, tmp_path):
+    job = partial(classical_models.random_forest, n_trees=8, max_train_rows=60)
+    rows = run(spark, job, sample_dir, tmp_path, "embedding_store")
+    again = columns_of(job(spark, sample_dir, table_dir=str(tmp_path / "embedding_store")))
+
+    assert [entry["n_rows"] for entry in reported(tmp_path, "training_time")] == [60]
+    assert smallest_leaf_and_split(load_model(spark, str(tmp_path / "models" / "random_forest")))[0] == 1
+    np.testing.assert_array_equal(again["probability"], rows["probability"])
+
+
+@pytest.mark.parametrize("min_leaf_rows, min_split_rows", [(1, 10), (4, 10), (2, 5)])
+def test_a_forest_has_exactly_the_two_row_limits_that_it_is_given(toy, min_leaf_rows, min_split_rows):
+    model = fit_random_forest(toy, 20, None, min_split_rows, min_leaf_rows, bootstrap=False, n_groves=1)
+    assert smallest_leaf_and_split(model) == (min_leaf_rows, min_split_rows)
 
-    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 30
-    expected = np.mean([tree.predictProbability(row.inputs)[1] for tree in trees])
-    assert columns_of(score(model, toy))["probability"][0] == pytest.approx(expected)
+
+def test_a_forest_too_large_for_one_broadcast_is_saved_and_applied_in_parts(spark, toy, tmp_path, monkeypatch):
+    model = fit_random_forest(toy, n_trees=6, n_groves=1)
+    expected = records(score(model, toy))
+    monkeypatch.setattr(flat_forest, "MAX_PART_BYTES", 2 * model.stages[0].trees[0].nbytes)
+    save_model(spark, model, str(tmp_path))
+
+    assert len(list(tmp_path.rglob("trees-*.npz"))) > 1
+    assert_same_rows(score(load_model(spark, str(tmp_path)), toy), expected)
+
+
+def test_a_minimal_gain_prunes_boosted_trees_alike_at_every_size(toy):
+    def n_nodes(rows, min_gain):
+        return fit_boosted_trees(rows, n_rounds=2, min_gain=min_gain).stages[0].totalNumNodes
+
+    repeated = toy.withColumn("copy", F.explode(F.lit(list(range(10)))))
+    assert n_nodes(toy, 0.0) > n_nodes(toy, 0.1) > n_nodes(toy, 0.2) == n_nodes(repeated, 0.2)
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [linear.fit_linear_svm, linear.fit_logistic_regression, partial(linear.fit_logistic_regression, penalty="l1")],
+)
+def test_both_solvers_give_the_same_model(toy, fit):
+    newton, spark_ml = (columns_of(score(standardised(fit)(toy, solver=name), toy)) for name in ("newton", "spark_ml"))
+    np.testing.assert_allclose(newton["probability"], spark_ml["probability"], atol=0.02)
+    with pytest.raises(ValueError, match="unknown solver"):
+        fit(toy, solver="guessing")
 
 
 def test_svm_decides_by_its_margin_and_is_calibrated(spark, larger_dir, tmp_path):
@@ -202,8 +264,19 @@ def test_cross_validation_scores_rows_with_models_that_never_saw_them(toy):
     assert result.best["c"] == 10.0
 
 
-def test_comparison_on_final_features(spark, sample_dir, tmp_path, small_trees):
-    rows = records(classical_models.compare_models_on_final_features(spark, sample_dir, str(tmp_path)))
+def test_comparison_on_final_features_with_the_full_grids(spark, larger_dir, tmp_path):
+    rows = records(classical_models.compare_models_on_final_features(spark, larger_dir, str(tmp_path)))
+    table = spark.read.parquet(str(tmp_path / "final_features")).where("is_duplicate in (0, 1)")
+    test_rows = part(with_split(table, STRATIFIED_70_0_30), "test")
+    test = columns_of(test_rows)
+    word_share_auc = brute_force.auc(test["features"][:, FEATURES.index("word_share")], test["is_duplicate"])
+
+    assert len(test["id"]) >= 1000
+    inputs = test_rows.select("id", array_to_vector(F.concat(*FINAL_FEATURE_INPUTS)).alias("inputs"))
+    for row in (row for row in rows if row["split"] == "test" and row["model"] != "random_baseline"):
+        assert row["auc"] >= 0.8 and (row["auc"] > word_share_auc or not row["model"].endswith("_search"))
+        reloaded = columns_of(score(load_model(spark, str(tmp_path / "models" / row["model"])), inputs))
+        assert brute_force.log_loss(reloaded["probability"], test["is_duplicate"]) == pytest.approx(row["log_loss"])
 
     assert len({(row["model"], row["split"]) for row in rows}) == len(rows) == 12
     sizes = {e["split"]: (e["n"], e["n_duplicate"]) for e in reported(tmp_path, "split_sizes")}
@@ -214,12 +287,13 @@ def test_comparison_on_final_features(spark, sample_dir, tmp_path, small_trees):
     assert len(reported(tmp_path, "best_settings")) == 3
 
 
-def test_comparison_on_the_store(spark, sample_dir, tmp_path, monkeypatch):
+def test_comparison_on_the_store(spark, larger_dir, tmp_path, monkeypatch):
     models = classical_models.STORE_MODELS
     monkeypatch.setitem(models, "boosted_trees", lambda train: fit_boosted_trees(train, n_rounds=5))
-    rows = records(classical_models.compare_models_on_embedding_store(spark, sample_dir, str(tmp_path)))
+    rows = records(classical_models.compare_models_on_embedding_store(spark, larger_dir, str(tmp_path)))
 
     assert Counter(row["model"] for row in rows) == dict.fromkeys(models, 2)
+    assert min(row["auc"] for row in rows if row["split"] == "test") >= 0.8
     assert len({(row["split"], row["n"], row["fn"] + row["tp"]) for row in rows}) == 2
     assert {entry["model"] for entry in reported(tmp_path, "training_time")} == set(models)
 
