@@ -2,27 +2,24 @@
 
 By default a job catches up with the files that are there and returns the table that it keeps; run
 again with the same output folder, it reads only what is new. With an ``interval`` such as
-``"1 minute"`` it keeps running instead.
+``"1 minute"`` it keeps running instead. ``drop_superseded`` lets a job that keeps running remove
+the outdated snapshots that it has written itself.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwright.models.scoring import load_model, save_model
 from pairwright.models.trees import fit_random_forest
-from pairwright.operators.cleaning import labelled, with_both_texts
+from pairwright.operators.cleaning import with_both_texts
 from pairwright.operators.evaluation import CELLS, with_agreement
-from pairwright.operators.features import feature_array, side_counts
-from pairwright.operators.partitioning import pin_for_training
+from pairwright.operators.features import side_counts
 from pairwright.operators.training_logs import EVALUATION
-from pairwright.plans.embeddings import read_usable_embeddings
-from pairwright.plans.features import compute_pair_features
+from pairwright.plans.batch_scoring import lexical_training_rows
 from pairwright.sources.outputs import OutputFolder
-from pairwright.sources.storage import materialise
-from pairwright.sources.tables import read_pairs, read_stop_words, stream_table
+from pairwright.sources.tables import read_pairs, read_stop_words, read_table, stream_table
 from pairwright.streaming import deliveries, requests, training_logs
 
 # Every micro-batch sends the model to its tasks, so it is kept small.
@@ -61,24 +58,32 @@ def stream_daily_verdicts(
     """Judge the ``pair_requests`` by embedding similarity and count the outcomes per UTC day."""
     output = OutputFolder(spark, output_dir)
     arrivals = stream_table(spark, data_dir, "pair_requests")
-    embeddings = read_usable_embeddings(spark, data_dir)
+    embeddings = read_table(spark, data_dir, "question_embeddings")
     requests.start_daily_counts(arrivals, embeddings, output, interval).awaitTermination()
     return requests.daily_table(output).latest()
 
 
 def stream_confusion_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    drop_superseded: bool = False,
 ) -> DataFrame:
     """Keep confusion counts and accuracy per run, epoch and stage current as ``model_logits`` grows."""
     output = OutputFolder(spark, output_dir)
     arrivals = stream_table(spark, data_dir, "model_logits")
-    training_logs.start_counting(arrivals, output, interval).awaitTermination()
+    training_logs.start_counting(arrivals, output, interval, drop_superseded).awaitTermination()
     counts = training_logs.count_table(output).latest()
     return with_agreement(counts).select(*EVALUATION, *CELLS, "accuracy")
 
 
 def stream_merge_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    drop_superseded: bool = False,
 ) -> DataFrame:
     """Merge new and corrected pairs from ``pair_files`` into a copy of ``question_pairs``.
 
@@ -86,7 +91,7 @@ def stream_merge_deliveries(
     """
     output = OutputFolder(spark, output_dir)
     arrivals, pairs = stream_table(spark, data_dir, "pair_files"), read_pairs(spark, data_dir)
-    deliveries.start_merging(arrivals, pairs, output, interval).awaitTermination()
+    deliveries.start_merging(arrivals, pairs, output, interval, drop_superseded).awaitTermination()
     return deliveries.pair_table(output).current().select(*pairs.columns, "file_id")
 
 
@@ -100,8 +105,6 @@ def _saved_model(data_dir: str, output: OutputFolder) -> PipelineModel:
     folder = output.path("request_model")
     if saved := load_model(output.spark, folder):
         return saved
-    features = labelled(compute_pair_features(output.spark, data_dir))
-    rows = features.select("id", "is_duplicate", array_to_vector(feature_array()).alias("inputs"))
-    train = pin_for_training(materialise(rows), "id")
+    train = lexical_training_rows(output.spark, data_dir)
     save_model(output.spark, fit_random_forest(train, **REQUEST_MODEL_SETTINGS), folder)
     return load_model(output.spark, folder)

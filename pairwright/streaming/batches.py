@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pairwright.session import default_setting
 from pairwright.sources.storage import MARK_SUCCESS, find_paths, join_path, timestamped_name
 
-# After this many batches of changes, a keyed table is rewritten as one snapshot.
-BATCHES_PER_SNAPSHOT = 32
 BEFORE_FIRST_BATCH = -1
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -37,14 +36,8 @@ def start_batches(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
+    with default_setting(stream.sparkSession, _STATE_STORE, _ON_DISK_STATE):
         return writer.start(checkpointLocation=progress_folder)
-    settings.set(_STATE_STORE, _ON_DISK_STATE)
-    try:
-        return writer.start(checkpointLocation=progress_folder)
-    finally:
-        settings.unset(_STATE_STORE)
 
 
 @dataclass(frozen=True)
@@ -60,19 +53,19 @@ class BatchTable:
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         """Write a batch's rows, unless an earlier attempt has finished doing so."""
-        if not self._finished([batch_no]):
-            attempt = join_path(self.location, f"batch-{batch_no}", timestamped_name())
+        if not self.finished([batch_no]):
+            attempt = join_path(self.batch_folder(batch_no), timestamped_name())
             rows.write.options(**MARK_SUCCESS).parquet(attempt)
 
     def read(self, batch_nos: Iterable[int] | None = None) -> DataFrame:
         """The rows of the finished batches among the given ones, by default among all."""
-        return self.spark.read.schema(self.schema).parquet(*self._finished(batch_nos).values())
+        return self.spark.read.schema(self.schema).parquet(*self.finished(batch_nos).values())
 
     def last_batch(self, before: int | None = None) -> int:
         """The highest finished number, or ``BEFORE_FIRST_BATCH``. The likely one needs no listing."""
-        if before is not None and self._finished([before - 1]):
+        if before is not None and self.finished([before - 1]):
             return before - 1
-        earlier = (number for number in self._finished() if before is None or number < before)
+        earlier = (number for number in self.finished() if before is None or number < before)
         return max(earlier, default=BEFORE_FIRST_BATCH)
 
     def latest(self, before: int | None = None) -> DataFrame:
@@ -86,66 +79,13 @@ class BatchTable:
         totals = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
         self.write(batch_no, totals.where(F.array_max(F.array(*counts)) > 0))
 
-    def _finished(self, batch_nos: Iterable[int] | None = None) -> dict[int, str]:
+    def batch_folder(self, batch_no: int) -> str:
+        """Where the attempts at a batch go."""
+        return join_path(self.location, f"batch-{batch_no}")
+
+    def finished(self, batch_nos: Iterable[int] | None = None) -> dict[int, str]:
+        """The attempt that counts for each finished batch among the given ones, by default among all."""
         numbers = "*" if batch_nos is None else "{" + ",".join(map(str, batch_nos)) + "}"
         markers = find_paths(self.spark, join_path(self.location, f"batch-{numbers}", "*", "_SUCCESS"))
         attempts = (re.fullmatch(r"(.*/batch-(-?\d+)/[^/]+)/_SUCCESS", marker) for marker in markers[::-1])
         return {int(attempt[2]): attempt[1] for attempt in attempts}
-
-
-class KeyedTable:
-    """A table that holds per key the row with the highest ``version``, in whatever order rows come.
-
-    A batch writes only its own rows, so its cost does not grow with the table. Readers merge the
-    batches since the last snapshot into it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str,
-        key: Sequence[str],
-        version: Sequence[str],
-    ):
-        self._snapshots = BatchTable(spark, join_path(location, "snapshots"), schema)
-        self._changes = BatchTable(spark, join_path(location, "changes"), schema)
-        self._key, self._version = list(key), list(version)
-
-    def initialise(self, rows: DataFrame) -> None:
-        """Store the starting rows, one per key, unless that has been done before."""
-        self._snapshots.write(BEFORE_FIRST_BATCH, rows)
-
-    def upsert(self, batch_no: int, rows: DataFrame) -> None:
-        """Add a batch's rows. All of them become visible at once."""
-        self._changes.write(batch_no, self.newest(rows))
-        if (batch_no + 1) % BATCHES_PER_SNAPSHOT == 0:
-            whole = self.current(before=batch_no + 1)
-            self._snapshots.write(batch_no, whole.sortWithinPartitions(*self._key))
-
-    def current(self, before: int | None = None) -> DataFrame:
-        """The whole table. Only rows whose key has changed are compared by version."""
-        snapshot, changes = self._parts(before)
-        changed = changes.select(*self._key).distinct()
-        contenders = snapshot.join(changed, self._key, "left_semi").unionByName(changes)
-        return snapshot.join(changed, self._key, "left_anti").unionByName(self.newest(contenders))
-
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows of ``keys``, which are read twice. Their range lets the scan skip files."""
-        snapshot, changes = self._parts(before)
-        stored = snapshot.union(changes)
-        ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in self._key)).first()
-        for name, (low, high) in zip(self._key, ranges, strict=True):
-            stored = stored.where(F.col(name).between(low, high))
-        return self.newest(stored.join(keys, self._key, "left_semi"))
-
-    def newest(self, rows: DataFrame) -> DataFrame:
-        """Per key, the row with the highest version; a null version is the lowest."""
-        others = [name for name in rows.columns if name not in self._key]
-        winner = F.max_by(F.struct(*others), F.struct(*self._version)).alias("winner")
-        return rows.groupBy(*self._key).agg(winner).select(*self._key, "winner.*")
-
-    def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame]:
-        snapshot = self._snapshots.last_batch(before)
-        end = self._changes.last_batch() + 1 if before is None else before
-        return self._snapshots.read([snapshot]), self._changes.read(range(snapshot + 1, end))

@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pairwright.operators.partitioning import shuffle_width
-from pairwright.sources.deliveries import bad_records, parse_deliveries, valid_records
+from pairwright.sources.deliveries import PRECEDENCE, bad_records, parse_deliveries, valid_records
 from pairwright.sources.outputs import OutputFolder
 from pairwright.sources.schemas import SCHEMAS
-from pairwright.sources.storage import materialise
-from pairwright.streaming.batches import BatchTable, KeyedTable, start_batches
-
-# Among the records of one id, the last in this order wins.
-PRECEDENCE = ("delivered_at", "file_id", "record_no")
+from pairwright.sources.storage import cached
+from pairwright.streaming.batches import BatchTable, start_batches
+from pairwright.streaming.keyed_table import KeyedTable
 
 _ORIGIN_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp, record_no int"
 
 
-def pair_table(output: OutputFolder) -> KeyedTable:
+def pair_table(output: OutputFolder, drop_superseded: bool = False) -> KeyedTable:
     """The merged pairs, each with the delivery that it came from, if any."""
     schema = f"{SCHEMAS['question_pairs']}, {_ORIGIN_SCHEMA}"
-    return KeyedTable(output.spark, output.path("merged_pairs"), schema, ["id"], PRECEDENCE)
+    return KeyedTable(output.spark, output.path("merged_pairs"), schema, ["id"], PRECEDENCE, drop_superseded)
 
 
 def quarantine_table(output: OutputFolder) -> BatchTable:
@@ -31,16 +29,20 @@ def quarantine_table(output: OutputFolder) -> BatchTable:
 
 
 def start_merging(
-    files: DataFrame, pairs: DataFrame, output: OutputFolder, interval: str | None = None
+    files: DataFrame,
+    pairs: DataFrame,
+    output: OutputFolder,
+    interval: str | None = None,
+    drop_superseded: bool = False,
 ) -> StreamingQuery:
     """Start ``pair_table`` from ``pairs``, on the first run, and merge arriving files into it."""
-    table, quarantine = pair_table(output), quarantine_table(output)
+    table, quarantine = pair_table(output, drop_superseded), quarantine_table(output)
     table.initialise(pairs)
 
     def process(batch: DataFrame, batch_no: int) -> None:
         spread = batch.repartition(shuffle_width(output.spark), "file_id")
-        parsed = materialise(parse_deliveries(spread))
-        quarantine.write(batch_no, bad_records(parsed))
-        table.upsert(batch_no, valid_records(parsed))
+        with cached(parse_deliveries(spread)) as parsed:
+            quarantine.write(batch_no, bad_records(parsed))
+            table.upsert(batch_no, valid_records(parsed))
 
     return start_batches(files, process, output.path("merged_pairs_progress"), interval)

@@ -17,20 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairwright.models.scoring import score
-from pairwright.operators.embeddings import with_cosine_verdict
+from pairwright.operators.embeddings import usable_embeddings, with_cosine_verdict
 from pairwright.operators.features import (
     feature_array,
     with_frequency_features,
     with_text_features,
 )
-from pairwright.operators.skew import join_both_sides
+from pairwright.operators.skew import HotKeys, join_both_sides, lookup_join
 from pairwright.sources.outputs import OutputFolder
-from pairwright.sources.storage import materialise
+from pairwright.sources.schemas import vector_width
+from pairwright.sources.storage import cached
 from pairwright.streaming.batches import BatchTable, start_batches
 
 OUTCOMES = ("rejected", "unscored", "duplicate", "different")
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
+_BYTES_PER_REQUEST = 128
 
 
 def feature_table(output: OutputFolder) -> BatchTable:
@@ -85,13 +87,13 @@ def start_classifying(
 
 
 def start_daily_counts(
-    requests: DataFrame, usable: DataFrame, output: OutputFolder, interval: str | None = None
+    requests: DataFrame, embeddings: DataFrame, output: OutputFolder, interval: str | None = None
 ) -> StreamingQuery:
     """Add ``daily_outcomes`` of every new request to ``daily_table``, however late it comes."""
     table = daily_table(output)
 
     def process(new: DataFrame, batch_no: int) -> None:
-        table.add_counts(batch_no, daily_outcomes(new, usable), ["request_date"])
+        table.add_counts(batch_no, daily_outcomes(new, embeddings), ["request_date"])
 
     return _start_on_new_requests(requests, process, table, interval)
 
@@ -125,8 +127,11 @@ def classify_requests(
     return score(model, inputs).unionByName(rejected, allowMissingColumns=True)
 
 
-def daily_outcomes(requests: DataFrame, usable: DataFrame) -> DataFrame:
-    """Per UTC ``request_date``: the requests, and their ``OUTCOMES`` by embedding similarity."""
+def daily_outcomes(requests: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """Per UTC ``request_date``: the requests, and their ``OUTCOMES`` by embedding similarity.
+
+    ``embeddings`` is the raw table. Only the rows that the requests ask for are cleaned and shuffled.
+    """
     day = F.floor(F.unix_micros("requested_at") / _MICROSECONDS_PER_DAY).cast("int")
     keys = requests.select(
         "request_id",
@@ -135,7 +140,9 @@ def daily_outcomes(requests: DataFrame, usable: DataFrame) -> DataFrame:
         F.date_from_unix_date(day).alias("request_date"),
         _has_both_texts().alias("is_accepted"),
     )
-    embedded = join_both_sides(keys, _asked_for(usable, "qid", keys), spread_by="request_id", how="left")
+    width = vector_width(requests.sparkSession, "embedding")
+    usable = usable_embeddings(_asked_for(embeddings, "qid", keys), width)
+    embedded = join_both_sides(keys, usable, spread_by="request_id", how="left")
     outcome = (
         F.when(~F.col("is_accepted"), "rejected")
         .when(F.col("prediction") == 1, "duplicate")
@@ -157,7 +164,10 @@ def _start_on_new_requests(
 ) -> StreamingQuery:
     def process_once(batch: DataFrame, batch_no: int) -> None:
         # Every further read of the batch would otherwise load and update the state again.
-        process(materialise(batch), batch_no)
+        with cached(batch):
+            # A replayed batch may have nothing left to write, but its state must still be updated.
+            batch.count()
+            process(batch, batch_no)
 
     new = requests.mapInArrow(_drop_adjacent_copies, requests.schema).dropDuplicates(["request_id"])
     return start_batches(new, process_once, f"{table.location}_progress", interval)
@@ -176,4 +186,5 @@ def _has_both_texts() -> Column:
 def _asked_for(table: DataFrame, key: str, requests: DataFrame) -> DataFrame:
     """Cut a large table down to a batch's questions, so a small batch does not shuffle all of it."""
     asked = requests.select(F.explode(F.array("qid1", "qid2")).alias(key)).distinct()
-    return table.join(asked, key, "left_semi")
+    table_bytes = requests.count() * _BYTES_PER_REQUEST
+    return lookup_join(table, asked, key, table_bytes=table_bytes, spread_by=key, how="left_semi", hot=HotKeys())

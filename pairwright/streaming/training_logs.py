@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pairwright.operators.evaluation import CELLS, confusion_counts
 from pairwright.operators.training_logs import EVALUATION, LOG_KEY, latest_outputs
 from pairwright.sources.outputs import OutputFolder
-from pairwright.sources.storage import materialise
-from pairwright.streaming.batches import BatchTable, KeyedTable, start_batches
+from pairwright.sources.storage import cached
+from pairwright.streaming.batches import BatchTable, start_batches
+from pairwright.streaming.keyed_table import KeyedTable
 
 _GROUP_SCHEMA = "run_name string, epoch_no int, stage string"
 _OUTPUT_SCHEMA = f"{_GROUP_SCHEMA}, pair_id bigint, logged_at timestamp, is_duplicate int, prediction int"
@@ -22,7 +23,9 @@ def count_table(output: OutputFolder) -> BatchTable:
     return BatchTable(output.spark, output.path("confusion_counts"), f"{_GROUP_SCHEMA}, {cells}")
 
 
-def start_counting(logs: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamingQuery:
+def start_counting(
+    logs: DataFrame, output: OutputFolder, interval: str | None = None, drop_superseded: bool = False
+) -> StreamingQuery:
     """Count the latest output of each pair per run, epoch and stage into ``count_table``.
 
     For the pairs that a batch touches, what they counted for so far is taken back and what they
@@ -30,15 +33,15 @@ def start_counting(logs: DataFrame, output: OutputFolder, interval: str | None =
     """
     counts = count_table(output)
     outputs = KeyedTable(
-        output.spark, output.path("latest_outputs"), _OUTPUT_SCHEMA, LOG_KEY, ["logged_at"]
+        output.spark, output.path("latest_outputs"), _OUTPUT_SCHEMA, LOG_KEY, ["logged_at"], drop_superseded
     )
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        arrived = materialise(latest_outputs(batch).drop("margin"))
-        earlier = materialise(outputs.lookup(arrived, before=batch_no))
-        now = outputs.newest(earlier.unionByName(arrived))
-        counts.add_counts(batch_no, _cells(now, 1).union(_cells(earlier, -1)), EVALUATION)
-        outputs.upsert(batch_no, arrived)
+        with cached(latest_outputs(batch).drop("margin")) as arrived:
+            with cached(outputs.lookup(arrived, before=batch_no)) as earlier:
+                now = outputs.newest(earlier.unionByName(arrived))
+                counts.add_counts(batch_no, _cells(now, 1).union(_cells(earlier, -1)), EVALUATION)
+            outputs.upsert(batch_no, arrived)
 
     return start_batches(logs, process, f"{counts.location}_progress", interval)
 

@@ -12,20 +12,19 @@ from pyspark.ml.functions import array_to_vector
 from pairwright.models.scoring import load_model, score
 from pairwright.operators.features import FEATURES
 from pairwright.plans import features, streams
-from pairwright.plans.embeddings import read_usable_embeddings
 from pairwright.sources.outputs import OutputFolder
-from pairwright.sources.storage import MARK_SUCCESS
-from pairwright.sources.tables import stream_table
-from pairwright.streaming import batches, deliveries
-from pairwright.streaming.requests import daily_table, start_daily_counts
+from pairwright.sources.storage import MARK_SUCCESS, shared_folder
+from pairwright.sources.tables import read_table, stream_table
+from pairwright.streaming import batches, deliveries, keyed_table
+from pairwright.streaming.requests import daily_outcomes, daily_table, start_daily_counts
 from tests import brute_force
-from tests.support import assert_same_rows, columns_of, load, records, write_tables
+from tests.support import assert_same_rows, columns_of, load, plan_of, records, write_tables
 
 
 @pytest.fixture
 def run_with_restarts(spark, odd_dir, tmp_path, monkeypatch):
     """Deliver a table as three shuffled files, one per run, with a crash in the second run."""
-    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 2)
     write = batches.BatchTable.write
 
     def write_and_crash(table, batch_no, rows):
@@ -117,7 +116,7 @@ def test_a_running_query_picks_up_new_files(spark, odd_dir, tmp_path):
     arrivals.mkdir()
     table = pq.read_table(Path(odd_dir, arrivals.name))
     stream = stream_table(spark, str(tmp_path), "pair_requests")
-    query = start_daily_counts(stream, read_usable_embeddings(spark, odd_dir), output, "1 second")
+    query = start_daily_counts(stream, read_table(spark, odd_dir, "question_embeddings"), output, "1 second")
     try:
         for n_requests in (10, 25):
             whole_file = tmp_path / f"{n_requests}.parquet"
@@ -159,3 +158,47 @@ def test_an_unfinished_batch_is_invisible_and_written_again(spark, tmp_path):
 
     table.write(1, spark.range(3, 5))
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_only_the_embeddings_that_a_batch_asks_for_are_shuffled(spark, odd_dir, no_broadcasts):
+    tables = (read_table(spark, odd_dir, name) for name in ("pair_requests", "question_embeddings"))
+    nodes = plan_of(daily_outcomes(*tables)).splitlines()
+    scans = [number for number, node in enumerate(nodes) if "FileScan" in node and "embedding#" in node]
+    assert scans and all("BroadcastHashJoin" in nodes[n - 2] and "LeftSemi" in nodes[n - 2] for n in scans)
+
+
+@pytest.mark.parametrize(
+    "job", [streams.stream_daily_verdicts, streams.stream_confusion_counts, streams.stream_merge_deliveries]
+)
+def test_batches_leave_no_checkpoints_and_no_cached_rows(spark, odd_dir, tmp_path, job):
+    before = set(Path(shared_folder(spark)).glob("*/rdd-*"))
+    job(spark, odd_dir, str(tmp_path))
+    assert set(Path(shared_folder(spark)).glob("*/rdd-*")) <= before
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_a_snapshot_rewrites_only_changed_buckets_and_drops_only_its_own_old_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(keyed_table, "N_BUCKETS", 4)
+
+    def table(**options):
+        return keyed_table.KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"], ["version"], **options)
+
+    def rows(condition, version):
+        return spark.range(400).where(condition).selectExpr("id", f"{version} as version")
+
+    def parts(batch_no):
+        return sorted(path.name for path in tmp_path.glob(f"snapshots/batch-{batch_no}/*/bucket=*"))
+
+    table().initialise(rows("true", 0))
+    running, in_second_bucket = table(drop_superseded=True), "pmod(xxhash64(id), 4) = 2"
+    running.upsert(0, rows("id < 3", 9))
+    assert parts(0) == ["bucket=-1"]
+    for batch_no in (1, 2, 3):
+        running.upsert(batch_no, rows(in_second_bucket, batch_no))
+
+    assert [parts(batch_no) for batch_no in range(4)] == [[], [], *[["bucket=-1", "bucket=2"]] * 2]
+    assert len(parts(-1)) == 4
+    assert_same_rows(table().current(), records(rows("true", f"if(id < 3, 9, if({in_second_bucket}, 3, 0))")))
+    replayed = table().lookup(rows(f"id >= 3 and {in_second_bucket}", 0), before=3)
+    assert {row.version for row in replayed.collect()} == {2}
