@@ -26,24 +26,21 @@ def question_windows(pairs: DataFrame, length: int = 128) -> DataFrame:
 
 
 def pair_windows(pairs: DataFrame, length: int = 256) -> DataFrame:
-    """Both questions in one unpadded window.
-
-    If they do not fit, the shorter one keeps up to half of the room and the other gets the rest.
-    """
+    """Both questions in one unpadded window, cut by ``share_room`` if they do not fit."""
     room = length - 3
     split = pairs.withColumns({f"words{side}": _lower_words(f"question{side}") for side in (1, 2)})
-    n1, n2 = F.size("words1"), F.size("words2")
+    first, second = share_room(F.col("words1"), F.col("words2"), room)
+    tokens = F.concat(F.lit([START]), first, F.lit([SEPARATOR]), second, F.lit([SEPARATOR]))
+    n_cut = F.greatest(F.size("words1") + F.size("words2") - room, F.lit(0))
+    return split.select("id", "is_duplicate", tokens.alias("tokens"), n_cut.alias("n_cut"))
+
+
+def share_room(first: Column, second: Column, room: int) -> tuple[Column, Column]:
+    """Cut two arrays to ``room`` entries in all: the shorter keeps up to half, the other the rest."""
+    n1, n2 = F.size(first), F.size(second)
     for_shorter = F.least(n1, n2, F.lit(room // 2))
     for_first = F.when(n1 <= n2, for_shorter).otherwise(room - for_shorter)
-    tokens = F.concat(
-        F.lit([START]),
-        F.slice("words1", 1, for_first),
-        F.lit([SEPARATOR]),
-        F.slice("words2", 1, room - for_first),
-        F.lit([SEPARATOR]),
-    )
-    n_cut = F.greatest(n1 + n2 - room, F.lit(0))
-    return split.select("id", "is_duplicate", tokens.alias("tokens"), n_cut.alias("n_cut"))
+    return F.slice(first, 1, for_first), F.slice(second, 1, room - for_first)
 
 
 def pad_windows(windows: DataFrame, length: int) -> DataFrame:

@@ -1,10 +1,11 @@
 """All jobs by name."""
 
 from pairwright.plans import (
+    batch_scoring,
     classical_models,
     discovery,
     embeddings,
-    encoder_models,
+    encoding,
     exploration,
     feature_analysis,
     features,
@@ -63,6 +64,8 @@ JOBS = {
         feature_analysis.top_feature_correlation,
         feature_analysis.minmax_scale_features,
         feature_analysis.pair_feature_map,
+        feature_analysis.analyse_saved_features,
+        feature_analysis.analyse_feature_table,
         embeddings.pair_cosine,
         embeddings.evaluate_cosine_classifier,
         embeddings.contrastive_loss,
@@ -96,12 +99,15 @@ JOBS = {
         classical_models.compare_models_on_final_features,
         classical_models.compare_models_on_embedding_store,
         classical_models.train_on_store,
+        classical_models.report_saved_models,
+        classical_models.train_on_final_features,
+        batch_scoring.train_pair_scorer,
+        batch_scoring.score_delivered_pairs,
         neural_models.train_recurrent_head,
         neural_models.train_siamese_head,
         neural_models.train_contrastive_projection,
-        encoder_models.encode_questions,
-        encoder_models.finetune_cross_encoder,
-        encoder_models.finetune_siamese_encoder,
+        encoding.encode_questions,
+        encoding.encode_pairs,
         training_runs.decode_logits,
         training_runs.confusion_matrix,
         training_runs.classification_report,

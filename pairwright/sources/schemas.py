@@ -32,6 +32,7 @@ SCHEMAS = {
     "stop_words": "word string",
     "search_probes": "probe_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
+    "pretrained_encoder": "model_id bigint, tokenizer_json binary, model_onnx binary",
 }
 
 

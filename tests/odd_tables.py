@@ -42,6 +42,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     texts += [_sentence(chance, length) for length in (126, 127, 140, 260)]
     return {
         "question_pairs": _pairs(chance, texts),
+        "pretrained_encoder": [],
         "pair_requests": _requests(chance, texts),
         "pair_files": _files(),
         "question_embeddings": _embeddings(chance, len(texts)),

@@ -14,13 +14,12 @@ ROWS_WITHOUT_INPUT = {
     "split_balance": 4,
 }
 KEY_COLUMNS = {"column_name", "measure", "split", "is_duplicate"}
-READ_OTHER_FOLDERS = {"ingest_csv_folder", "import_pairs_csv", "train_on_store"}
+READ_OTHER_FOLDERS = {"ingest_csv_folder", "import_pairs_csv", "analyse_feature_table"}
 
 
-def trains(name):
-    if name in ("random_baseline", "encode_questions"):
-        return False
-    return JOBS[name].__module__.endswith("_models") or name == "stream_classify_requests"
+def needs_model(name):
+    in_model_module = JOBS[name].__module__.endswith(("_models", "batch_scoring", "encoding"))
+    return (in_model_module and name != "random_baseline") or name == "stream_classify_requests"
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +27,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
-@pytest.mark.parametrize("name", [n for n in JOBS if n not in READ_OTHER_FOLDERS and not trains(n)])
+@pytest.mark.parametrize("name", [n for n in JOBS if n not in READ_OTHER_FOLDERS and not needs_model(n)])
 def test_result_of_empty_tables(spark, empty_dir, name):
     rows = records(JOBS[name](spark, empty_dir))
 
