@@ -55,7 +55,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     shaped = F.filter("secrets", lambda span: span["kind"] != ENTROPY_KIND)
-    return with_secrets(_documents(spark, data_dir)).select(
+    return with_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(count(shape.kind) for shape in SHAPES),
         F.sha2(listed(shaped), 256).alias("base_sha256"),
