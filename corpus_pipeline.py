@@ -39,7 +39,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a marker and set ``n_chars`` to the new length. Every document stays."""
-    redacted = redact_secrets(use_all_cores(docs.select(*DOCUMENT_COLUMNS)))
+    redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
