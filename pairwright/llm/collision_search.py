@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwright.functions.randomness import DEFAULT_SEED
-from pairwright.llm.tiles import finite_vectors, search_tiles
+from pairwright.llm.tiles import BLOCK_ROWS, SHARD_ROWS, finite_vectors, search_tiles
 
 
 @dataclass(frozen=True)
@@ -109,8 +109,8 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     settings: CollisionSettings = CollisionSettings(),
-    shard_rows: int = 8192,
-    block_rows: int = 4096,
+    shard_rows: int = SHARD_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each query the ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 

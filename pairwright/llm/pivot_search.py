@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwright.llm.tiles import finite_vectors, search_tiles
+from pairwright.llm.tiles import BLOCK_ROWS, SHARD_ROWS, finite_vectors, search_tiles
 
 # Below this squared length no inner product of two vectors, nor a part of one, overflows 64 bits.
 MAX_SQUARED_LENGTH = 2.0**62
@@ -77,8 +77,8 @@ def top_inner_products(
     k: int = 5,
     scale: float = 256.0,
     n_pivots: int = 32,
-    shard_rows: int = 8192,
-    block_rows: int = 4096,
+    shard_rows: int = SHARD_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each query exactly its ``k`` highest scores: ``query_id``, ``rank``, ``vec_id``, ``score``.
 

@@ -21,6 +21,10 @@ from pairwright.operators.skew import every_block
 # Takes a query and the shard's rows that it must not find; returns its best rows and their scores.
 Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+SHARD_ROWS = 32_768
+BLOCK_ROWS = 65_536
+
+_MIN_BLOCK_ROWS = 32
 _TILE = ("width", "shard", "block")
 
 
@@ -55,14 +59,19 @@ def search_tiles(
         return pa.table(list(map(np.concatenate, columns)), ["query_id", "vec_id", "score"])
 
     n_shards = max(1, math.ceil(vectors.count() / shard_rows))
-    n_blocks = max(1, math.ceil(queries.count() / block_rows))
+    n_blocks = _count_blocks(queries, n_shards, block_rows)
     # Tiles are small and slow, so their tasks are counted here rather than merged by size.
-    n_tasks = min(4 * n_shards * n_blocks, 4 * shuffle_width(vectors.sparkSession))
+    n_tasks = 4 * min(n_shards * n_blocks, shuffle_width(vectors.sparkSession))
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
         once = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-        keyed = once.withColumns({"width": F.size("embedding"), own: F.pmod(F.xxhash64("vec_id"), n_own).cast("int")})
-        return keyed.withColumn(other, every_block(F.lit(n_other))).repartition(n_tasks, *_TILE).groupBy(*_TILE)
+        keyed = once.select(
+            "*",
+            F.size("embedding").alias("width"),
+            F.pmod(F.xxhash64("vec_id"), n_own).cast("int").alias(own),
+            every_block(F.lit(n_other)).alias(other),
+        )
+        return keyed.repartition(n_tasks, *_TILE).groupBy(*_TILE)
 
     shards = dealt(vectors, "shard", n_shards, "block", n_blocks)
     blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
@@ -71,6 +80,13 @@ def search_tiles(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _count_blocks(queries: DataFrame, n_shards: int, block_rows: int) -> int:
+    """Every block costs a copy of all vectors, so there are more than needed only to fill idle cores."""
+    n_queries, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(math.ceil(cores / n_shards), n_queries // _MIN_BLOCK_ROWS)
+    return max(1, math.ceil(n_queries / block_rows), to_fill_cores)
+
+
 def _search(shard: pa.Table, block: pa.Table, build_index: Callable[[np.ndarray], Search]) -> Iterator[tuple]:
     shard = shard.sort_by("vec_id")
     ids, search = shard["vec_id"].to_numpy(), build_index(to_matrix(shard["embedding"]))
