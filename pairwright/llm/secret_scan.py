@@ -66,13 +66,14 @@ ALLOW_LIST = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^[0-9]+$",
     r"(?i)abcdefghij|0123456789",
-    r"^(?:[A-Z]?[a-z]{3,}+|(?:By|Of|To|In|On)(?![a-z])|[/_-]++[0-9]*+)++$",
+    r"^(?:[A-Za-z][a-z]{2,}+|(?:By|Of|To|In|On)(?![a-z])|[/_-]++[0-9]*+)++$",
     r"^(?:[A-Z]{2,}+_++)++[A-Z0-9]*+$",
 )
 
 ENTROPY_KIND = "entropy"
 
 _BLOCK_CHARS = 2048
+_MAX_COUNT = 127
 
 
 def with_secrets(
@@ -96,7 +97,8 @@ def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", **rules) -> DataFr
     all rows and other columns.
     """
     text = F.col("text")
-    return docs.withColumn("text", let(secret_spans(text, **rules), lambda spans: _redact(text, spans, marker)))
+    redacted = let(secret_spans(text, **rules), lambda spans: _redact(text, spans, marker))
+    return docs.withColumn("text", redacted)
 
 
 def secret_spans(
@@ -105,7 +107,7 @@ def secret_spans(
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
 ) -> Column:
-    """An array of ``(kind, start, end, alphabet, entropy)``, in code points from 0, end exclusive.
+    """An array of ``(start, end, kind, alphabet, entropy)``, in code points from 0, end exclusive.
 
     Each shape gives its leftmost non-overlapping matches. Each class adds its random-looking runs
     with the kind ``entropy``, the class's name and the highest entropy of a window. The allow list,
@@ -115,18 +117,29 @@ def secret_spans(
     text = F.coalesce(text, F.lit(""))
     found = [_shaped_spans(text, shape, rule) for rule, shape in enumerate(shapes)]
     found += [_random_spans(text, each, allow_list, rule) for rule, each in enumerate(classes, len(shapes))]
-    return F.transform(
-        F.sort_array(F.concat(*found)),
-        lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "alphabet", "entropy"))),
-    )
+    return F.transform(F.sort_array(F.concat(*found)), lambda span: span.dropFields("rule"))
 
 
 def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     """The highest entropy, in bits per character, of any window of a run at least one window long.
 
-    With counts c in a window of w characters the entropy is log w - sum(c log c) / w. A step changes
-    only the counts of the character that enters and of the one that leaves, so the sum is updated
-    from those two instead of being added up again.
+    With counts c in a window of w characters the entropy is log w - sum(c log c) / w. A very long run
+    is read in blocks that overlap by all but one character of a window, so no window is missed.
+    """
+    window = characters.window
+    if not 2 <= window <= _MAX_COUNT:
+        raise ValueError(f"a window has 2 to {_MAX_COUNT} characters, not {window}")
+    overlapping = f"(?s)(?=(.{{{window},{_BLOCK_CHARS + window - 1}}})).{{1,{_BLOCK_CHARS}}}"
+    blocks = F.array_distinct(F.regexp_extract_all(candidate, F.lit(overlapping), 1))
+    lowest = F.array_min(F.transform(blocks, lambda block: _lowest_sum(block, characters)))
+    return F.round(math.log2(window) - lowest / window, 9)
+
+
+def _lowest_sum(block: Column, characters: CharacterClass) -> Column:
+    """The lowest sum(c log c) of any window.
+
+    A step changes only the counts of the character that enters and of the one that leaves, so the
+    sum is updated from those two instead of being added up again.
     """
     window = characters.window
 
@@ -135,14 +148,15 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
 
     def slide(state: Column, step: Column) -> Column:
         counts, enters, leaves = state["counts"], step["enters"], step["leaves"]
-        change = growth(counts[enters]) - F.when(leaves >= 0, growth(counts[leaves] - 1)).otherwise(0.0)
-        moved = F.transform(counts, lambda n, symbol: n + (symbol == enters).cast("int") - (symbol == leaves).cast("int"))
+        loss = F.when(leaves >= 0, growth(_count_of(counts, leaves) - 1)).otherwise(0.0)
+        change = F.when(enters != leaves, growth(_count_of(counts, enters)) - loss).otherwise(0.0)
+        moved = F.transform(counts, lambda word, i: word + _one_of(enters, i) - _one_of(leaves, i))
 
         def next_state(total: Column) -> Column:
-            lowest = F.when(step["is_full"], F.least(state["lowest"], total)).otherwise(state["lowest"])
+            lowest = F.least(state["lowest"], F.when(step["is_full"], total))
             return F.struct(moved.alias("counts"), total.alias("total"), lowest.alias("lowest"))
 
-        return let(state["total"] + F.when(enters != leaves, change).otherwise(0.0), next_state)
+        return let(state["total"] + change, next_state)
 
     def steps(symbols: Column) -> Column:
         return F.transform(
@@ -154,14 +168,25 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
             ),
         )
 
-    symbols = F.transform(F.split(candidate, ""), lambda char: F.instr(F.lit(characters.alphabet), char) - 1)
+    symbols = F.transform(F.split(block, ""), lambda char: F.instr(F.lit(characters.alphabet), char) - 1)
     empty = F.struct(
-        F.array_repeat(F.lit(0), len(characters.alphabet)).alias("counts"),
+        F.array_repeat(F.lit(0).cast("long"), math.ceil(len(characters.alphabet) / 8)).alias("counts"),
         F.lit(0.0).alias("total"),
-        F.lit(window * math.log2(window)).alias("lowest"),
+        F.lit(math.inf).alias("lowest"),
     )
-    bits = F.aggregate(let(symbols, steps), empty, slide, lambda last: math.log2(window) - last["lowest"] / window)
-    return F.round(bits, 9)
+    return F.aggregate(let(symbols, steps), empty, slide)["lowest"]
+
+
+def _count_of(counts: Column, symbol: Column) -> Column:
+    """Counts are bytes, eight to a word, because every step has to copy the array that holds them."""
+    shifted = F.call_function("shiftright", counts[F.shiftright(symbol, 3)], symbol % 8 * 8)
+    return shifted.bitwiseAND(_MAX_COUNT)
+
+
+def _one_of(symbol: Column, word_no: Column) -> Column:
+    """What one more of a symbol adds to a word of counts; nothing for the symbol -1."""
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), symbol % 8 * 8)
+    return F.when(F.shiftright(symbol, 3) == word_no, one).otherwise(0)
 
 
 def _shaped_spans(text: Column, shape: Shape, rule: int) -> Column:
@@ -169,7 +194,8 @@ def _shaped_spans(text: Column, shape: Shape, rule: int) -> Column:
         part = F.regexp_extract(match["value"], shape.pattern, shape.group) if shape.group else match["value"]
         return F.length(part) >= shape.min_length
 
-    return F.transform(F.filter(_matches(text, shape.pattern), counts), lambda match: _span(match, rule, shape.kind))
+    matches = F.filter(_matches(text, shape.pattern), counts)
+    return F.transform(matches, lambda match: _span(match, rule, shape.kind))
 
 
 def _random_spans(text: Column, characters: CharacterClass, allow_list: Sequence[str], rule: int) -> Column:
@@ -178,12 +204,15 @@ def _random_spans(text: Column, characters: CharacterClass, allow_list: Sequence
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
         runs = F.filter(runs, lambda run: ~run["value"].rlike(allowed))
     spans = F.transform(
-        runs, lambda run: _span(run, rule, ENTROPY_KIND, characters.name, peak_entropy(run["value"], characters))
+        runs,
+        lambda run: _span(run, rule, ENTROPY_KIND, characters.name, peak_entropy(run["value"], characters)),
     )
     return F.filter(spans, lambda span: span["entropy"] >= characters.min_entropy)
 
 
-def _span(match: Column, rule: int, kind: str, alphabet: str | None = None, entropy: Column | None = None) -> Column:
+def _span(
+    match: Column, rule: int, kind: str, alphabet: str | None = None, entropy: Column | None = None
+) -> Column:
     return F.struct(
         (match["end"] - F.length(match["value"])).alias("start"),
         F.lit(rule).alias("rule"),
@@ -199,8 +228,9 @@ def _matches(text: Column, pattern: str) -> Column:
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        ends = running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), operator.add)
-        located = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
+        strides = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
+        ends = running(strides, operator.add)
+        located = F.zip_with(values, ends, lambda hit, end: F.struct(hit.alias("value"), end.alias("end")))
         return F.when(F.size(values) > 0, located).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
@@ -210,7 +240,8 @@ def _redact(text: Column, spans: Column, marker: str) -> Column:
     def rebuild(blocks: Column, covered: Column) -> Column:
         def lead_in(span: Column, i: Column) -> Column:
             done = F.when(i > 0, covered[i - 1]).otherwise(0)
-            return F.when(span["start"] >= done, F.concat(_between(blocks, done, span["start"]), F.lit(marker)))
+            before = _between(blocks, done, span["start"])
+            return F.when(span["start"] >= done, F.concat(before, F.lit(marker)))
 
         rest = _between(blocks, F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, lead_in), ""), rest)

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pairwright.llm import jobs
+from pairwright.llm import jobs, secret_scan
 from pairwright.llm.secret_scan import CHARACTER_CLASSES, peak_entropy, redact_secrets, with_secrets
 from tests.llm.corpus import ODD_DOCUMENTS, documents, keeps_clashing_columns, runs_no_python
 from tests.support import load, plan_of, records
@@ -18,7 +18,11 @@ RANDOM_KEY = "q7ZpL2vX9mKd4RtY8wNc3HbJ6fGs1AeU"
 HEX_KEY = "9f3b61c07ad45e82b7c19d06e4a3f85b"
 ACCESS_KEY = "AKIA" + "MADEUP" * 3
 SHAPES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -49,16 +53,31 @@ def redact(spark, texts):
 
 def test_known_shapes_match_a_plain_regex_scan(spark):
     chance = random.Random(0)
-    pieces = [*" \n'\":=😀é", "token", "PassWord", "api_key", "ſecret", "abc", "abcdef", HEX_KEY[:12], HEX_KEY, "AKIA", ACCESS_KEY]
+    pieces = [
+        *" \n'\":=😀é",
+        "token",
+        "PassWord",
+        "api_key",
+        "ſecret",
+        "abc",
+        "abcdef",
+        HEX_KEY[:12],
+        HEX_KEY,
+        "AKIA",
+        ACCESS_KEY,
+    ]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(600)]
     texts += ["token: token: abcdefgh", "a" * 23, "a" * 24, ACCESS_KEY[:19], ACCESS_KEY[:20]]
     assert scan(spark, texts, classes=()) == [shaped_spans(text) for text in texts]
 
 
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda each: each.name)
-def test_incremental_entropy_equals_counting_every_window_anew(spark, characters):
+def test_incremental_entropy_equals_counting_every_window_anew(spark, monkeypatch, characters):
+    monkeypatch.setattr(secret_scan, "_BLOCK_CHARS", 25)
     chance, width = random.Random(1), characters.window
-    runs = ["".join(chance.choices(characters.alphabet[:n], k=width + chance.randrange(60))) for n in range(1, 65)]
+    runs = [
+        "".join(chance.choices(characters.alphabet[:n], k=width + chance.randrange(60))) for n in range(1, 65)
+    ]
     table = documents(spark, runs).orderBy("doc_id").select(peak_entropy(F.col("text"), characters))
 
     expected = [max(entropy(run[i : i + width]) for i in range(len(run) - width + 1)) for run in runs]
@@ -92,7 +111,11 @@ def test_the_allow_list_clears_harmless_runs_but_no_known_shape(spark):
 
 
 def test_redaction_merges_overlapping_spans_and_keeps_the_rest(spark):
-    texts = [f'é😀 token = "{HEX_KEY}" and {RANDOM_KEY}, end', HEX_KEY, "😀" * 5000 + f" {HEX_KEY} " + "é" * 3000]
+    texts = [
+        f'é😀 token = "{HEX_KEY}" and {RANDOM_KEY}, end',
+        HEX_KEY,
+        "😀" * 5000 + f" {HEX_KEY} " + "é" * 3000,
+    ]
     assert redact(spark, texts) == ['é😀 #" and #, end', "#", "😀" * 5000 + " # " + "é" * 3000]
 
 
@@ -124,5 +147,7 @@ def test_the_job_counts_and_digests_the_known_shapes(spark, larger_dir):
         spans, row = shaped_spans(doc["text"]), report[doc["doc_id"]]
         labels = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(labels).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in SHAPES] == [sum(span[0] == kind for span in spans) for kind in SHAPES]
+        assert [row[f"n_{kind}"] for kind in SHAPES] == [
+            sum(span[0] == kind for span in spans) for kind in SHAPES
+        ]
         assert set(labels) <= set(row["spans"].split(",")) and bool(labels) == bool(row["spans"])
