@@ -12,6 +12,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,25 +47,31 @@ class TokenWeights:
 
     def scores(self) -> dict[tuple[str, str], float]:
         """The score of one token of each zone and kind."""
-        return {(zone, kind): self._score(zone, kind) for zone in ("core", "rim") for kind in (*_OWN_WEIGHT, "layout_tag")}
+        kinds = _OWN_WEIGHT | {"layout_tag"}
+        return {(zone, kind): self._score(zone, kind) for zone in ("core", "rim") for kind in kinds}
 
     def _score(self, zone: str, kind: str) -> float:
         family = "text_tag" if kind in INLINE_TAGS or kind in PROSE_TAGS else "layout_tag"
         prior = PRIOR_SHARES.get(kind, PRIOR_SHARES[family])[zone]
         inside, seen = self.counts.get((zone, kind), (0, 0))
-        share = min(max((inside + PRIOR_TOKENS * prior) / (seen + PRIOR_TOKENS), SHARE_MARGIN), 1 - SHARE_MARGIN)
+        smoothed = (inside + PRIOR_TOKENS * prior) / (seen + PRIOR_TOKENS)
+        share = min(max(smoothed, SHARE_MARGIN), 1 - SHARE_MARGIN)
         return share if kind in _WORDS else math.log(share)
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 5_000) -> DataFrame:
     """``html`` and ``main_text`` of the pages that mark their article, in a sample by ``page_id``."""
 
+    def marked_text(page: str | None) -> str:
+        return _text_of(token for token in page_tokens(page) if token.in_article or not token.count)
+
     def label(batches):
         for batch in batches:
-            texts = [_text_of(t for t in page_tokens(page.as_py()) if t.in_article or not t.count) for page in batch["html"]]
-            yield batch.append_column("main_text", pa.array(texts, pa.string())).filter([bool(text) for text in texts])
+            texts = [marked_text(page.as_py()) for page in batch["html"]]
+            yield batch.append_column("main_text", pa.array(texts, pa.string()))
 
-    return bounded_sample(pages, "page_id", max_pages).select("html").mapInArrow(label, "html string, main_text string")
+    sample = bounded_sample(pages, "page_id", max_pages).select("html")
+    return sample.mapInArrow(label, "html string, main_text string").where(F.col("main_text") != "")
 
 
 def fit_weights(labelled: DataFrame) -> TokenWeights:
@@ -84,10 +91,11 @@ def fit_weights(labelled: DataFrame) -> TokenWeights:
                     seen[_feature(token)] += token.count
                     inside[_feature(token)] += token.count * (start <= i < end)
         if seen:
-            rows = [{"zone": key[0], "kind": key[1], "inside": inside[key], "seen": n} for key, n in seen.items()]
-            yield pa.RecordBatch.from_pylist(rows)
+            rows = [(*feature, inside[feature], n) for feature, n in seen.items()]
+            yield pa.record_batch(list(zip(*rows)), ["zone", "kind", "inside", "seen"])
 
-    partial = labelled.select("html", "main_text").dropna().mapInArrow(count, "zone string, kind string, inside long, seen long")
+    usable = labelled.select("html", "main_text").dropna()
+    partial = usable.mapInArrow(count, "zone string, kind string, inside long, seen long")
     totals = partial.groupBy("zone", "kind").sum("inside", "seen").collect()
     return TokenWeights({(zone, kind): (inside, seen) for zone, kind, inside, seen in totals})
 
@@ -144,12 +152,11 @@ def _whole_blocks(tokens: list[Token], start: int, end: int) -> tuple[int, int]:
 
 def _locate(tokens: list[Token], main_text: str) -> tuple[int, int]:
     """The tokens of a known article, with the tags of its first and last block."""
-    known = main_text.split()
-    known = {*known, *zip(known, known[1:])}
+    known = {*main_text.split(), *pairwise(main_text.split())}
 
     def agreement(token: Token) -> int:
         words = token.text.split()
-        return sum(1 if each in known else -1 for each in (zip(words, words[1:]) if len(words) > 1 else words))
+        return sum(1 if each in known else -1 for each in (pairwise(words) if len(words) > 1 else words))
 
     start, end = best_region(map(agreement, tokens))
     if start == end:

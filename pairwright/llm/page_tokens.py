@@ -19,10 +19,14 @@ INLINE_TAGS = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 # Blocks that structure running text, as opposed to those that lay out a page.
-PROSE_TAGS = frozenset("p br h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption section".split())
+PROSE_TAGS = frozenset(
+    "p br h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption section".split()
+)
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog button select label svg template".split())
+_FURNITURE_TAGS = frozenset(
+    "nav aside header footer form menu dialog button select label svg template".split()
+)
 _PAGE_TAGS = frozenset({"html", "body", "main"})
 # Words in a class, id or role that name page furniture.
 _FURNITURE_NAMES = frozenset(
@@ -31,14 +35,17 @@ _FURNITURE_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "reply share sharing side sidebar social sponsor sponsored subscribe topbar widget".split()
 )
-_HEADER_NAMES = frozenset({"header"})
+_CONTENT_NAMES = frozenset({"article", "entry", "post", "story"})
 _MAX_WORDS_UNDER_HEADLINE = 20
+# How much a word counts towards the core: in an article, under a headline, and for its box's parent.
+_ARTICLE_FACTOR, _HEADLINE_FACTOR, _PARENT_FACTOR = 2, 3, 0.3
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
       | <[!?][^>]*+>?
-      | <(?P<closes>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
+      | <(?P<closes>/?)(?P<name>[a-z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
@@ -47,7 +54,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Token(NamedTuple):
-    """A tag, named by ``kind``, or a run of ``count`` words. Tags that separate blocks have a space as text."""
+    """A tag, named by ``kind``, or a run of ``count`` words. A block's tags have a space as text."""
 
     zone: str
     kind: str
@@ -57,13 +64,14 @@ class Token(NamedTuple):
 
 
 class _Element:
-    __slots__ = ("name", "parent", "box", "article", "is_furniture", "is_core", "has_headline", "words", "density")
+    """``box`` is the nearest element around it that lays out the page, and may be the element itself."""
 
     def __init__(self, name: str, parent: _Element | None, attributes: str = ""):
         self.name, self.parent = name, parent
         self.box = parent.box if name in INLINE_TAGS or name in PROSE_TAGS else self
         self.article = self if name == "article" else parent and parent.article
-        self.is_furniture = _is_furniture(name, attributes, self.article is not None)
+        self.in_content = name in ("article", "main") or (parent is not None and parent.in_content)
+        self.is_furniture = _is_furniture(name, attributes, self.in_content)
         self.has_headline = name in ("h1", "main")
         self.is_core, self.words, self.density = False, 0, 0.0
 
@@ -76,7 +84,8 @@ def page_tokens(page: str | None) -> list[Token]:
         element.parent.has_headline |= element.has_headline
     for element in elements[1:]:
         # Some pages wrap everything in a form or a "with-sidebar" layout, or never close their menu.
-        wraps_page = element.has_headline and element.name != "header" and 2 * element.words > elements[0].words
+        holds_most = 2 * element.words > elements[0].words
+        wraps_page = holds_most and element.has_headline and element.name != "header"
         element.is_furniture = element.parent.is_furniture or (element.is_furniture and not wraps_page)
 
     core = _densest(elements, [piece for piece in pieces if not piece[0].is_furniture])
@@ -134,9 +143,9 @@ def _scan(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int, str
     return elements, pieces
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _is_furniture(name: str, attributes: str, in_content: bool) -> bool:
     """An article's own header holds its headline, so only the page's header is furniture."""
-    if name in _FURNITURE_TAGS and not (name == "header" and in_article):
+    if name in _FURNITURE_TAGS and not (name == "header" and in_content):
         return True
     if not attributes or name in _PAGE_TAGS:
         return False
@@ -145,8 +154,10 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
         if key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "").lower()):
             return True
         if key in ("class", "id", "role"):
-            names = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(value)))
-            if names - _HEADER_NAMES if in_article else names:
+            parts = set(map(str.lower, _NAME_PART.findall(value)))
+            if in_content or parts & _CONTENT_NAMES:
+                parts.discard("header")
+            if parts & _FURNITURE_NAMES:
                 return True
     return False
 
@@ -158,14 +169,16 @@ def _densest(elements: list[_Element], pieces: list[tuple[_Element, str, int, st
         if kind == "h1":
             headed.add(element.article or element.box)
         elif kind == WORD and element.article:
-            element.article.density += 2 * count
+            element.article.density += _ARTICLE_FACTOR * count
         elif kind == WORD:
             element.box.density += count
             if element.box.parent:
-                element.box.parent.box.density += 0.3 * count
+                element.box.parent.box.density += _PARENT_FACTOR * count
 
     def standing(element: _Element) -> tuple[bool, float]:
-        return element in headed and element.name == "article", element.density * (3 if element in headed else 1)
+        if element in headed:
+            return element.name == "article", _HEADLINE_FACTOR * element.density
+        return False, element.density
 
     return max(elements, key=standing)
 
