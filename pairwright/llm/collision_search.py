@@ -48,12 +48,13 @@ class CollisionIndex:
     def __init__(self, vectors: np.ndarray, settings: CollisionSettings):
         self._vectors, self._settings = vectors.astype(np.float64), settings
         self._threshold = settings.min_collisions()
-        self._directions = np.random.default_rng(settings.seed).normal(size=(settings.n_projections, vectors.shape[1]))
+        generator = np.random.default_rng(settings.seed)
+        self._directions = generator.normal(size=(settings.n_projections, vectors.shape[1]))
         projections = self._directions @ self._vectors.T
         self._rows = np.argsort(projections, axis=1)
         # Complex numbers sort by their real part first, so one binary search serves all the arrays.
         self._arrays = np.arange(settings.n_projections)
-        self._keys = (self._arrays[:, None] + 1j * np.take_along_axis(projections, self._rows, axis=1)).ravel()
+        self._keys = (self._arrays[:, None] + 1j * np.sort(projections, axis=1)).ravel()
         self._resolution = 1e-12 * np.abs(projections).max()
         self.n_verified = 0
 
@@ -76,8 +77,8 @@ class CollisionIndex:
             fresh = np.flatnonzero(is_open & (collisions >= self._threshold))
             is_open[fresh] = False
             self.n_verified += len(fresh)
-            rows = np.concatenate([rows, fresh])
-            distances = np.concatenate([distances, np.sqrt(((self._vectors[fresh] - query) ** 2).sum(axis=1))])
+            rows = np.append(rows, fresh)
+            distances = np.append(distances, np.linalg.norm(self._vectors[fresh] - query, axis=1))
             best = np.lexsort((rows, distances))[:k]
             rows, distances = rows[best], distances[best]
 

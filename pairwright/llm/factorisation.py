@@ -69,7 +69,13 @@ class FactorisationMachine:
 
 
 def fit_machine(
-    rows: SparseRows, labels: np.ndarray, penalties: np.ndarray, rank: int, epochs: int, rate: float, seed: int
+    rows: SparseRows,
+    labels: np.ndarray,
+    penalties: np.ndarray,
+    rank: int,
+    epochs: int,
+    rate: float,
+    seed: int,
 ) -> FactorisationMachine:
     """Minimise the mean log loss, with an L2 penalty per input, by AdaGrad on small batches.
 

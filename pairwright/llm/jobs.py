@@ -86,7 +86,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_ev
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
-def mix_documents(spark: SparkSession, data_dir: str, temperature: float = 2.0, epochs: float = 1.0) -> DataFrame:
+def mix_documents(
+    spark: SparkSession, data_dir: str, temperature: float = 2.0, epochs: float = 1.0
+) -> DataFrame:
     """Resample and shuffle the documents, with each source weighted by a root of its size."""
     return mix_sources(read_table(spark, data_dir, "documents"), temperature=temperature, epochs=epochs)
 
@@ -98,7 +100,9 @@ def identify_languages(spark: SparkSession, data_dir: str, order: int = 4) -> Da
     return with_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, n_words: int = 3, threshold: float = 0.9) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, n_words: int = 3, threshold: float = 0.9
+) -> DataFrame:
     """Group the documents that are linked by nearly equal sets of word shingles."""
     return jaccard_groups(_documents(spark, data_dir), n_words, threshold)
 
@@ -107,7 +111,8 @@ def extract_articles(spark: SparkSession, data_dir: str, max_train_pages: int =
     """Extract every page's main text, with weights learned from pages that mark their article."""
     pages = use_all_cores(read_table(spark, data_dir, "pages"))
     weights = fit_weights(label_by_markup(pages, max_train_pages))
-    return with_main_text(pages, weights).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return with_main_text(pages, weights).select("page_id", "url", "text", n_chars)
 
 
 def write_token_matrices(
@@ -122,7 +127,9 @@ def write_token_matrices(
     return write_sequences(sequences, OutputFolder(spark, output_dir).path("sequences"))
 
 
-def top_embedding_products(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+def top_embedding_products(
+    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50
+) -> DataFrame:
     """Find exactly the highest inner products of every row whose id is a multiple of ``query_every``."""
     vectors = read_table(spark, data_dir, "embeddings")
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)

@@ -32,7 +32,7 @@ MAX_ORDER = 6
 _START = 0xFF
 _ROOT = 1
 _GRAMS_PER_FLUSH = 2_000_000
-_FOLDED = np.array([byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
+_FOLDED = np.uint8([byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,9 @@ class ContextTree:
         # by one factor, which can be charged to the escape ahead of time.
         ruled_out = np.bincount(context_of, counts[np.searchsorted(grams, _without_oldest(grams))])
         shorter = weight[np.searchsorted(contexts, _without_oldest(contexts))]
-        factor = np.where(contexts == _ROOT, 1 / (256 - distinct), shorter / np.maximum(shorter - ruled_out, 1))
-        return cls(grams, -np.log2(counts / weight[context_of]), contexts, -np.log2(distinct / weight * factor))
+        factor = shorter / np.maximum(shorter - ruled_out, 1)
+        escapes = distinct / weight * np.where(contexts == _ROOT, 1 / (256 - distinct), factor)
+        return cls(grams, -np.log2(counts / weight[context_of]), contexts, -np.log2(escapes))
 
     def code_lengths(self, grams: np.ndarray, order: int) -> np.ndarray:
         """The exact bits for the last byte of each gram, given the ``order`` bytes before it."""

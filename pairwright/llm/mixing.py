@@ -106,7 +106,8 @@ def poisson_table(rate: Column) -> Column:
 
 def poisson_quantile(table: Column, draw: Column) -> Column:
     """The smallest count whose cumulative chance in a ``poisson_table`` reaches a uniform ``draw``."""
-    return table["first"] + let(draw, lambda value: F.size(F.filter(table["cdf"], lambda chance: chance < value)))
+    passed = let(draw, lambda value: F.filter(table["cdf"], lambda chance: chance < value))
+    return table["first"] + F.size(passed)
 
 
 def _half_range(rate: Column) -> Column:

@@ -113,4 +113,5 @@ def quantise(rows: DataFrame, scale: float) -> DataFrame:
     """The ``vec_id`` and integer ``embedding`` of all rows that can be scored."""
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     fitting = finite_vectors(rows).where(squares * float(scale) ** 2 < MAX_SQUARED_LENGTH)
-    return fitting.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)))
+    integers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    return fitting.withColumn("embedding", integers)

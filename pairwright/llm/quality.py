@@ -33,7 +33,7 @@ WORD_KINDS = {
     "short": r"^.{1,3}$",
     "overlong": r"^.{25}",
 }
-OTHER_STATISTICS = ("bias", "no_words", "size", "line_breaks", "repeated", "top_word", "stutter", "repeated_runs")
+OTHER_STATISTICS = tuple("bias no_words size line_breaks repeated top_word stutter repeated_runs".split())
 N_STATISTICS = len(WORD_KINDS) + len(OTHER_STATISTICS)
 
 DEFAULT_THRESHOLD = 0.3
@@ -65,7 +65,9 @@ class QualityModel:
     settings: QualitySettings
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
+) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a ``quality`` in ``labels``: 1 for good, 0 for junk.
 
     Other labels, null included, are ignored; of several for one id the lowest counts, and of several
@@ -77,16 +79,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
     def describe(batches):
         for batch in text_slices(batches):
             rows = model_inputs(batch["text"], batch["metadata"], settings.hash_buckets)
-            lists = [pa.ListArray.from_arrays(rows.offsets, column) for column in (rows.inputs, rows.values)]
-            yield pa.record_batch([batch["order"], batch["label"], *lists], ["order", "label", "inputs", "values"])
+            inputs, values = (pa.ListArray.from_arrays(rows.offsets, part) for part in rows[1:])
+            yield batch.select(["order", "label"]).append_column("inputs", inputs).append_column("x", values)
 
-    sample = _training_sample(docs, labels, settings).withColumn("order", F.xxhash64("text", "metadata", "label"))
-    described = sample.mapInArrow(describe, "order bigint, label int, inputs array<int>, values array<float>")
+    order = F.xxhash64("text", "metadata", "label")
+    sample = _training_sample(docs, labels, settings).withColumn("order", order)
+    described = sample.mapInArrow(describe, "order bigint, label int, inputs array<int>, x array<float>")
     table = described.toArrow().sort_by("order")
     rows = SparseRows(
         offsets_of(pc.list_value_length(table["inputs"]).to_numpy()),
         pc.list_flatten(table["inputs"]).to_numpy(),
-        pc.list_flatten(table["values"]).to_numpy(),
+        pc.list_flatten(table["x"]).to_numpy(),
     )
     penalties = np.full(N_STATISTICS + 2 * settings.hash_buckets, settings.word_penalty)
     penalties[:N_STATISTICS] = settings.statistic_penalty
@@ -122,7 +125,7 @@ def model_inputs(texts: pa.Array, metadata: pa.Array, hash_buckets: int) -> Spar
     shares = counts / np.bincount(words.owners, minlength=n)[holders]
     tags = metadata.flatten().to_numpy() % hash_buckets
 
-    owners = np.concatenate([np.repeat(np.arange(n), N_STATISTICS), holders, np.repeat(np.arange(n), len(tags) // n)])
+    owners = np.concatenate([np.arange(n).repeat(N_STATISTICS), holders, np.arange(n).repeat(len(tags) // n)])
     inputs = [np.tile(np.arange(N_STATISTICS), n), N_STATISTICS + buckets, N_STATISTICS + hash_buckets + tags]
     values = [_statistics(texts, words, hashes, holders, counts).ravel(), np.sqrt(shares), np.ones(len(tags))]
     order = np.argsort(owners, kind="stable")

@@ -32,9 +32,10 @@ def to_shingles(rows: DataFrame, n_words: int, share: float = 1.0) -> DataFrame:
     def describe(batches):
         for batch in text_slices(batches):
             hashes, offsets = shingle_sets(batch["text"], n_words)
-            digests = [xxhash.xxh3_128_digest(hashes[a:b]) if a < b else None for a, b in pairwise(offsets.tolist())]
+            sets = np.split(hashes, offsets[1:-1])
+            digests = [xxhash.xxh3_128_digest(each) if len(each) else None for each in sets]
             is_listed = hashes <= highest
-            listed = pa.ListArray.from_arrays(offsets_of(is_listed)[offsets], hashes[is_listed].view(np.int64))
+            listed = pa.ListArray.from_arrays(offsets_of(is_listed)[offsets], hashes[is_listed].view("i8"))
             added = [pa.array(np.diff(offsets)), pa.array(digests, pa.binary()), listed]
             yield pa.record_batch([*batch.drop_columns("text").columns, *added], names)
 

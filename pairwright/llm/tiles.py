@@ -31,7 +31,8 @@ _TILE = ("width", "shard", "block")
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """The ``vec_id`` and ``embedding`` of rows that have both, with no null or non-finite component."""
     is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
-    return rows.select(F.col("vec_id").cast("bigint"), "embedding").where(F.col("vec_id").isNotNull() & is_finite)
+    vec_id = F.col("vec_id")
+    return rows.select(vec_id.cast("bigint"), "embedding").where(vec_id.isNotNull() & is_finite)
 
 
 def search_tiles(
@@ -75,7 +76,8 @@ def search_tiles(
 
     shards = dealt(vectors, "shard", n_shards, "block", n_blocks)
     blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
-    found = shards.cogroup(blocks).applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
+    schema = f"query_id long, vec_id long, score {score_type}"
+    found = shards.cogroup(blocks).applyInArrow(search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

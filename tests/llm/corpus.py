@@ -39,7 +39,9 @@ ODD_DOCUMENTS = [
 
 def documents(spark, rows):
     """A table of documents from whole rows, or from texts that are numbered from 0."""
-    whole = [row if isinstance(row, tuple) else (n, row, "en", "web", len(row or "")) for n, row in enumerate(rows)]
+    whole = [
+        row if isinstance(row, tuple) else (n, row, "en", "web", len(row or "")) for n, row in enumerate(rows)
+    ]
     return spark.createDataFrame(whole, SCHEMAS["documents"])
 
 

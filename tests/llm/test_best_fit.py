@@ -26,8 +26,12 @@ def plain_best_fit(sizes, length):
 def segments_of(table):
     """Every segment as its document, start and ids, read the way a trainer would."""
     matrices = to_matrices(table)
-    ids, positions = matrices.input_ids[matrices.attention_mask], matrices.position_ids[matrices.attention_mask]
-    origins = [pair for row in table.to_pylist() for pair in zip(row["doc_ids"], row["doc_starts"], strict=True)]
+    ids, positions = matrices.input_ids[matrices.attention_mask], matrices.position_ids[
+        matrices.attention_mask
+    ]
+    origins = [
+        pair for row in table.to_pylist() for pair in zip(row["doc_ids"], row["doc_starts"], strict=True)
+    ]
     segments = Counter()
     for origin, (start, end) in zip(origins, pairwise(matrices.cu_seqlens), strict=True):
         assert positions[start:end].tolist() == list(range(end - start))
@@ -37,7 +41,9 @@ def segments_of(table):
 
 def chunks_of(rows, ids_of, length):
     encoded = [(doc_id, ids_of(text)) for doc_id, text, *_ in rows]
-    return Counter((key, at, *ids[at : at + length]) for key, ids in encoded for at in range(0, len(ids), length))
+    return Counter(
+        (key, at, *ids[at : at + length]) for key, ids in encoded for at in range(0, len(ids), length)
+    )
 
 
 @settings(deadline=None, database=None)
@@ -68,16 +74,22 @@ def test_ids_beyond_16_bits_get_32(spark, vocabulary, ids_of):
 
 
 def test_shards_do_not_depend_on_partitioning_and_a_flood_of_copies_loses_nothing(spark, vocabulary, ids_of):
-    rows = [(n, prose(n % 40, n), None, None, None) for n in range(200)] + [(0, prose(9, 0), None, None, None)] * 400
+    rows = [
+        (n, prose(n % 40, n), None, None, None) for n in range(200)
+    ] + [(0, prose(9, 0), None, None, None)] * 400
     first, second = (
-        pack_sequences(documents(spark, rows).repartition(n), vocabulary, 64, shard_bytes=2000).orderBy("shard", "row").toArrow()
+        pack_sequences(
+            documents(spark, rows).repartition(n), vocabulary, 64, shard_bytes=2000
+        ).orderBy("shard", "row").toArrow()
         for n in (1, 5)
     )
 
     assert first.to_pylist() == second.to_pylist()
     assert segments_of(first) == chunks_of(rows, ids_of, 64)
     shards = grouped(first.to_pylist(), "shard").values()
-    assert len(shards) > 10 and all([row["row"] for row in shard] == list(range(len(shard))) for shard in shards)
+    assert len(shards) > 10 and all(
+        [row["row"] for row in shard] == list(range(len(shard))) for shard in shards
+    )
 
 
 def test_an_empty_table_gives_no_sequences(no_docs, vocabulary, tmp_path):
@@ -86,5 +98,7 @@ def test_an_empty_table_gives_no_sequences(no_docs, vocabulary, tmp_path):
 
 def test_the_job_packs_all_documents_with_little_padding(spark, larger_dir, ids_of):
     table = jobs.write_token_matrices(spark, larger_dir).toArrow()
-    assert segments_of(table) == chunks_of([row.values() for row in load(larger_dir, "documents")], ids_of, 1024)
+    assert segments_of(table) == chunks_of(
+        [row.values() for row in load(larger_dir, "documents")], ids_of, 1024
+    )
     assert to_matrices(table).attention_mask.mean() > 0.99

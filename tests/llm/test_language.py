@@ -13,7 +13,11 @@ from pairwright.llm.language import fit_languages, with_language
 from tests.llm.corpus import documents, keeps_clashing_columns, prose
 from tests.support import load, plan_of, records
 
-SYLLABLES = {"aa": ("ka", "lo", "mi", "an", "é"), "bb": ("sch", "ung", "an", "lo", "ü"), "cc": ("да", "не", "то")}
+SYLLABLES = {
+    "aa": ("ka", "lo", "mi", "an", "é"),
+    "bb": ("sch", "ung", "an", "lo", "ü"),
+    "cc": ("да", "не", "то"),
+}
 TRAINING = [(n, prose(150, n, SYLLABLES[name]), name, None, None) for n, name in enumerate([*SYLLABLES] * 4)]
 
 
@@ -74,7 +78,9 @@ def test_the_next_bytes_have_chances_that_add_up_to_one_also_after_pruning(spark
     assert (sizes == [len(tree.grams) for tree in model.trees]) == (max_grams == 10**6)
     for context in (b"kalo", b"zzlo", b"zzzz", b"\xff" * 4):
         grams = int.from_bytes(b"\x01" + context + b"\x00") + np.arange(256)
-        assert [np.exp2(-tree.code_lengths(grams, 4)).sum() for tree in fitted.trees] == pytest.approx([1, 1, 1])
+        assert [
+            np.exp2(-tree.code_lengths(grams, 4)).sum() for tree in fitted.trees
+        ] == pytest.approx([1, 1, 1])
 
 
 def test_the_whole_text_decides(spark, model):
@@ -109,5 +115,7 @@ def test_the_job_is_accurate_on_held_out_documents(spark, larger_dir):
     truth = {row["doc_id"]: row["lang"] for row in load(larger_dir, "documents")}
     rows = records(jobs.identify_languages(spark, larger_dir))
 
-    assert {row["doc_id"]: row["held_out"] for row in rows} == {k: zlib.crc32(str(k).encode()) % 4 == 2 for k in truth}
+    assert {row["doc_id"]: row["held_out"] for row in rows} == {
+        k: zlib.crc32(str(k).encode()) % 4 == 2 for k in truth
+    }
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) > 0.98

@@ -28,12 +28,18 @@ def test_lengths_are_whole_sequences_and_then_binary_digits():
 def test_every_id_of_every_odd_row_lies_in_one_piece(odd_docs, vocabulary, ids_of):
     pieces = records(decompose(odd_docs, vocabulary))
 
-    expected = Counter((row[0], *piece) for row in ODD_DOCUMENTS for piece in greedy_pieces(ids_of(row[1]), 1024))
-    assert Counter((p["doc_id"], p["start"], p["length"], p["ids"], p["doc_tokens"]) for p in pieces) == expected
+    expected = Counter(
+        (row[0], *piece) for row in ODD_DOCUMENTS for piece in greedy_pieces(ids_of(row[1]), 1024)
+    )
+    assert Counter(
+        (p["doc_id"], p["start"], p["length"], p["ids"], p["doc_tokens"]) for p in pieces
+    ) == expected
 
 
 @pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, -1])
-def test_buckets_are_numbered_without_gaps_in_the_order_of_the_rows(spark, vocabulary, monkeypatch, broadcast_bytes):
+def test_buckets_are_numbered_without_gaps_in_the_order_of_the_rows(
+    spark, vocabulary, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     docs = documents(spark, [prose(n, seed=n) for n in range(120)])
     pieces = records(decompose(docs, vocabulary, max_length=16, batch_tokens=64).orderBy("sequence_id"))

@@ -16,7 +16,9 @@ from tests.support import grouped, load, records
 def skewed(spark):
     """8,000 documents of one source, 1,000 of another and 1,000 without any, all equally long."""
     source = F.when(F.col("id") < 8000, "web").when(F.col("id") < 9000, "books")
-    return spark.range(10_000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), source.alias("source"))
+    return spark.range(10_000).select(
+        F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), source.alias("source")
+    )
 
 
 def rates_of(docs, **settings):
@@ -24,10 +26,16 @@ def rates_of(docs, **settings):
 
 
 def test_quantiles_equal_those_of_the_poisson_distribution(spark):
-    cases = [(rate, draw) for rate in (1e-9, 0.3, 1.0, 7.5, 900.0, 50_000.0) for draw in (1e-7, 0.1, 0.5, 0.9, 1 - 1e-7)]
+    cases = [
+        (rate, draw)
+        for rate in (1e-9, 0.3, 1.0, 7.5, 900.0, 50_000.0)
+        for draw in (1e-7, 0.1, 0.5, 0.9, 1 - 1e-7)
+    ]
 
     def quantile(rate, draw):
-        chances = [math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in range(int(1.5 * rate) + 50)]
+        chances = [
+            math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in range(int(1.5 * rate) + 50)
+        ]
         return int(np.searchsorted(np.cumsum(chances), draw))
 
     table = spark.createDataFrame([*cases, (0.0, 1 - 1e-16)], "rate double, draw double")
@@ -38,7 +46,9 @@ def test_quantiles_equal_those_of_the_poisson_distribution(spark):
 def test_rates_turn_sizes_into_shares(skewed):
     weights = {"web": 2, "books": 1, None: 1, "absent": 5}
     assert rates_of(skewed, weights=weights) == pytest.approx({"web": 0.625, "books": 2.5, None: 2.5})
-    assert rates_of(skewed, weights={"books": 1}, epochs=0.5) == pytest.approx({"web": 0, "books": 5, None: 0})
+    assert rates_of(skewed, weights={"books": 1}, epochs=0.5) == pytest.approx(
+        {"web": 0, "books": 5, None: 0}
+    )
     assert rates_of(skewed, temperature=1) == pytest.approx({"web": 1, "books": 1, None: 1})
     assert rates_of(skewed, temperature=3) == pytest.approx(rates_of(skewed, weights=weights))
     with pytest.raises(ValueError, match="not negative"):
@@ -46,12 +56,17 @@ def test_rates_turn_sizes_into_shares(skewed):
 
 
 def test_counts_are_poisson_and_the_order_is_shuffled_evenly(skewed):
-    rows = records(mix_sources(skewed, {"web": 2, "books": 1, None: 1}).withColumn("task", F.spark_partition_id()))
+    rows = records(
+        mix_sources(skewed, {"web": 2, "books": 1, None: 1}).withColumn("task", F.spark_partition_id())
+    )
     counts = np.bincount([row["doc_id"] for row in rows], minlength=10_000)
 
     for members, rate in ((counts[:8000], 0.625), (counts[8000:], 2.5)):
         assert (members.mean(), members.var()) == pytest.approx((rate, rate), rel=0.08)
-    assert all(sorted(row["copy"] for row in own) == list(range(len(own))) for own in grouped(rows, "doc_id").values())
+    assert all(
+        sorted(row["copy"] for row in own) == list(range(len(own)))
+        for own in grouped(rows, "doc_id").values()
+    )
     assert rows == sorted(rows, key=lambda row: row["shuffle_key"])
     assert np.mean([row["source"] == "web" for row in rows[:1000]]) == pytest.approx(0.5, abs=0.06)
     per_task = Counter(row["task"] for row in rows)
@@ -70,7 +85,9 @@ def test_only_the_seed_changes_the_result(skewed, monkeypatch):
 
 def test_a_tiny_source_is_repeated_as_often_as_its_weight_asks(spark):
     docs = documents(spark, [(1, "a" * 99_999, None, "large", None), (2, "b", None, "tiny", None)])
-    assert mix_sources(docs, {"large": 1, "tiny": 1}).where("doc_id = 2").count() == pytest.approx(50_000, rel=0.02)
+    assert mix_sources(docs, {"large": 1, "tiny": 1}).where("doc_id = 2").count() == pytest.approx(
+        50_000, rel=0.02
+    )
 
 
 def test_odd_rows_are_repeated_whole(odd_docs):

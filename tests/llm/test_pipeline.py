@@ -26,13 +26,20 @@ def write_corpus(spark, folder, rows, labels):
 
 def test_each_stage_catches_what_was_planted_for_it_and_nothing_else(spark, tmp_path, ids_of):
     texts = CLEAN | JUNK | COPIES | LEAK
-    rows = [(key, text, "en", "rare" if key % 10 == 0 else "common", len(text)) for key, text in texts.items()]
+    rows = [
+        (key, text, "en", "rare" if key % 10 == 0 else "common", len(text)) for key, text in texts.items()
+    ]
     labels = [(key, int(key in CLEAN), 0) for key in [*CLEAN, *JUNK][::2]]
-    pieces = records(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, labels), str(tmp_path / "out")))
+    pieces = records(
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, labels), str(tmp_path / "out"))
+    )
     after = {name: pq.read_table(tmp_path / "out" / name).to_pylist() for name, _ in corpus_pipeline.STAGES}
 
     def texts_after(name):
-        assert all(tuple(row) == corpus_pipeline.DOCUMENT_COLUMNS and row["n_chars"] == len(row["text"]) for row in after[name])
+        assert all(
+            tuple(row) == corpus_pipeline.DOCUMENT_COLUMNS and row["n_chars"] == len(row["text"])
+            for row in after[name]
+        )
         return sorted((row["doc_id"], row["text"]) for row in after[name])
 
     redacted = CLEAN | {300: LEAK[300].replace("password = hunter2hunter2", "[SECRET]")}
@@ -50,7 +57,9 @@ def test_each_stage_catches_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert packed == wanted
 
 
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+@pytest.mark.parametrize(
+    "name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES]
+)
 def test_every_stage_takes_odd_rows(spark, odd_docs, tmp_path, name, stage):
     result = stage(spark, odd_docs, write_corpus(spark, tmp_path, [], [(1, None, None), (7, 1, 0)]))
     if name == "packing":

@@ -43,12 +43,16 @@ def model(spark):
 @pytest.fixture
 def machine_and_rows():
     chance = np.random.default_rng(0)
-    return FactorisationMachine(chance.normal(size=5), chance.normal(size=(5, 3))), chance.normal(0, 0.5, (8, 5))
+    return FactorisationMachine(
+        chance.normal(size=5), chance.normal(size=(5, 3))
+    ), chance.normal(0, 0.5, (8, 5))
 
 
 def test_the_linear_time_score_equals_the_sum_over_all_pairs(machine_and_rows):
     machine, x = machine_and_rows
-    pairwise = sum(machine.factors[i] @ machine.factors[j] * x[:, i] * x[:, j] for i, j in combinations(range(5), 2))
+    pairwise = sum(
+        machine.factors[i] @ machine.factors[j] * x[:, i] * x[:, j] for i, j in combinations(range(5), 2)
+    )
     np.testing.assert_allclose(machine.logits(sparse(x))[0], x @ machine.weights + pairwise)
 
 
@@ -69,13 +73,17 @@ def test_it_learns_an_interaction_of_words_and_metadata_that_no_linear_model_can
     rows = [(n, ("apple", "melon")[n % 2], None, ("web", "books")[n // 2 % 2], None) for n in range(200)]
     wanted = [n % 2 ^ n // 2 % 2 for n in range(200)]
     docs = documents(spark, rows)
-    fitted = fit_quality(docs, labels_of(spark, list(enumerate(wanted))), QualitySettings(metadata=("source",)))
+    fitted = fit_quality(
+        docs, labels_of(spark, list(enumerate(wanted))), QualitySettings(metadata=("source",))
+    )
     np.testing.assert_allclose(columns_of(with_quality(docs, fitted))["score"], wanted, atol=0.2)
 
 
 def test_unseen_junk_goes_and_unseen_prose_stays(spark, model):
     docs, _ = corpus(spark, range(1000, 1100))
-    assert sorted(row["doc_id"] for row in records(keep_good(docs, model))) == [n for n in range(100) if n % 4]
+    assert sorted(
+        row["doc_id"] for row in records(keep_good(docs, model))
+    ) == [n for n in range(100) if n % 4]
     assert "Exchange" not in plan_of(keep_good(docs, model))
 
 
@@ -101,7 +109,9 @@ def test_a_null_text_scores_like_an_empty_one(spark, model):
 
 
 def test_odd_rows_and_labels_can_be_trained_on(spark, odd_docs):
-    labels = labels_of(spark, [(1, 0), (2, 0), (4, None), (5, 2), (7, 1), (7, 1), (8, 1), (8, 0), (None, 1), (99, 1)])
+    labels = labels_of(
+        spark, [(1, 0), (2, 0), (4, None), (5, 2), (7, 1), (7, 1), (8, 1), (8, 0), (None, 1), (99, 1)]
+    )
     fitted = fit_quality(odd_docs, labels, QualitySettings(metadata=("n_chars",)))
     scores = {row["doc_id"]: row["score"] for row in records(with_quality(odd_docs, fitted))}
     assert scores[1] < 0.5 < scores[7]
@@ -115,9 +125,13 @@ def test_without_labels_everything_scores_one_half(spark, odd_docs, no_docs):
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark, monkeypatch):
     sizes = []
-    monkeypatch.setattr(quality, "fit_machine", lambda *given: sizes.append(len(given[1])) or fit_machine(*given))
+    monkeypatch.setattr(
+        quality, "fit_machine", lambda *given: sizes.append(len(given[1])) or fit_machine(*given)
+    )
     docs, labels = corpus(spark, range(200))
-    first, second = (fit_quality(docs.repartition(n), labels, QualitySettings(max_train_rows=30)) for n in (1, 7))
+    first, second = (
+        fit_quality(docs.repartition(n), labels, QualitySettings(max_train_rows=30)) for n in (1, 7)
+    )
 
     assert sizes == [30, 30]
     np.testing.assert_array_equal(first.machine.factors, second.machine.factors)
@@ -132,8 +146,12 @@ def test_the_job_is_accurate_on_labels_that_it_never_saw(spark, larger_dir, tmp_
     assert np.mean([scored[row["doc_id"]]["predicted"] == row["quality"] for row in held_out]) > 0.96
 
     flipped = F.when(F.col("doc_id").isin([row["doc_id"] for row in held_out]), 1 - F.col("quality"))
-    labels = spark.read.parquet(f"{larger_dir}/labels.parquet").withColumn("quality", F.coalesce(flipped, "quality"))
+    labels = spark.read.parquet(f"{larger_dir}/labels.parquet").withColumn(
+        "quality", F.coalesce(flipped, "quality")
+    )
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    docs = spark.read.parquet(f"{larger_dir}/documents.parquet").withColumns({"lang": F.lit("xx"), "source": F.lit("y")})
+    docs = spark.read.parquet(f"{larger_dir}/documents.parquet").withColumns(
+        {"lang": F.lit("xx"), "source": F.lit("y")}
+    )
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert {row["doc_id"]: row for row in records(jobs.score_quality(spark, str(tmp_path)))} == scored

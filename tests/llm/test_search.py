@@ -37,7 +37,9 @@ def table(spark, rows):
 def clustered(n, width=32, spread=0.05):
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(20, width))
-    return (centres[np.arange(n) % 20] + spread * chance.normal(size=(n, width))).astype(np.float32).astype(float)
+    return (
+        centres[np.arange(n) % 20] + spread * chance.normal(size=(n, width))
+    ).astype(np.float32).astype(float)
 
 
 def listed(found):
@@ -87,11 +89,17 @@ def test_a_third_of_copies_tie_by_id(spark):
 def test_pivots_give_exactly_the_highest_products_with_ties_and_unequal_lengths(spark, width, scale):
     vectors = clustered(1500, width, spread=0.5)
     rows = table(spark, list(enumerate(vectors.tolist())))
-    found = top_inner_products(rows, rows.where("vec_id % 25 = 0"), scale=scale, shard_rows=500, block_rows=25)
+    found = top_inner_products(
+        rows, rows.where("vec_id % 25 = 0"), scale=scale, shard_rows=500, block_rows=25
+    )
 
     integers, expected = np.floor(scale * vectors).astype(np.int64), []
     for query in range(0, 1500, 25):
-        best = sorted((-score, other) for other, score in enumerate((integers @ integers[query]).tolist()) if other != query)
+        best = sorted(
+            (-score, other)
+            for other, score in enumerate((integers @ integers[query]).tolist())
+            if other != query
+        )
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(best[:5], 1)]
     assert listed(found) == expected
 
@@ -109,9 +117,17 @@ def test_odd_vectors(spark):
     rows = with_clashing_columns(table(spark, ODD_VECTORS))
     queries = rows.where("vec_id < 8 or vec_id is null")
 
-    assert listed(nearest_neighbours(rows, queries)) == [(0, 1, 10, 0), (0, 2, 8, 1), (0, 3, 9, 1), (0, 4, 11, 2.0**100)]
+    assert listed(nearest_neighbours(rows, queries)) == [
+        (0, 1, 10, 0),
+        (0, 2, 8, 1),
+        (0, 3, 9, 1),
+        (0, 4, 11, 2.0**100),
+    ]
     assert listed(top_inner_products(rows, queries, scale=2)) == [
-        *((0, rank, other, score) for rank, (other, score) in enumerate([(8, 4), (9, 4), (10, 4), (2, 0)], 1)),
+        *(
+            (0, rank, other, score)
+            for rank, (other, score) in enumerate([(8, 4), (9, 4), (10, 4), (2, 0)], 1)
+        ),
         *((2, rank, other, 0) for rank, other in enumerate([0, 8, 9, 10], 1)),
     ]
 
@@ -123,7 +139,9 @@ def test_an_empty_table_gives_no_rows(spark, search):
 
 
 def test_the_approximate_job_reaches_its_recall(spark, sample_dir):
-    vectors = np.array([row["embedding"] for row in sorted(load(sample_dir, "embeddings"), key=lambda row: row["vec_id"])])
+    vectors = np.array(
+        [row["embedding"] for row in sorted(load(sample_dir, "embeddings"), key=lambda row: row["vec_id"])]
+    )
     found = jobs.nearest_embeddings(spark, sample_dir)
     assert recall(found, vectors, range(0, len(vectors), 100)) >= 0.9
     assert "Join" not in plan_of(found) and "Cartesian" not in plan_of(found)

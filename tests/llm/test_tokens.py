@@ -41,7 +41,9 @@ def test_forgetting_words_changes_no_id(encoder, ids_of, monkeypatch):
 def test_other_kinds_of_tokenizers_get_whole_texts():
     path = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     expected = Tokenizer.from_file(path).encode("Hello,  Worlds!", add_special_tokens=False).ids
-    assert encode(Encoder(Vocabulary.load(path, end_id=7)), ["Hello,  Worlds!", None]) == [[*expected, 7], [7]]
+    assert encode(
+        Encoder(Vocabulary.load(path, end_id=7)), ["Hello,  Worlds!", None]
+    ) == [[*expected, 7], [7]]
 
 
 def test_slices_cover_all_rows_and_cut_no_text(monkeypatch):
