@@ -27,7 +27,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the ``labels`` of these documents, rejects; without labels, nothing."""
+    """Drop what a classifier fitted on their ``labels`` rejects. Without any labels, nothing goes."""
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return keep_good(use_all_cores(docs.select(*DOCUMENT_COLUMNS)), model)
 
