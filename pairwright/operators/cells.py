@@ -14,6 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 
 MAX_CENTRES_PER_LEVEL = 2048
+# A sample of this many vectors is enough to fit them.
+FITTING_ROWS = 16_384
 
 _FITTING_ROUNDS = 8
 _VALUES_PER_STEP = 1 << 21
@@ -62,12 +64,15 @@ class Cells:
         rows = np.arange(len(vectors))[:, None]
         cells, left_over = np.zeros((len(vectors), 1), np.int64), vectors[:, None]
         for centres in self.centres:
-            distances = _squared_distances(left_over.reshape(-1, vectors.shape[1]), centres).reshape(len(rows), -1)
+            flat = left_over.reshape(-1, vectors.shape[1])
+            distances = squared_distances(flat, centres).reshape(len(rows), -1)
             best = np.argpartition(distances, min(n, distances.shape[1]) - 1)[:, :n]
             parents, choices = np.divmod(best[rows, distances[rows, best].argsort()], len(centres))
-            cells, left_over = cells[rows, parents] * len(centres) + choices, left_over[rows, parents] - centres[choices]
+            cells = cells[rows, parents] * len(centres) + choices
+            left_over = left_over[rows, parents] - centres[choices]
         return cells
 
 
-def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From every vector (row) to every centre (column)."""
     return (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ centres.T + (centres**2).sum(axis=1)

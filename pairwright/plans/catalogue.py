@@ -75,6 +75,7 @@ JOBS = {
         embeddings.embedding_pca,
         embeddings.cluster_questions,
         embeddings.question_map,
+        embeddings.tsne_labelled_questions,
         discovery.nearest_questions,
         discovery.approx_nearest_questions,
         discovery.approx_similar_questions,

@@ -18,9 +18,11 @@ from pairwright.operators.embeddings import (
 )
 from pairwright.operators.features import with_question_word_codes
 from pairwright.operators.maps import with_clusters, with_principal_components
+from pairwright.operators.neighbours import close_neighbours
 from pairwright.operators.partitioning import use_all_cores
 from pairwright.operators.profiling import question_votes
 from pairwright.operators.skew import join_both_sides
+from pairwright.operators.tsne import AXES, Tsne
 from pairwright.sources.schemas import vector_width
 from pairwright.sources.storage import materialise
 from pairwright.sources.tables import read_pairs, read_table
@@ -103,5 +105,23 @@ def question_map(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEF
     return placed.select("qid", "cluster_id", *axes).join(votes, "qid", "left")
 
 
+def tsne_labelled_questions(
+    spark: SparkSession, data_dir: str, perplexity: float = 30.0, iterations: int = 250
+) -> DataFrame:
+    """Lay out all labelled questions by t-SNE, each with its text, majority label and topic cluster.
+
+    The layout is made from the 50 leading principal components of the embeddings.
+    """
+    n_components = min(50, vector_width(spark, "embedding"))
+    clustered = with_clusters(_vectors(spark, data_dir))
+    reduced = with_principal_components(clustered, F.col("embedding"), n_components)
+    votes = question_votes(trainable(read_pairs(spark, data_dir)))
+    questions = materialise(reduced.select("qid", "cluster_id", "components").join(votes, "qid"))
+    vectors = questions.select("qid", F.col("components").alias("embedding"))
+    links = close_neighbours(vectors, n_components, k=1, min_cosine=0.7).select("qid", "neighbour_qid")
+    placed = questions.join(Tsne(perplexity, iterations).lay_out(vectors, "qid", "embedding", links), "qid")
+    return placed.select("qid", "question", "n_votes", "majority", "cluster_id", *AXES)
+
+
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_usable_embeddings(spark, data_dir).drop("norm")
