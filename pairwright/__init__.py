@@ -5,7 +5,7 @@ The layers build on each other in this order:
 * ``functions``: column expressions for one text, one pair or one vector.
 * ``sources``: declared schemas, readers, writers and the shared scratch folder.
 * ``operators``: DataFrame-to-DataFrame steps such as features, splits and metrics.
-* ``models``: classifiers, parameter searches and network training.
+* ``models``: classifiers, parameter searches, network training and the pretrained encoder.
 * ``streaming``: incremental jobs over arriving files.
 * ``plans``: complete jobs that take a session and a folder of tables.
 """

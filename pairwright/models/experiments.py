@@ -41,15 +41,24 @@ class Experiment:
     """
 
     def __init__(
-        self, table: DataFrame, inputs: Sequence[str], rule: SplitRule, output: OutputFolder, seed: int = DEFAULT_SEED
+        self,
+        table: DataFrame,
+        inputs: Sequence[str],
+        rule: SplitRule,
+        output: OutputFolder,
+        seed: int = DEFAULT_SEED,
     ):
         self.dataset, self.output = vector_dataset(table, F.concat(*inputs), rule, seed), output
-        n_inputs = len(self.dataset.select("inputs").first()[0])
-        sizes = output.report("split_sizes", split_sizes(self.dataset).withColumn("n_inputs", F.lit(n_inputs)))
+        n_inputs = F.lit(len(self.dataset.select("inputs").first()[0]))
+        sizes = output.report("split_sizes", split_sizes(self.dataset).withColumn("n_inputs", n_inputs))
         self._n_train = next(entry["n"] for entry in sizes if entry["split"] == TRAIN)
 
     def run(
-        self, name: str, fit: Fit | Search, scored_splits: Sequence[str] = (TRAIN, VALIDATION, TEST), reload: bool = False
+        self,
+        name: str,
+        fit: Fit | Search,
+        scored_splits: Sequence[str] = (TRAIN, VALIDATION, TEST),
+        reload: bool = False,
     ) -> Outcome:
         """Fit on the train rows, save, score and report; with ``reload``, score with the saved copy."""
         started, trials = time.monotonic(), []
@@ -57,9 +66,9 @@ class Experiment:
         if isinstance(model, SearchResult):
             self.output.record("best_settings", [{"search": name, **model.best}])
             model, trials = model.model, model.trials
-        last = model.stages[-1]
+        last, seconds = model.stages[-1], time.monotonic() - started
         n_rows = last.n_train_rows if isinstance(last, FlatForest) else self._n_train
-        self.output.record("training_time", [{"model": name, "n_rows": n_rows, "seconds": time.monotonic() - started}])
+        self.output.record("training_time", [{"model": name, "n_rows": n_rows, "seconds": seconds}])
 
         folder = self.output.path("models", name)
         save_model(self.output.spark, model, folder)
@@ -68,7 +77,9 @@ class Experiment:
         scored = materialise(score(model, part(self.dataset, *scored_splits)))
         return Outcome(scored, report_metrics(name, scored, self.output), trials)
 
-    def compare(self, fits: Mapping[str, Fit | Search], scored_splits: Sequence[str], reload: bool = False) -> list[dict]:
+    def compare(
+        self, fits: Mapping[str, Fit | Search], scored_splits: Sequence[str], reload: bool = False
+    ) -> list[dict]:
         """``run`` all fits side by side, and return their metrics."""
 
         def metrics(name: str) -> list[dict]:
@@ -90,6 +101,7 @@ def report_metrics(name: str, scored: DataFrame, output: OutputFolder) -> list[d
     metrics = probability_metrics(scored, ["split"]).withColumn("n_duplicate", F.col("fn") + F.col("tp"))
     entries = output.report("metrics", metrics.select(F.lit(name).alias("model"), "*"))
     if entries:
-        counts = output.spark.createDataFrame(pa.Table.from_pylist(entries).select(["model", "split", *CELLS]))
-        output.report("classes", with_predicted_shares(class_report(counts)).drop(*CELLS))
+        counts = pa.Table.from_pylist(entries).select(["model", "split", *CELLS])
+        classes = with_predicted_shares(class_report(output.spark.createDataFrame(counts)))
+        output.report("classes", classes.drop(*CELLS))
     return entries

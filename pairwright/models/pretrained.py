@@ -25,7 +25,9 @@ class PretrainedEncoder:
         size = F.length("tokenizer_json").cast("long") + F.length("model_onnx")
         n_rows, n_bytes = table.agg(F.count(size), F.sum(size)).first()
         if n_rows != 1 or n_bytes > MAX_FILE_BYTES:
-            raise ValueError(f"expected one encoder of up to {MAX_FILE_BYTES} bytes, found {n_rows} of {n_bytes}")
+            raise ValueError(
+                f"expected one encoder of up to {MAX_FILE_BYTES} bytes, found {n_rows} of {n_bytes}"
+            )
         return cls(*map(bytes, table.select("tokenizer_json", "model_onnx").dropna().first()))
 
     def first_token_vectors(self, texts: DataFrame, length: int = 512) -> DataFrame:
@@ -40,7 +42,8 @@ class PretrainedEncoder:
         split = pairs.withColumns({f"_pieces{side}": self._pieces(f"question{side}") for side in (1, 2)})
         first, second = share_room(F.col("_pieces1"), F.col("_pieces2"), length - 3)
         ids = F.concat(start, first, separator, second, separator)
-        return split.select(*pairs.columns, self._run("pooler_output", ids, F.size(first) + 2).alias("embedding"))
+        pooled = self._run("pooler_output", ids, F.size(first) + 2)
+        return split.select(*pairs.columns, pooled.alias("embedding"))
 
     def _special_ids(self) -> tuple[Column, Column]:
         tokenizer = _load_tokenizer(self.tokenizer_json)
@@ -54,7 +57,8 @@ class PretrainedEncoder:
             tokenizer = _load_tokenizer(definition)
             for texts in batches:
                 encoded = texts.dictionary_encode()
-                ids = [tokenizer.encode(each, add_special_tokens=False).ids for each in encoded.dictionary.to_pylist()]
+                distinct = encoded.dictionary.to_pylist()
+                ids = [tokenizer.encode(each, add_special_tokens=False).ids for each in distinct]
                 yield pa.array(ids, pa.list_(pa.int32())).take(encoded.indices)
 
         return word_pieces(text)
@@ -70,7 +74,11 @@ class PretrainedEncoder:
             def vector(window: pa.StructScalar) -> np.ndarray:
                 tokens = window["ids"].values.to_numpy().astype(np.int64)[None]
                 segments = (np.arange(tokens.size) >= window["first_segment"].as_py()).astype(np.int64)[None]
-                feed = {"input_ids": tokens, "attention_mask": np.ones_like(tokens), "token_type_ids": segments}
+                feed = {
+                    "input_ids": tokens,
+                    "attention_mask": np.ones_like(tokens),
+                    "token_type_ids": segments,
+                }
                 (values,) = session.run([output], feed)
                 return values.reshape(-1, values.shape[-1])[0].copy()
 

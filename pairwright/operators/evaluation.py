@@ -118,7 +118,7 @@ def sketched_auc(
 
 
 def probability_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Confusion counts, log loss, agreement, weighted F1 and AUC of rows with a ``probability``, read twice."""
+    """Counts, log loss, agreement, weighted F1 and AUC of rows with a ``probability``, read twice."""
     loss = log_loss(F.col("probability"), F.col("is_duplicate"))
     tn, fp, fn, tp = map(F.col, CELLS)
     weighted = (tn + fp) * _class_scores(tn, fn, fp)["f1"] + (fn + tp) * _class_scores(tp, fp, fn)["f1"]
@@ -129,7 +129,9 @@ def probability_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def with_predicted_shares(report: DataFrame) -> DataFrame:
     """Add to ``class_report`` its two counts as shares of the support, or null if that is 0."""
-    return report.withColumns({f"share_predicted_{c}": F.try_divide(f"n_predicted_{c}", "support") for c in (0, 1)})
+    return report.withColumns(
+        {f"share_predicted_{c}": F.try_divide(f"n_predicted_{c}", "support") for c in (0, 1)}
+    )
 
 
 def contrastive_summary(scored: DataFrame, margin: float = CONTRASTIVE_MARGIN) -> DataFrame:

@@ -67,7 +67,7 @@ def with_split(rows: DataFrame, rule: SplitRule, seed: int = DEFAULT_SEED) -> Da
 
 
 def split_of(keys: DataFrame, rule: SplitRule, seed: int = DEFAULT_SEED) -> Column:
-    """The split as an expression of ``id`` and label, given all of those in a table that is cheap to reread."""
+    """The split as an expression of ``id`` and label. ``keys`` holds all of those and is reread."""
     stratum = F.col("is_duplicate") if rule.stratified else F.lit(0)
     return _deal(keys, stratum, random_bits(seed, "split", "id"), rule.quotas)
 

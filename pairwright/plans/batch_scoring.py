@@ -10,7 +10,12 @@ from pairwright.models.experiments import report_metrics
 from pairwright.models.linear import fit_logistic_regression
 from pairwright.models.scoring import load_with_tables, save_model, score, standardised
 from pairwright.operators.cleaning import labelled, with_both_texts
-from pairwright.operators.features import feature_array, side_counts, with_frequency_features, with_text_features
+from pairwright.operators.features import (
+    feature_array,
+    side_counts,
+    with_frequency_features,
+    with_text_features,
+)
 from pairwright.operators.ordering import newest
 from pairwright.operators.partitioning import pin_for_training, shuffle_width, use_all_cores
 from pairwright.plans.features import compute_pair_features
@@ -30,7 +35,8 @@ def train_pair_scorer(spark: SparkSession, data_dir: str, output_dir: str | None
     train = lexical_training_rows(spark, data_dir)
     model = standardised(fit_logistic_regression)(train)
     counts = side_counts(with_both_texts(read_pairs(spark, data_dir)))
-    save_model(spark, model, OutputFolder(spark, output_dir).path("pair_scorer"), dict(zip(_COUNT_TABLES, counts)))
+    folder = OutputFolder(spark, output_dir).path("pair_scorer")
+    save_model(spark, model, folder, dict(zip(_COUNT_TABLES, counts)))
     return score(model, train)
 
 
@@ -53,7 +59,8 @@ def score_delivered_pairs(
     pairs = materialise(with_both_texts(unknown).repartition(shuffle_width(spark), "id"))
     frequencies = with_frequency_features(pairs.select("id", "qid1", "qid2"), counts).drop("qid1", "qid2")
     features = with_text_features(pairs, read_stop_words(spark, data_dir)).join(frequencies, "id")
-    inputs = features.select("id", "file_id", "is_duplicate", array_to_vector(feature_array()).alias("inputs"))
+    vector = array_to_vector(feature_array()).alias("inputs")
+    inputs = features.select("id", "file_id", "is_duplicate", vector)
 
     scored = output.save_table("scored_pairs", score(model, inputs))
     report_metrics("pair_scorer", labelled(scored).withColumn("split", F.lit("delivered")), output)

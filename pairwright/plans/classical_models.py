@@ -86,7 +86,8 @@ def logistic_regression(
     is ``newton`` or, for more than about a thousand inputs, ``spark_ml``.
     """
     fit = partial(fit_logistic_regression, c=c, penalty=penalty, solver=solver)
-    return _on_final_features(spark, data_dir, output_dir, table_dir, seed).run("logistic_regression", fit).scored
+    experiment = _on_final_features(spark, data_dir, output_dir, table_dir, seed)
+    return experiment.run("logistic_regression", fit).scored
 
 
 def gaussian_naive_bayes(
@@ -111,7 +112,9 @@ def random_forest(
 
     Leaves may hold one row. The fit sees a seeded sample of at most ``max_train_rows`` train rows.
     """
-    fit = partial(fit_random_forest, n_trees=n_trees, max_depth=max_depth, max_train_rows=max_train_rows, seed=seed)
+    fit = partial(
+        fit_random_forest, n_trees=n_trees, max_depth=max_depth, max_train_rows=max_train_rows, seed=seed
+    )
     return _on_store(spark, data_dir, output_dir, table_dir, seed).run("random_forest", fit).scored
 
 
@@ -166,7 +169,8 @@ def elastic_net_search(
 ) -> DataFrame:
     """Cross-validate ten elastic-net penalties, then calibrate and test the winner."""
     experiment = _on_final_features(spark, data_dir, output_dir, table_dir)
-    return _search_table(experiment, "elastic_net_search", search.search_elastic_net, "alpha double, l1_ratio double")
+    columns = "alpha double, l1_ratio double"
+    return _search_table(experiment, "elastic_net_search", search.search_elastic_net, columns)
 
 
 def random_forest_search(
@@ -177,7 +181,10 @@ def random_forest_search(
     max_train_rows: int = DEFAULT_FOREST_ROWS,
 ) -> DataFrame:
     """Cross-validate five random forest settings, then refit and test the best."""
-    columns = "trial int, n_trees int, max_depth int, min_split_rows int, min_leaf_rows int, bootstrap boolean"
+    columns = (
+        "trial int, n_trees int, max_depth int, min_split_rows int, min_leaf_rows int, "
+        "bootstrap boolean"
+    )
     run = partial(search.search_forests, max_train_rows=max_train_rows)
     experiment = _on_final_features(spark, data_dir, output_dir, table_dir)
     return _search_table(experiment, "random_forest_search", run, columns)
@@ -207,7 +214,8 @@ def compare_models_on_final_features(
         "boosted_trees_search": search.search_boosting,
         "random_forest_search": search.search_forests,
     }
-    return spark.createDataFrame(experiment.baseline() + experiment.compare(fits, (TRAIN, TEST)), _METRICS_SCHEMA)
+    metrics = experiment.baseline() + experiment.compare(fits, (TRAIN, TEST))
+    return spark.createDataFrame(metrics, _METRICS_SCHEMA)
 
 
 def compare_models_on_embedding_store(
@@ -260,7 +268,9 @@ def train_on_final_features(
         "gaussian_naive_bayes": fit_naive_bayes,
         "elastic_net_search": search.search_elastic_net,
         "random_forest": partial(fit_random_forest, n_trees=n_trees, max_depth=max_depth, seed=seed),
-        "boosted_trees": partial(fit_boosted_trees, n_rounds=n_trees, max_depth=max_depth or 6, seed=seed, **boosting),
+        "boosted_trees": partial(
+            fit_boosted_trees, n_rounds=n_trees, max_depth=max_depth or 6, seed=seed, **boosting
+        ),
     }
     fits = _chosen(models, model)
     experiment = _on_final_features(spark, data_dir, output_dir, table_dir=data_dir, seed=seed)
@@ -271,18 +281,32 @@ def train_on_final_features(
 
 
 def _on_final_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None, table_dir: str | None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    table_dir: str | None,
+    seed: int = DEFAULT_SEED,
 ) -> Experiment:
     output = OutputFolder(spark, output_dir)
-    table = load_final_features(table_dir, output) if table_dir else build_final_features(spark, data_dir, output.location)
+    if table_dir:
+        table = load_final_features(table_dir, output)
+    else:
+        table = build_final_features(spark, data_dir, output.location)
     return Experiment(table, FINAL_FEATURE_INPUTS, splits.STRATIFIED_70_0_30, output, seed)
 
 
 def _on_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None, table_dir: str | None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    table_dir: str | None,
+    seed: int = DEFAULT_SEED,
 ) -> Experiment:
     output = OutputFolder(spark, output_dir)
-    store = load_embedding_store(spark, table_dir) if table_dir else build_embedding_store(spark, data_dir, output.location)
+    if table_dir:
+        store = load_embedding_store(spark, table_dir)
+    else:
+        store = build_embedding_store(spark, data_dir, output.location)
     return Experiment(store, EMBEDDING_STORE_INPUTS, splits.RANDOM_85_5_10, output, seed)
 
 

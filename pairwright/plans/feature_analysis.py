@@ -92,7 +92,7 @@ def analyse_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     def keep(job) -> DataFrame:
         return materialise(job(spark, data_dir, table_dir=data_dir))
 
-    quartiles, _, _ = run_side_by_side(spark, save, (feature_quantiles, feature_density, minmax_scale_features))
+    quartiles = run_side_by_side(spark, save, (feature_quantiles, feature_density, minmax_scale_features))[0]
     matched, binned = run_side_by_side(spark, keep, (rank_features_kl, feature_histogram_kl))
     output.save_table("top_feature_correlation", _correlate_best(rows, matched))
     medians = quartiles.groupBy("feature").pivot("is_duplicate", [1, 0]).max("p50")

@@ -56,7 +56,9 @@ def approx_stable_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return rows.select(*_ASSIGNMENT)
 
 
-def _split(data_dir: str, rule: splits.SplitRule, seed: int, output: OutputFolder) -> tuple[DataFrame, DataFrame]:
+def _split(
+    data_dir: str, rule: splits.SplitRule, seed: int, output: OutputFolder
+) -> tuple[DataFrame, DataFrame]:
     """The reported assignment, and the whole test pairs. Only ids and labels are materialised."""
     pairs = trainable(read_pairs(output.spark, data_dir))
     keys = materialise(pairs.select("id", "is_duplicate"))

@@ -78,14 +78,16 @@ class KeyedTable:
         buckets, changes = self._parts(before=batch_no + 1)
         if self._drop_superseded:
             latest = self._snapshots.finished([self._snapshots.last_batch()]).values()
-            self._written.remove_all_but([*latest, *(folder.rpartition("/")[0] for folder in buckets.values())])
+            in_use = (folder.rpartition("/")[0] for folder in buckets.values())
+            self._written.remove_all_but([*latest, *in_use])
 
         changed = dict(self.newest(changes).groupBy(self._bucket()).count().collect())
         # Counting by folder reads no column, only the footers of the files.
         of_folder = F.regexp_extract("_metadata.file_path", r"bucket=(\d+)/[^/]*$", 1).cast("int")
         sizes = dict(self._read(buckets.values()).groupBy(of_folder).count().collect())
         due = [bucket for bucket, n in changed.items() if n >= REWRITE_SHARE * sizes.get(bucket, 0)]
-        rows = self._merged(self._read(folder for bucket, folder in buckets.items() if bucket in due), changes)
+        rewritten = self._read(folder for bucket, folder in buckets.items() if bucket in due)
+        rows = self._merged(rewritten, changes)
         part = F.when(self._bucket().isin(due), self._bucket()).otherwise(_CARRIED)
         self._write_snapshot(batch_no, rows.withColumn("bucket", part))
 

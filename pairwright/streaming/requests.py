@@ -187,4 +187,6 @@ def _asked_for(table: DataFrame, key: str, requests: DataFrame) -> DataFrame:
     """Cut a large table down to a batch's questions, so a small batch does not shuffle all of it."""
     asked = requests.select(F.explode(F.array("qid1", "qid2")).alias(key)).distinct()
     table_bytes = requests.count() * _BYTES_PER_REQUEST
-    return lookup_join(table, asked, key, table_bytes=table_bytes, spread_by=key, how="left_semi", hot=HotKeys())
+    return lookup_join(
+        table, asked, key, table_bytes=table_bytes, spread_by=key, how="left_semi", hot=HotKeys()
+    )

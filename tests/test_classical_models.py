@@ -172,7 +172,9 @@ def smallest_leaf_and_split(model):
 
 def test_a_forest_of_several_groves_averages_all_of_its_different_trees(toy, monkeypatch):
     groves = []
-    monkeypatch.setattr(trees, "flat_trees", lambda *given: groves.append(given[1]) or flat_forest.flat_trees(*given))
+    monkeypatch.setattr(
+        trees, "flat_trees", lambda *given: groves.append(given[1]) or flat_forest.flat_trees(*given)
+    )
     model = fit_random_forest(part(toy, "train"), n_trees=30, min_leaf_rows=4)
     grown, rows = [tree for grove in groves for tree in grove.trees], toy.orderBy("id").take(10)
 
@@ -197,7 +199,9 @@ def test_a_forest_has_exactly_the_two_row_limits_that_it_is_given(toy, min_leaf_
     assert smallest_leaf_and_split(model) == (min_leaf_rows, min_split_rows)
 
 
-def test_a_forest_too_large_for_one_broadcast_is_saved_and_applied_in_parts(spark, toy, tmp_path, monkeypatch):
+def test_a_forest_too_large_for_one_broadcast_is_saved_and_applied_in_parts(
+    spark, toy, tmp_path, monkeypatch
+):
     model = fit_random_forest(toy, n_trees=6, n_groves=1)
     expected = records(score(model, toy))
     monkeypatch.setattr(flat_forest, "MAX_PART_BYTES", 2 * model.stages[0].trees[0].nbytes)
@@ -217,10 +221,16 @@ def test_a_minimal_gain_prunes_boosted_trees_alike_at_every_size(toy):
 
 @pytest.mark.parametrize(
     "fit",
-    [linear.fit_linear_svm, linear.fit_logistic_regression, partial(linear.fit_logistic_regression, penalty="l1")],
+    [
+        linear.fit_linear_svm,
+        linear.fit_logistic_regression,
+        partial(linear.fit_logistic_regression, penalty="l1"),
+    ],
 )
 def test_both_solvers_give_the_same_model(toy, fit):
-    newton, spark_ml = (columns_of(score(standardised(fit)(toy, solver=name), toy)) for name in ("newton", "spark_ml"))
+    newton, spark_ml = (
+        columns_of(score(standardised(fit)(toy, solver=name), toy)) for name in ("newton", "spark_ml")
+    )
     np.testing.assert_allclose(newton["probability"], spark_ml["probability"], atol=0.02)
     with pytest.raises(ValueError, match="unknown solver"):
         fit(toy, solver="guessing")
@@ -276,7 +286,9 @@ def test_comparison_on_final_features_with_the_full_grids(spark, larger_dir, tmp
     for row in (row for row in rows if row["split"] == "test" and row["model"] != "random_baseline"):
         assert row["auc"] >= 0.8 and (row["auc"] > word_share_auc or not row["model"].endswith("_search"))
         reloaded = columns_of(score(load_model(spark, str(tmp_path / "models" / row["model"])), inputs))
-        assert brute_force.log_loss(reloaded["probability"], test["is_duplicate"]) == pytest.approx(row["log_loss"])
+        assert brute_force.log_loss(
+            reloaded["probability"], test["is_duplicate"]
+        ) == pytest.approx(row["log_loss"])
 
     assert len({(row["model"], row["split"]) for row in rows}) == len(rows) == 12
     sizes = {e["split"]: (e["n"], e["n_duplicate"]) for e in reported(tmp_path, "split_sizes")}

@@ -26,10 +26,16 @@ def run_model(model_dir, inputs, length):
 def test_a_pair_gets_the_pooled_vector_of_both_raw_questions(spark, odd_dir, sample_dir, tmp_path):
     pairs = [tuple(pair.values()) for pair in load(odd_dir, "question_pairs")]
     long_pair = (10**9, 1, 2, "how " * 200, "why " * 130, 1)
-    data_dir = write_tables(tmp_path, question_pairs=[pair for pair in pairs if len(str(pair)) < 500] + [long_pair])
+    data_dir = write_tables(
+        tmp_path, question_pairs=[pair for pair in pairs if len(str(pair)) < 500] + [long_pair]
+    )
     result = encoding.encode_pairs(spark, data_dir, model_dir=sample_dir)
-    usable = columns_of([pair for pair in brute_force.pairs_with_texts(data_dir) if pair["is_duplicate"] in (0, 1)])
-    _, pooled = run_model(sample_dir, list(zip(usable["question1"].tolist(), usable["question2"].tolist())), 256)
+    usable = columns_of(
+        [pair for pair in brute_force.pairs_with_texts(data_dir) if pair["is_duplicate"] in (0, 1)]
+    )
+    _, pooled = run_model(
+        sample_dir, list(zip(usable["question1"].tolist(), usable["question2"].tolist())), 256
+    )
 
     assert plan_of(result).count("word_pieces(") == 2
     encoded = columns_of(result)

@@ -39,7 +39,9 @@ def test_the_analysis_of_a_saved_table_equals_that_of_the_raw_pairs(spark, odd_d
     assert_same_rows(summary, expected)
 
 
-@pytest.mark.parametrize("job", [feature_analysis.analyse_feature_table, classical_models.train_on_final_features])
+@pytest.mark.parametrize(
+    "job", [feature_analysis.analyse_feature_table, classical_models.train_on_final_features]
+)
 def test_a_missing_table_is_an_error(spark, tmp_path, job):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         job(spark, str(tmp_path / "absent"))
@@ -51,24 +53,39 @@ def test_a_model_job_gives_the_same_rows_from_a_saved_table(spark, sample_dir, f
 
 
 def test_missing_inputs_are_noticed_before_training(spark, final_features, tmp_path):
-    damaged = spark.read.parquet(final_features).withColumn("features", F.when(F.col("id") % 9 > 0, F.col("features")))
+    damaged = spark.read.parquet(final_features).withColumn(
+        "features", F.when(F.col("id") % 9 > 0, F.col("features"))
+    )
     damaged.write.parquet(str(tmp_path / "damaged"))
     with pytest.raises(ValueError, match="missing inputs"):
         classical_models.train_on_final_features(spark, str(tmp_path / "damaged"))
 
 
 def test_all_five_models_are_saved_and_reported_per_class(spark, final_features, tmp_path):
-    options = {"n_trees": 8, "max_depth": 4, "row_share": 0.9, "input_share": 0.5, "penalty": "elasticnet", "seed": 1}
-    report = records(classical_models.train_on_final_features(spark, final_features, str(tmp_path), **options))
+    options = {
+        "n_trees": 8,
+        "max_depth": 4,
+        "row_share": 0.9,
+        "input_share": 0.5,
+        "penalty": "elasticnet",
+        "seed": 1,
+    }
+    report = records(
+        classical_models.train_on_final_features(spark, final_features, str(tmp_path), **options)
+    )
     metrics = {(entry["model"], entry["split"]): entry for entry in reported(tmp_path, "metrics")}
 
     assert {entry["n_inputs"] for entry in reported(tmp_path, "split_sizes")} == {101}
-    assert len(report) == 20 and {row["model"] for row in report} == {path.name for path in tmp_path.glob("models/*")}
+    assert len(report) == 20 and {row["model"] for row in report} == {
+        path.name for path in tmp_path.glob("models/*")
+    }
     for (model,), rows in grouped(report, "model").items():
         entries, test = {row["entry"]: row for row in rows}, metrics[model, "test"]
         assert (entries["1"]["n_predicted_0"], entries["1"]["n_predicted_1"]) == (test["fn"], test["tp"])
         assert entries["1"]["share_predicted_1"] == entries["1"]["recall"]
-        assert entries["weighted"]["f1"] == pytest.approx(test["f1_weighted"]) and entries["macro"]["f1"] > 0.65
+        assert entries["weighted"]["f1"] == pytest.approx(
+            test["f1_weighted"]
+        ) and entries["macro"]["f1"] > 0.65
         losses = {(row["train_log_loss"], row["test_log_loss"]) for row in rows}
         assert losses == {(metrics[model, "train"]["log_loss"], test["log_loss"])}
 
@@ -78,8 +95,15 @@ def test_new_pairs_are_scored_by_the_exact_model_and_again_by_its_saved_copy(spa
 
     known, latest = {pair["id"] for pair in load(sample_dir, "question_pairs")}, {}
     for file in sorted(load(sample_dir, "pair_files"), key=lambda f: (f["delivered_at"], f["file_id"])):
-        latest |= {record["id"]: record for record in brute_force.delivered_records(file) if record["id"] not in known}
-    rows = [(key, r["qid1"], r["qid2"], r["question1"], r["question2"], r["is_duplicate"]) for key, r in latest.items()]
+        latest |= {
+            record["id"]: record
+            for record in brute_force.delivered_records(file)
+            if record["id"] not in known
+        }
+    rows = [
+        (key, r["qid1"], r["qid2"], r["question1"], r["question2"], r["is_duplicate"])
+        for key, r in latest.items()
+    ]
     new_dir = write_tables(tmp_path / "new", question_pairs=rows)
     Path(new_dir, "stop_words.parquet").symlink_to(Path(sample_dir, "stop_words.parquet"))
     old = records(features.compute_pair_features(spark, sample_dir))
@@ -87,7 +111,9 @@ def test_new_pairs_are_scored_by_the_exact_model_and_again_by_its_saved_copy(spa
 
     train = columns_of([row for row in old if row["is_duplicate"] in (0, 1)])
     x = np.column_stack([train[name] for name in FEATURES])
-    design, weights, penalty = np.c_[(x - x.mean(0)) / x.std(0), np.ones(len(x))], np.zeros(38), np.diag([1.0] * 37 + [0])
+    design, weights, penalty = np.c_[
+        (x - x.mean(0)) / x.std(0), np.ones(len(x))
+    ], np.zeros(38), np.diag([1.0] * 37 + [0])
     for _ in range(30):
         p = brute_force.sigmoid(design @ weights)
         gradient = (p - train["is_duplicate"]) @ design + penalty @ weights
@@ -96,7 +122,9 @@ def test_new_pairs_are_scored_by_the_exact_model_and_again_by_its_saved_copy(spa
     for row in records(features.compute_pair_features(spark, new_dir)):
         a, b = (counts[side, row[side]] for side in ("qid1", "qid2"))
         row |= {"freq_qid1": a, "freq_qid2": b, "freq_diff": abs(a - b), "freq_sum": a + b}
-        p = brute_force.sigmoid(([row[name] for name in FEATURES] - x.mean(0)) / x.std(0) @ weights[:-1] + weights[-1])
+        p = brute_force.sigmoid(
+            ([row[name] for name in FEATURES] - x.mean(0)) / x.std(0) @ weights[:-1] + weights[-1]
+        )
         expected.append(latest[row["id"]] | {"probability": p, "prediction": int(p > 0.5)})
     assert len(expected) > 20
     assert_same_rows(scored, expected, tolerance=1e-5)
@@ -104,7 +132,9 @@ def test_new_pairs_are_scored_by_the_exact_model_and_again_by_its_saved_copy(spa
     assert entry["n"] == sum(row["is_duplicate"] is not None for row in expected) and entry["auc"] > 0.8
 
     model_dir = str(tmp_path / "first" / "pair_scorer")
-    assert_same_rows(batch_scoring.score_delivered_pairs(spark, sample_dir, str(tmp_path / "again"), model_dir), scored)
+    assert_same_rows(
+        batch_scoring.score_delivered_pairs(spark, sample_dir, str(tmp_path / "again"), model_dir), scored
+    )
     assert not (tmp_path / "again" / "pair_scorer").exists()
     with pytest.raises(FileNotFoundError, match="no saved model"):
         batch_scoring.score_delivered_pairs(spark, sample_dir, model_dir=str(tmp_path / "absent"))

@@ -177,12 +177,16 @@ def test_batches_leave_no_checkpoints_and_no_cached_rows(spark, odd_dir, tmp_pat
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
-def test_a_snapshot_rewrites_only_changed_buckets_and_drops_only_its_own_old_ones(spark, tmp_path, monkeypatch):
+def test_a_snapshot_rewrites_only_changed_buckets_and_drops_only_its_own_old_ones(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 1)
     monkeypatch.setattr(keyed_table, "N_BUCKETS", 4)
 
     def table(**options):
-        return keyed_table.KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"], ["version"], **options)
+        return keyed_table.KeyedTable(
+            spark, str(tmp_path), "id bigint, version int", ["id"], ["version"], **options
+        )
 
     def rows(condition, version):
         return spark.range(400).where(condition).selectExpr("id", f"{version} as version")
