@@ -19,7 +19,7 @@ from pairwright.llm.batches import binary_column, offsets_of, utf8_bytes
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_REMEMBERED_WORDS = 1_000_000
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
 # Lead bytes of the UTF-8 sequences among which Unicode has white space.
 _LEADS_OF_WIDE_SPACES = b"\xc2\xe1\xe2\xe3"
 
@@ -51,6 +51,8 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
+        # A task has one core, so a pool of threads would only get in the way of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -74,16 +76,14 @@ class Encoder:
         return np.insert(ids, offsets[1:], self._end_id).astype("<u4", copy=False), np.diff(offsets) + 1
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rows = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain(*rows), np.uint32), offsets_of([len(row) for row in rows])
+        strings = texts.fill_null("").to_pylist()
+        rows = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(rows), np.uint32), offsets_of([len(row) for row in rows])
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = utf8_bytes(texts)
-        is_border = np.zeros(len(data) + 1, bool)
-        is_border[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
-        # A text's last space does not open the first word of the next text.
-        is_border[text_offsets - 1] = False
-        is_border[1:-1] |= self._is_letter[data[:-1]] & self._ends_letters[data[1:]]
+        is_border = self._opening_spaces(data, text_offsets)
+        is_border[1:-1] |= _among(data[:-1], self._is_letter) & _among(data[1:], self._ends_letters)
         is_border[text_offsets] = True
         borders = np.flatnonzero(is_border)
 
@@ -93,6 +93,13 @@ class Encoder:
         id_offsets = word_ids.offsets.to_numpy()[np.searchsorted(borders, text_offsets)]
         return word_ids.values.to_numpy(), id_offsets
 
+    def _opening_spaces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Per position, whether a space stands there that opens a word of the same text."""
+        opens = np.zeros(len(data) + 1, bool)
+        opens[:-2] = (data[:-1] == ord(" ")) & _among(data[1:], self._starts_word)
+        opens[offsets - 1] = False
+        return opens
+
     def _places_of(self, words: pa.Array) -> np.ndarray:
         """Where distinct words stand among the known ones, after learning those that are new."""
         if len(self._known_words) > MAX_REMEMBERED_WORDS:
@@ -107,13 +114,14 @@ class Encoder:
         return places
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        calls = (strings[start : start + _WORDS_PER_CALL] for start in range(0, len(strings), _WORDS_PER_CALL))
-        encodings = (self._tokenizer.encode(call, None, True, add_special_tokens=False) for call in calls)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        """Words that open with a space are strung together, because every call has a fixed cost."""
+        data, word_offsets = utf8_bytes(words.cast(pa.string()))
+        starts_call = ~self._opening_spaces(data, word_offsets)[word_offsets]
+        starts_call[::_WORDS_PER_CALL] = True
+        ids, _ = self._encode_whole(binary_column(data, word_offsets[starts_call]).cast(pa.string()))
         # Byte-level pieces spell out their word, so lengths tell where one word's ids end.
-        word_offsets = offsets_of(pc.binary_length(words).to_numpy())
-        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._bytes_of_id[ids]), word_offsets), ids)
+        id_offsets = np.searchsorted(offsets_of(self._bytes_of_id[ids]), word_offsets)
+        return pa.LargeListArray.from_arrays(id_offsets, ids)
 
     def _forget(self) -> None:
         self._known_words = pa.array([], pa.binary())
@@ -124,6 +132,11 @@ def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def _among(data: np.ndarray, byte_set: np.ndarray) -> np.ndarray:
+    """``byte_set[data]``, without first widening every byte to an index."""
+    return np.frombuffer(data.tobytes().translate(byte_set.tobytes()), bool)
+
+
 def _has_fixed_borders(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     plain_specials = all(
