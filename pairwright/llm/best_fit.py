@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pairwright.functions.randomness import DEFAULT_SEED, random_bits
 from pairwright.llm.batches import binary_column, offsets_of, positions_in_runs, text_slices
 from pairwright.llm.tokens import Encoder, Vocabulary
+from pairwright.operators.partitioning import shuffle_width
 
 _SEQUENCES = (
     "shard int, row int, n_tokens int, input_ids binary, position_ids binary, "
@@ -27,6 +28,7 @@ _SEQUENCES = (
 )
 _POSITION_TYPE = "<u2"
 _TOKENS_PER_BATCH = 2**20
+_MAX_SHARDS_PER_TASK = 32
 
 
 class Matrices(NamedTuple):
@@ -126,8 +128,10 @@ def pack_sequences(
     total_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
     drawn = texts.withColumn("draw", random_bits(seed, "shard", "doc_id", "text"))
     encoded = drawn.mapInArrow(encode, "doc_id bigint, draw bigint, ids binary")
-    sharded = encoded.withColumn("shard", F.pmod("draw", math.ceil(total_bytes / shard_bytes)).cast("int"))
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "draw", "doc_id")
+    n_shards = math.ceil(total_bytes / shard_bytes)
+    sharded = encoded.withColumn("shard", F.pmod("draw", n_shards).cast("int"))
+    n_tasks = max(math.ceil(n_shards / _MAX_SHARDS_PER_TASK), min(n_shards, shuffle_width(docs.sparkSession)))
+    ordered = sharded.repartitionById(n_tasks, "shard").sortWithinPartitions("shard", "draw", "doc_id")
     return ordered.mapInArrow(packer.pack_partition, _SEQUENCES)
 
 
@@ -166,8 +170,8 @@ class _Packer:
             for packed in self._pack(doc_ids, documents):
                 first, n = rows_so_far.get(shard, 0), len(packed["n_tokens"])
                 rows_so_far[shard] = first + n
-                keys = {"shard": np.full(n, shard, np.int32), "row": np.arange(first, first + n, dtype=np.int32)}
-                yield pa.record_batch(keys | packed)
+                rows = np.arange(first, first + n, dtype=np.int32)
+                yield pa.record_batch({"shard": np.full_like(rows, shard), "row": rows, **packed})
 
     def _windows(self, batches):
         """Each shard's documents. One that copies of a single row have swollen comes in several parts."""
