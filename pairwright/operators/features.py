@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from pairwright.functions.alignment import common_lengths, subsequence_length
 from pairwright.functions.text import WHITE_SPACE, question_word_code
-from pairwright.operators.cleaning import preprocessed_tokens, with_both_texts
+from pairwright.operators.cleaning import by_side, preprocessed_tokens, with_both_texts
 from pairwright.operators.partitioning import use_all_cores
-from pairwright.operators.skew import find_hot_keys, salted_join
+from pairwright.operators.skew import BYTES_PER_NARROW_ROW, find_hot_keys, fits_broadcast, salted_join
 from pairwright.sources.schemas import PAIR_COLUMNS
 from pairwright.sources.storage import materialise
 
@@ -57,9 +57,8 @@ LEGACY_SWAPS = (("csc_min", "csc_max"), ("ctc_min", "ctc_max"), ("last_word_eq",
 
 def pair_features(pairs: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The pair columns, texts preprocessed, and all ``FEATURES`` for each pair with both texts."""
-    kept = with_both_texts(pairs)
-    per_row = with_text_features(use_all_cores(kept), stop_words)
-    return per_row.join(pair_frequencies(kept), "id").select(*PAIR_COLUMNS, *FEATURES)
+    counted = _with_own_frequencies(with_both_texts(pairs))
+    return with_text_features(counted, stop_words).select(*PAIR_COLUMNS, *FEATURES)
 
 
 def pair_frequencies(pairs: DataFrame) -> DataFrame:
@@ -94,10 +93,7 @@ def with_frequency_features(
     hot = find_hot_keys(rows, "qid1", "qid2")
     for key, table in zip(("qid1", "qid2"), counts, strict=True):
         rows = salted_join(rows, table, key, spread_by=row_key, how="left", hot=hot)
-    first, second = F.col("freq_qid1"), F.col("freq_qid2")
-    return rows.fillna(0, ["freq_qid1", "freq_qid2"]).withColumns(
-        {"freq_diff": F.abs(first - second), "freq_sum": first + second}
-    )
+    return _with_derived_frequencies(rows)
 
 
 def with_text_features(rows: DataFrame, stop_words: DataFrame, row_key: str = "id") -> DataFrame:
@@ -242,6 +238,31 @@ def jaccard(left: str, right: str) -> Column:
     return _ratio(_n_shared(left, right), F.size(F.array_union(left, right)))
 
 
+def _with_own_frequencies(pairs: DataFrame) -> DataFrame:
+    """Add ``FREQUENCY_FEATURES`` as counted among the pairs themselves.
+
+    Only questions that repeat need a look-up. As long as those fit a broadcast, no text moves;
+    otherwise the counts are joined on ids alone, and the raw pairs are shuffled once.
+    """
+    repeated = materialise(by_side(pairs).groupBy("side", "qid").count().where(F.col("count") > 1))
+    if not fits_broadcast(repeated.count() * BYTES_PER_NARROW_ROW):
+        return pairs.join(pair_frequencies(pairs), "id")
+    rows = use_all_cores(pairs)
+    for side in (1, 2):
+        key, name = f"qid{side}", f"freq_qid{side}"
+        counts = repeated.where(F.col("side") == side).select("qid", "count").toDF(key, name)
+        once = F.col(key).isNotNull().cast("long")
+        rows = rows.join(F.broadcast(counts), key, "left").withColumn(name, F.coalesce(name, once))
+    return _with_derived_frequencies(rows)
+
+
+def _with_derived_frequencies(rows: DataFrame) -> DataFrame:
+    first, second = F.col("freq_qid1"), F.col("freq_qid2")
+    return rows.fillna(0, ["freq_qid1", "freq_qid2"]).withColumns(
+        {"freq_diff": F.abs(first - second), "freq_sum": first + second}
+    )
+
+
 def _with_content_tokens(tokenised: DataFrame, stop_words: DataFrame, row_key: str) -> DataFrame:
     """Add ``content1`` and ``content2``: the tokens that are no stop words, in text order."""
 

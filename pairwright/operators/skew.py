@@ -17,8 +17,7 @@ ROWS_PER_SLICE = 10_000
 # joined the ordinary way, where adaptive execution can still split it.
 MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_BYTES = 128 * 2**20
-
-_BYTES_PER_NARROW_ROW = 64
+BYTES_PER_NARROW_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -86,6 +85,11 @@ def join_both_sides(
     return pairs
 
 
+def fits_broadcast(table_bytes: int) -> bool:
+    """Whether a table of at most this size may be sent to every executor."""
+    return table_bytes <= MAX_BROADCAST_BYTES
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -97,7 +101,7 @@ def lookup_join(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Broadcast ``table`` if ``table_bytes``, an upper bound of its size, allows; else salt."""
-    if table_bytes <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table_bytes):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, spread_by=spread_by, how=how, hot=hot)
 
@@ -113,7 +117,7 @@ def with_blocks(
     size = F.count("*") if counted is None else F.count_if(counted)
     sizes = rows.groupBy(key).agg(F.ceil(size / block_rows).cast("int").alias("n_blocks"))
     crowded = materialise(sizes.where(F.col("n_blocks") > 1))
-    table_bytes = crowded.count() * _BYTES_PER_NARROW_ROW
+    table_bytes = crowded.count() * BYTES_PER_NARROW_ROW
     joined = lookup_join(rows, crowded, key, table_bytes=table_bytes, spread_by=spread_by, how="left")
     return joined.fillna(1, ["n_blocks"]).withColumn("block", F.pmod(F.hash(spread_by), "n_blocks"))
 

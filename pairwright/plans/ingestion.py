@@ -39,7 +39,10 @@ def ingest_csv_folder(
 def import_pairs_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Convert well-formed CSV files of any size into the ``question_pairs`` table of other jobs."""
+    """Convert well-formed CSV files into the ``question_pairs`` table of other jobs.
+
+    Questions may hold line breaks, so one task streams each file: deliver a large table as many files.
+    """
     pairs = read_pairs_csv(spark, data_dir, encoding, line_end=None)
     return OutputFolder(spark, output_dir).save_table("question_pairs.parquet", pairs)
 

@@ -131,6 +131,11 @@ def test_features_that_are_not_selected_are_not_computed(spark, odd_dir):
     assert "EvalPython" not in plan
 
 
+def test_question_counts_reach_the_pairs_without_a_shuffle_of_their_texts(spark, odd_dir, no_broadcasts):
+    plan = plan_of(compute_pair_features(spark, odd_dir))
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
 def test_token_arrays_are_built_once_per_side(spark, odd_dir):
     plan = compute_pair_features(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toJSON()
     assert plan.count("ArrayFilter") == plan.count("RegExpExtractAll") == 2
