@@ -11,8 +11,10 @@ in one of two ways (Deng, Tao and Li, "Overlap Set Similarity Joins with Theoret
 The size that divides light from heavy is the one with the lowest estimated cost. It decides only
 how much work is done: every candidate is verified on the whole sets.
 
-An entry of an inverted list carries its set's ``size`` and its ``reach``: the largest partner with
-which enough overlap is still possible if this element is the c-th that they share.
+An entry of an inverted list carries two exact filters, so that few meetings become rows. Its
+``reach`` is the largest partner with which enough overlap is still possible if this element is the
+c-th that they share. Its set's ``parities`` bound how many elements two sets differ in (Sandes,
+Teodoro and Melo, "Bitmap filter", 2020).
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ CROWDED_LIST = 16
 ENTRIES_PER_BLOCK = 1_000
 # The share of the sets whose meetings are counted to estimate the costs.
 COST_SAMPLE = 1 / 32
+PARITY_WORDS = 16
 
 logger = logging.getLogger(__name__)
 
@@ -61,7 +64,13 @@ class Similarity:
     def largest_partner(self, overlap: Column, size: Column) -> Column:
         """The largest set that is similar to one of ``size`` if they have ``overlap`` in common."""
         numerator, denominator = self.threshold.as_integer_ratio()
-        return F.call_function("div", overlap.cast("long") * (numerator + denominator), F.lit(numerator)) - size
+        scaled = overlap.cast("long") * (numerator + denominator)
+        return F.call_function("div", scaled, F.lit(numerator)) - size
+
+    def allows(self, n_different: Column, total_size: Column) -> Column:
+        """Whether two sets are similar if ``n_different`` elements are in only one of them."""
+        numerator, denominator = self.threshold.as_integer_ratio()
+        return n_different.cast("long") * (denominator + numerator) <= total_size * (denominator - numerator)
 
 
 def similar_sets(
@@ -76,16 +85,17 @@ def similar_sets(
     entries, hot = _prefix_entries(sets, similarity)
     known = _verify(_pairs_with_typical_members(entries, hot), sets, similarity) if spanning else None
     contested = _contested_entries(_with_cluster(entries, known), hot)
+    lists = materialise(contested.join(_parities(sets), "set"))
     if boundary is None:
-        boundary = cheapest_boundary(contested, similarity.subset_size)
+        boundary = cheapest_boundary(lists, similarity)
     logger.info("sets of %d or more elements scan inverted lists", boundary)
 
-    light = _light_pairs(contested, similarity.subset_size, boundary)
-    found = _verify(light.union(_heavy_pairs(contested, similarity, boundary)), sets, similarity)
+    candidates = _light_pairs(lists, similarity, boundary).union(_heavy_pairs(lists, similarity, boundary))
+    found = _verify(candidates, sets, similarity)
     return found.union(known) if spanning else found
 
 
-def cheapest_boundary(entries: DataFrame, subset_size: int) -> int:
+def cheapest_boundary(entries: DataFrame, similarity: Similarity) -> int:
     """The power of two below which listing subsets makes the fewest rows in all.
 
     A prefix of p elements gives p entries or (p choose c) subsets, and two prefixes that share h
@@ -93,13 +103,15 @@ def cheapest_boundary(entries: DataFrame, subset_size: int) -> int:
     """
 
     def extra_rows(counted: DataFrame, weight: float) -> DataFrame:
-        subsets = math.prod((F.col("count") - i) / (i + 1) for i in range(subset_size))
-        return counted.select(F.floor(F.log2("size")).alias("tier"), (weight * (subsets - F.col("count"))).alias("extra"))
+        n, tier = F.col("count"), F.floor(F.log2("size")).alias("tier")
+        n_subsets = math.prod((n - i) / (i + 1) for i in range(similarity.subset_size))
+        return counted.select(tier, (weight * (n_subsets - n)).alias("extra"))
 
     sampled = entries.where(uniform(DEFAULT_SEED, "cost", "set") < COST_SAMPLE)
-    meetings = _meet(sampled, entries).groupBy("set1", "set2").agg(F.max("size").alias("size"), F.count("*").alias("count"))
-    costs = extra_rows(entries.groupBy("set", "size").count(), 1.0).union(extra_rows(meetings, 1 / COST_SAMPLE))
-    tiers = sorted(costs.groupBy("tier").agg(F.sum("extra")).collect())
+    meetings = _meet(sampled, entries, similarity).groupBy("set1", "set2", "size").count()
+    prefixes = entries.groupBy("set", "size").count()
+    costs = extra_rows(prefixes, 1.0).union(extra_rows(meetings, 1 / COST_SAMPLE))
+    tiers = sorted(costs.groupBy("tier").sum("extra").collect())
     totals = accumulate(extra for _, extra in tiers)
     return min([(0.0, 1), *((total, 2 ** (tier + 1)) for (tier, _), total in zip(tiers, totals))])[1]
 
@@ -109,14 +121,13 @@ def _prefix_entries(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     elements = sets.select("set", "size", F.explode("shingles").alias("signature"))
     shared = stage(elements.groupBy("signature").count().where(F.col("count") > 1))
     hot = hot_keys_among(shared)
+    counted = salted_join(elements, shared, "signature", spread_by="set", hot=hot)
     # Elements that no other set has come first in the order, so counting from the end can omit them.
     from_end = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("count"), "signature"))
-    ranked = salted_join(elements, shared, "signature", spread_by="set", hot=hot).withColumn(
-        "overlap", from_end.cast("long") + similarity.subset_size - 1
-    )
-    overlap, size = F.col("overlap"), F.col("size")
-    prefixes = ranked.where(similarity.could_link(overlap, size))
-    return stage(prefixes.select("signature", "set", "size", similarity.largest_partner(overlap, size).alias("reach"))), hot
+    ranked = counted.withColumn("overlap", from_end.cast("long") + similarity.subset_size - 1)
+    prefixes = ranked.where(similarity.could_link(F.col("overlap"), F.col("size")))
+    reach = similarity.largest_partner(F.col("overlap"), F.col("size"))
+    return stage(prefixes.select("signature", "set", "size", reach.alias("reach"))), hot
 
 
 def _pairs_with_typical_members(entries: DataFrame, hot: HotKeys) -> DataFrame:
@@ -133,9 +144,8 @@ def _pairs_with_typical_members(entries: DataFrame, hot: HotKeys) -> DataFrame:
         & (F.col("size") <= F.col("typical.reach"))
     )
     offer = F.struct("length", "typical.set")
-    chosen = offers.groupBy("set").agg(F.array_distinct(F.array(F.min(offer)["set"], F.max(offer)["set"])).alias("both"))
-    pairs = chosen.select("set", F.explode("both").alias("other"))
-    return pairs.select(F.least("set", "other").alias("set1"), F.greatest("set", "other").alias("set2")).distinct()
+    chosen = offers.groupBy("set").agg(F.array(F.min(offer)["set"], F.max(offer)["set"]).alias("both"))
+    return chosen.withColumn("other_set", F.explode("both")).select(*_ends()).distinct()
 
 
 def _with_cluster(entries: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -160,55 +170,70 @@ def _contested_entries(entries: DataFrame, hot: HotKeys) -> DataFrame:
     joined = salted_join(entries, lists.where(F.col("n_clusters") > 1), "signature", spread_by="set", hot=hot)
     possible = joined.where((F.col("reach") >= F.col("min_size")) & (F.col("size") <= F.col("max_reach")))
     outsider = (F.col("cluster") != F.col("largest")).alias("outsider")
-    return materialise(possible.select("signature", "set", "size", "reach", "cluster", "n_blocks", outsider))
+    return possible.select("signature", "set", "size", "reach", "cluster", "n_blocks", outsider)
+
+
+def _parities(sets: DataFrame) -> DataFrame:
+    """Every element flips one bit, so two sets differ in at least as many elements as bits."""
+    bits = sets.select("set", F.explode("shingles").alias("element")).withColumn("bit", F.hash("element"))
+    word = F.pmod(F.shiftright("bit", 6), PARITY_WORDS)
+    flip = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bit", 64))
+    words = (F.bit_xor(F.when(word == n, flip).otherwise(0)) for n in range(PARITY_WORDS))
+    return bits.groupBy("set").agg(F.array(*words).alias("parities"))
 
 
-def _light_pairs(entries: DataFrame, subset_size: int, boundary: int) -> DataFrame:
+def _light_pairs(entries: DataFrame, similarity: Similarity, boundary: int) -> DataFrame:
     """A subset stands in the list of its rarest element, and has the reach of its most frequent one."""
     element = F.struct("reach", "signature", "n_blocks", "outsider")
-    light = entries.where(F.col("size") < boundary).groupBy("set", "size", "cluster")
+    light = entries.where(F.col("size") < boundary).groupBy("set", "size", "cluster", "parities")
     prefixes = light.agg(F.sort_array(F.collect_list(element), asc=False).alias("prefix"))
     subsets = prefixes.select("*", F.posexplode("prefix").alias("at", "first")).select("*", "first.*")
-    for _ in range(subset_size - 1):
-        later = F.when(F.col("at") + 1 < F.size("prefix"), F.sequence(F.col("at") + 1, F.size("prefix") - 1))
-        added = F.col("prefix")[F.col("at")]
-        subsets = subsets.withColumn("at", F.explode(later)).withColumns(
+    at, last = F.col("at"), F.size("prefix") - 1
+    for _ in range(similarity.subset_size - 1):
+        added = F.col("prefix")[at]
+        subsets = subsets.withColumn("at", F.explode(F.when(at < last, F.sequence(at + 1, last))))
+        subsets = subsets.withColumns(
             {"signature": F.xxhash64("signature", added["signature"]), "reach": added["reach"]}
         )
     subsets = subsets.select(entries.columns)
-    return _meet(subsets, subsets).select("set1", "set2").distinct()
+    return _meet(subsets, subsets, similarity).select("set1", "set2").distinct()
 
 
 def _heavy_pairs(entries: DataFrame, similarity: Similarity, boundary: int) -> DataFrame:
     lists = entries.where(F.col("size") >= math.ceil(boundary * similarity.threshold))
-    counts = _meet(lists, lists).where(F.col("size") >= boundary).groupBy("set1", "set2").count()
+    counts = _meet(lists, lists, similarity).where(F.col("size") >= boundary).groupBy("set1", "set2").count()
     return counts.where(F.col("count") >= similarity.subset_size).select("set1", "set2")
 
 
-def _meet(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    """``set1``, ``set2`` and the larger ``size``, once per signature on which both are within reach.
+def _meet(probes: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """``set1``, ``set2`` and the larger ``size``, once per signature on which they pass the filters.
 
     Only outsiders probe, so a list's largest cluster never meets itself. A long list is cut into
     blocks that different tasks scan. The smaller set of a pair must reach at least its own size, so
     entries that do not are kept apart from each other by a ``lane``.
     """
     is_strong = F.col("reach") >= F.col("size")
-    left = probes.where("outsider").withColumn("lane", is_strong).withColumn("block", every_block(F.col("n_blocks")))
-    lanes = F.explode(F.when(is_strong, F.lit([True, False])).otherwise(F.lit([True])))
-    right = entries.withColumn("lane", lanes).withColumn("block", F.pmod(F.hash("set"), "n_blocks"))
-    key = ["signature", "lane", "block"]
-    renamed = (F.col(name).alias(f"other_{name}") for name in ("set", "size", "reach", "cluster", "outsider"))
-    met = left.join(right.select(*key, *renamed), key).where(
+    left = probes.where("outsider").withColumn("block", every_block(F.col("n_blocks")))
+    right = entries.select(
+        "signature",
+        F.pmod(F.hash("set"), "n_blocks").alias("block"),
+        F.explode(F.when(is_strong, F.lit([True, False])).otherwise(F.lit([True]))).alias("lane"),
+        *(F.col(name).alias(f"other_{name}") for name in entries.columns),
+    )
+    own, other = F.col("parities"), F.col("other_parities")
+    n_different = sum(F.bit_count(own[n].bitwiseXOR(other[n])) for n in range(PARITY_WORDS))
+    met = left.withColumn("lane", is_strong).join(right, ["signature", "block", "lane"]).where(
         (F.col("other_size") <= F.col("reach"))
         & (F.col("size") <= F.col("other_reach"))
         & (F.col("cluster") != F.col("other_cluster"))
         & (~F.col("other_outsider") | (F.col("set") < F.col("other_set")))
+        & similarity.allows(n_different, F.col("size") + F.col("other_size"))
     )
-    return met.select(
-        F.least("set", "other_set").alias("set1"),
-        F.greatest("set", "other_set").alias("set2"),
-        F.greatest("size", "other_size").alias("size"),
-    )
+    return met.select(*_ends(), F.greatest("size", "other_size").alias("size"))
+
+
+def _ends() -> tuple[Column, Column]:
+    return F.least("set", "other_set").alias("set1"), F.greatest("set", "other_set").alias("set2")
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -52,7 +52,11 @@ class _Corpus(NamedTuple):
 
 
 def jaccard_join(
-    docs: DataFrame, n_words: int = 5, threshold: float = 0.8, subset_size: int = 2, boundary: int | None = None
+    docs: DataFrame,
+    n_words: int = 5,
+    threshold: float = 0.8,
+    subset_size: int = 2,
+    boundary: int | None = None,
 ) -> Links:
     """All links between different sets of ``n_words``-word shingles, and which rows have which set.
 
@@ -67,17 +71,21 @@ def jaccard_join(
     ordered = F.sort_array(F.array("end1", "end2"))
     members = _with_first(corpus.rows, corpus.sets.where(F.col("n_rows") > 1))
     return Links(
-        members.select("doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("representative")),
+        members.select("doc_id", "size", "first.doc_id").toDF("doc_id", "n_shingles", "representative"),
         ends.select(ordered[0].alias("doc_id1"), ordered[1].alias("doc_id2"), "jaccard"),
     )
 
 
 def jaccard_groups(
-    docs: DataFrame, n_words: int = 5, threshold: float = 0.8, subset_size: int = 2, boundary: int | None = None
+    docs: DataFrame,
+    n_words: int = 5,
+    threshold: float = 0.8,
+    subset_size: int = 2,
+    boundary: int | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     members = _members(_link(docs, n_words, threshold, subset_size, boundary, spanning=True))
-    return members.select("doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"))
+    return members.select("doc_id", "size", "first.doc_id").toDF("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -107,8 +115,8 @@ def _link(
     described = to_shingles(texts, n_words, share=1 - threshold + _SHARE_MARGIN)
     # These numbers depend on the order of the rows, so they count only once they are written.
     rows = stage(described.withColumn("row", F.monotonically_increasing_id()))
-    by_set = rows.where(F.col("size") > 0).groupBy("fingerprint", "size")
-    sets = materialise(by_set.agg(F.min("row").alias("set"), F.min(_itself()).alias("first"), F.count("*").alias("n_rows")))
+    facts = F.min("row").alias("set"), F.min(_itself()).alias("first"), F.count("*").alias("n_rows")
+    sets = materialise(rows.where(F.col("size") > 0).groupBy("fingerprint", "size").agg(*facts))
 
     contenders = stage(_contenders(rows, sets, similarity).select("set", "first.row_key"))
     their_texts = _look_up(texts, contenders, "row_key", contenders.count()).select("set", "text")
@@ -120,8 +128,9 @@ def _contenders(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     """The sets that their inspected shingles do not prove to be unlike all others."""
     copied = sets.where(F.col("n_rows") > 1).select("fingerprint", "set")
     marked = _look_up(rows, copied, "fingerprint", copied.count(), "left")
-    once = marked.where(F.coalesce("set", "row") == F.col("row")).select("row", F.explode("shingles").alias("shingle"))
-    holders = once.groupBy("shingle").agg(F.min("row").alias("set"), F.count("*").alias("n"))
+    once = marked.where(F.coalesce("set", "row") == F.col("row"))
+    inspected = once.select("row", F.explode("shingles").alias("shingle"))
+    holders = inspected.groupBy("shingle").agg(F.min("row").alias("set"), F.count("*").alias("n"))
     own = holders.where(F.col("n") == 1).groupBy("set").agg(F.count("*").alias("n_own"))
     overlap = F.col("size") - F.coalesce("n_own", F.lit(0))
     return sets.join(own, "set", "left").where(similarity.could_link(overlap, F.col("size")))
@@ -132,17 +141,21 @@ def _members(corpus: _Corpus) -> DataFrame:
     joined = corpus.sets.join(roots, "set", "left").where(F.col("root").isNotNull() | (F.col("n_rows") > 1))
     grouped = materialise(joined.select("fingerprint", "first", F.coalesce("root", "set").alias("root")))
     firsts = grouped.groupBy("root").agg(F.min("first").alias("first"))
-    return _with_first(corpus.rows, materialise(salted_join(grouped.drop("first"), firsts, "root", spread_by="fingerprint")))
+    labelled = salted_join(grouped.drop("first"), firsts, "root", spread_by="fingerprint")
+    return _with_first(corpus.rows, labelled)
 
 
 def _with_first(rows: DataFrame, grouped_sets: DataFrame) -> DataFrame:
     """Add the ``first`` document of each row's group, which is the row itself unless it ``is_grouped``."""
-    joined = _look_up(rows, grouped_sets.select("fingerprint", "first"), "fingerprint", grouped_sets.count(), "left")
-    return joined.withColumns({"is_grouped": F.col("first").isNotNull(), "first": F.coalesce("first", _itself())})
+    firsts, first = grouped_sets.select("fingerprint", "first"), F.col("first")
+    joined = salted_join(rows, firsts, "fingerprint", spread_by="row", how="left")
+    return joined.withColumns({"is_grouped": first.isNotNull(), "first": F.coalesce(first, _itself())})
 
 
 def _look_up(rows: DataFrame, table: DataFrame, key: str, n_keys: int, how: str = "inner") -> DataFrame:
-    return lookup_join(rows, table, key, table_bytes=n_keys * _BYTES_PER_KEY_ROW, spread_by="row_key", how=how)
+    """Bulky rows stay where they are as long as the table of keys is small enough to broadcast."""
+    table_bytes = n_keys * _BYTES_PER_KEY_ROW
+    return lookup_join(rows, table, key, table_bytes=table_bytes, spread_by="row_key", how=how)
 
 
 def _itself() -> Column:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pairwright.llm import heavy_light, jobs, sql
 from pairwright.llm.heavy_light import Similarity, cheapest_boundary, similar_sets
@@ -26,7 +27,10 @@ def shingles(text, n):
 def all_links(texts, n, threshold):
     """The similarity of every two different sets that link, under the first ids that have them."""
     first = {shingles(text, n): key for key, text in reversed(list(enumerate(texts)))}
-    similarities = {tuple(sorted((first[a], first[b]))): Fraction(len(a & b), len(a | b)) for a, b in combinations(first, 2)}
+    similarities = {
+        tuple(sorted((first[a], first[b]))): Fraction(len(a & b), len(a | b))
+        for a, b in combinations(first, 2)
+    }
     return {pair: float(value) for pair, value in similarities.items() if value >= Fraction(str(threshold))}
 
 
@@ -36,7 +40,10 @@ def components(texts, n, threshold):
     for pair in all_links(texts, n, threshold):
         low, high = sorted(labels[key] for key in pair)
         labels = [low if label == high else label for label in labels]
-    return [{"doc_id": key, "n_shingles": len(sets[key]), "component_id": label} for key, label in enumerate(labels)]
+    return [
+        {"doc_id": key, "n_shingles": len(sets[key]), "component_id": label}
+        for key, label in enumerate(labels)
+    ]
 
 
 def families(seed):
@@ -56,13 +63,18 @@ def families(seed):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x1c ", max_size=20), min_size=1, max_size=4), st.integers(1, 4))
+@given(
+    st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x1c ", max_size=20), min_size=1, max_size=4),
+    st.integers(1, 4),
+)
 def test_hashed_sets_overlap_like_the_plain_ones(texts, n):
     hashes, offsets = shingle_sets(pa.array(texts, pa.string()), n)
     hashed = [hashes[offsets[i] : offsets[i + 1]].tolist() for i in range(len(texts))]
     plain = [shingles(text, n) for text in texts]
     assert list(map(len, hashed)) == list(map(len, plain))
-    assert [len({*a} & {*b}) for a, b in combinations(hashed, 2)] == [len(a & b) for a, b in combinations(plain, 2)]
+    assert [len({*a} & {*b}) for a, b in combinations(hashed, 2)] == [
+        len(a & b) for a, b in combinations(plain, 2)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -75,7 +87,9 @@ def test_every_link_is_found_wherever_the_boundary_lies(spark, n_words, threshol
     expected = all_links(texts, n_words, threshold)
 
     assert len(expected) > 100
-    assert sorted(map(tuple, links.pairs.collect())) == sorted((*pair, value) for pair, value in expected.items())
+    assert sorted(map(tuple, links.pairs.collect())) == sorted(
+        (*pair, value) for pair, value in expected.items()
+    )
     copies = [row | {"representative": row["component_id"]} for row in components(texts, n_words, 1)]
     assert_same_rows(links.members, copies)
 
@@ -87,7 +101,9 @@ def test_groups_are_exact_when_lists_are_cut_salted_and_shortcut(spark, monkeypa
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 30)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     texts = families(seed=7) + [prose(30, 0)] * 100
-    assert_same_rows(jaccard_groups(documents(spark, texts), 3, 0.9, boundary=boundary), components(texts, 3, 0.9))
+    assert_same_rows(
+        jaccard_groups(documents(spark, texts), 3, 0.9, boundary=boundary), components(texts, 3, 0.9)
+    )
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
@@ -103,26 +119,48 @@ def test_a_crowd_of_near_copies_is_connected_by_linearly_many_links(spark):
     assert len(links) == 1999 and {end for link in links for end in link[:2]} == set(range(2000))
 
 
+def test_a_crowd_of_near_misses_gives_few_candidates(spark, monkeypatch):
+    chance, n_candidates, verify = random.Random(0), [], heavy_light._verify
+    monkeypatch.setattr(
+        heavy_light, "_verify", lambda *given: n_candidates.append(given[0].count()) or verify(*given)
+    )
+    sets = [
+        (n, 200, chance.sample(range(200), 191) + [1000 + 9 * n + i for i in range(9)]) for n in range(1000)
+    ]
+    table = spark.createDataFrame(sets, "set bigint, size bigint, shingles array<bigint>")
+
+    assert similar_sets(table, Similarity(Fraction(9, 10)), spanning=True).isEmpty()
+    assert sum(n_candidates) <= 2 * len(sets)
+
+
 def test_the_boundary_follows_the_costs(spark, monkeypatch):
     monkeypatch.setattr(heavy_light, "COST_SAMPLE", 1.0)
-    schema = "signature bigint, set bigint, size bigint, reach bigint, cluster bigint, n_blocks int, outsider boolean"
+    schema = "signature long, set long, size long, reach long, cluster long, n_blocks int, outsider boolean"
     # Small sets that share only single elements in long lists, and large twins that share all of theirs.
     small = [(signature, n, 20, 22, n, 1, True) for n in range(100) for signature in (n % 10, 10 + n // 10)]
     large = [(signature, n, 300, 330, n, 1, True) for n in (100, 101) for signature in range(50, 80)]
 
-    assert cheapest_boundary(spark.createDataFrame(small + large, schema), 2) == 32
-    assert cheapest_boundary(spark.createDataFrame(large, schema), 2) == 1
+    for rows, boundary in ((small + large, 32), (large, 1)):
+        entries = spark.createDataFrame(rows, schema).withColumn(
+            "parities", F.lit([0] * heavy_light.PARITY_WORDS)
+        )
+        assert cheapest_boundary(entries, Similarity(Fraction(9, 10))) == boundary
 
 
 def test_odd_rows_are_alone_unless_they_repeat(odd_docs):
-    expected = [{"doc_id": key, "n_shingles": len(shingles(text, 5)), "component_id": key} for key, text, *_ in ODD_DOCUMENTS]
+    expected = [
+        {"doc_id": key, "n_shingles": len(shingles(text, 5)), "component_id": key}
+        for key, text, *_ in ODD_DOCUMENTS
+    ]
     assert_same_rows(jaccard_groups(odd_docs), expected)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, odd_docs):
     long_text, without_id = ODD_DOCUMENTS[-1][1], ODD_DOCUMENTS[-3]
     copies = [(50, long_text + " and more", None, None, None), (51, without_id[1].upper(), None, None, None)]
-    kept = records(drop_near_duplicates(odd_docs.unionByName(documents(spark, copies), allowMissingColumns=True)))
+    kept = records(
+        drop_near_duplicates(odd_docs.unionByName(documents(spark, copies), allowMissingColumns=True))
+    )
 
     expected = {*ODD_DOCUMENTS, copies[1]} - {without_id}
     assert len(kept) == len(expected) and {tuple(row.values())[:5] for row in kept} == expected
