@@ -27,7 +27,7 @@ PRIOR_SHARES = {
     LINK_WORD: {"core": 0.3, "rim": 0.03},
     "a": {"core": 0.5, "rim": 0.3},
     "text_tag": {"core": 0.9, "rim": 0.5},
-    "layout_tag": {"core": 0.7, "rim": 0.03},
+    "layout_tag": {"core": 0.85, "rim": 0.03},
 }
 # The prior counts as this many tokens, and no share is taken to be closer to 0 or 1 than the margin.
 PRIOR_TOKENS = 20

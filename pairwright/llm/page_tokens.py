@@ -19,9 +19,7 @@ INLINE_TAGS = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 # Blocks that structure running text, as opposed to those that lay out a page.
-PROSE_TAGS = frozenset(
-    "p br h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption section".split()
-)
+PROSE_TAGS = frozenset("p br h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset(
