@@ -1,20 +1,17 @@
 """Identify languages by prediction by partial matching (Cleary and Witten 1984; Moffat 1990).
 
-Each language has a tree of byte contexts with counts of the bytes that follow them. A byte is
-coded in its longest known context; if it never followed that one, an escape is coded and the next
-shorter context tries, leaving out the bytes that the longer one would have coded. An escape has
-the weight of the context's number of distinct bytes (method C). The counts are frozen while a
-text is scored, and the language that needs the fewest bits for it wins.
+Each language has a tree of byte contexts with counts of the bytes that follow them (see
+``context_trees``). The counts are frozen while a text is scored, and the language that needs the
+fewest bits for it wins.
 
-Texts are lower-cased, and each run of ASCII characters other than letters becomes one space, so
-that markup, numbers and shouting do not count as evidence of a language.
-
-A gram is a context and the byte after it as one integer: a leading 1 and then the bytes, oldest
-first. Shifting out the last byte gives its context, and the empty context is 1.
+The trees grow with the corpus, so only their frequent contexts travel with the tasks. A code length
+is a sum of what each longer context changes against the next shorter one. The rare contexts can
+therefore stay in a table, and a join adds their part. No context is ever left out.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,69 +19,37 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairwright.llm.batches import SLICE_BYTES, slice_bounds, text_slices, utf8_bytes
-from pairwright.sources.storage import materialise
+from pairwright.llm.batches import slice_bounds, text_slices
+from pairwright.llm.context_trees import MAX_ORDER, ROOT, ContextTree, grams_outside, longest_grams
+from pairwright.llm.expressions import let, set_aside
+from pairwright.operators.skew import fits_broadcast, salted_join
+from pairwright.sources.storage import materialise, stage
 
 UNDETERMINED = "und"
-MAX_ORDER = 6
 
-# Stands before the first byte of a text; UTF-8 never uses it.
-_START = 0xFF
-_ROOT = 1
 _GRAMS_PER_FLUSH = 2_000_000
-_FOLDED = np.uint8([byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte in range(256)])
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """One language's sorted grams and contexts, with the bits for coding a gram or escaping a context."""
-
-    grams: np.ndarray
-    gram_bits: np.ndarray
-    contexts: np.ndarray
-    escape_bits: np.ndarray
-
-    @classmethod
-    def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "ContextTree":
-        """Freeze counts in which every gram's shorter suffixes occur as well."""
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order]
-        contexts, context_of = np.unique(grams >> 8, return_inverse=True)
-        distinct = np.bincount(context_of)
-        weight = np.bincount(context_of, counts) + distinct
-        # An escape rules out this context's bytes in the shorter one. That scales all chances there
-        # by one factor, which can be charged to the escape ahead of time.
-        ruled_out = np.bincount(context_of, counts[np.searchsorted(grams, _without_oldest(grams))])
-        shorter = weight[np.searchsorted(contexts, _without_oldest(contexts))]
-        factor = shorter / np.maximum(shorter - ruled_out, 1)
-        escapes = distinct / weight * np.where(contexts == _ROOT, 1 / (256 - distinct), factor)
-        return cls(grams, -np.log2(counts / weight[context_of]), contexts, -np.log2(escapes))
-
-    def code_lengths(self, grams: np.ndarray, order: int) -> np.ndarray:
-        """The exact bits for the last byte of each gram, given the ``order`` bytes before it."""
-        bits, pending = np.zeros(len(grams)), np.arange(len(grams))
-        for n_bytes in range(order + 1, 0, -1):
-            suffixes = grams[pending] & (256**n_bytes - 1) | 256**n_bytes
-            is_coded, coded = _look_up(self.grams, self.gram_bits, suffixes)
-            bits[pending] += coded
-            pending = pending[~is_coded]
-            bits[pending] += _look_up(self.contexts, self.escape_bits, suffixes[~is_coded] >> 8)[1]
-        return bits
+_ROWS_PER_BATCH = 100_000
+_BYTES_PER_KEY = 128
+_ROOT_TIER = 64
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sorted ``languages``, their trees, and the bits to name each by its share of the documents."""
+    """Sorted ``languages``, their trees, and the bits to name each by its share of the documents.
+
+    ``rare_steps`` is the table of the contexts that the trees have no room for, if there are any.
+    """
 
     order: int
     languages: tuple[str, ...]
     trees: tuple[ContextTree, ...]
     name_bits: np.ndarray
+    rare_steps: DataFrame | None = None
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits for each text (row) in each language (column). Each distinct gram is coded once."""
+        """The bits for each text (row) in each tree (column). Each distinct gram is coded once."""
         bits = np.zeros((len(texts), len(self.trees)))
-        for owners, grams in _grams(texts, self.order):
+        for owners, grams in longest_grams(texts, self.order):
             encoded = pa.array(grams).dictionary_encode()
             distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
             ranks = np.argsort(distinct)
@@ -95,13 +60,12 @@ class LanguageModel:
         return bits
 
 
-def fit_languages(labelled: DataFrame, order: int = 4, max_grams: int = 4_000_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, order: int = 4, broadcast_grams: int = 4_000_000) -> LanguageModel:
     """Count contexts of up to ``order`` bytes over the whole ``text`` of all rows, by ``lang``.
 
     Rows whose language is null or whose text is null or has no letter are ignored, and repeated
-    rows count each time. The model goes to every executor, so it holds at most ``max_grams`` grams,
-    an equal part for each language: beyond that, a tree loses its rarest contexts, and their bytes
-    are coded in shorter ones. Without rows the model knows no language.
+    rows count each time. At most ``broadcast_grams`` grams go to every executor and the others are
+    joined, which changes the plan and not the result. Without rows the model knows no language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}, not {order}")
@@ -111,18 +75,21 @@ def fit_languages(labelled: DataFrame, order: int = 4, max_grams: int = 4_000_00
 
     rows = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
     longest = rows.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram")
-    counts = materialise(_with_suffixes(longest.agg(F.sum("n").alias("n")), order))
-    is_tally = F.col("gram") == _ROOT
-    documents = dict(counts.where(is_tally).select("lang", "n").take(max_grams // 256 + 1))
-    if 256 * len(documents) > max_grams:
-        raise ValueError(f"max_grams must allow 256 grams for each language, which {max_grams} does not")
-
-    languages = tuple(sorted(documents))
-    kept = _prune(counts.where(~is_tally), max_grams // max(len(languages), 1)).toArrow()
-    parts = (kept.filter(pc.equal(kept["lang"], language)) for language in languages)
+    tallied = materialise(_with_tier(_with_suffixes(longest.agg(F.sum("n").alias("n")), order)))
+    is_tally = F.col("gram") == ROOT
+    documents = dict(tallied.where(is_tally).select("lang", "n").take(broadcast_grams // 256 + 1))
+    if 256 * len(documents) > broadcast_grams:
+        raise ValueError(f"broadcast_grams must be at least 256 for each language, not {broadcast_grams}")
+
+    languages, counts = tuple(sorted(documents)), tallied.where(~is_tally)
+    rare_tiers = _tiers_beyond(counts, broadcast_grams)
+    is_rare = F.col("tier").isin(rare_tiers)
+    frequent = counts.where(~is_rare).select("lang", "gram", "n").toArrow()
+    parts = (frequent.filter(pc.equal(frequent["lang"], language)) for language in languages)
     trees = tuple(ContextTree.from_counts(part["gram"].to_numpy(), part["n"].to_numpy()) for part in parts)
     shares = np.array([documents[language] / sum(documents.values()) for language in languages])
-    return LanguageModel(order, languages, trees, -np.log2(shares))
+    rare_steps = stage(_steps(counts, is_rare)) if rare_tiers else None
+    return LanguageModel(order, languages, trees, -np.log2(shares), rare_steps)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -133,44 +100,62 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Every row and column stays, except that columns of the two new names are replaced, and an empty
     table stays empty.
     """
+    carried, restored = set_aside(docs.drop("lang_pred", "score").columns)
+    coded = with_code_lengths(docs.select(*carried, "text"), model)
+    bits = F.col("bits")
+
+    def total_odds(fewest: Column) -> Column:
+        return F.aggregate(bits, F.lit(0.0), lambda total, each: total + F.pow(2.0, fewest - each))
+
+    name = F.element_at(_names(model), F.array_position(bits, F.array_min(bits)).cast("int"))
+    score = 1 / let(F.array_min(bits), total_odds)
+    return coded.select(
+        *restored,
+        F.coalesce(name, F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.coalesce(score, F.lit(0.0)).alias("score"),
+    )
+
 
-    @F.arrow_udf("lang_pred string, score double")
-    def identify(texts: pa.Array) -> pa.Array:
-        best, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-        for start, end in slice_bounds(texts) if model.languages else ():
-            rows = start + np.flatnonzero(_has_letter(texts[start:end]))
-            bits = model.code_lengths(texts.take(rows)) + model.name_bits
-            best[rows] = bits.argmin(axis=1)
-            scores[rows] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-        names = pa.array([*model.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
+def with_code_lengths(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add or replace ``bits``: per language of the model, the bits to name it and code the whole ``text``.
 
-    verdict = identify("text")
-    return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
+    It is null for a text that is null or has no letter, and for all if the model knows no language.
+    """
+    local = replace(model, rare_steps=None)
+
+    @F.arrow_udf("array<double>")
+    def code_lengths(texts: pa.Array) -> pa.Array:
+        is_coded = _has_letter(texts) & bool(local.languages)
+        bits = np.tile(local.name_bits, (len(texts), 1))
+        for start, end in slice_bounds(texts):
+            rows = start + np.flatnonzero(is_coded[start:end])
+            bits[rows] += local.code_lengths(texts.take(rows))
+        offsets = np.arange(len(texts) + 1) * len(local.languages)
+        return pa.ListArray.from_arrays(offsets, bits.ravel(), mask=pa.array(~is_coded))
+
+    carried, restored = set_aside(docs.drop("bits").columns)
+    bits = code_lengths("text").alias("bits")
+    if model.rare_steps is None:
+        return docs.select(*carried, bits).select(*restored, "bits")
+
+    # These numbers depend on the order of the rows, so they count only once they are written.
+    coded = stage(docs.select(*carried, bits, _text_key()).withColumn("row", F.monotonically_increasing_id()))
+    rare_bits = _rare_bits(_distinct_texts(docs, coded), model)
+    joined = salted_join(coded, rare_bits, "text_key", spread_by="row", how="left")
+    added = F.transform(_names(model), lambda name: F.coalesce(F.col("rare_bits")[name], F.lit(0.0)))
+    return joined.select(*restored, F.zip_with("bits", added, lambda own, rare: own + rare).alias("bits"))
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
 
 
-def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and the longest gram of every byte, in parts of a bounded size however long a text is."""
-    data, offsets = utf8_bytes(pc.utf8_lower(texts))
-    padding = max(order, 1)
-    stream = np.insert(_FOLDED[data], np.repeat(offsets[:-1], padding), _START)
-    is_space = stream == ord(" ")
-    stream = stream[~(is_space & np.roll(is_space, 1))]
-    text_offsets = np.append(np.flatnonzero(stream == _START)[::padding], len(stream))
+def _names(model: LanguageModel) -> Column:
+    return F.lit(list(model.languages)).cast("array<string>")
+
 
-    for start in range(padding, len(stream), SLICE_BYTES):
-        end = min(start + SLICE_BYTES, len(stream))
-        grams = np.ones(end - start, np.int64)
-        for back in range(order, -1, -1):
-            grams <<= 8
-            grams |= stream[start - back : end - back]
-        owners = np.repeat(np.arange(len(texts)), np.diff(text_offsets.clip(start, end)))
-        is_byte = stream[start:end] != _START
-        yield owners[is_byte], grams[is_byte]
+def _text_key() -> Column:
+    return F.md5(F.coalesce("text", F.lit(""))).alias("text_key")
 
 
 def _count_partition(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -180,54 +165,98 @@ def _count_partition(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[
         usable = batch.filter(_has_letter(batch["text"]))
         for language in pc.unique(usable["lang"]):
             texts = usable["text"].filter(pc.equal(usable["lang"], language))
-            counted = [np.unique(grams, return_counts=True) for _, grams in _grams(texts, order)]
-            for grams, counts in [*counted, ([_ROOT], [len(texts)])]:
+            counted = [np.unique(grams, return_counts=True) for _, grams in longest_grams(texts, order)]
+            for grams, counts in [*counted, ([ROOT], [len(texts)])]:
                 parts.append(pa.table({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts}))
         if sum(map(len, parts)) > _GRAMS_PER_FLUSH:
-            yield from _added_up(parts)
+            yield from _added_up(parts, "lang", "gram")
             parts = []
     if parts:
-        yield from _added_up(parts)
+        yield from _added_up(parts, "lang", "gram")
+
 
+def _added_up(parts: list[pa.Table], *key: str) -> list[pa.RecordBatch]:
+    summed = pa.concat_tables(parts).group_by(list(key), use_threads=False).aggregate([("n", "sum")])
+    return summed.select([*key, "n_sum"]).rename_columns([*key, "n"]).to_batches(_ROWS_PER_BATCH)
 
-def _added_up(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-    summed = pa.concat_tables(parts).group_by(["lang", "gram"], use_threads=False).aggregate([("n", "sum")])
-    return summed.select(["lang", "gram", "n_sum"]).rename_columns(["lang", "gram", "n"]).to_batches()
+
+def _suffix(n_bytes: int) -> Column:
+    return F.col("gram").bitwiseAND(256**n_bytes - 1).bitwiseOR(256**n_bytes)
 
 
 def _with_suffixes(longest: DataFrame, order: int) -> DataFrame:
     """The counts of grams of every length, which are sums over those of the longest."""
+    suffixes = F.array(*map(_suffix, range(1, order + 2)))
+    grams = F.explode(F.when(F.col("gram") == ROOT, F.array("gram")).otherwise(suffixes))
+    return longest.select("lang", grams.alias("gram"), "n").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
-    def suffix(n_bytes: int) -> Column:
-        return F.col("gram").bitwiseAND(256**n_bytes - 1).bitwiseOR(256**n_bytes)
 
-    suffixes = F.array(*map(suffix, range(1, order + 2)))
-    grams = F.explode(F.when(F.col("gram") == _ROOT, F.array("gram")).otherwise(suffixes))
-    return longest.select("lang", grams.alias("gram"), "n").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+def _with_tier(counts: DataFrame) -> DataFrame:
+    """Add ``context`` and its ``tier``, the binary logarithm of its frequency in all languages together.
+
+    No context is more frequent than its suffix, so the highest tiers alone still form trees.
+    """
+    frequency = F.sum("n").over(Window.partitionBy("context"))
+    tier = F.when(F.col("context") == ROOT, _ROOT_TIER).otherwise(F.floor(F.log2(frequency)))
+    return counts.withColumn("context", F.shiftright("gram", 8)).withColumn("tier", tier)
+
+
+def _tiers_beyond(counts: DataFrame, n_grams: int) -> list[int]:
+    """The tiers that are left when the highest ones are taken until ``n_grams`` would be exceeded."""
+    sizes = sorted(counts.groupBy("tier").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    return [tier for (tier, _), total in zip(sizes, totals) if total > n_grams]
 
 
-def _prune(counts: DataFrame, grams_per_language: int) -> DataFrame:
-    """Keep each language's most frequent contexts, in steps of a factor of two, as far as they fit.
+def _steps(counts: DataFrame, is_rare: Column) -> DataFrame:
+    """Per ``lang``, the ``bits`` by which a ``step`` changes a code that uses only shorter contexts.
 
-    No context is more frequent than its suffix, so what stays is still a tree.
+    Meeting a rare context, written as its negative, costs its escape. If the byte did follow it, the
+    gram is a second step, which takes back that escape and what the shorter context charged.
     """
-    context = F.shiftright("gram", 8)
-    frequency = F.sum("n").over(Window.partitionBy("lang", context))
-    tiered = counts.withColumn("tier", F.when(context == _ROOT, 64).otherwise(F.floor(F.log2(frequency))))
-    sizes = tiered.groupBy("lang", "tier").agg(F.count("*").alias("grams"))
-    so_far = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
-    fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= grams_per_language)
-    return tiered.join(F.broadcast(fitting), ["lang", "tier"], "left_semi").select("lang", "gram", "n")
-
-
-def _without_oldest(grams: np.ndarray) -> np.ndarray:
-    """The suffix that is one byte shorter. The empty context stays as it is."""
-    marks = 256 ** np.arange(MAX_ORDER + 2)
-    mark = marks[np.maximum(np.searchsorted(marks, grams, side="right") - 2, 0)]
-    return grams & (mark - 1) | mark
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    is_found = keys[places] == wanted
-    return is_found, np.where(is_found, values[places], 0.0)
+    in_context = Window.partitionBy("lang", "context")
+    n, weight, suffix_n, suffix_weight = map(F.col, ("n", "weight", "suffix_n", "suffix_weight"))
+    weighed = counts.withColumn("weight", F.sum(n + 1).over(in_context))
+    shorter = weighed.select("lang", "gram", n, weight).toDF("lang", "suffix", "suffix_n", "suffix_weight")
+    lengths = range(MAX_ORDER, 0, -1)
+    without_oldest = F.coalesce(*(F.when(F.col("context") >= 256**each, _suffix(each)) for each in lengths))
+    rare = weighed.where(is_rare).withColumn("suffix", without_oldest).join(shorter, ["lang", "suffix"])
+
+    not_ruled_out = (suffix_weight - F.sum(suffix_n).over(in_context)) / suffix_weight
+    escape = -F.log2(F.count("*").over(in_context) / weight / not_ruled_out)
+    coding = F.log2(suffix_n / suffix_weight) - F.log2(n / weight) - escape
+    is_first = F.col("gram") == F.min("gram").over(in_context)
+    priced = rare.withColumns({"coding": coding, "escape": F.when(is_first, escape)})
+    steps = F.explode(F.create_map("gram", "coding", -F.col("context"), "escape")).alias("step", "bits")
+    return priced.select("lang", steps).dropna()
+
+
+def _distinct_texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each ``text_key`` and ``text`` once. While few texts repeat, only those are shuffled."""
+    texts = docs.select(_text_key(), "text")
+    repeated = materialise(keys.groupBy("text_key").count().where(F.col("count") > 1).select("text_key"))
+    if not fits_broadcast(repeated.count() * _BYTES_PER_KEY):
+        return texts.dropDuplicates(["text_key"])
+    single, copied = (texts.join(F.broadcast(repeated), "text_key", how) for how in ("anti", "semi"))
+    return single.union(copied.dropDuplicates(["text_key"]))
+
+
+def _rare_bits(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per ``text_key``, ``rare_bits`` maps a language to the sum of the steps that the text takes in it."""
+    order, frequent = model.order, np.unique(np.concatenate([tree.contexts for tree in model.trees]))
+
+    def list_steps(batches):
+        for batch in text_slices(batches):
+            for owners, grams in grams_outside(frequent, batch["text"], order):
+                once = {"row": owners, "n": np.ones_like(grams)}
+                parts = [pa.table(once | {"step": step}) for step in (grams, -(grams >> 8))]
+                for steps in _added_up(parts, "row", "step"):
+                    yield steps.set_column(0, "text_key", batch["text_key"].take(steps["row"]))
+
+    taken = stage(texts.mapInArrow(list_steps, "text_key string, step bigint, n bigint"))
+    priced = salted_join(taken, model.rare_steps, "step", spread_by="text_key")
+    # Decimals add up alike in any order, so languages that tie do so on every run.
+    bits = F.sum((F.col("n") * F.col("bits")).cast("decimal(28, 12)")).alias("bits")
+    per_language = priced.groupBy("text_key", "lang").agg(bits)
+    entries = F.collect_list(F.struct("lang", F.col("bits").cast("double")))
+    return per_language.groupBy("text_key").agg(F.map_from_entries(entries).alias("rare_bits"))
