@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pairwright.llm.batches import binary_column, offsets_of, text_slices
 from pairwright.llm.tokens import Encoder, Vocabulary
+from pairwright.operators.ordering import with_running_total
 from pairwright.operators.skew import lookup_join
 from pairwright.sources.storage import materialise, stage
 
@@ -112,10 +113,11 @@ def _cut_partition(
 
 
 def _first_numbers(pieces: DataFrame) -> DataFrame:
-    """Where each run starts. The windows see one row per task and length, not the pieces."""
-    sizes = pieces.groupBy("run", "length").agg(F.count("*").alias("n"))
-    return sizes.select(
+    """Where each run starts, among all sequences and in its bucket. There is a bucket per power of two."""
+    runs = with_running_total(pieces.groupBy("run", "length").count(), [], "run", F.col("count"))
+    buckets = runs.groupBy("length").agg(F.min("before").alias("bucket_start"))
+    return runs.join(F.broadcast(buckets), "length").select(
         "run",
-        (F.sum("n").over(Window.orderBy("run")) - F.col("n")).alias("first_sequence"),
-        (F.sum("n").over(Window.partitionBy("length").orderBy("run")) - F.col("n")).alias("first_in_bucket"),
+        F.col("before").alias("first_sequence"),
+        (F.col("before") - F.col("bucket_start")).alias("first_in_bucket"),
     )
