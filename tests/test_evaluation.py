@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pairwright.operators import calibration, skew
 from pairwright.operators.evaluation import exact_auc, sketched_auc
 from pairwright.operators.training_logs import EVALUATION
 from pairwright.plans import training_runs
@@ -65,6 +66,14 @@ def test_calibration_reaches_the_optimum(spark, data_dir, evaluations):
             assert row[name] == pytest.approx(loss)
 
 
+def test_calibration_is_the_same_for_more_groups_than_a_broadcast_holds(spark, sample_dir, monkeypatch):
+    expected = records(training_runs.platt_calibration(spark, sample_dir))
+    monkeypatch.setattr(calibration, "GROUPS_PER_TURN", len(expected) - 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
+    assert_same_rows(training_runs.platt_calibration(spark, sample_dir), expected)
+
+
 def test_checkpoint_metrics_are_saved(spark, odd_dir, tmp_path):
     returned = records(training_runs.evaluate_checkpoints(spark, odd_dir, str(tmp_path)))
     assert_same_rows(spark.read.parquet(str(tmp_path / "checkpoint_metrics")), returned)
