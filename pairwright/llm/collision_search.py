@@ -58,15 +58,21 @@ class CollisionIndex:
         self._resolution = 1e-12 * np.abs(projections).max()
         self.n_verified = 0
 
-    def search(self, query: np.ndarray, excluded: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and distances of the ``k`` nearest vectors found, nearest first, ties by row."""
+    def search(
+        self, query: np.ndarray, excluded: np.ndarray, k: int, bar: float | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and distances of the ``k`` nearest vectors found, nearest first, ties by row.
+
+        With a ``bar``, only vectors within that distance are wanted, and one radius is enough.
+        """
         n, settings = len(self._vectors), self._settings
+        worst = math.inf if bar is None else bar
         centres = self._directions @ query.astype(np.float64)
         collisions, is_open = np.zeros(n, np.int64), np.ones(n, bool)
         is_open[excluded] = False
         rows, distances = np.empty(0, np.int64), np.empty(0)
         left = right = self._places(centres)
-        radius = self._first_radius(centres, left)
+        radius = self._first_radius(centres, left) if bar is None else bar
 
         while is_open.any():
             reach = settings.half_width * radius + self._resolution
@@ -79,10 +85,11 @@ class CollisionIndex:
             self.n_verified += len(fresh)
             rows = np.append(rows, fresh)
             distances = np.append(distances, np.linalg.norm(self._vectors[fresh] - query, axis=1))
-            best = np.lexsort((rows, distances))[:k]
+            wanted = np.flatnonzero(distances <= worst)
+            best = wanted[np.lexsort((rows[wanted], distances[wanted]))[:k]]
             rows, distances = rows[best], distances[best]
 
-            worst = distances[-1] if len(rows) == k else math.inf
+            worst = distances[-1] if len(rows) == k else worst
             if worst <= radius:
                 break
             # Counts grow no faster than the windows, so radii at which none can qualify are skipped.
@@ -131,7 +138,7 @@ def nearest_neighbours(
 
     def build_index(shard: np.ndarray):
         index = CollisionIndex(shard, settings)
-        return lambda query, excluded: index.search(query, excluded, k)
+        return lambda query, excluded, bar: index.search(query, excluded, k, bar)
 
     return search_tiles(
         usable(vectors),

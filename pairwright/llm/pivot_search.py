@@ -51,23 +51,29 @@ class PivotTable:
         nearest = np.maximum(np.abs(differences, out=differences).max(axis=0) - _SLACK * scale, 0)
         return (point @ point + self._squared_lengths - nearest**2) / 2 + (_SLACK * scale) ** 2
 
-    def search(self, query: np.ndarray, excluded: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and scores of the ``k`` highest inner products, highest first, ties by row."""
+    def search(
+        self, query: np.ndarray, excluded: np.ndarray, k: int, bar: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and scores of the ``k`` highest inner products, highest first, ties by row.
+
+        With a ``bar``, only scores of at least that much are wanted, which eliminates more.
+        """
+        worst = -np.inf if bar is None else bar
         bounds = self.score_bounds(query)
-        bounds[excluded] = -np.inf
-        waiting = np.argsort(-bounds)[: len(bounds) - len(excluded)]
+        # A bound that only equals the worst score wanted could still win the tie.
+        is_open = bounds >= worst
+        is_open[excluded] = False
+        waiting = np.flatnonzero(is_open)[np.argsort(-bounds[is_open])]
         rows, scores, step = np.empty(0, np.int64), np.empty(0, np.int64), max(k, _FIRST_CANDIDATES)
-        while len(waiting):
+        while len(waiting) and bounds[waiting[0]] >= worst:
             batch, waiting, step = waiting[:step], waiting[step:], 2 * step
             self.n_scored += len(batch)
             products = self._vectors[batch] @ query
-            contends = products >= scores[-1] if len(rows) == k else slice(None)
+            contends = products >= worst
             rows, scores = np.append(rows, batch[contends]), np.append(scores, products[contends])
             best = np.lexsort((rows, -scores))[:k]
             rows, scores = rows[best], scores[best]
-            # A bound that only equals the k-th score could still win the tie.
-            if len(waiting) and bounds[waiting[0]] < scores[-1]:
-                break
+            worst = scores[-1] if len(rows) == k else worst
         return rows, scores
 
 
@@ -95,7 +101,7 @@ def top_inner_products(
 
     def build_index(shard: np.ndarray):
         table = PivotTable(shard, n_pivots)
-        return lambda query, excluded: table.search(query, excluded, k)
+        return lambda query, excluded, bar: table.search(query, excluded, k, bar)
 
     return search_tiles(
         quantise(vectors, scale),

@@ -4,6 +4,10 @@ Hashes deal the vectors into shards and the queries into blocks, each of a bound
 indexes one shard and searches it for one block, and returns only each query's best few, which are
 then merged. Equal or crowded vectors cannot unbalance this, because no vector's value decides
 where it goes.
+
+Shards are searched in waves that grow. After each, a query's k-th score so far becomes the bar that
+later shards must reach, which lets their indexes stop early. A wave then returns about
+``WAVE_GROWTH * k`` rows per query, however many shards it has.
 """
 
 import math
@@ -17,12 +21,15 @@ from pyspark.sql import functions as F
 from pairwright.functions.vectors import to_matrix
 from pairwright.operators.partitioning import shuffle_width
 from pairwright.operators.skew import every_block
+from pairwright.sources.storage import materialise
 
-# Takes a query and the shard's rows that it must not find; returns its best rows and their scores.
-Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Takes a query, the shard's rows that it must not find, and the worst score that is still wanted, if
+# any is known. Returns the query's best rows and their scores.
+Search = Callable[[np.ndarray, np.ndarray, float | None], tuple[np.ndarray, np.ndarray]]
 
 SHARD_ROWS = 32_768
 BLOCK_ROWS = 65_536
+WAVE_GROWTH = 8
 
 _MIN_BLOCK_ROWS = 32
 _TILE = ("width", "shard", "block")
@@ -61,25 +68,44 @@ def search_tiles(
 
     n_shards = max(1, math.ceil(vectors.count() / shard_rows))
     n_blocks = _count_blocks(queries, n_shards, block_rows)
-    # Tiles are small and slow, so their tasks are counted here rather than merged by size.
-    n_tasks = 4 * min(n_shards * n_blocks, shuffle_width(vectors.sparkSession))
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        once = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-        keyed = once.select(
-            "*",
-            F.size("embedding").alias("width"),
-            F.pmod(F.xxhash64("vec_id"), n_own).cast("int").alias(own),
-            every_block(F.lit(n_other)).alias(other),
-        )
-        return keyed.repartition(n_tasks, *_TILE).groupBy(*_TILE)
-
-    shards = dealt(vectors, "shard", n_shards, "block", n_blocks)
-    blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
+    sharded, blocked = _dealt(vectors, "shard", n_shards), _dealt(queries, "block", n_blocks)
     schema = f"query_id long, vec_id long, score {score_type}"
-    found = shards.cogroup(blocks).applyInArrow(search_tile, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def search_wave(wave: range, asked: DataFrame) -> DataFrame:
+        # Tiles are small and slow, so their tasks are counted here rather than merged by size.
+        n_tasks = 4 * min(len(wave) * n_blocks, shuffle_width(vectors.sparkSession))
+        due = sharded.where(F.col("shard").between(wave[0], wave[-1]))
+        shards = due.withColumn("block", every_block(F.lit(n_blocks)))
+        blocks = asked.withColumn("shard", F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1]))))
+        shards, blocks = (side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in (shards, blocks))
+        return shards.cogroup(blocks).applyInArrow(search_tile, schema)
+
+    def best_of(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    first_wave, *later_waves = _waves(n_shards)
+    best = best_of(search_wave(first_wave, blocked.withColumn("bar", F.lit(None).cast(score_type))))
+    for wave in later_waves:
+        best = materialise(best)
+        bars = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bar")
+        best = best_of(best.drop("rank").union(search_wave(wave, blocked.join(bars, "vec_id", "left"))))
+    return best
+
+
+def _dealt(rows: DataFrame, part: str, n_parts: int) -> DataFrame:
+    """One row per id, with its vector's ``width`` and the number of its ``part``."""
+    number = F.pmod(F.xxhash64("vec_id"), n_parts).cast("int").alias(part)
+    once = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return once.select("*", F.size("embedding").alias("width"), number)
+
+
+def _waves(n_shards: int) -> Iterator[range]:
+    done = 0
+    while done < n_shards:
+        wave = range(done, min(max(done, 1) * WAVE_GROWTH, n_shards))
+        done = wave.stop
+        yield wave
 
 
 def _count_blocks(queries: DataFrame, n_shards: int, block_rows: int) -> int:
@@ -92,6 +118,7 @@ def _count_blocks(queries: DataFrame, n_shards: int, block_rows: int) -> int:
 def _search(shard: pa.Table, block: pa.Table, build_index: Callable[[np.ndarray], Search]) -> Iterator[tuple]:
     shard = shard.sort_by("vec_id")
     ids, search = shard["vec_id"].to_numpy(), build_index(to_matrix(shard["embedding"]))
-    for query_id, query in zip(block["vec_id"].to_numpy(), to_matrix(block["embedding"])):
-        rows, scores = search(query, np.flatnonzero(ids == query_id))
+    queries = zip(block["vec_id"].to_numpy(), to_matrix(block["embedding"]), block["bar"].to_pylist())
+    for query_id, query, bar in queries:
+        rows, scores = search(query, np.flatnonzero(ids == query_id), bar)
         yield np.full(len(rows), query_id), ids[rows], scores

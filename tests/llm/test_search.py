@@ -4,7 +4,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from pairwright.llm import jobs, sql
+from pairwright.llm import jobs, sql, tiles
 from pairwright.llm.collision_search import CollisionIndex, CollisionSettings, nearest_neighbours
 from pairwright.llm.pivot_search import PivotTable, top_inner_products
 from pairwright.llm.tables import SCHEMAS
@@ -113,6 +113,40 @@ def test_bounds_hold_and_eliminate_most_of_clustered_data():
     assert pivots.n_scored < 0.1 * 20 * len(vectors)
 
 
+def test_waves_of_shards_keep_exact_results_ties_and_recall(spark, monkeypatch):
+    vectors = clustered(1500, spread=0.5)
+    vectors[::3] = 9.0
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    queries = rows.where("vec_id % 25 = 0")
+    in_one_shard = listed(top_inner_products(rows, queries))
+
+    monkeypatch.setattr(tiles, "WAVE_GROWTH", 2)
+    assert listed(top_inner_products(rows, queries, shard_rows=250)) == in_one_shard
+    found = nearest_neighbours(rows, queries, shard_rows=250)
+    assert recall(found, vectors, range(0, 1500, 25)) >= 0.95
+    assert [other for query, _, other, _ in listed(found) if query == 0] == list(range(3, 33, 3))
+
+
+@pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
+def test_a_query_with_too_few_results_has_no_bar_in_the_next_wave(spark, search):
+    rows = table(spark, [*ODD_VECTORS, *((20 + n, [n + 1.0]) for n in range(6))])
+    assert listed(search(rows, rows, k=5, shard_rows=1)) == listed(search(rows, rows, k=5))
+
+
+def test_a_bar_from_other_shards_spares_most_of_the_work():
+    vectors = np.floor(256 * clustered(64_000, width=8, spread=1)).astype(np.int64)
+    shard, nothing = vectors[-1000:], np.empty(0, int)
+    plain_index, barred_index = (CollisionIndex(shard, CollisionSettings()) for _ in range(2))
+    plain_table, barred_table = (PivotTable(shard, 32) for _ in range(2))
+    for query in vectors[:20]:
+        plain_index.search(query, nothing, 10)
+        barred_index.search(query, nothing, 10, np.sort(np.linalg.norm(vectors - query, axis=1))[10])
+        plain_table.search(query, nothing, 5)
+        barred_table.search(query, nothing, 5, np.sort(vectors @ query)[-5])
+    assert barred_index.n_verified < plain_index.n_verified / 4
+    assert barred_table.n_scored < plain_table.n_scored / 4
+
+
 def test_odd_vectors(spark):
     rows = with_clashing_columns(table(spark, ODD_VECTORS))
     queries = rows.where("vec_id < 8 or vec_id is null")
