@@ -50,3 +50,9 @@ def test_slices_cover_all_rows_and_cut_no_text(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 10)
     assert batches.slice_bounds(pa.array(["aaaa", None, "b" * 30, "", "c"])) == [(0, 3), (3, 5)]
     assert batches.slice_bounds(pa.array([], pa.string())) == []
+
+
+def test_words_of_every_early_alphabet_get_the_ids_of_the_tokenizer(vocabulary, ids_of):
+    texts = [f"{letter} a{letter}{letter}b {letter}'s" for letter in map(chr, range(0x500))]
+    ids, _ = Encoder(vocabulary).encode(pa.array(texts))
+    assert ids.tolist() == [each for text in texts for each in ids_of(text)]
