@@ -4,7 +4,8 @@ Every operator takes and returns DataFrames, and ``jobs`` applies each to a fold
 
 * Read: ``main_text`` extracts articles from pages, and ``language`` tells their language.
 * Clean: ``quality`` rejects junk, ``jaccard_join`` finds near copies, ``secret_scan`` redacts keys.
-* Search: ``collision_search`` is approximate, ``pivot_search`` exact.
+* Audit: ``toxicity`` scores abuse, and ``divergence`` compares the vocabularies of the sources.
+* Search: ``whitening`` decorrelates vectors, ``collision_search`` is approximate, ``pivot_search`` exact.
 * Feed: ``mixing`` weights the sources, ``length_buckets`` and ``best_fit`` pack token ids.
 
 The rest of the library does not depend on this package.

@@ -7,8 +7,11 @@ JOBS = (
     jobs.extract_articles,
     jobs.identify_languages,
     jobs.score_quality,
+    jobs.score_toxicity,
     jobs.near_duplicate_groups,
     jobs.scan_secrets,
+    jobs.audit_source_divergence,
+    jobs.whiten_embeddings,
     jobs.nearest_embeddings,
     jobs.top_embedding_products,
     jobs.mix_documents,

@@ -14,6 +14,8 @@ import xxhash
 # Working arrays take some tens of bytes per byte of text, so this bounds the memory of a task.
 SLICE_BYTES = 2 * 2**20
 
+_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
+
 
 class Words(NamedTuple):
     """The words of several texts: word ``i`` is ``vocabulary[codes[i]]`` and lies in text ``owners[i]``."""
@@ -22,6 +24,11 @@ class Words(NamedTuple):
     codes: np.ndarray
     owners: np.ndarray
 
+    def tally(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Owner, code and number of occurrences of each text's distinct words, by ascending owner."""
+        cells, counts = np.unique(self.owners * len(self.vocabulary) + self.codes, return_counts=True)
+        return *np.divmod(cells, max(len(self.vocabulary), 1)), counts
+
 
 def slice_bounds(texts: pa.Array) -> list[tuple[int, int]]:
     """Row ranges that hold about ``SLICE_BYTES`` of text each. No text is cut."""
@@ -45,6 +52,13 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def letters_only(texts: pa.Array) -> pa.Array:
+    """Lower-case A to Z and turn all other ASCII but a to z into spaces. Null counts as empty."""
+    data, offsets = utf8_bytes(texts)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(_LETTERS_ONLY))]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers).cast(pa.string())
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at runs of ASCII white space. A null text has no words."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairwright.functions.vectors import constant
+from pairwright.llm import toxicity, whitening
 from pairwright.llm.best_fit import pack_sequences, write_sequences
 from pairwright.llm.collision_search import nearest_neighbours
+from pairwright.llm.divergence import audit_sources
 from pairwright.llm.jaccard_join import jaccard_groups
 from pairwright.llm.language import fit_languages, with_language
 from pairwright.llm.length_buckets import decompose, write_buckets
@@ -135,6 +138,57 @@ def top_embedding_products(
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
+def audit_source_divergence(
+    spark: SparkSession, data_dir: str, top_terms: int = 200, min_docs: int = 3
+) -> DataFrame:
+    """Tell per language how far its sources lie apart in vocabulary, and which terms mark each."""
+    return audit_sources(_documents(spark, data_dir), top_terms, min_docs)
+
+
+def score_toxicity(
+    spark: SparkSession,
+    data_dir: str,
+    max_train_rows: int = 20_000,
+    threshold: float = toxicity.DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Score every document's toxicity with a model that has not seen the labels of a held-out quarter.
+
+    The dictionaries learn from at most ``max_train_rows`` documents, and the calibration from all.
+    """
+    held_out, settings = _in_fold(2, of=4), toxicity.ToxicitySettings(max_train_rows=max_train_rows)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    _, scored = toxicity.fit_toxicity(_documents(spark, data_dir), labels, settings)
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def whiten_embeddings(
+    spark: SparkSession, data_dir: str, n_components: int = 4, scale: float = 256.0
+) -> DataFrame:
+    """Whiten all embeddings, quantised to ``floor(scale * x)``: one row per vector and component.
+
+    The fit takes the ``n`` distinct vectors. ``deviation`` is the exact squared distance from their mean
+    times ``n**2``, ``explained`` a component's share of the variance, and ``identity_error`` tells how
+    white the result is. Vectors that cannot be whitened have no rows.
+    """
+    finite = read_table(spark, data_dir, "embeddings").where(whitening.is_finite(F.col("embedding")))
+    integers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    rows = finite.withColumn("embedding", integers)
+    fitted = whitening.distinct_vectors(rows)
+    model = whitening.fit_whitening(fitted, n_components)
+    measured = rows.withColumn("deviation", whitening.exact_deviation(F.col("embedding"), fitted, model.n))
+    entries = whitening.with_whitened(measured, model).select("vec_id", "deviation", F.posexplode("whitened"))
+    return entries.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(constant(model.explained), "pos").alias("explained"),
+        F.lit(whitening.identity_error(fitted, model)).alias("identity_error"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents"))
 

@@ -1,4 +1,4 @@
-"""What two of the jobs return, stated a second time in plain DuckDB SQL for the tests to compare."""
+"""What three of the jobs return, stated a second time in plain DuckDB SQL for the tests to compare."""
 
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE words AS (
@@ -45,3 +45,37 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 5
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), occurrences AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*)::HUGEINT AS n FROM occurrences GROUP BY ALL HAVING count(DISTINCT doc) >= 3
+), in_language AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang) AS q FROM kept
+), counts AS (
+    SELECT lang, source, term, q, count(doc)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM docs)
+    LEFT JOIN in_language USING (lang)
+    LEFT JOIN occurrences USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p FROM counts
+), parts AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term
+    WHERE a.source <> b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 200
+"""
