@@ -12,9 +12,10 @@ from pairwright.sources.deliveries import (
     read_delivery_folder,
     valid_records,
 )
+from pairwright.sources.large_csv import open_large_csv
 from pairwright.sources.outputs import OutputFolder
 from pairwright.sources.pair_csv import read_pairs_csv
-from pairwright.sources.schemas import PAIR_COLUMNS, SHEET_CELLS
+from pairwright.sources.schemas import PAIR_COLUMNS, SCHEMAS, SHEET_CELLS
 from pairwright.sources.storage import materialise
 from pairwright.sources.tables import read_pairs, read_table
 
@@ -41,12 +42,28 @@ def import_pairs_csv(
 ) -> DataFrame:
     """Convert well-formed CSV files into the ``question_pairs`` table of other jobs.
 
-    Questions may hold line breaks, so one task streams each file: deliver a large table as many files.
+    Questions may hold line breaks, so one task streams each file. For a large one, see ``load_csv_file``.
     """
     pairs = read_pairs_csv(spark, data_dir, encoding, line_end=None)
     return OutputFolder(spark, output_dir).save_table("question_pairs.parquet", pairs)
 
 
+def load_csv_file(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    encoding: str = "UTF-8",
+    split_bytes: int | None = None,
+) -> DataFrame:
+    """Load the one large CSV file at ``data_dir``, in parallel, as the ``question_pairs`` table.
+
+    ``record_no`` and ``byte_offset`` keep the file's order. The ``encoding`` is UTF-8 or ISO-8859-1, and
+    one task reads about ``split_bytes``. A missing file or a malformed record is an error.
+    """
+    with open_large_csv(spark, data_dir, SCHEMAS["question_pairs"], encoding, split_bytes) as pairs:
+        return OutputFolder(spark, output_dir).save_table("question_pairs.parquet", pairs)
+
+
 def pairs_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export ``question_pairs`` as CSV files in ``pairs_csv`` and return what they read back as.
 

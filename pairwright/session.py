@@ -40,3 +40,19 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         yield
     finally:
         spark.conf.unset(key)
+
+
+@contextmanager
+def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, whatever the session has chosen."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

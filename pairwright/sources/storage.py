@@ -7,6 +7,7 @@ store, and nothing that a job still needs disappears with an executor.
 from __future__ import annotations
 
 import atexit
+import json
 import re
 import shutil
 import tempfile
@@ -140,12 +141,38 @@ def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
 
 def read_file(spark: SparkSession, location: str) -> bytes:
     """The content of one file, such as a model, of at most ``MAX_FILE_BYTES``."""
+    if file_size(spark, location) > MAX_FILE_BYTES:
+        raise ValueError(f"{location} is larger than {MAX_FILE_BYTES} bytes")
+    return bytes(spark.read.format("binaryFile").load(location).select("content").first()[0])
+
+
+def read_start(spark: SparkSession, location: str, n_bytes: int) -> bytes:
+    """The first few bytes of a file, without starting a job."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, location: str) -> dict:
+    """The content of a small JSON file, such as a manifest."""
+    return json.loads(read_start(spark, location, file_size(spark, location)))
+
+
+def file_size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file. It is an error if a folder or nothing lies at the location."""
     file_system, path = _locate(spark, location)
     if not file_system.isFile(path):
         raise FileNotFoundError(location)
-    if file_system.getFileStatus(path).getLen() > MAX_FILE_BYTES:
-        raise ValueError(f"{location} is larger than {MAX_FILE_BYTES} bytes")
-    return bytes(spark.read.format("binaryFile").load(location).select("content").first()[0])
+    return file_system.getFileStatus(path).getLen()
+
+
+def full_location(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from its root, however it was spelled."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def _locate(spark: SparkSession, location: str):
