@@ -23,7 +23,10 @@ _VALUES_PER_STEP = 1 << 21
 
 @dataclass(frozen=True)
 class Cells:
-    """One matrix of ``centres`` per level. A cell's number lists its choices as digits."""
+    """One matrix of ``centres`` per level. A cell's number lists its choices as digits.
+
+    Cells with close numbers tend to lie close together.
+    """
 
     centres: tuple[np.ndarray, ...]
 
@@ -38,13 +41,18 @@ class Cells:
                 nearest = cls((centres,)).nearest(left_over, 1)[:, 0]
                 for choice in np.unique(nearest):
                     centres[choice] = left_over[nearest == choice].mean(axis=0)
-            levels.append(centres)
+            levels.append(_neighbours_together(centres))
             left_over = left_over - centres[nearest]
         return cls(tuple(levels))
 
     def __len__(self) -> int:
         return math.prod(map(len, self.centres))
 
+    def centres_of(self, cells: np.ndarray) -> np.ndarray:
+        """The centres of the cells with the given numbers."""
+        choices = np.unravel_index(cells, tuple(map(len, self.centres)))
+        return sum(level[choice] for level, choice in zip(self.centres, choices, strict=True))
+
     def nearest(self, vectors: np.ndarray, n: int) -> np.ndarray:
         """Each vector's ``n`` nearest cells, its own first. Only the best ``n`` go on to the next level."""
         rows_per_step = max(1, _VALUES_PER_STEP // (n * max(self.centres[0].shape)))
@@ -76,3 +84,12 @@ class Cells:
 def squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """From every vector (row) to every centre (column)."""
     return (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ centres.T + (centres**2).sum(axis=1)
+
+
+def _neighbours_together(centres: np.ndarray) -> np.ndarray:
+    """Order the centres by halving them again and again along their widest spread."""
+    if len(centres) < 3:
+        return centres
+    widest = np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False).Vh[0]
+    halves = np.array_split(centres[np.argsort(centres @ widest, kind="stable")], 2)
+    return np.vstack([_neighbours_together(half) for half in halves])
