@@ -122,6 +122,33 @@ def with_blocks(
     return joined.fillna(1, ["n_blocks"]).withColumn("block", F.pmod(F.hash(spread_by), "n_blocks"))
 
 
+def blocked_join(
+    left: DataFrame, right: DataFrame, key: str, spread_by: tuple[str, str], block_rows: int
+) -> DataFrame:
+    """Inner join on a short ``key`` that may be frequent on both sides, which are each read twice.
+
+    A key's rows are dealt into blocks of about ``block_rows`` by their side's ``spread_by`` column, and
+    every left block meets every right block in a task of its own. No pair is lost or repeated.
+    """
+    sides = left.select(key, F.lit(0).alias("side")).union(right.select(key, F.lit(1)))
+    n_blocks = [F.ceil(F.count_if(F.col("side") == side) / block_rows).cast("int") for side in (0, 1)]
+    sizes = sides.groupBy(key).agg(F.array(*n_blocks).alias("_blocks"))
+    crowded = materialise(sizes.where(F.array_max("_blocks") > 1))
+    table_bytes = crowded.count() * 2 * BYTES_PER_NARROW_ROW
+    keys = [key, "_block0", "_block1"]
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        row_key = spread_by[side]
+        sized = lookup_join(rows, crowded, key, table_bytes=table_bytes, spread_by=row_key, how="left")
+        own, other = (F.greatest(F.get("_blocks", number), F.lit(1)) for number in (side, 1 - side))
+        placed = sized.withColumn(f"_block{side}", F.pmod(F.hash(row_key), own))
+        copied = placed.withColumn(f"_block{1 - side}", every_block(other)).drop("_blocks")
+        # Blocks are small and slow, so their tasks are counted here rather than merged by size.
+        return copied.repartition(shuffle_width(rows.sparkSession), *keys)
+
+    return dealt(left, 0).join(dealt(right, 1), keys).drop(*keys[1:])
+
+
 def every_block(n_blocks: Column) -> Column:
     """Repeat a row for each block number below ``n_blocks``."""
     return F.explode(F.sequence(F.lit(0), n_blocks - 1))
