@@ -27,7 +27,7 @@ def array_dataset(
 
 
 def vector_dataset(
-    table: DataFrame, inputs: Column, rule: SplitRule, seed: int = DEFAULT_SEED
+    table: DataFrame, inputs: Column, rule: SplitRule, seed: int = DEFAULT_SEED, shards: int | None = None
 ) -> DataFrame:
     """``array_dataset`` with the inputs as the vectors that Spark ML takes."""
-    return array_dataset(table, array_to_vector(inputs), rule, seed)
+    return array_dataset(table, array_to_vector(inputs), rule, seed, shards)

@@ -47,10 +47,14 @@ class Experiment:
         rule: SplitRule,
         output: OutputFolder,
         seed: int = DEFAULT_SEED,
+        shards: int | None = None,
     ):
-        self.dataset, self.output = vector_dataset(table, F.concat(*inputs), rule, seed), output
-        n_inputs = F.lit(len(self.dataset.select("inputs").first()[0]))
-        sizes = output.report("split_sizes", split_sizes(self.dataset).withColumn("n_inputs", n_inputs))
+        self.dataset, self.output = vector_dataset(table, F.concat(*inputs), rule, seed, shards), output
+        layout = {
+            "n_inputs": F.lit(len(self.dataset.select("inputs").first()[0])),
+            "n_shards": F.lit(self.dataset.rdd.getNumPartitions()),
+        }
+        sizes = output.report("split_sizes", split_sizes(self.dataset).withColumns(layout))
         self._n_train = next(entry["n"] for entry in sizes if entry["split"] == TRAIN)
 
     def run(

@@ -104,7 +104,7 @@ def fit_logistic_regression(
     if penalty not in L1_RATIOS:
         raise ValueError(f"unknown penalty {penalty!r}; choose from {sorted(L1_RATIOS)}")
     problem = LinearProblem(1 / (c * checked_size(train)), L1_RATIOS[penalty])
-    (coefficients,) = _solver(solver)(train.withColumn("fold", F.lit(0)), [problem], LOG_LOSS)
+    (coefficients,) = solver_named(solver)(train.withColumn("fold", F.lit(0)), [problem], LOG_LOSS)
     return PipelineModel([LinearScorer(coefficients)])
 
 
@@ -116,17 +116,22 @@ def fit_linear_svm(train: DataFrame, c: float = 1.0, solver: str = NEWTON) -> Pi
     n, folded = checked_size(train), with_folds(train)
     sizes = {NO_FOLD: n} | dict.fromkeys(range(N_FOLDS), n - n / N_FOLDS)
     problems = [LinearProblem(1 / (c * size), held_out_fold=fold) for fold, size in sizes.items()]
-    whole, *per_fold = _solver(solver)(folded, problems, HINGE_LOSS)
+    whole, *per_fold = solver_named(solver)(folded, problems, HINGE_LOSS)
     return PipelineModel([LinearScorer(whole, calibrate(folded, per_fold), keeps_margin=True)])
 
 
 def calibrate(folded: DataFrame, per_fold: Sequence[np.ndarray]) -> tuple[float, float]:
-    """Slope and intercept of the sigmoid that fits ``held_out_margin`` best.
+    """Slope and intercept of the sigmoid that fits ``held_out_margin`` best."""
+    return calibrate_margins(folded, held_out_margin(per_fold))
+
+
+def calibrate_margins(rows: DataFrame, margin: Column) -> tuple[float, float]:
+    """Slope and intercept of the sigmoid that best fits margins from models that have not seen the row.
 
     A model's margins on its own train rows would be too confident. If the margins are all equal,
     the model holds only the class ratio and needs no correction.
     """
-    margins = folded.select("is_duplicate", held_out_margin(per_fold).alias("margin"))
+    margins = rows.select("is_duplicate", margin.alias("margin"))
     fitted = fit_sigmoids(margins.withColumn("model", F.lit(0)), ["model"]).first()
     return (fitted.slope, fitted.intercept) if fitted else (1.0, 0.0)
 
@@ -185,7 +190,8 @@ def solve_with_spark_ml(
     return np.array(run_side_by_side(folded.sparkSession, solve, problems))
 
 
-def _solver(name: str) -> Callable[..., np.ndarray]:
+def solver_named(name: str) -> Callable[..., np.ndarray]:
+    """``solve_linear`` for ``newton``, and ``solve_with_spark_ml`` for ``spark_ml``."""
     if name not in (NEWTON, SPARK_ML):
         raise ValueError(f"unknown solver {name!r}; choose {NEWTON!r} or {SPARK_ML!r}")
     return solve_linear if name == NEWTON else solve_with_spark_ml

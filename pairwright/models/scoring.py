@@ -49,12 +49,15 @@ def standardised(fit: Fit) -> Fit:
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Replace ``inputs`` by ``probability`` and a ``prediction`` of 1 above one half.
 
-    A model that decides by the sign of its ``margin`` instead gives that too.
+    A model that decides by the sign of its ``margin`` instead gives that too, and one that names its
+    ``leaves`` gives those.
     """
     applied, kept = model.transform(rows), [name for name in rows.columns if name != "inputs"]
     if "margin" in applied.columns:
         prediction = (F.col("margin") > 0).cast("int").alias("prediction")
         return applied.select(*kept, "margin", "probability", prediction)
+    if "leaves" in applied.columns:
+        kept.append("leaves")
     if VOTES in applied.columns:
         applied = applied.withColumn("probability", F.get(vector_to_array(VOTES), 1))
     return _with_prediction(applied.select(*kept, "probability"))

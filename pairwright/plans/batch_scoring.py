@@ -67,8 +67,8 @@ def score_delivered_pairs(
     return scored
 
 
-def lexical_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexical_training_rows(spark: SparkSession, data_dir: str, shards: int | None = None) -> DataFrame:
     """All labelled pairs, pinned, with their 37 features as ``inputs``."""
     features = labelled(compute_pair_features(spark, data_dir))
     rows = features.select("id", "is_duplicate", array_to_vector(feature_array()).alias("inputs"))
-    return pin_for_training(rows, "id")
+    return pin_for_training(rows, "id", shards)

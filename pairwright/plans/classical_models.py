@@ -7,6 +7,10 @@ copy. Only train rows influence a fit or a choice. See ``Experiment`` for what i
 A job for one model returns every pair with its split, probability and prediction. A search returns
 one row per setting with its cross-validated log loss, and test results for the winner only. A
 comparison returns the metrics per model and split.
+
+Every job with a random forest fits it on at most ``max_train_rows`` train rows; all other models see all.
+Spark ML's trees draw their rows by partition, so those jobs also take the number of ``shards`` that the rows
+are pinned in. It follows the row count by default, and is reported in ``split_sizes``.
 """
 
 from __future__ import annotations
@@ -20,7 +24,9 @@ from pairwright.functions.losses import log_loss
 from pairwright.functions.randomness import DEFAULT_SEED
 from pairwright.models import search
 from pairwright.models.bayes import fit_naive_bayes
+from pairwright.models.boosting import Boosting
 from pairwright.models.experiments import Experiment, Search
+from pairwright.models.kernel import DEFAULT_LANDMARKS, fit_kernel_svm
 from pairwright.models.linear import NEWTON, fit_linear_svm, fit_logistic_regression
 from pairwright.models.scoring import Fit, score_at_random, standardised
 from pairwright.models.trees import DEEPEST_TREE, DEFAULT_FOREST_ROWS, fit_boosted_trees, fit_random_forest
@@ -107,15 +113,17 @@ def random_forest(
     max_depth: int = DEEPEST_TREE,
     max_train_rows: int = DEFAULT_FOREST_ROWS,
     seed: int = DEFAULT_SEED,
+    shards: int | None = None,
 ) -> DataFrame:
     """Train a random forest of deep trees on the embedding store and score every pair.
 
-    Leaves may hold one row. The fit sees a seeded sample of at most ``max_train_rows`` train rows.
+    Leaves may hold one row. The fit sees a seeded sample of at most ``max_train_rows`` train rows,
+    pinned in ``shards`` partitions.
     """
     fit = partial(
         fit_random_forest, n_trees=n_trees, max_depth=max_depth, max_train_rows=max_train_rows, seed=seed
     )
-    return _on_store(spark, data_dir, output_dir, table_dir, seed).run("random_forest", fit).scored
+    return _on_store(spark, data_dir, output_dir, table_dir, seed, shards).run("random_forest", fit).scored
 
 
 def boosted_trees(
@@ -129,11 +137,35 @@ def boosted_trees(
     row_share: float = 1.0,
     input_share: float = 1.0,
     seed: int = DEFAULT_SEED,
+    shards: int | None = None,
 ) -> DataFrame:
     """Train gradient-boosted trees on the embedding store and score every pair."""
     shape = {"n_rounds": n_rounds, "max_depth": max_depth, "learning_rate": learning_rate}
     fit = partial(fit_boosted_trees, **shape, row_share=row_share, input_share=input_share, seed=seed)
-    return _on_store(spark, data_dir, output_dir, table_dir, seed).run("boosted_trees", fit).scored
+    return _on_store(spark, data_dir, output_dir, table_dir, seed, shards).run("boosted_trees", fit).scored
+
+
+def second_order_boosting(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_dir: str | None = None,
+    n_rounds: int = 100,
+    max_depth: int = 6,
+    learning_rate: float = 0.1,
+    row_share: float = 1.0,
+    input_share: float = 1.0,
+    min_gain: float = 0.0,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Train second-order boosted trees on the final features; give each pair its ``leaves`` and score.
+
+    Both shares are drawn per tree. A node divides only if the summed ``G**2 / (H + 1)`` rises by at least
+    ``min_gain``. In ``leaves`` the root is 1, and node k has the children 2k and 2k + 1.
+    """
+    boosting = Boosting(n_rounds, max_depth, learning_rate, row_share, input_share, min_gain, seed)
+    experiment = _on_final_features(spark, data_dir, output_dir, table_dir, seed)
+    return experiment.run("second_order_boosting", boosting.fit).scored
 
 
 def linear_svm(
@@ -152,6 +184,25 @@ def linear_svm(
     return _on_store(spark, data_dir, output_dir, table_dir).run("linear_svm", fit).scored
 
 
+def kernel_svm(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_dir: str | None = None,
+    c: float = 1.0,
+    gamma: float | None = None,
+    n_landmarks: int = DEFAULT_LANDMARKS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Train an SVM with a radial kernel on the standardised embedding store and calibrate its margins.
+
+    It is fitted on all train rows, with the kernel approximated through ``n_landmarks`` of them. By
+    default ``gamma`` is 1 over the number of inputs that vary.
+    """
+    fit = partial(standardised(fit_kernel_svm), c=c, gamma=gamma, n_landmarks=n_landmarks, seed=seed)
+    return _on_store(spark, data_dir, output_dir, table_dir, seed).run("kernel_svm", fit).scored
+
+
 def train_from_feature_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a logistic regression on the complete rows of ``feature_sheet`` and score them.
 
@@ -165,12 +216,16 @@ def train_from_feature_sheet(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def elastic_net_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_dir: str | None = None,
+    solver: str = NEWTON,
 ) -> DataFrame:
     """Cross-validate ten elastic-net penalties, then calibrate and test the winner."""
     experiment = _on_final_features(spark, data_dir, output_dir, table_dir)
-    columns = "alpha double, l1_ratio double"
-    return _search_table(experiment, "elastic_net_search", search.search_elastic_net, columns)
+    run = partial(search.search_elastic_net, solver=solver)
+    return _search_table(experiment, "elastic_net_search", run, "alpha double, l1_ratio double")
 
 
 def random_forest_search(
@@ -179,68 +234,115 @@ def random_forest_search(
     output_dir: str | None = None,
     table_dir: str | None = None,
     max_train_rows: int = DEFAULT_FOREST_ROWS,
+    shards: int | None = None,
 ) -> DataFrame:
-    """Cross-validate five random forest settings, then refit and test the best."""
+    """Cross-validate five random forest settings, then refit and test the best.
+
+    Each forest sees at most ``max_train_rows`` rows, pinned in ``shards`` partitions.
+    """
     columns = (
         "trial int, n_trees int, max_depth int, min_split_rows int, min_leaf_rows int, "
         "bootstrap boolean"
     )
     run = partial(search.search_forests, max_train_rows=max_train_rows)
-    experiment = _on_final_features(spark, data_dir, output_dir, table_dir)
+    experiment = _on_final_features(spark, data_dir, output_dir, table_dir, shards=shards)
     return _search_table(experiment, "random_forest_search", run, columns)
 
 
 def boosted_trees_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_dir: str | None = None,
+    shards: int | None = None,
 ) -> DataFrame:
     """Cross-validate five random boosting settings, then refit and test the best."""
     columns = (
         "trial int, n_rounds int, learning_rate double, max_depth int, row_share double, "
         "input_share double, min_gain double"
     )
-    experiment = _on_final_features(spark, data_dir, output_dir, table_dir)
+    experiment = _on_final_features(spark, data_dir, output_dir, table_dir, shards=shards)
     return _search_table(experiment, "boosted_trees_search", search.search_boosting, columns)
 
 
 def compare_models_on_final_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_dir: str | None = None,
+    max_train_rows: int = DEFAULT_FOREST_ROWS,
+    shards: int | None = None,
 ) -> DataFrame:
-    """Compare a random baseline, two plain models and three searches on train and test rows."""
-    experiment = _on_final_features(spark, data_dir, output_dir, table_dir)
+    """Compare a random baseline, two plain models and three searches on train and test rows.
+
+    Each forest sees at most ``max_train_rows`` rows, pinned in ``shards`` partitions.
+    """
+    experiment = _on_final_features(spark, data_dir, output_dir, table_dir, shards=shards)
     fits = {
         "logistic_regression": fit_logistic_regression,
         "elastic_net_search": search.search_elastic_net,
         "gaussian_naive_bayes": fit_naive_bayes,
         "boosted_trees_search": search.search_boosting,
-        "random_forest_search": search.search_forests,
+        "random_forest_search": partial(search.search_forests, max_train_rows=max_train_rows),
     }
     metrics = experiment.baseline() + experiment.compare(fits, (TRAIN, TEST))
     return spark.createDataFrame(metrics, _METRICS_SCHEMA)
 
 
 def compare_models_on_embedding_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_train_rows: int = DEFAULT_FOREST_ROWS,
+    shards: int | None = None,
 ) -> DataFrame:
-    """Build the embedding store and compare all ``STORE_MODELS`` on its held-out rows."""
-    output = OutputFolder(spark, output_dir)
+    """Build the embedding store and compare all ``STORE_MODELS`` on its held-out rows.
+
+    The forest sees at most ``max_train_rows`` rows, pinned in ``shards`` partitions.
+    """
+    output, forest = OutputFolder(spark, output_dir), {"max_train_rows": max_train_rows, "shards": shards}
     build_embedding_store(spark, data_dir, output.location)
-    return train_on_store(spark, output.path("embedding_store"), output.location)
+    return train_on_store(spark, output.path("embedding_store"), output.location, **forest)
 
 
 def train_on_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = "all"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = "all",
+    solver: str = NEWTON,
+    max_train_rows: int = DEFAULT_FOREST_ROWS,
+    shards: int | None = None,
 ) -> DataFrame:
-    """Train the named model, or all, on the store saved at ``data_dir``; give held-out metrics."""
-    fits = _chosen(STORE_MODELS, model)
-    metrics = _on_store(spark, data_dir, output_dir, table_dir=data_dir).compare(fits, (VALIDATION, TEST))
+    """Train the named model, or all, on the store saved at ``data_dir``; give held-out metrics.
+
+    The forest sees at most ``max_train_rows`` rows, pinned in ``shards`` partitions.
+    """
+    options = {
+        "random_forest": {"max_train_rows": max_train_rows},
+        "logistic_regression": {"solver": solver},
+        "linear_svm": {"solver": solver},
+    }
+    fits = {name: partial(fit, **options.get(name, {})) for name, fit in _chosen(STORE_MODELS, model).items()}
+    experiment = _on_store(spark, data_dir, output_dir, table_dir=data_dir, shards=shards)
+    metrics = experiment.compare(fits, (VALIDATION, TEST))
     return spark.createDataFrame(metrics, _METRICS_SCHEMA).drop("n_duplicate", "log_loss", "kappa")
 
 
-def report_saved_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the final features, then train, save, reload and report all five models on them."""
-    output = OutputFolder(spark, output_dir)
+def report_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_train_rows: int = DEFAULT_FOREST_ROWS,
+    shards: int | None = None,
+) -> DataFrame:
+    """Build the final features, then train, save, reload and report all five models on them.
+
+    The forest sees at most ``max_train_rows`` rows, pinned in ``shards`` partitions.
+    """
+    output, forest = OutputFolder(spark, output_dir), {"max_train_rows": max_train_rows, "shards": shards}
     build_final_features(spark, data_dir, output.location)
-    return train_on_final_features(spark, output.path("final_features"), output.location)
+    return train_on_final_features(spark, output.path("final_features"), output.location, **forest)
 
 
 def train_on_final_features(
@@ -256,24 +358,29 @@ def train_on_final_features(
     input_share: float = 1.0,
     penalty: str = "l2",
     c: float = 1.0,
+    max_train_rows: int = DEFAULT_FOREST_ROWS,
+    shards: int | None = None,
 ) -> DataFrame:
     """Train the named model, or all, on the table saved at ``data_dir``; report each as reloaded.
 
     One row per model and class, or average of the classes, on the test rows. ``n_trees`` and
     ``max_depth`` apply to both kinds of trees; by default a forest has depth 30 and boosting 6.
+    The forest sees at most ``max_train_rows`` rows, pinned in ``shards`` partitions.
     """
     boosting = {"learning_rate": learning_rate, "row_share": row_share, "input_share": input_share}
     models = {
         "logistic_regression": partial(fit_logistic_regression, c=c, penalty=penalty),
         "gaussian_naive_bayes": fit_naive_bayes,
         "elastic_net_search": search.search_elastic_net,
-        "random_forest": partial(fit_random_forest, n_trees=n_trees, max_depth=max_depth, seed=seed),
+        "random_forest": partial(
+            fit_random_forest, n_trees=n_trees, max_depth=max_depth, max_train_rows=max_train_rows, seed=seed
+        ),
         "boosted_trees": partial(
             fit_boosted_trees, n_rounds=n_trees, max_depth=max_depth or 6, seed=seed, **boosting
         ),
     }
     fits = _chosen(models, model)
-    experiment = _on_final_features(spark, data_dir, output_dir, table_dir=data_dir, seed=seed)
+    experiment = _on_final_features(spark, data_dir, output_dir, table_dir=data_dir, seed=seed, shards=shards)
     metrics = spark.createDataFrame(experiment.compare(fits, (TRAIN, TEST), reload=True), _METRICS_SCHEMA)
     train_losses = splits.part(metrics, TRAIN).select("model", F.col("log_loss").alias("train_log_loss"))
     tested = splits.part(metrics, TEST).withColumnRenamed("log_loss", "test_log_loss")
@@ -286,13 +393,14 @@ def _on_final_features(
     output_dir: str | None,
     table_dir: str | None,
     seed: int = DEFAULT_SEED,
+    shards: int | None = None,
 ) -> Experiment:
     output = OutputFolder(spark, output_dir)
     if table_dir:
         table = load_final_features(table_dir, output)
     else:
         table = build_final_features(spark, data_dir, output.location)
-    return Experiment(table, FINAL_FEATURE_INPUTS, splits.STRATIFIED_70_0_30, output, seed)
+    return Experiment(table, FINAL_FEATURE_INPUTS, splits.STRATIFIED_70_0_30, output, seed, shards)
 
 
 def _on_store(
@@ -301,13 +409,14 @@ def _on_store(
     output_dir: str | None,
     table_dir: str | None,
     seed: int = DEFAULT_SEED,
+    shards: int | None = None,
 ) -> Experiment:
     output = OutputFolder(spark, output_dir)
     if table_dir:
         store = load_embedding_store(spark, table_dir)
     else:
         store = build_embedding_store(spark, data_dir, output.location)
-    return Experiment(store, EMBEDDING_STORE_INPUTS, splits.RANDOM_85_5_10, output, seed)
+    return Experiment(store, EMBEDDING_STORE_INPUTS, splits.RANDOM_85_5_10, output, seed, shards)
 
 
 def _chosen(models: dict[str, Fit], name: str) -> dict[str, Fit]:

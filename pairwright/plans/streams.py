@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwright.models.scoring import load_model, save_model
-from pairwright.models.trees import fit_random_forest
+from pairwright.models.trees import DEFAULT_FOREST_ROWS, fit_random_forest
 from pairwright.operators.cleaning import with_both_texts
 from pairwright.operators.evaluation import CELLS, with_agreement
 from pairwright.operators.features import side_counts
@@ -38,16 +38,22 @@ def stream_request_features(
 
 
 def stream_classify_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    max_train_rows: int = DEFAULT_FOREST_ROWS,
+    shards: int | None = None,
 ) -> DataFrame:
     """Classify each of the ``pair_requests`` exactly once, rejecting those that lack a text.
 
     The first run trains and saves ``request_model`` on the labelled pairs; later runs reuse it.
+    That forest sees at most ``max_train_rows`` of them, pinned in ``shards`` partitions.
     """
     output = OutputFolder(spark, output_dir)
     arrivals = stream_table(spark, data_dir, "pair_requests")
     counts, stop_words = _saved_side_counts(data_dir, output), read_stop_words(spark, data_dir)
-    model = _saved_model(data_dir, output)
+    model = _saved_model(data_dir, output, max_train_rows, shards)
     requests.start_classifying(arrivals, model, counts, stop_words, output, interval).awaitTermination()
     return requests.verdict_table(output).read()
 
@@ -101,10 +107,15 @@ def _saved_side_counts(data_dir: str, output: OutputFolder) -> list[DataFrame]:
     return [output.table_once(f"side{side}_counts", table) for side, table in enumerate(counts, 1)]
 
 
-def _saved_model(data_dir: str, output: OutputFolder) -> PipelineModel:
+def _saved_model(
+    data_dir: str, output: OutputFolder, max_train_rows: int, shards: int | None
+) -> PipelineModel:
     folder = output.path("request_model")
     if saved := load_model(output.spark, folder):
         return saved
-    train = lexical_training_rows(output.spark, data_dir)
-    save_model(output.spark, fit_random_forest(train, **REQUEST_MODEL_SETTINGS), folder)
+    train = lexical_training_rows(output.spark, data_dir, shards)
+    model = fit_random_forest(train, **REQUEST_MODEL_SETTINGS, max_train_rows=max_train_rows)
+    fitted = {"n_rows": model.stages[-1].n_train_rows, "n_shards": train.rdd.getNumPartitions()}
+    output.record("request_model", [fitted])
+    save_model(output.spark, model, folder)
     return load_model(output.spark, folder)

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.ml.functions import array_to_vector
 
 from pairwright.sources.schemas import SCHEMAS
 
@@ -36,6 +37,12 @@ def write_tables(folder, **tables) -> str:
     return str(folder)
 
 
+def training_rows(spark, inputs, labels):
+    """Rows of a matrix with their labels, in the shape that every ``fit`` takes."""
+    table = pa.table({"id": range(len(labels)), "is_duplicate": np.int32(labels), "inputs": list(inputs)})
+    return spark.createDataFrame(table).coalesce(2).withColumn("inputs", array_to_vector("inputs"))
+
+
 def load(data_dir, name) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 

@@ -15,7 +15,7 @@ from pairwright.models.trees import fit_boosted_trees, fit_random_forest
 from pairwright.operators.features import FEATURES
 from pairwright.operators.scaling import fit_standardiser
 from pairwright.operators.splits import STRATIFIED_70_0_30, part, with_folds, with_split
-from pairwright.operators.training_tables import FINAL_FEATURE_INPUTS
+from pairwright.operators.training_tables import EMBEDDING_STORE_INPUTS, FINAL_FEATURE_INPUTS
 from pairwright.plans import classical_models
 from pairwright.plans.features import build_embedding_store
 from pairwright.plans.ingestion import coerce_feature_sheet
@@ -338,3 +338,20 @@ def test_the_last_saved_model_scores_like_the_original(spark, toy, tmp_path):
 def test_one_class_is_not_enough_to_train_on(toy, fit):
     with pytest.raises(ValueError, match="both duplicates and non-duplicates"):
         fit(toy.where("is_duplicate = 1"))
+
+
+@pytest.mark.parametrize(
+    "job, table, widths",
+    [
+        (classical_models.train_on_store, EMBEDDING_STORE_INPUTS, (64, 64, 37)),
+        (classical_models.train_on_final_features, FINAL_FEATURE_INPUTS, (37, 32, 32)),
+    ],
+)
+def test_comparisons_pass_the_forest_bound_and_the_shards_on(spark, tmp_path, job, table, widths):
+    inputs = (f"array_repeat(float(id), {width}) AS {name}" for name, width in zip(table, widths))
+    rows = spark.range(100).selectExpr("id", "int(id % 2) AS is_duplicate", *inputs)
+    rows.write.parquet(f"{tmp_path}/table")
+    job(spark, f"{tmp_path}/table", str(tmp_path), "random_forest", max_train_rows=12, shards=3)
+
+    assert [entry["n_rows"] for entry in reported(tmp_path, "training_time")] == [12]
+    assert {entry["n_shards"] for entry in reported(tmp_path, "split_sizes")} == {3}
