@@ -2,13 +2,14 @@
 
 Pairs of similar lengths are stacked side by side, so every step is one array operation over
 hundreds of pairs. Texts are always compared whole: time is the product of the two lengths, and
-memory is their sum.
+memory is their sum. Only the longest common substring of long texts takes nearly linear time.
 
 These are pandas functions, while the stemmer before them is an Arrow function, on purpose: Spark
 inlines, and so repeats, all expressions that lie between two Python functions of the same kind.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,11 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MEASURES = ("subsequence", "best_window", "substring", "prefix", "suffix")
+from pairwright.functions.passages import longest_passages
+
+_MEASURES = ("subsequence", "best_window", "prefix", "suffix")
+# Up to this length of the shorter text, comparing all positions is faster than sorting substrings.
+_LONGEST_SHORT_TEXT = 255
 _CHARACTERS_PER_STACK = 1 << 17
 # The two sides are padded with different codes, so padding never matches anything.
 _SHORT_PAD, _LONG_PAD = 0, 1
@@ -31,9 +36,21 @@ def subsequence_length(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(lengths)
 
 
+@F.pandas_udf(T.IntegerType())
+def substring_length(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Length of the longest common substring; null counts as empty."""
+    lengths = np.zeros(len(left), np.int32)
+    for rows, short, long in _stacks(left, right):
+        if short.lengths.max() <= _LONGEST_SHORT_TEXT:
+            lengths[rows] = _longest_run(short.matrix(_SHORT_PAD), long.matrix(_LONG_PAD))
+        else:
+            lengths[rows] = longest_passages([*chain(*zip(short.arrays(), long.arrays()))])[:, 0]
+    return pd.Series(lengths)
+
+
 @F.pandas_udf(T.StructType([T.StructField(name, T.IntegerType()) for name in _MEASURES]))
 def common_lengths(left: pd.Series, right: pd.Series) -> pd.DataFrame:
-    """Lengths of the longest common ``subsequence``, ``substring``, ``prefix`` and ``suffix``.
+    """Lengths of the longest common ``subsequence``, ``prefix`` and ``suffix``.
 
     ``best_window`` is the longest subsequence that the shorter text shares with any equally long
     substring of the other. Null counts as empty.
@@ -45,7 +62,6 @@ def common_lengths(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         lengths[:, rows] = (
             (thresholds == 0).sum(axis=0),
             _best_window(thresholds, short.lengths),
-            _longest_run(first, second),
             _leading_matches(first, second),
             _leading_matches(
                 short.matrix(_SHORT_PAD, backwards=True), long.matrix(_LONG_PAD, backwards=True)
@@ -61,6 +77,10 @@ class _Texts(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
 
+    def arrays(self) -> list[np.ndarray]:
+        """One array per text."""
+        return [self.codes[start : start + length] for start, length in zip(self.starts, self.lengths)]
+
     def matrix(self, pad: int, backwards: bool = False) -> np.ndarray:
         """One column per text and one row per position."""
         position = np.arange(self.lengths.max())[:, None]

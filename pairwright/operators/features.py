@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwright.functions.alignment import common_lengths, subsequence_length
+from pairwright.functions.alignment import common_lengths, subsequence_length, substring_length
 from pairwright.functions.text import WHITE_SPACE, question_word_code
 from pairwright.operators.cleaning import by_side, preprocessed_tokens, with_both_texts
 from pairwright.operators.partitioning import use_all_cores
@@ -55,10 +55,10 @@ MAX_INLINE_STOP_WORDS = 2_000
 LEGACY_SWAPS = (("csc_min", "csc_max"), ("ctc_min", "ctc_max"), ("last_word_eq", "first_word_eq"))
 
 
-def pair_features(pairs: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The pair columns, texts preprocessed, and all ``FEATURES`` for each pair with both texts."""
+def pair_features(pairs: DataFrame, stop_words: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The pair columns, texts preprocessed, all ``FEATURES`` and ``keep`` for each pair with both texts."""
     counted = _with_own_frequencies(with_both_texts(pairs))
-    return with_text_features(counted, stop_words).select(*PAIR_COLUMNS, *FEATURES)
+    return with_text_features(counted, stop_words).select(*PAIR_COLUMNS, *FEATURES, *keep)
 
 
 def pair_frequencies(pairs: DataFrame) -> DataFrame:
@@ -188,7 +188,7 @@ def with_character_features(tokenised: DataFrame) -> DataFrame:
         "token_sort_ratio": _match_score(sorted_common, length1 + length2),
         "fuzz_ratio": _match_score(common.subsequence, length1 + length2),
         "fuzz_partial_ratio": _match_score(common.best_window, 2 * shorter),
-        "longest_substr_ratio": common.substring / (shorter + 1),
+        "longest_substr_ratio": substring_length("question1", "question2") / (shorter + 1),
         "lcs_ratio": common.subsequence / (longer + 1),
         "len_ratio": _ratio(length1, length2),
         "common_prefix": common.prefix,

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairwright.functions.passages import shared_passage
 from pairwright.operators import features, training_tables
-from pairwright.operators.cleaning import with_both_texts
+from pairwright.operators.cleaning import preprocess, with_both_texts
+from pairwright.operators.feature_store import FeatureStore
 from pairwright.operators.idf import inverse_document_frequency, weighted_text_vectors
 from pairwright.operators.partitioning import run_side_by_side, use_all_cores
 from pairwright.operators.profiling import missing_values
 from pairwright.operators.scaling import with_standardised
 from pairwright.operators.skew import find_hot_keys
 from pairwright.plans.embeddings import read_usable_embeddings
+from pairwright.sources.deliveries import parse_deliveries, valid_records
 from pairwright.sources.outputs import OutputFolder
 from pairwright.sources.schemas import vector_width
 from pairwright.sources.tables import read_pairs, read_stop_words, read_table
@@ -66,6 +69,19 @@ def sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select("id", *features.SEQUENCE_FEATURES)
 
 
+def longest_shared_passages(spark: SparkSession, data_dir: str, raw: bool = False) -> DataFrame:
+    """Show the longest passage that the two texts of each pair share, however long they are.
+
+    Gives its ``length``, the characters before it as ``start1`` and ``start2``, the ``passage`` and
+    ``longest_substr_ratio``. The texts are preprocessed first, unless ``raw``.
+    """
+    texts = _texts(spark, data_dir) if raw else preprocess(_texts(spark, data_dir))
+    found = texts.withColumn("found", shared_passage("question1", "question2"))
+    passage = F.substring("question1", F.col("found.start1") + 1, F.col("found.length"))
+    ratio = F.col("found.length") / (F.least(F.length("question1"), F.length("question2")) + 1)
+    return found.select("id", "found.*", passage.alias("passage"), ratio.alias("longest_substr_ratio"))
+
+
 def question_word_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code the first question word of both texts; different ones hint at different questions."""
     coded = features.with_question_word_codes(use_all_cores(read_pairs(spark, data_dir)))
@@ -108,6 +124,33 @@ def build_embedding_store(spark: SparkSession, data_dir: str, output_dir: str |
     return load_embedding_store(spark, output.path("embedding_store"))
 
 
+def build_feature_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
+    """Save the pair features as a ``feature_store``, with a folder per stable split and buckets by id."""
+    store = FeatureStore(spark, OutputFolder(spark, output_dir).path("feature_store"))
+    store.create(read_pairs(spark, data_dir), read_stop_words(spark, data_dir), n_buckets)
+    return store.read()
+
+
+def refresh_feature_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Bring a ``feature_store`` up to date with ``pair_files``, and return it as read back.
+
+    ``store_dir`` names a saved store, and it is an error if none lies there. Otherwise that of the output
+    folder is used, and built first if need be. Only new texts get their features computed; the report
+    ``store_refresh`` tells how many. ``status`` says whether a pair is new, changed or kept.
+    """
+    output = OutputFolder(spark, output_dir)
+    store = FeatureStore(spark, store_dir or output.path("feature_store"))
+    if store_dir is None and not store.exists():
+        build_feature_store(spark, data_dir, output.location)
+    records = valid_records(parse_deliveries(use_all_cores(read_table(spark, data_dir, "pair_files"))))
+    output.record("store_refresh", [store.refresh(records, read_stop_words(spark, data_dir))])
+    return store.read().select("id", "split", "is_duplicate", features.feature_array(), "status")
+
+
 def standard_scale_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the embedding store and standardise each of its inputs over all rows."""
     store = build_embedding_store(spark, data_dir, output_dir)

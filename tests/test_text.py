@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pairwright.functions.alignment import common_lengths, subsequence_length
+from pairwright.functions.alignment import common_lengths, subsequence_length, substring_length
 from pairwright.functions.markup import strip_html
 from pairwright.functions.stemming import porter_stem, stem_tokens
 from pairwright.functions.text import WHITE_SPACE, normalise, words
@@ -124,12 +124,16 @@ def test_token_lists_keep_nulls_and_empties():
     assert stemmed.to_pylist() == [["cat", "cat"], None, [], ["poni"]]
 
 
+def all_lengths(left, right):
+    return common_lengths.func(left, right).assign(substring=substring_length.func(left, right))
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.tuples(*[st.text("ab \N{GRINNING FACE}\0", max_size=20)] * 2), max_size=12))
 def test_alignment_of_short_texts(pairs):
     left, right = (pd.Series([pair[side] for pair in pairs], dtype=object) for side in (0, 1))
     expected = [brute_force.common_lengths(*pair) for pair in pairs]
-    assert common_lengths.func(left, right).to_dict("records") == expected
+    assert all_lengths(left, right).to_dict("records") == expected
     assert subsequence_length.func(right, left).tolist() == [e["subsequence"] for e in expected]
 
 
@@ -139,7 +143,7 @@ def test_alignment_beyond_one_byte_of_length_and_alphabet():
     sizes = [(254, 255), (255, 256), (256, 257), (300, 340), (3, 900)]
     pairs = [tuple("".join(chance.choices(alphabet, k=n)) for n in size) for size in sizes]
     pairs += [("a" * 255, "a" * 255), ("a" * 256, "a" * 300)]
-    measured = common_lengths.func(*map(pd.Series, zip(*pairs, strict=True)))
+    measured = all_lengths(*map(pd.Series, zip(*pairs, strict=True)))
     assert measured.to_dict("records") == [brute_force.common_lengths(*pair) for pair in pairs]
 
 
