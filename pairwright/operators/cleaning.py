@@ -34,6 +34,13 @@ def trainable(pairs: DataFrame) -> DataFrame:
     return labelled(with_both_texts(pairs))
 
 
+def label_counts() -> dict[str, Column]:
+    """Aggregates that count written pairs: all, and those labelled 1, 0 and not at all."""
+    label = F.col("is_duplicate")
+    kinds = {"n_duplicate": label == 1, "n_non_duplicate": label == 0, "n_unlabelled": label.isNull()}
+    return {"n_written": F.count("*"), **{name: F.count(F.when(kind, 1)) for name, kind in kinds.items()}}
+
+
 def by_side(pairs: DataFrame, *keep: str) -> DataFrame:
     """Two rows per pair from a single scan: ``keep``, ``side`` (1 or 2), ``qid``, ``question``."""
     is_first = F.col("side") == 1

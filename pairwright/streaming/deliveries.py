@@ -1,18 +1,23 @@
-"""Keep the labelled pair table current as CSV files with new and corrected pairs arrive."""
+"""Take in CSV files with new and corrected pairs as they arrive, and keep the pair table current."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pairwright.operators.cleaning import label_counts
 from pairwright.operators.partitioning import shuffle_width
 from pairwright.sources.deliveries import PRECEDENCE, bad_records, parse_deliveries, valid_records
+from pairwright.sources.metrics_table import Counters, MetricsTable, folder_name
 from pairwright.sources.outputs import OutputFolder
-from pairwright.sources.schemas import SCHEMAS
+from pairwright.sources.schemas import PAIR_COLUMNS, SCHEMAS
 from pairwright.sources.storage import cached
 from pairwright.streaming.batches import BatchTable, start_batches
 from pairwright.streaming.keyed_table import KeyedTable
 
+INGEST_JOB = "ingest"
+
 _ORIGIN_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp, record_no int"
 
 
@@ -46,3 +51,36 @@ def start_merging(
             table.upsert(batch_no, valid_records(parsed))
 
     return start_batches(files, process, output.path("merged_pairs_progress"), interval)
+
+
+def record_table(output: OutputFolder, run_id: str) -> BatchTable:
+    """The valid records that a run of ``start_ingesting`` has written, repeats included."""
+    location = output.path("ingested_records", folder_name(run_id))
+    return BatchTable(output.spark, location, f"file_id bigint, {SCHEMAS['question_pairs']}")
+
+
+def start_ingesting(
+    files: DataFrame, output: OutputFolder, metrics: MetricsTable, run_id: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append the valid records of arriving files to ``record_table``, and log each batch's counts.
+
+    A batch logs before Spark takes it for done. A listener would be told only afterwards, and so lose
+    the counts of a batch after which the job stops.
+    """
+    table = record_table(output, run_id)
+    metrics.log(INGEST_JOB, run_id, dict.fromkeys(["n_read", *label_counts()], 0))
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        if metrics.has(INGEST_JOB, run_id, batch_no) and table.finished([batch_no]):
+            return
+        counters = Counters()
+        read = counters.watch(batch.repartition(shuffle_width(output.spark), "file_id"), n_read=F.count("*"))
+        valid = valid_records(parse_deliveries(read)).select("file_id", *PAIR_COLUMNS)
+        counted = counters.watch(valid, **label_counts())
+        if table.finished([batch_no]):
+            counted.write.format("noop").mode("append").save()
+        else:
+            table.write(batch_no, counted)
+        metrics.log(INGEST_JOB, run_id, counters.values(), batch_no)
+
+    return start_batches(files, process, f"{table.location}_progress", interval)
