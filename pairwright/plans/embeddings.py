@@ -106,12 +106,22 @@ def question_map(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEF
 
 
 def tsne_labelled_questions(
-    spark: SparkSession, data_dir: str, perplexity: float = 30.0, iterations: int = 250
+    spark: SparkSession,
+    data_dir: str,
+    perplexity: float = 30.0,
+    iterations: int = 250,
+    n_axes: int = 3,
+    n_landmarks: int = Tsne.n_landmarks,
+    cell_rows: int = Tsne.cell_rows,
+    max_cell_rows: int = Tsne.max_cell_rows,
 ) -> DataFrame:
     """Lay out all labelled questions by t-SNE, each with its text, majority label and topic cluster.
 
-    The layout is made from the 50 leading principal components of the embeddings.
+    The layout is made from the 50 leading principal components of the embeddings, on 2 or 3 axes.
+    ``n_landmarks`` questions settle the coarse picture, and cells of about ``cell_rows`` similar ones the
+    details. A cell of over ``max_cell_rows`` is divided by nearness.
     """
+    tsne = Tsne(perplexity, iterations, DEFAULT_SEED, n_axes, n_landmarks, cell_rows, max_cell_rows)
     n_components = min(50, vector_width(spark, "embedding"))
     clustered = with_clusters(_vectors(spark, data_dir))
     reduced = with_principal_components(clustered, F.col("embedding"), n_components)
@@ -119,8 +129,8 @@ def tsne_labelled_questions(
     questions = materialise(reduced.select("qid", "cluster_id", "components").join(votes, "qid"))
     vectors = questions.select("qid", F.col("components").alias("embedding"))
     links = close_neighbours(vectors, n_components, k=1, min_cosine=0.7).select("qid", "neighbour_qid")
-    placed = questions.join(Tsne(perplexity, iterations).lay_out(vectors, "qid", "embedding", links), "qid")
-    return placed.select("qid", "question", "n_votes", "majority", "cluster_id", *AXES)
+    placed = questions.join(tsne.lay_out(vectors, "qid", "embedding", links), "qid")
+    return placed.select("qid", "question", "n_votes", "majority", "cluster_id", *AXES[:n_axes])
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pairwright.operators.features import ANALYSED_FEATURES, FEATURES, MAP_FEATU
 from pairwright.operators.maps import with_principal_components
 from pairwright.operators.partitioning import run_side_by_side
 from pairwright.operators.scaling import min_max_scale
+from pairwright.operators.tsne import AXES, Tsne
 from pairwright.plans.features import compute_pair_features, extract_pair_features
 from pairwright.sources.outputs import OutputFolder
 from pairwright.sources.storage import materialise
@@ -63,11 +64,26 @@ def minmax_scale_features(spark: SparkSession, data_dir: str, table_dir: str | N
     return min_max_scale(_stored(spark, data_dir, table_dir, MAP_FEATURES), MAP_FEATURES)
 
 
-def pair_feature_map(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Place every pair at ``x``, ``y`` and ``z`` on the principal axes of its scaled features."""
-    scaled = minmax_scale_features(spark, data_dir, table_dir)
-    placed = with_principal_components(scaled, F.array(*MAP_FEATURES), 3)
-    axes = (F.get("components", index).alias(axis) for index, axis in enumerate("xyz"))
+def pair_feature_map(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    n_axes: int = 3,
+    tsne: bool = False,
+    perplexity: float = 30.0,
+    iterations: int = 250,
+) -> DataFrame:
+    """Place every pair at ``x``, ``y`` and, with three axes, ``z`` by its scaled features.
+
+    The axes are the principal ones. With ``tsne`` they are those of a t-SNE layout instead, which keeps
+    close pairs together rather than distances.
+    """
+    scaled = minmax_scale_features(spark, data_dir, table_dir).withColumn("vector", F.array(*MAP_FEATURES))
+    if tsne:
+        layout = Tsne(perplexity, iterations, n_axes=n_axes).lay_out(scaled, "id", "vector")
+        return scaled.select("id", "is_duplicate").join(layout, "id")
+    placed = with_principal_components(scaled, F.col("vector"), n_axes)
+    axes = (F.get("components", index).alias(axis) for index, axis in enumerate(AXES[:n_axes]))
     return placed.select("id", "is_duplicate", *axes)
 
 
