@@ -11,6 +11,7 @@ from pairwright.plans import (
     features,
     ingestion,
     neural_models,
+    run_metrics,
     splitting,
     streams,
     text,
@@ -23,6 +24,7 @@ JOBS = {
         ingestion.ingest_pair_files,
         ingestion.ingest_csv_folder,
         ingestion.import_pairs_csv,
+        ingestion.load_csv_file,
         ingestion.pairs_csv_round_trip,
         ingestion.coerce_feature_sheet,
         exploration.explore_pairs,
@@ -50,10 +52,13 @@ JOBS = {
         features.token_overlap_features,
         features.fuzzy_features,
         features.sequence_features,
+        features.longest_shared_passages,
         features.question_word_features,
         features.idf_weighted_vectors,
         features.build_final_features,
         features.build_embedding_store,
+        features.build_feature_store,
+        features.refresh_feature_store,
         features.standard_scale_store,
         feature_analysis.feature_class_means,
         feature_analysis.feature_quantiles,
@@ -78,6 +83,9 @@ JOBS = {
         embeddings.tsne_labelled_questions,
         discovery.nearest_questions,
         discovery.approx_nearest_questions,
+        discovery.build_question_index,
+        discovery.search_saved_index,
+        discovery.match_new_questions,
         discovery.approx_similar_questions,
         discovery.candidate_pairs,
         discovery.discover_duplicates,
@@ -92,7 +100,9 @@ JOBS = {
         classical_models.gaussian_naive_bayes,
         classical_models.random_forest,
         classical_models.boosted_trees,
+        classical_models.second_order_boosting,
         classical_models.linear_svm,
+        classical_models.kernel_svm,
         classical_models.train_from_feature_sheet,
         classical_models.elastic_net_search,
         classical_models.random_forest_search,
@@ -123,5 +133,9 @@ JOBS = {
         streams.stream_daily_verdicts,
         streams.stream_confusion_counts,
         streams.stream_merge_deliveries,
+        run_metrics.log_preprocessing,
+        run_metrics.log_ingestion,
+        run_metrics.log_evaluation,
+        run_metrics.log_run_metrics,
     )
 }

@@ -12,9 +12,12 @@ ROWS_WITHOUT_INPUT = {
     "approx_distinct_counts": 4,
     "contrastive_loss": 1,
     "split_balance": 4,
+    "log_preprocessing": 6,
+    "log_ingestion": 5,
+    "log_run_metrics": 11,
 }
-KEY_COLUMNS = {"column_name", "measure", "split", "is_duplicate"}
-READ_OTHER_FOLDERS = {"ingest_csv_folder", "import_pairs_csv", "analyse_feature_table"}
+KEY_COLUMNS = {"column_name", "measure", "split", "is_duplicate", "job", "run_id", "metric"}
+READ_OTHER_FOLDERS = {"ingest_csv_folder", "import_pairs_csv", "load_csv_file", "analyse_feature_table"}
 
 
 def needs_model(name):
