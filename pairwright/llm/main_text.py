@@ -1,125 +1,150 @@
 """Extract the article of a web page as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-Every word scores above zero and every tag below, and one linear scan finds the contiguous region
-with the highest sum. Both scores come from p, the share of such tokens that lay inside the article
-on labelled pages: a word scores p and a tag log p. Tags that articles are made of are thus nearly
-free, while those that lay out the page are walls that only much text can pay for.
+Every word scores above zero and every tag below, and one linear scan over all of them finds the
+contiguous region with the highest sum. Both scores come from p, a logistic model's chance that such a
+token lies in the article: a word scores p and a tag log p. Tags that articles are made of are thus nearly
+free, while those of menus and footers are walls that their few words cannot pay for.
 
-Pages can be labelled by hand, or by their own ``<article>`` element with ``label_by_markup``.
+The model is fitted on pages that are labelled by hand, or by their own markup with ``label_by_markup``.
 """
 
 import math
+import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwright.llm.page_tokens import INLINE_TAGS, LINK_WORD, PROSE_TAGS, WORD, Token, page_tokens
+from pairwright.llm.page_tokens import BOX_TAGS, WORD, Token, page_tokens, token_features
+from pairwright.operators.newton import minimise
+from pairwright.operators.reduction import sum_over_partitions
 from pairwright.operators.sampling import bounded_sample
-
-# The share inside the article that is assumed in the core and on the rim before any page is seen.
-PRIOR_SHARES = {
-    WORD: {"core": 0.95, "rim": 0.08},
-    LINK_WORD: {"core": 0.3, "rim": 0.03},
-    "a": {"core": 0.5, "rim": 0.3},
-    "text_tag": {"core": 0.9, "rim": 0.5},
-    "layout_tag": {"core": 0.85, "rim": 0.03},
+from pairwright.sources.storage import materialise
+
+# The log-odds that each feature is assumed to add before any page is seen. All others start at 0.
+PRIOR_WEIGHTS = {
+    "size 0": 2.0,
+    "size 1": -1.0,
+    "size 2": -3.5,
+    "size 3": -4.0,
+    "headline": 5.0,
+    "after headline": 8.0,
+    "in article": 6.0,
+    "beside article": -5.0,
+    "furniture": -9.0,
+    "links": -10.0,
+    "inset": 20.0,
+    **dict.fromkeys(BOX_TAGS, -1.0),
 }
-# The prior counts as this many tokens, and no share is taken to be closer to 0 or 1 than the margin.
-PRIOR_TOKENS = 20
-SHARE_MARGIN = 0.02
+# Training pays half of this, per token, for the squared distance of the weights from the prior ones.
+PRIOR_STRENGTH = 5e-3
+# A region with a lower score is unlikely to hold even one word of an article.
+LEAST_SCORE = 0.1
 
-_WORDS = (WORD, LINK_WORD)
-_IN_BLOCK = INLINE_TAGS | set(_WORDS)
-# Other tags share one weight, so the model's size is fixed whatever tags the pages invent.
-_OWN_WEIGHT = _IN_BLOCK | PROSE_TAGS | {"article", "div", "table", "tr", "td", "th", "hr"}
+_ARTICLE_TAG = r"(?i)(</?)article(?=[\s/>])"
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """Per zone and kind of token: how many lay inside articles, and how many were seen."""
+    """The log-odds that each feature adds to a token's chance of lying in the article."""
 
-    counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    by_feature: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
 
-    def scores(self) -> dict[tuple[str, str], float]:
-        """The score of one token of each zone and kind."""
-        kinds = _OWN_WEIGHT | {"layout_tag"}
-        return {(zone, kind): self._score(zone, kind) for zone in ("core", "rim") for kind in kinds}
+    def scores(self, tokens: list[Token]) -> list[float]:
+        """The score of each token of a page."""
+        described = token_features(tokens)
+        log_chances = {features: self._log_chance(features) for features in set(described)}
+        return [
+            token.count * math.exp(log_chances[features]) if token.kind == WORD else log_chances[features]
+            for token, features in zip(tokens, described, strict=True)
+        ]
 
-    def _score(self, zone: str, kind: str) -> float:
-        family = "text_tag" if kind in INLINE_TAGS or kind in PROSE_TAGS else "layout_tag"
-        prior = PRIOR_SHARES.get(kind, PRIOR_SHARES[family])[zone]
-        inside, seen = self.counts.get((zone, kind), (0, 0))
-        smoothed = (inside + PRIOR_TOKENS * prior) / (seen + PRIOR_TOKENS)
-        share = min(max(smoothed, SHARE_MARGIN), 1 - SHARE_MARGIN)
-        return share if kind in _WORDS else math.log(share)
+    def _log_chance(self, features: frozenset[str]) -> float:
+        log_odds = math.fsum([self.by_feature.get(feature, 0.0) for feature in features])
+        return min(log_odds, 0) - math.log1p(math.exp(-abs(log_odds)))
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 5_000) -> DataFrame:
-    """``html`` and ``main_text`` of the pages that mark their article, in a sample by ``page_id``."""
+    """``html`` and ``main_text`` of up to ``max_pages`` ids among the pages with exactly one ``<article>``.
 
-    def marked_text(page: str | None) -> str:
-        return _text_of(token for token in page_tokens(page) if token.in_article or not token.count)
+    That tag gets a meaningless name, so that a model cannot read the label off it. Pages with a null id or
+    html, or an article without words, give no row. Repeated rows all do, and an empty table gives none.
+    """
 
-    def label(batches):
+    def marked_text(page: str) -> str:
+        tokens = page_tokens(page)
+        inside = [n for n, token in enumerate(tokens) if "in article" in token.element.features]
+        return _text_of(tokens, inside[0], inside[-1] + 1) if inside else ""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [marked_text(page.as_py()) for page in batch["html"]]
-            yield batch.append_column("main_text", pa.array(texts, pa.string()))
+            pages = batch["html"].to_pylist()
+            blinded = [re.sub(_ARTICLE_TAG, r"\1box", page) for page in pages]
+            yield pa.record_batch([blinded, list(map(marked_text, pages))], ["html", "main_text"])
 
-    sample = bounded_sample(pages, "page_id", max_pages).select("html")
+    marked = pages.select("page_id", "html").where(F.regexp_count("html", F.lit(r"(?i)<article[\s>]")) == 1)
+    chosen = bounded_sample(materialise(marked.select("page_id")), "page_id", max_pages)
+    sample = marked.join(F.broadcast(chosen), "page_id", "left_semi")
     return sample.mapInArrow(label, "html string, main_text string").where(F.col("main_text") != "")
 
 
 def fit_weights(labelled: DataFrame) -> TokenWeights:
-    """Count tokens inside and outside the articles of all rows with ``html`` and ``main_text``.
+    """Fit the logistic model to the tokens of all rows with ``html`` and ``main_text``.
 
     The article is the stretch of the page whose runs of words best match ``main_text``. Rows where
     either is null are ignored, and without rows the weights are the prior ones.
     """
+    usable = labelled.select("html", "main_text").dropna()
+    partial = usable.mapInArrow(_tally_tokens, "features array<string>, inside boolean, n long")
+    tallies = materialise(partial.groupBy("features", "inside").agg(F.sum("n").alias("n")))
+    names = sorted(name for (name,) in tallies.select(F.explode("features")).distinct().collect())
+    if not names:
+        return TokenWeights()
+    prior = np.array([PRIOR_WEIGHTS.get(name, 0.0) for name in names])
 
-    def count(batches):
-        inside, seen = Counter(), Counter()
-        for batch in batches:
-            for page, main_text in zip(batch["html"], batch["main_text"]):
-                tokens = page_tokens(page.as_py())
-                start, end = _locate(tokens, main_text.as_py())
-                for i, token in enumerate(tokens):
-                    seen[_feature(token)] += token.count
-                    inside[_feature(token)] += token.count * (start <= i < end)
-        if seen:
-            rows = [(*feature, inside[feature], n) for feature, n in seen.items()]
-            yield pa.record_batch(list(zip(*rows)), ["zone", "kind", "inside", "seen"])
+    def evaluate(_, shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        weights = prior + shifts[0]
+        sums = sum_over_partitions(tallies, lambda batches: _loss_sums(batches, names, weights))
+        loss, gradient, hessian = np.split(sums[1:] / sums[0], [1, 1 + len(names)])
+        return loss, gradient[None], hessian.reshape(1, len(names), -1)
 
-    usable = labelled.select("html", "main_text").dropna()
-    partial = usable.mapInArrow(count, "zone string, kind string, inside long, seen long")
-    totals = partial.groupBy("zone", "kind").sum("inside", "seen").collect()
-    return TokenWeights({(zone, kind): (inside, seen) for zone, kind, inside, seen in totals})
+    (shift,) = minimise(evaluate, np.zeros((1, len(names))), l2=PRIOR_STRENGTH, tolerance=1e-5)
+    return TokenWeights(PRIOR_WEIGHTS | dict(zip(names, (prior + shift).tolist(), strict=True)))
 
 
 def with_main_text(pages: DataFrame, weights: TokenWeights = TokenWeights()) -> DataFrame:
-    """Add ``text``: the best region of the whole ``html``, widened to whole blocks.
+    """Add ``text``, the ``main_text`` of the whole ``html``.
 
-    Character references are decoded, and blocks and words are joined by single spaces. A page that
-    is null, empty or without words gives an empty text, and of regions with equal scores the first
-    wins. Every row stays, repeated ones too, and every column, except that one named ``text`` is
-    replaced. An empty table stays empty.
+    Every row stays, repeated ones too, and every column, except that one named ``text`` is replaced.
+    An empty table stays empty.
     """
-    scores = weights.scores()
-
-    def extract(page: str | None) -> str:
-        tokens = page_tokens(page)
-        start, end = best_region(scores[_feature(token)] * token.count for token in tokens)
-        return _text_of(tokens[slice(*_whole_blocks(tokens, start, end))]) if start < end else ""
 
     @F.arrow_udf("string")
-    def main_text(html: pa.Array) -> pa.Array:
-        return pa.array([extract(page.as_py()) for page in html], pa.string())
+    def extract(html: pa.Array) -> pa.Array:
+        return pa.array([main_text(page.as_py(), weights) for page in html], pa.string())
 
-    return pages.withColumn("text", main_text("html"))
+    return pages.withColumn("text", extract("html"))
+
+
+def main_text(page: str | None, weights: TokenWeights = TokenWeights()) -> str:
+    """The best region, widened to whole blocks, without the forms, adverts and the like inside it.
+
+    Character references are decoded, and blocks and words are joined by single spaces. A page that
+    is null, empty or without likely words gives an empty text. Of regions with equal scores the first wins.
+    """
+    tokens = page_tokens(page)
+    scores = weights.scores(tokens)
+    start, end = best_region(scores)
+    if sum(scores[start:end]) < LEAST_SCORE:
+        return ""
+    return _text_of(tokens, *_whole_blocks(tokens, start, end))
 
 
 def best_region(scores: Iterable[float]) -> tuple[int, int]:
@@ -134,32 +159,69 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return region
 
 
-def _feature(token: Token) -> tuple[str, str]:
-    return token.zone, token.kind if token.kind in _OWN_WEIGHT else "layout_tag"
-
-
-def _text_of(tokens: Iterable[Token]) -> str:
-    return " ".join("".join(token.text for token in tokens).split())
+def _text_of(tokens: list[Token], start: int, end: int) -> str:
+    """Inserts lose their words, unless they wrap the whole region, as a form around a page does."""
+    wrapper = tokens[end - 1].element.insert
+    while wrapper and wrapper.start >= start:
+        wrapper = wrapper.parent.insert
+    kept = (token for token in tokens[start:end] if token.kind != WORD or token.element.insert is wrapper)
+    return " ".join("".join(token.text for token in kept).split())
 
 
 def _whole_blocks(tokens: list[Token], start: int, end: int) -> tuple[int, int]:
-    while start > 0 and tokens[start - 1].kind in _IN_BLOCK:
+    while start > 0 and tokens[start - 1].is_inline:
         start -= 1
-    while end < len(tokens) and tokens[end].kind in _IN_BLOCK:
+    while end < len(tokens) and tokens[end].is_inline:
         end += 1
     return start, end
 
 
-def _locate(tokens: list[Token], main_text: str) -> tuple[int, int]:
-    """The tokens of a known article, with the tags of its first and last block."""
-    known = {*main_text.split(), *pairwise(main_text.split())}
+def _locate(tokens: list[Token], text: str) -> range:
+    """The tokens of a known article, with the tags of its first and last block.
+
+    If the page does not hold it in one piece, they are those whose pairs of words agree with it most.
+    """
+    wanted, runs = "".join(text.split()), ["".join(token.text.split()) for token in tokens]
+    known, at = {*text.split(), *pairwise(text.split())}, "".join(runs).find(wanted)
 
     def agreement(token: Token) -> int:
         words = token.text.split()
         return sum(1 if each in known else -1 for each in (pairwise(words) if len(words) > 1 else words))
 
-    start, end = best_region(map(agreement, tokens))
+    if wanted and at >= 0:
+        ends = list(accumulate(map(len, runs)))
+        start, end = bisect_right(ends, at), bisect_left(ends, at + len(wanted)) + 1
+    else:
+        start, end = best_region(map(agreement, tokens))
     if start == end:
-        return start, end
+        return range(0)
     start, end = _whole_blocks(tokens, start, end)
-    return start - 1, end + 1
+    return range(start - 1, end + 1)
+
+
+def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tally = Counter()
+        for page, text in zip(batch["html"], batch["main_text"], strict=True):
+            tokens = page_tokens(page.as_py())
+            article = _locate(tokens, text.as_py())
+            for n, features in enumerate(token_features(tokens)):
+                tally[features, n in article] += tokens[n].count
+        if rows := [(sorted(features), inside, n) for (features, inside), n in tally.items() if n]:
+            yield pa.record_batch(list(zip(*rows)), ["features", "inside", "n"])
+
+
+def _loss_sums(batches: Iterator[pa.RecordBatch], names: list[str], weights: np.ndarray) -> np.ndarray:
+    """The number of tokens, then the sums of their log loss, its gradient and its Hessian."""
+    sums = np.zeros(2 + len(names) + len(names) ** 2)
+    for batch in batches:
+        n, inside = batch["n"].to_numpy(), batch["inside"].to_numpy(zero_copy_only=False)
+        rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["features"]).to_numpy())
+        x = np.zeros((len(batch), len(names)))
+        x[rows, pc.index_in(batch["features"].flatten(), pa.array(names)).to_numpy()] = 1
+        log_odds = x @ weights
+        softplus = np.logaddexp(0, log_odds)
+        p = np.exp(log_odds - softplus)
+        gradient, hessian = n * (p - inside) @ x, (x.T * (n * p * (1 - p))) @ x
+        sums += np.hstack([n.sum(), n @ (softplus - inside * log_odds), gradient, hessian.ravel()])
+    return sums

@@ -1,46 +1,51 @@
 """Inside a task: read one page, however broken, as a row of tags and runs of words.
 
-What markup itself declares not to be content is left out here: scripts, menus, forms, adverts and
-the like, which may lie in the middle of an article. The remaining tokens are told apart by their
-kind and by their zone: the ``core`` is the element around the most running text, the ``rim`` the rest.
+Only what is no text at all is left out: scripts, styles, drawings and markup comments. Menus, footers
+and adverts stay. Each token is described by features of its place in the page, whose weights are learned.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
+from itertools import groupby
 from typing import NamedTuple
 
-WORD, LINK_WORD = "#word", "#link_word"
+WORD = "word"
 
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-# Blocks that structure running text, as opposed to those that lay out a page.
+# Blocks that structure running text. All other elements lay out the page, and are called boxes.
 PROSE_TAGS = frozenset("p br h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
+FURNITURE_TAGS = frozenset("nav aside header footer menu dialog button select".split())
+# Tags that are not listed share one name, and class names share buckets, so the model's size is fixed.
+BOX_TAGS = FURNITURE_TAGS | {"article", "main", "section", "div", "form", "table", "tr", "td", "th", "other"}
+NAME_BUCKETS = 512
 
+_KNOWN_TAGS = INLINE_TAGS | PROSE_TAGS | BOX_TAGS
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE_TAGS = frozenset(
-    "nav aside header footer form menu dialog button select label svg template".split()
-)
-_PAGE_TAGS = frozenset({"html", "body", "main"})
-# Words in a class, id or role that name page furniture.
-_FURNITURE_NAMES = frozenset(
+# A class, id or role of one of these containers names furniture if it has such a word, and otherwise only
+# words that qualify it: "cookie-notice" and "topMenu" do, "side-effects" and "has-sidebar" do not.
+_CONTAINER_TAGS = frozenset("div section ul ol p ins".split())
+_FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising adsbygoogle banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies copyright disqus foot footer gdpr header "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "reply share sharing side sidebar social sponsor sponsored subscribe topbar widget".split()
 )
-_CONTENT_NAMES = frozenset({"article", "entry", "post", "story"})
-_MAX_WORDS_UNDER_HEADLINE = 20
-# How much a word counts towards the core: in an article, under a headline, and for its box's parent.
-_ARTICLE_FACTOR, _HEADLINE_FACTOR, _PARENT_FACTOR = 2, 3, 0.3
+_QUALIFIERS = frozenset(
+    "area bar block bottom box buttons container inline left links list main page posts right section site "
+    "slot thread top unit user wrap wrapper".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
-      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+      | <(?P<raw>script|style|title|textarea|noscript|iframe|svg|template)(?=[\s/>])
+        (?:[^>]*+(?<=/)>|.*?(?:</(?P=raw)\s*>|\Z))
       | <[!?][^>]*+>?
       | <(?P<closes>/?)(?P<name>[a-z][^\s/>]*+)
         (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
@@ -51,66 +56,55 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
+class Element:
+    """An element that opens at token number ``start``, with the ``features`` of itself and its ancestors.
+
+    ``box`` is the nearest box around it, and ``insert`` the nearest thing that may interrupt a text, such as
+    a form or an advert. Either may be the element itself. The page's own menus and footers are no inserts.
+    """
+
+    def __init__(self, name: str, parent: Element | None, attributes: str, start: int):
+        self.name, self.parent, self.start = name, parent, start
+        inherited = parent.features if parent else frozenset()
+        in_content = not inherited.isdisjoint({"in article", "in main"})
+        own = _own_features(name, attributes, in_content)
+        self.features = inherited if own <= inherited else inherited | own
+        self.box = parent.box if name in INLINE_TAGS or name in PROSE_TAGS else self
+        frames_page = name in FURNITURE_TAGS and not (in_content or parent.box.n_words)
+        is_insert = name == "form" or ("furniture" in own and not frames_page)
+        self.insert = self if is_insert else parent and parent.insert
+        self.n_words, self.last_word, self.has_headline = 0, -1, False
+
+
 class Token(NamedTuple):
     """A tag, named by ``kind``, or a run of ``count`` words. A block's tags have a space as text."""
 
-    zone: str
+    element: Element
     kind: str
     count: int
     text: str
-    in_article: bool
 
-
-class _Element:
-    """``box`` is the nearest element around it that lays out the page, and may be the element itself."""
-
-    def __init__(self, name: str, parent: _Element | None, attributes: str = ""):
-        self.name, self.parent = name, parent
-        self.box = parent.box if name in INLINE_TAGS or name in PROSE_TAGS else self
-        self.article = self if name == "article" else parent and parent.article
-        self.in_content = name in ("article", "main") or (parent is not None and parent.in_content)
-        self.is_furniture = _is_furniture(name, attributes, self.in_content)
-        self.has_headline = name in ("h1", "main")
-        self.is_core, self.words, self.density = False, 0, 0.0
+    @property
+    def is_inline(self) -> bool:
+        """Whether it lies inside a block rather than at the border of one."""
+        return self.kind == WORD or self.kind in INLINE_TAGS
 
 
 def page_tokens(page: str | None) -> list[Token]:
-    """The tokens of a page in their order. ``in_article`` tells that the core is an ``<article>``."""
-    elements, pieces = _scan(page or "")
-    for element in reversed(elements[1:]):
-        element.parent.words += element.words
-        element.parent.has_headline |= element.has_headline
-    for element in elements[1:]:
-        # Some pages wrap everything in a form or a "with-sidebar" layout, or never close their menu.
-        holds_most = 2 * element.words > elements[0].words
-        wraps_page = holds_most and element.has_headline and element.name != "header"
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not wraps_page)
-
-    core = _densest(elements, [piece for piece in pieces if not piece[0].is_furniture])
-    for element in elements:
-        element.is_core = element is core or (element.parent is not None and element.parent.is_core)
-    tokens = []
-    for element, kind, count, text in pieces:
-        if not element.is_furniture:
-            zone = "core" if element.is_core else "rim"
-            tokens.append(Token(zone, kind, count, text, element.is_core and core.name == "article"))
-        elif not element.parent.is_furniture and kind == element.name:
-            tokens.append(Token("rim", kind, 0, text, False))
-    return tokens if core.has_headline else _with_headline_in_core(tokens)
-
-
-def _scan(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int, str]]]:
-    """All elements, parents first, and all tags and texts, each with the element that it belongs to."""
-    current = _Element("html", None)
-    elements, pieces, n_open, done = [current], [], Counter(), 0
+    """The tokens of a page in their order."""
+    page, tokens, n_open, done = page or "", [], Counter(), 0
+    current = Element("html", None, "", -1)
 
     def add_text(raw: str) -> None:
         text = html.unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
         count = len(text.split())
-        current.words += count
-        pieces.append((current, LINK_WORD if n_open["a"] else WORD, count, text))
+        if count and current.features.isdisjoint({"in a", "furniture"}):
+            current.box.n_words += count
+            current.box.last_word = len(tokens)
+            current.box.has_headline |= "in h1" in current.features
+        tokens.append(Token(current, WORD, count, text))
 
-    def close(name: str) -> _Element:
+    def close(name: str) -> Element:
         nonlocal current
         while True:
             closed, current = current, current.parent
@@ -126,70 +120,88 @@ def _scan(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int, str
             continue
         if match["closes"]:
             owner = close(name) if n_open[name] else current
-        elif name in _VOID_TAGS:
+        elif name in _VOID_TAGS or match["attributes"].endswith("/"):
             owner = current
         else:
             if n_open["p"] and name not in INLINE_TAGS:
                 close("p")
             if n_open[name] and (name == "a" or name == "li" == current.name):
                 close(name)
-            owner = current = _Element(name, current, match["attributes"])
-            elements.append(owner)
+            owner = current = Element(name, current, match["attributes"], len(tokens))
             n_open[name] += 1
-        pieces.append((owner, name, 1, "" if name in INLINE_TAGS else " "))
+        tokens.append(Token(owner, _known(name), 1, "" if name in INLINE_TAGS else " "))
     add_text(page[done:])
-    return elements, pieces
+    return tokens
+
+
+def token_features(tokens: list[Token]) -> list[frozenset[str]]:
+    """For each token: its kind, the features of its element, and those of the text around it.
+
+    * ``size <n>``: its fullest box has about 2**-n of the plain words of the page's fullest.
+    * ``headline``: one of its boxes holds a headline. ``beside article``: the page marks one elsewhere.
+    * ``links``: all words of its block are links. ``inset``: a tag of an insert in the midst of a text.
+    * ``after headline``: a tag between a headline and the next word.
+
+    A box's own tags are its border, and are described by the text outside it.
+    """
+    most = max(token.element.box.n_words for token in tokens)
+    has_article = any(token.kind == "article" for token in tokens)
+    around, of_element = {None: (0, False, -1)}, {}
+    for element in _with_parents_first(tokens):
+        own = element.n_words, element.has_headline, element.last_word
+        n_words, has_headline, _ = around[element] = tuple(map(max, own, around[element.parent]))
+        extra = [f"size {min(((most + 1) // (n_words + 1)).bit_length() - 1, 3)}"]
+        extra += ["headline"] * has_headline
+        extra += ["beside article"] * (has_article and "in article" not in element.features)
+        of_element[element] = element.features.union(extra)
+
+    described, follows_headline = [], False
+    for (element, kind, count, _), in_links in zip(tokens, _in_link_blocks(tokens), strict=True):
+        features, extra, insert = of_element[element], [kind] + ["links"] * in_links, element.insert
+        if kind == WORD:
+            follows_headline = "in h1" in features if count else follows_headline
+        else:
+            extra += ["after headline"] * follows_headline
+            extra += ["inset"] * (insert is not None and around[insert.parent][2] > insert.start)
+            if element.parent and element.box is element and kind == _known(element.name):
+                features = of_element[element.parent] | (element.features - {"in article"})
+        described.append(features.union(extra))
+    return described
+
+
+def _with_parents_first(tokens: list[Token]) -> list[Element]:
+    first = tokens[0].element
+    return list(dict.fromkeys([first.parent or first, *(token.element for token in tokens)]))
+
+
+def _in_link_blocks(tokens: list[Token]) -> list[bool]:
+    """The tokens of blocks whose words are all links, with the tags at both ends."""
+    marks, start = [False] * (len(tokens) + 2), 0
+    for _, run in groupby(tokens, lambda token: token.is_inline):
+        block = list(run)
+        linked = ["in a" in token.element.features for token in block if token.kind == WORD and token.count]
+        if linked and all(linked):
+            marks[start : start + len(block) + 2] = [True] * (len(block) + 2)
+        start += len(block)
+    return marks[1:-1]
+
+
+def _known(name: str) -> str:
+    return name if name in _KNOWN_TAGS else "other"
 
 
-def _is_furniture(name: str, attributes: str, in_content: bool) -> bool:
+def _own_features(name: str, attributes: str, in_content: bool) -> set[str]:
     """An article's own header holds its headline, so only the page's header is furniture."""
-    if name in _FURNITURE_TAGS and not (name == "header" and in_content):
-        return True
-    if not attributes or name in _PAGE_TAGS:
-        return False
+    harmless = {"header"} if in_content else set()
+    features = {f"in {name}"} if name in _KNOWN_TAGS else set()
+    is_furniture = name in FURNITURE_TAGS and name not in harmless
     for key, quoted in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), quoted.strip("\"'")
         if key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "").lower()):
-            return True
-        if key in ("class", "id", "role"):
-            parts = set(map(str.lower, _NAME_PART.findall(value)))
-            if in_content or parts & _CONTENT_NAMES:
-                parts.discard("header")
-            if parts & _FURNITURE_NAMES:
-                return True
-    return False
-
-
-def _densest(elements: list[_Element], pieces: list[tuple[_Element, str, int, str]]) -> _Element:
-    """An article with a headline, or else the box with the most plain words in or just below it."""
-    headed = set()
-    for element, kind, count, _ in pieces:
-        if kind == "h1":
-            headed.add(element.article or element.box)
-        elif kind == WORD and element.article:
-            element.article.density += _ARTICLE_FACTOR * count
-        elif kind == WORD:
-            element.box.density += count
-            if element.box.parent:
-                element.box.parent.box.density += _PARENT_FACTOR * count
-
-    def standing(element: _Element) -> tuple[bool, float]:
-        if element in headed:
-            return element.name == "article", _HEADLINE_FACTOR * element.density
-        return False, element.density
-
-    return max(elements, key=standing)
-
-
-def _with_headline_in_core(tokens: list[Token]) -> list[Token]:
-    """Extend the core back to a headline from which no more than a byline separates it."""
-    start = next((i for i, token in enumerate(tokens) if token.zone == "core"), 0)
-    marks = [i for i, token in enumerate(tokens[:start]) if token.kind == "h1"][-2:]
-    if len(marks) < 2:
-        return tokens
-    between = Counter()
-    for token in tokens[marks[1] : start]:
-        between[token.kind] += token.count
-    if between[LINK_WORD] or between[WORD] > _MAX_WORDS_UNDER_HEADLINE:
-        return tokens
-    return [token._replace(zone="core") if marks[0] <= i < start else token for i, token in enumerate(tokens)]
+            is_furniture = True
+        for label in value.split() if key in ("class", "id", "role") else ():
+            parts = set(map(str.lower, _NAME_PART.findall(label)))
+            features.update(f"name {zlib.crc32(part.encode()) % NAME_BUCKETS}" for part in parts)
+            if name in _CONTAINER_TAGS and parts - _QUALIFIERS:
+                is_furniture |= parts - _QUALIFIERS <= _FURNITURE_WORDS - harmless
+    return features | {"furniture"} if is_furniture else features
