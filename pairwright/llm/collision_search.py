@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwright.functions.randomness import DEFAULT_SEED
-from pairwright.llm.tiles import BLOCK_ROWS, SHARD_ROWS, finite_vectors, search_tiles
+from pairwright.llm.tiles import BLOCK_ROWS, SHARD_ROWS, Method, finite_vectors, search_tiles
+from pairwright.operators.cells import squared_distances
 
 
 @dataclass(frozen=True)
@@ -140,13 +141,11 @@ def nearest_neighbours(
         index = CollisionIndex(shard, settings)
         return lambda query, excluded, bar: index.search(query, excluded, k, bar)
 
-    return search_tiles(
-        usable(vectors),
-        usable(queries),
-        build_index,
-        k=k,
-        score_type="double",
-        best_first=F.asc("score"),
-        shard_rows=shard_rows,
-        block_rows=block_rows,
-    )
+    method = Method(build_index, _may_reach, "double", highest_first=False)
+    return search_tiles(usable(vectors), usable(queries), method, k, shard_rows, block_rows)
+
+
+def _may_reach(queries: np.ndarray, bars: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """A ball's vectors are at most its radius nearer than its centre. The slack covers any rounding."""
+    slack = 1e-6 * (np.linalg.norm(queries, axis=1)[:, None] + np.linalg.norm(centres, axis=1) + radii)
+    return squared_distances(queries, centres) <= (bars + radii + slack) ** 2

@@ -13,14 +13,15 @@ intrinsic dimensions, little if they are spread evenly over many. The result is
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwright.llm.tiles import BLOCK_ROWS, SHARD_ROWS, finite_vectors, search_tiles
-
-# Below this squared length no inner product of two vectors, nor a part of one, overflows 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
+from pairwright.llm.tiles import BLOCK_ROWS, SHARD_ROWS, Method, finite_vectors, search_tiles
 
+# While the product of two lengths stays below this, so does every partial sum of the inner product.
+_EXACT_IN_DOUBLES = 2.0**52
+# Stands for every score of at least this size while the search goes on, and may never be returned.
+_BEYOND_LONG = 2**63 - 1
 # Bounds are loosened by this share of the distances involved, far more than rounding can cost.
 _SLACK = 1e-6
 _FIRST_CANDIDATES = 32
@@ -30,22 +31,21 @@ class PivotTable:
     """Inside a task: one shard of integer vectors and their distances to pivots that lie far apart."""
 
     def __init__(self, vectors: np.ndarray, n_pivots: int):
-        self._vectors = vectors
-        points = vectors.astype(np.float64)
+        self._vectors = points = vectors.astype(np.float64)
         self._squared_lengths = (points**2).sum(axis=1)
         pivots, table, gaps = [], [], self._squared_lengths
         for _ in range(min(n_pivots, len(points))):
             pivots.append(points[gaps.argmax()])
             table.append(np.linalg.norm(points - pivots[-1], axis=1))
             gaps = np.minimum(gaps, table[-1]) if len(table) > 1 else table[-1]
-        self._pivots, self._table = np.array(pivots), np.array(table, np.float32)
+        self._pivots, self._table = np.array(pivots), np.array(table)
         self._longest = np.sqrt(self._squared_lengths.max())
         self.n_scored = 0
 
     def score_bounds(self, query: np.ndarray) -> np.ndarray:
         """For every vector, a number that its inner product with ``query`` cannot exceed."""
         point = query.astype(np.float64)
-        to_pivots = np.linalg.norm(self._pivots - point, axis=1).astype(np.float32)
+        to_pivots = np.linalg.norm(self._pivots - point, axis=1)
         differences = self._table - to_pivots[:, None]
         scale = 2 * self._longest + np.linalg.norm(point)
         nearest = np.maximum(np.abs(differences, out=differences).max(axis=0) - _SLACK * scale, 0)
@@ -68,7 +68,7 @@ class PivotTable:
         while len(waiting) and bounds[waiting[0]] >= worst:
             batch, waiting, step = waiting[:step], waiting[step:], 2 * step
             self.n_scored += len(batch)
-            products = self._vectors[batch] @ query
+            products = self._exact_scores(batch, query.astype(np.float64))
             contends = products >= worst
             rows, scores = np.append(rows, batch[contends]), np.append(scores, products[contends])
             best = np.lexsort((rows, -scores))[:k]
@@ -76,6 +76,14 @@ class PivotTable:
             worst = scores[-1] if len(rows) == k else worst
         return rows, scores
 
+    def _exact_scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        is_wide = self._squared_lengths[rows] * (query @ query) >= _EXACT_IN_DOUBLES**2
+        scores = np.where(is_wide, 0, self._vectors[rows] @ query).astype(np.int64)
+        for place in np.flatnonzero(is_wide):
+            product = sum(int(x) * int(y) for x, y in zip(self._vectors[rows[place]], query, strict=True))
+            scores[place] = max(-_BEYOND_LONG, min(product, _BEYOND_LONG))
+        return scores
+
 
 def top_inner_products(
     vectors: DataFrame,
@@ -92,9 +100,9 @@ def top_inner_products(
     ``floor(scale * x)``, and the score is the integer inner product. Ties go to the smaller id. A
     query never finds its own id, and gets all candidates if there are fewer than ``k``.
 
-    Rows with a null id, and vectors that are null, hold a null or non-finite component, or are so
-    large that a score might not fit 64 bits, take no part; zero vectors do. Only vectors of equal
-    length are compared. A repeated id counts once, and if either table is empty there are no rows.
+    Rows with a null id, and vectors that are null or hold a null or non-finite component, take no part;
+    zero vectors and vectors of any size do. It is an error only if a returned score exceeds 64 bits. Only
+    vectors of equal length are compared. A repeated id counts once, and an empty table gives no rows.
     """
     if n_pivots < 1:
         raise ValueError(f"n_pivots must be at least 1, not {n_pivots}")
@@ -103,21 +111,25 @@ def top_inner_products(
         table = PivotTable(shard, n_pivots)
         return lambda query, excluded, bar: table.search(query, excluded, k, bar)
 
-    return search_tiles(
-        quantise(vectors, scale),
-        quantise(queries, scale),
-        build_index,
-        k=k,
-        score_type="long",
-        best_first=F.desc("score"),
-        shard_rows=shard_rows,
-        block_rows=block_rows,
-    )
+    method = Method(build_index, _may_reach, "long", highest_first=True)
+    integers = quantise(vectors, scale), quantise(queries, scale)
+    found = search_tiles(*integers, method, k, shard_rows, block_rows)
+    message = F.format_string("the score of vectors %d and %d does not fit 64 bits", "query_id", "vec_id")
+    fits = F.abs("score") < _BEYOND_LONG
+    return found.withColumn("score", F.when(fits, F.col("score")).otherwise(F.raise_error(message)))
 
 
 def quantise(rows: DataFrame, scale: float) -> DataFrame:
-    """The ``vec_id`` and integer ``embedding`` of all rows that can be scored."""
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    fitting = finite_vectors(rows).where(squares * float(scale) ** 2 < MAX_SQUARED_LENGTH)
-    integers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return fitting.withColumn("embedding", integers)
+    """The ``vec_id`` and ``embedding`` of all finite vectors, as whole numbers of any size in doubles."""
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < _EXACT_IN_DOUBLES, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return finite_vectors(rows).withColumn("embedding", F.transform("embedding", whole))
+
+
+def _may_reach(queries: np.ndarray, bars: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """With a shard's centre as the pivot, no score in it exceeds <q, centre> + |q| radius."""
+    reach = radii + _SLACK * (radii + np.linalg.norm(centres, axis=1))
+    return queries @ centres.T + np.outer(np.linalg.norm(queries, axis=1), reach) >= bars

@@ -1,38 +1,62 @@
 """Spread a search of many queries over all vectors across the cluster.
 
-Hashes deal the vectors into shards and the queries into blocks, each of a bounded size. One task
-indexes one shard and searches it for one block, and returns only each query's best few, which are
-then merged. Equal or crowded vectors cannot unbalance this, because no vector's value decides
-where it goes.
-
-Shards are searched in waves that grow. After each, a query's k-th score so far becomes the bar that
-later shards must reach, which lets their indexes stop early. A wave then returns about
-``WAVE_GROWTH * k`` rows per query, however many shards it has.
+Vectors are sharded by their nearest centre, and a crowded centre's by hash, so every shard is bounded
+and lies in a ball. A task indexes one shard, searches it for a block of the queries that were sent
+there, and returns only each query's best few, which are then merged.
+
+A query first searches the shard where it would live itself, and its k-th score there becomes its bar.
+The other shards follow in waves that grow. A query is sent only to those whose ball could reach its
+bar, which rises after every wave. On clustered vectors that leaves a few shards, however many there are.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from pairwright.functions.vectors import to_matrix
+from pairwright.functions.randomness import DEFAULT_SEED
+from pairwright.functions.vectors import from_matrix, to_matrix
+from pairwright.operators.cells import FITTING_ROWS, Cells
 from pairwright.operators.partitioning import shuffle_width
-from pairwright.operators.skew import every_block
-from pairwright.sources.storage import materialise
+from pairwright.operators.sampling import bounded_sample
+from pairwright.operators.skew import BYTES_PER_NARROW_ROW, every_block, lookup_join, with_blocks
+from pairwright.sources.storage import materialise, stage
 
 # Takes a query, the shard's rows that it must not find, and the worst score that is still wanted, if
 # any is known. Returns the query's best rows and their scores.
 Search = Callable[[np.ndarray, np.ndarray, float | None], tuple[np.ndarray, np.ndarray]]
 
-SHARD_ROWS = 32_768
+SHARD_ROWS = 16_384
 BLOCK_ROWS = 65_536
 WAVE_GROWTH = 8
+# The balls of a wave are broadcast, so it has at most this many bytes of them.
+MAX_WAVE_BYTES = 32 * 2**20
 
 _MIN_BLOCK_ROWS = 32
-_TILE = ("width", "shard", "block")
+_SAMPLE_PER_CENTRE = 64
+# Only this many leading components decide where a vector lives. Balls always take in all.
+_PLACING_WIDTH = 512
+_BOUNDS_PER_STEP = 1 << 21
+_BALL_SCHEMA = "shard long, centre array<double>, radius double"
+
+
+@dataclass(frozen=True)
+class Method:
+    """How to search inside a shard, and how to rule one out.
+
+    ``build_index`` gets a shard as a matrix in the order of its ids. ``may_reach`` gets queries, their
+    bars as a column, centres and radii, and tells by query and ball whether any vector in it could.
+    """
+
+    build_index: Callable[[np.ndarray], Search]
+    may_reach: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    score_type: str
+    highest_first: bool
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
@@ -43,81 +67,133 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
 
 
 def search_tiles(
-    vectors: DataFrame,
-    queries: DataFrame,
-    build_index: Callable[[np.ndarray], Search],
-    *,
-    k: int,
-    score_type: str,
-    best_first: Column,
-    shard_rows: int,
-    block_rows: int,
+    vectors: DataFrame, queries: DataFrame, method: Method, k: int, shard_rows: int, block_rows: int
 ) -> DataFrame:
     """Each query's ``k`` best as ``query_id``, ``rank``, ``vec_id`` and ``score``; ties by ``vec_id``.
 
-    ``build_index`` gets a shard as a matrix in the order of its ids. A query meets only vectors of
-    its own length, and never its own id. Of rows that share an id, the smallest vector counts.
+    A query meets only vectors of its own length, and never its own id. Of rows that share an id, the
+    smallest vector counts.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
 
-    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        empty = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, score_type))
-        columns = zip(empty, *(_search(shard, block, build_index) if len(shard) and len(block) else ()))
-        return pa.table(list(map(np.concatenate, columns)), ["query_id", "vec_id", "score"])
+    def best_of(found: DataFrame) -> DataFrame:
+        order = F.desc("score") if method.highest_first else F.asc("score")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(order, "vec_id")).alias("rank")
+        return materialise(found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k))
+
+    # Ties go to smaller ids, so of equal vectors only the first k + 1 can be anyone's result.
+    copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    leading = stage(_once(vectors).withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
+    n, widest = leading.agg(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))).first()
+    area = _area(leading, math.ceil(2 * n / shard_rows), min(widest, _PLACING_WIDTH))
+    blocks = with_blocks(leading.withColumn("area", area), "area", spread_by="vec_id", block_rows=shard_rows)
+    sharded = stage(blocks.select(F.xxhash64("area", "block").alias("shard"), "vec_id", "embedding"))
+    asked = _once(queries).withColumn("home", F.xxhash64(area, F.lit(0)))
+
+    at_home = asked.withColumns({"bar": F.lit(None).cast(method.score_type), "shards": F.array("home")})
+    best = best_of(_search_shards(sharded, at_home, method, block_rows))
+    balls = materialise(sharded.groupBy("shard").applyInArrow(_ball, _BALL_SCHEMA))
+    n_shards = balls.count()
+    for wave in _waves(n_shards, max(1, MAX_WAVE_BYTES // (8 * widest + BYTES_PER_NARROW_ROW))):
+        due = balls.where(F.pmod("shard", n_shards).between(wave[0], wave[-1])).toArrow()
+        bars = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bar")
+        routed = _route(asked.join(bars, "vec_id", "left"), due, method)
+        best = best_of(best.drop("rank").union(_search_shards(sharded, routed, method, block_rows)))
+    return best
 
-    n_shards = max(1, math.ceil(vectors.count() / shard_rows))
-    n_blocks = _count_blocks(queries, n_shards, block_rows)
-    sharded, blocked = _dealt(vectors, "shard", n_shards), _dealt(queries, "block", n_blocks)
-    schema = f"query_id long, vec_id long, score {score_type}"
 
-    def search_wave(wave: range, asked: DataFrame) -> DataFrame:
-        # Tiles are small and slow, so their tasks are counted here rather than merged by size.
-        n_tasks = 4 * min(len(wave) * n_blocks, shuffle_width(vectors.sparkSession))
-        due = sharded.where(F.col("shard").between(wave[0], wave[-1]))
-        shards = due.withColumn("block", every_block(F.lit(n_blocks)))
-        blocks = asked.withColumn("shard", F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1]))))
-        shards, blocks = (side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in (shards, blocks))
-        return shards.cogroup(blocks).applyInArrow(search_tile, schema)
+def _once(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
-    def best_of(found: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    first_wave, *later_waves = _waves(n_shards)
-    best = best_of(search_wave(first_wave, blocked.withColumn("bar", F.lit(None).cast(score_type))))
-    for wave in later_waves:
-        best = materialise(best)
-        bars = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bar")
-        best = best_of(best.drop("rank").union(search_wave(wave, blocked.join(bars, "vec_id", "left"))))
-    return best
+def _area(vectors: DataFrame, n_centres: int, width: int) -> Column:
+    """A key for a vector's length and the nearest of some centres, which are fitted to a sample."""
+    if n_centres <= 1:
+        return F.xxhash64(F.size("embedding"))
+    resized = F.slice(F.concat("embedding", F.array_repeat(F.lit(0.0), width)), 1, width)
+    sampled = bounded_sample(vectors, "vec_id", min(FITTING_ROWS, _SAMPLE_PER_CENTRE * n_centres))
+    sample = to_matrix(sampled.withColumn("embedding", resized).toArrow().sort_by("vec_id")["embedding"])
+    cells = Cells.fit(sample, n_centres, np.random.default_rng(DEFAULT_SEED))
+
+    @F.arrow_udf("long")
+    def nearest_centre(embeddings: pa.Array) -> pa.Array:
+        return pa.array(cells.nearest(to_matrix(embeddings), 1)[:, 0])
 
+    return F.xxhash64(F.size("embedding"), nearest_centre(resized))
 
-def _dealt(rows: DataFrame, part: str, n_parts: int) -> DataFrame:
-    """One row per id, with its vector's ``width`` and the number of its ``part``."""
-    number = F.pmod(F.xxhash64("vec_id"), n_parts).cast("int").alias(part)
-    once = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return once.select("*", F.size("embedding").alias("width"), number)
 
+def _ball(shard: pa.Table) -> pa.Table:
+    points = to_matrix(shard["embedding"]).astype(np.float64)
+    centre = points.mean(axis=0, keepdims=True)
+    radius = np.linalg.norm(points - centre, axis=1).max()
+    return pa.table({"shard": shard["shard"][:1], "centre": from_matrix(centre), "radius": [radius]})
 
-def _waves(n_shards: int) -> Iterator[range]:
+
+def _waves(n_shards: int, longest: int) -> Iterator[range]:
+    """A single shard is the home of every query that it can serve, and needs no wave."""
     done = 0
-    while done < n_shards:
-        wave = range(done, min(max(done, 1) * WAVE_GROWTH, n_shards))
+    while n_shards > max(done, 1):
+        wave = range(done, min(max(done, 2) * WAVE_GROWTH, done + longest, n_shards))
         done = wave.stop
         yield wave
 
 
-def _count_blocks(queries: DataFrame, n_shards: int, block_rows: int) -> int:
-    """Every block costs a copy of all vectors, so there are more than needed only to fill idle cores."""
-    n_queries, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
-    to_fill_cores = min(math.ceil(cores / n_shards), n_queries // _MIN_BLOCK_ROWS)
-    return max(1, math.ceil(n_queries / block_rows), to_fill_cores)
+def _route(asked: DataFrame, balls: pa.Table, method: Method) -> DataFrame:
+    """Add ``shards``: those of the ``balls``, other than its home, that a query cannot rule out."""
+    shared = asked.sparkSession.sparkContext.broadcast(balls)
+
+    def with_shards(queries: pa.RecordBatch, fitting: pa.Table) -> pa.RecordBatch:
+        bars, shards = queries["bar"].to_numpy(zero_copy_only=False)[:, None], fitting["shard"].to_numpy()
+        points, centres = to_matrix(queries["embedding"]).astype(np.float64), to_matrix(fitting["centre"])
+        is_open = np.isnan(bars) | method.may_reach(points, bars, centres, fitting["radius"].to_numpy())
+        rows, columns = np.nonzero(is_open & (shards != queries["home"].to_numpy()[:, None]))
+        offsets = np.searchsorted(rows, np.arange(len(queries) + 1))
+        return queries.append_column("shards", pa.ListArray.from_arrays(offsets, shards[columns]))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        widths = pc.list_value_length(shared.value["centre"])
+        for batch in batches:
+            for width in pc.unique(widths):
+                queries = batch.filter(pc.equal(pc.list_value_length(batch["embedding"]), width))
+                fitting = shared.value.filter(pc.equal(widths, width))
+                step = max(1, _BOUNDS_PER_STEP // len(fitting))
+                for start in range(0, len(queries), step):
+                    yield with_shards(queries.slice(start, step), fitting)
+
+    return asked.mapInArrow(route, f"{asked.schema.toNullable().toDDL()}, shards array<long>")
+
+
+def _search_shards(sharded: DataFrame, routed: DataFrame, method: Method, block_rows: int) -> DataFrame:
+    """Search each query's ``shards``. One without visitors stays where it is."""
+
+    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
+        empty = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, method.score_type))
+        columns = zip(empty, *(_search(shard, block, method) if len(shard) and len(block) else ()))
+        return pa.table(list(map(np.concatenate, columns)), ["query_id", "vec_id", "score"])
+
+    visits = materialise(routed).withColumn("shard", F.explode("shards")).drop("shards")
+    loads, cores = visits.groupBy("shard").count(), shuffle_width(routed.sparkSession)
+    n_visited, n_visits = loads.agg(F.count("*"), F.sum("count")).first()
+    # Every block costs a copy of its shard and of its index, so blocks are small only to fill idle cores.
+    size = min(block_rows, max(_MIN_BLOCK_ROWS, math.ceil((n_visits or 0) / cores)))
+    sizes = loads.select("shard", F.ceil(F.col("count") / size).cast("int").alias("n_blocks"))
+    table_bytes = n_visited * BYTES_PER_NARROW_ROW
+
+    def tiled(rows: DataFrame, block: Column) -> GroupedData:
+        sized = lookup_join(rows, sizes, "shard", table_bytes=table_bytes, spread_by="vec_id")
+        tiles = sized.withColumn("block", block).withColumn("tile", F.xxhash64("shard", "block"))
+        # Tiles are small and slow, so their tasks are counted here rather than merged by size.
+        return tiles.drop("shard", "block", "n_blocks").repartition(2 * cores, "tile").groupBy("tile")
+
+    shards = tiled(sharded, every_block(F.col("n_blocks")))
+    both = shards.cogroup(tiled(visits, F.pmod(F.hash("vec_id"), "n_blocks")))
+    return both.applyInArrow(search_tile, f"query_id long, vec_id long, score {method.score_type}")
 
 
-def _search(shard: pa.Table, block: pa.Table, build_index: Callable[[np.ndarray], Search]) -> Iterator[tuple]:
+def _search(shard: pa.Table, block: pa.Table, method: Method) -> Iterator[tuple]:
     shard = shard.sort_by("vec_id")
-    ids, search = shard["vec_id"].to_numpy(), build_index(to_matrix(shard["embedding"]))
+    ids, search = shard["vec_id"].to_numpy(), method.build_index(to_matrix(shard["embedding"]))
     queries = zip(block["vec_id"].to_numpy(), to_matrix(block["embedding"]), block["bar"].to_pylist())
     for query_id, query, bar in queries:
         rows, scores = search(query, np.flatnonzero(ids == query_id), bar)

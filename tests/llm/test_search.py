@@ -1,8 +1,10 @@
 import math
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from pairwright.llm import jobs, sql, tiles
 from pairwright.llm.collision_search import CollisionIndex, CollisionSettings, nearest_neighbours
@@ -157,15 +159,41 @@ def test_odd_vectors(spark):
         (0, 3, 9, 1),
         (0, 4, 11, 2.0**100),
     ]
-    assert listed(top_inner_products(rows, queries, scale=2)) == [
-        *(
-            (0, rank, other, score)
-            for rank, (other, score) in enumerate([(8, 4), (9, 4), (10, 4), (2, 0)], 1)
-        ),
+    assert listed(top_inner_products(rows, queries, k=4, scale=2)) == [
+        *((0, rank, *found) for rank, found in enumerate([(8, 4), (9, 4), (10, 4), (2, 0)], 1)),
         *((2, rank, other, 0) for rank, other in enumerate([0, 8, 9, 10], 1)),
     ]
 
 
+def test_vectors_of_any_size_take_part_and_only_a_returned_score_must_fit(spark):
+    huge = 2.0**100
+    vectors = [[0.5, 0.1], [1e7, 0.0], [0.2, 0.1], [25 * huge, -128 * huge], [2.0**47, 1 / 256], [-huge, 0.0]]
+    rows = table(spark, list(enumerate(vectors)))
+    found = top_inner_products(rows, rows.where("vec_id = 0"), k=6)
+
+    best = [(4, 2**62 + 25), (1, 327_680_000_000), (2, 7_153), (3, 0)]
+    assert listed(found.where("rank <= 4")) == [(0, rank, *pair) for rank, pair in enumerate(best, 1)]
+    with pytest.raises(SparkRuntimeException, match="vectors 0 and 5 does not fit"):
+        found.collect()
+
+
+@pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
+def test_on_clustered_vectors_the_work_per_query_grows_slower_than_the_table(spark, monkeypatch, search):
+    met, search_shards = Counter(), tiles._search_shards
+
+    def count_and_search(sharded, routed, *settings):
+        met[n] += routed.selectExpr("explode(shards) AS shard").join(sharded, "shard").count()
+        return search_shards(sharded, routed, *settings)
+
+    monkeypatch.setattr(tiles, "_search_shards", count_and_search)
+    for n in (800, 6400):
+        chance = np.random.default_rng(n)
+        vectors = np.repeat(chance.normal(size=(n // 50, 3)), 50, axis=0) + 0.01 * chance.normal(size=(n, 3))
+        rows = table(spark, list(enumerate((vectors / np.linalg.norm(vectors, axis=1)[:, None]).tolist())))
+        search(rows, rows.where(f"vec_id % {n // 40} = 0"), shard_rows=200)
+    assert met[6400] < 4 * met[800] and met[6400] < 0.1 * 40 * 6400
+
+
 @pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
 def test_an_empty_table_gives_no_rows(spark, search):
     some, none = table(spark, ODD_VECTORS), table(spark, [])
