@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairwright import __version__
 from pairwright.llm.jaccard_join import drop_near_duplicates
 from pairwright.llm.jobs import train_quality_model
 from pairwright.llm.length_buckets import decompose
@@ -22,6 +23,7 @@ from pairwright.llm.tables import read_table
 from pairwright.llm.tokens import Vocabulary
 from pairwright.operators.partitioning import use_all_cores
 from pairwright.sources.outputs import OutputFolder
+from pairwright.sources.versions import Version
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -65,12 +67,24 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents`` and return the sequences.
 
-    Every stage's result is written as Parquet, in a new sub-folder of ``output_dir`` or of the shared
-    scratch folder, and read back for the next. A lost executor therefore costs only part of one stage.
+    Every stage's result is written as Parquet, in a new version of its sub-folder of ``output_dir`` or of
+    the shared scratch folder, and read back for the next. A lost executor therefore costs only part of one
+    stage. A rerun into the same folder skips the stages that have finished on the same input files.
     """
     output, docs = OutputFolder(spark, output_dir), read_table(spark, sf_dir, "documents")
+    origin = [_files_digest(docs), _files_digest(read_table(spark, sf_dir, "labels"))]
     for name, apply_stage in STAGES:
-        result = apply_stage(spark, docs, sf_dir)
-        result.write.parquet(output.path(name), compression="zstd")
-        docs = spark.read.schema(result.schema).parquet(output.path(name))
+        facts = {"input": origin, "stage": apply_stage.__name__, "library": __version__}
+        finished = [each for each in Version.published(spark, output.path(name)) if each.facts() == facts]
+        version = finished[-1] if finished else Version.begin(spark, output.path(name))
+        if not finished:
+            apply_stage(spark, docs, sf_dir).write.parquet(version.path("rows"), compression="zstd")
+            version.publish(facts)
+        docs, origin = spark.read.parquet(version.path("rows")), version.location.rpartition("/")[2]
     return docs
+
+
+def _files_digest(table: DataFrame) -> int | None:
+    """A hash of the names, sizes and times of a table's files. No column is read for it."""
+    about = (F.col("_metadata")[name] for name in ("file_path", "file_size", "file_modification_time"))
+    return table.select(F.xxhash64(*about).alias("file")).distinct().agg(F.bit_xor("file")).first()[0]

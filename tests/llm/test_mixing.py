@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pairwright.llm import jobs, mixing
@@ -25,6 +26,33 @@ def rates_of(docs, **settings):
     return {row["source"]: row["rate"] for row in records(repetition_rates(docs, **settings))}
 
 
+def quantile(rate, draw):
+    chances = [math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in range(int(1.5 * rate) + 50)]
+    return int(np.searchsorted(np.cumsum(chances), draw))
+
+
+def hashed(purpose, *values):
+    """Spark's xxhash64, which seeds the hash of each value with that of the ones before."""
+    bits = 42
+    for value in (f"{purpose}:42", *(value for value in values if value is not None)):
+        content = value.encode() if isinstance(value, str) else (value % 2**64).to_bytes(8, "little")
+        bits = xxhash.xxh64_intdigest(content, bits)
+    return bits
+
+
+def test_the_job_gives_the_rows_and_order_of_a_plain_loop(spark, sample_dir):
+    docs, sizes, expected = load(sample_dir, "documents"), Counter(), []
+    for doc in docs:
+        sizes[doc["source"]] += len(doc["text"] or " ")
+    for doc in docs:
+        rate = sizes.total() / sum(map(math.sqrt, sizes.values())) / math.sqrt(sizes[doc["source"]])
+        draw = hashed("document", doc["doc_id"], doc["text"])
+        copies = range(quantile(rate, hashed("copies", draw) / 2**64))
+        expected += [(hashed("order", draw, copy), doc | {"copy": copy}) for copy in copies]
+    mixed = records(jobs.mix_documents(spark, sample_dir).drop("shuffle_key"))
+    assert mixed == [row for _, row in sorted(expected)]
+
+
 def test_quantiles_equal_those_of_the_poisson_distribution(spark):
     cases = [
         (rate, draw)
@@ -32,12 +60,6 @@ def test_quantiles_equal_those_of_the_poisson_distribution(spark):
         for draw in (1e-7, 0.1, 0.5, 0.9, 1 - 1e-7)
     ]
 
-    def quantile(rate, draw):
-        chances = [
-            math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in range(int(1.5 * rate) + 50)
-        ]
-        return int(np.searchsorted(np.cumsum(chances), draw))
-
     table = spark.createDataFrame([*cases, (0.0, 1 - 1e-16)], "rate double, draw double")
     found = table.select(poisson_quantile(poisson_table(F.col("rate")), F.col("draw"))).collect()
     assert [count for (count,) in found] == [*(quantile(*case) for case in cases), 0]

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from pairwright.cli import main
@@ -33,7 +34,7 @@ def test_each_stage_catches_what_was_planted_for_it_and_nothing_else(spark, tmp_
     pieces = records(
         corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, labels), str(tmp_path / "out"))
     )
-    after = {name: pq.read_table(tmp_path / "out" / name).to_pylist() for name, _ in corpus_pipeline.STAGES}
+    after = {rows.parts[-3]: pq.read_table(rows).to_pylist() for rows in tmp_path.glob("out/*/*/rows")}
 
     def texts_after(name):
         assert all(
@@ -74,6 +75,29 @@ def test_every_stage_takes_odd_rows(spark, odd_docs, tmp_path, name, stage):
         assert kept == (Counter(given.keys()) if name == "near_duplicates" else given)
 
 
+def test_a_stopped_run_resumes_at_its_stage_and_new_input_starts_over(spark, tmp_path, monkeypatch):
+    calls, failures = [], ["made-up failure in the second stage"]
+
+    def shout(spark, docs, sf_dir):
+        calls.append("shout")
+        return docs.selectExpr("upper(text) AS text")
+
+    def reverse(spark, docs, sf_dir):
+        calls.append("reverse")
+        return docs.selectExpr(f"string(raise_error('{failures.pop()}'))" if failures else "reverse(text)")
+
+    def run():
+        return sorted(text for (text,) in corpus_pipeline.run(spark, folder, f"{folder}/out").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", shout), ("second", reverse)])
+    folder = write_corpus(spark, tmp_path, ["ab"], [])
+    with pytest.raises(SparkRuntimeException, match="made-up failure"):
+        run()
+    assert run() == run() == ["BA"] and calls == ["shout", "reverse", "reverse"]
+    documents(spark, ["cd"]).write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert run() == ["BA", "DC"]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
 
@@ -82,4 +106,4 @@ def test_the_command_line_lists_every_corpus_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"], {job.__name__: job for job in JOBS})
     shown = capsys.readouterr().out
-    assert len(JOBS) == 10 and all(job.__name__ in shown for job in JOBS)
+    assert len(JOBS) == 13 and all(job.__name__ in shown for job in JOBS)

@@ -1,10 +1,13 @@
 """The junk in this file is made up for the tests by corrupting invented prose."""
 
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from pairwright.llm import batches, jobs, quality
@@ -56,6 +59,36 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs(machine_and_rows):
     np.testing.assert_allclose(machine.logits(sparse(x))[0], x @ machine.weights + pairwise)
 
 
+def plain_inputs(text, n_buckets):
+    words = [word.decode() for word in (text or "").encode().split()]
+    buckets = Counter(xxhash.xxh3_64_intdigest(word.lower().encode()) % n_buckets for word in words)
+    lowered, n = [word.lower() for word in words], max(len(words), 1)
+    runs = [tuple(lowered[start : start + 4]) for start in range(len(words) - 3)]
+    kinds = [sum(bool(regex.search(kind, word)) for word in words) for kind in quality.WORD_KINDS.values()]
+    counts = [
+        min((text or "").count("\n"), n),
+        len(words) - len(buckets),
+        max(buckets.values(), default=1) - 1,
+        sum(a == b for a, b in pairwise(lowered)),
+        len(runs) - len(set(runs)),
+    ]
+    statistics = [*np.divide(kinds, n), 1, not words, min(np.log1p(len(words)) / 8, 1), *np.divide(counts, n)]
+    shares = {quality.N_STATISTICS + bucket: (count / n) ** 0.5 for bucket, count in buckets.items()}
+    return dict(enumerate(statistics)) | shares
+
+
+def test_texts_score_as_plainly_counted_inputs_and_all_their_pairs_say(spark):
+    model = fit_quality(*corpus(spark, range(40)))
+    texts = [None, "One", "A a a\n12 $$ b, b.", *(corrupt(prose(30, 7)) for corrupt in (str, *CORRUPTIONS))]
+    expected = []
+    for inputs in (plain_inputs(text, model.settings.hash_buckets) for text in texts):
+        scaled = [model.machine.factors[i] * x for i, x in inputs.items()]
+        linear = sum(model.machine.weights[i] * x for i, x in inputs.items())
+        expected.append(1 / (1 + np.exp(-linear - sum(u @ v for u, v in combinations(scaled, 2)))))
+    scores = columns_of(with_quality(documents(spark, texts), model))["score"]
+    np.testing.assert_allclose(scores, expected, rtol=1e-4)
+
+
 def test_gradients_match_finite_differences(machine_and_rows):
     (machine, x), labels = machine_and_rows, np.arange(8) % 2
     parameters = np.column_stack([machine.weights, machine.factors])
