@@ -123,7 +123,8 @@ def cut_records(batches: Iterable[pa.RecordBatch], entries: Mapping) -> Iterator
     for split, runs in grouped_runs(batches, "start", "length"):
         if split not in entries:
             raise RuntimeError("the file or its splits have changed; read it inside open_large_csv")
-        entry, held, is_quoted = entries[split], [], [entries[split].is_quoted]
+        entry, held = Entry(*entries[split]), []
+        is_quoted = [entry.is_quoted]
         for run in runs:
             data, offsets = _flat(run["line"])
             is_quoted = quoted_at(data, offsets, is_quoted[-1])
@@ -154,7 +155,9 @@ def _number(data: np.ndarray, offsets: np.ndarray, entry: Entry, ends: bool) ->
 def _parse_splits(lines: DataFrame, entries: dict, declared: T.StructType) -> DataFrame:
     """The typed records, with texts still as bytes."""
     fields = [T.StructField(f.name, T.BinaryType() if _is_text(f) else f.dataType) for f in declared]
-    types, shared = to_arrow_schema(T.StructType(fields)), lines.sparkSession.sparkContext.broadcast(entries)
+    # Plain tuples, since executors that lack this package could not unpickle its classes from a broadcast.
+    shared = lines.sparkSession.sparkContext.broadcast({split: (*entry,) for split, entry in entries.items()})
+    types = to_arrow_schema(T.StructType(fields))
     schema = T.StructType(fields).add("record_no", "long").add("byte_offset", "long")
 
     def pieces(batches: Iterable[pa.RecordBatch], is_whole: bool) -> Iterator[pa.RecordBatch]:

@@ -62,8 +62,8 @@ def test_a_small_fit_equals_an_exhaustive_search(toy, monkeypatch, min_gain):
     assert found["leaves"].max() >= 8 and (not min_gain or found["leaves"].min() < 4)
 
 
-def test_each_tree_draws_its_own_inputs_and_no_partitioning_changes_the_model(spark, toy, monkeypatch, tmp_path):
-    boosting, rows = Boosting(5, 2, row_share=0.7, input_share=0.4), toy[2]
+def test_each_tree_draws_its_inputs_and_no_partitioning_changes_the_model(spark, toy, monkeypatch, tmp_path):
+    boosting, rows = Boosting(4, 2, row_share=0.7, input_share=0.4, seed=1), toy[2]
     model = boosting.fit(rows)
     used = [frozenset(inputs) - {NO_INPUT} for inputs, _, _ in trees_of(model)]
     assert max(map(len, used)) == 2 and len(frozenset.union(*used)) > 2
@@ -78,7 +78,8 @@ def test_a_pass_returns_only_sums_over_the_drawn_share_of_the_rows(spark):
     rows = spark.range(20_000).selectExpr("id", "1 AS is_duplicate", "array(double(id % 2)) AS inputs")
     root = Tree(np.full(4, NO_INPUT), np.zeros(4), np.zeros(4))
     with BinnedRows(rows, 20_000, [np.array([0.0])], base=0.0, seed=1) as binned:
-        draws = (Draw(np.uint64(odd), share, np.array([0])) for odd, share in ((1, 1), (3**39, 0.3), (5**27, 0.3)))
+        shares = {1: 1.0, 3**39: 0.3, 5**27: 0.3}
+        draws = (Draw(np.uint64(odd), share, np.array([0])) for odd, share in shares.items())
         whole, some, others = (binned.histograms(root, [1], draw) for draw in draws)
 
     assert whole.shape == (2, 1, 1, 256) and whole[:, 0, 0, :3].tolist() == [[5000, 5000, 0], [2500, 2500, 0]]
@@ -93,12 +94,13 @@ def test_the_job_learns_from_train_rows_only_and_beats_the_word_share(spark, lar
     labels, test = rows["is_duplicate"], rows["split"] == "test"
 
     assert scored.columns == ["id", "split", "is_duplicate", "leaves", "probability", "prediction"]
-    np.testing.assert_allclose(rows["probability"], [*replay(labels, ~test, rows["leaves"], 0.3)][-1], atol=1e-9)
+    *_, final = replay(labels, ~test, rows["leaves"], 0.3)
+    np.testing.assert_allclose(rows["probability"], final, atol=1e-9)
     baseline = brute_force.auc(rows["features"][test, FEATURES.index("word_share")], labels[test])
     assert {entry["split"]: entry["auc"] for entry in reported(tmp_path, "metrics")}["test"] > baseline
 
 
-@pytest.mark.parametrize("setting", [{"n_rounds": 0}, {"max_depth": 11}, {"row_share": 0}, {"input_share": 2}])
+@pytest.mark.parametrize("setting", [{"n_rounds": 0}, {"max_depth": 11}, {"row_share": 0}, {"l2": 0}])
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError):
         Boosting(**setting)

@@ -20,8 +20,9 @@ PAIRS += [(60, 100, 260, None, "Where?", 0), (61, 100, 261, "How?", "Why?", None
 DELIVERIES = [
     "1,101,201,An early text,that is corrected back,1\n5,102,205,An early text,of a pair that goes,1",
     "0,100,200,How far is town 0?,Where is town 0?,1\n2,100,202,How far is town 2?,Where is town 2?,0\n"
-    "3,100,203,How far is TOWN 3?,Where is town 3?,1\n60,100,260,Now with a text,Where?,0\n61,100,261,How?,Why?,\n"
-    "70,101,270,Brand new,and unlabelled,\n71,101,271,,never complete,1\nbad,1,2,a,b,0",
+    "3,100,203,How far is TOWN 3?,Where is town 3?,1\n60,100,260,Now with a text,Where?,0\n"
+    "61,100,261,How?,Why?,\n70,101,270,Brand new,and unlabelled,\n"
+    "71,101,271,,never complete,1\nbad,1,2,a,b,0",
     "1,101,201,How far is town 1?,Where is town 1?,1\n5,102,205,,lost a text,1",
 ]
 FILES = [
@@ -38,12 +39,9 @@ def computed_afresh(spark, data_dir, folder):
     tables = {"question_pairs": current.values(), "stop_words": load(data_dir, "stop_words")}
     write_tables(folder, **{name: [tuple(row.values()) for row in rows] for name, rows in tables.items()})
 
-    rows = with_stable_split(features.compute_pair_features(spark, str(folder)))
-    return [
-        row | {"status": {True: "kept", False: "changed"}[first[key] == current[key]] if key in first else "new"}
-        for row in records(rows.select("id", "split", "is_duplicate", feature_array()))
-        for key in [row["id"]]
-    ]
+    status = {key: "kept" if pair == current[key] else "changed" for key, pair in first.items()}
+    rows = with_stable_split(features.compute_pair_features(spark, str(folder))).select("*", feature_array())
+    return [row | {"status": status.get(row["id"], "new")} for row in records(rows)]
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +61,8 @@ def test_a_refresh_equals_computing_afresh_but_computes_only_new_texts(spark, re
 
 
 def test_odd_pairs_and_files(spark, odd_dir, tmp_path):
-    assert_same_rows(features.refresh_feature_store(spark, odd_dir), computed_afresh(spark, odd_dir, tmp_path))
+    expected = computed_afresh(spark, odd_dir, tmp_path)
+    assert_same_rows(features.refresh_feature_store(spark, odd_dir), expected)
 
 
 def test_the_same_deliveries_again_write_nothing(spark, refreshed):
@@ -103,12 +102,13 @@ def test_one_split_is_read_without_the_others(spark, refreshed, tmp_path):
     for path in (tmp_path / "a copy").rglob("split=train/*.parquet"):
         path.write_bytes(b"damaged on purpose")
     tested = FeatureStore(spark, str(tmp_path / "a copy")).read().where("split = 'test'")
-    assert {row.id for row in tested.collect()} == {row["id"] for row in rows if row["split"] == "test"} != set()
+    expected = {row["id"] for row in rows if row["split"] == "test"}
+    assert expected and {row.id for row in tested.collect()} == expected
 
 
 def test_tables_with_the_same_buckets_join_without_an_exchange(spark, refreshed, tmp_path, no_broadcasts):
     store = FeatureStore(spark, str(refreshed[0] / "feature_store")).read()
-    scores = write_bucketed(spark.range(100).selectExpr("id", "id / 100 AS score"), str(tmp_path), n_buckets=8)
+    scores = write_bucketed(spark.range(100).selectExpr("id", "id / 100 AS score"), str(tmp_path), 8)
     joined = store.join(scores, "id")
     assert len(joined.collect()) == len(refreshed[1]) and "Exchange" not in plan_of(joined)
 

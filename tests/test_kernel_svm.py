@@ -13,7 +13,7 @@ from tests.support import columns_of, reported, training_rows
 
 
 def exact_margins(kernel, labels):
-    """Solve the dual of the machine with C = 1 by pairs of rows. The first rows of ``kernel`` are labelled."""
+    """Solve the dual for C = 1 by pairs of rows. The first rows of ``kernel`` are labelled."""
     signs, gram = 2.0 * labels - 1, kernel[: len(labels)]
     weights, slopes, highest = np.zeros(len(labels)), signs.copy(), np.maximum(signs, 0)
     while True:
@@ -59,7 +59,8 @@ def test_it_separates_a_disc_from_its_ring_like_the_exact_machine_and_unlike_any
     save_model(spark, fit_kernel_svm(rows, n_landmarks=60), str(tmp_path))
     found = columns_of(score(load_model(spark, str(tmp_path)), rows))
 
-    assert (found["prediction"] == labels).mean() > 0.97 and (found["margin"][:300] == found["margin"][300:]).all()
+    assert (found["prediction"] == labels).mean() > 0.97
+    assert (found["margin"][:300] == found["margin"][300:]).all()
     exact = exact_margins(np.exp(-squared_distances(x, x) / 2), labels)
     assert np.abs(found["margin"] - exact).mean() < 0.15
     assert hinge(found["margin"], labels) < hinge(exact_margins(x @ x.T, labels), labels) / 5
@@ -75,7 +76,8 @@ def test_the_job_comes_close_to_the_exact_machine_and_is_calibrated(spark, large
     exact = exact_margins(kernel, labels[train])[train.sum() :]
 
     assert scored.columns == ["id", "split", "is_duplicate", "margin", "probability", "prediction"]
-    assert brute_force.auc(rows["margin"][~train], labels[~train]) > brute_force.auc(exact, labels[~train]) - 0.03
+    auc, exact_auc = (brute_force.auc(margins, labels[~train]) for margins in (rows["margin"][~train], exact))
+    assert auc > exact_auc - 0.03
     assert rows["probability"][~train].mean() == pytest.approx(labels[~train].mean(), abs=0.05)
     assert (rows["prediction"] == (rows["margin"] > 0)).all()
     assert {entry["split"] for entry in reported(tmp_path, "metrics")} == {"train", "validation", "test"}

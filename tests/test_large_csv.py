@@ -17,6 +17,7 @@ from pairwright.sources.tables import read_pairs
 from tests.odd_tables import HEADER
 from tests.support import plan_of
 
+SOUP = (b'"', b'"', b",", b"\n", b"\r\n", b"x")
 RECORDS = (
     '1,2,3,"a, ""b""\r\nc",NA,1\r\n'
     '4,5,6,"\r\n7,8,9,""looks"",""like a record"",0\r\n\r\n","",\r\n'
@@ -50,7 +51,7 @@ def load(spark, folder, content, **options):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.sampled_from([b'"', b'"', b",", b"\n", b"\r\n", b"x"])), st.integers(1, 9), st.integers(1, 3))
+@given(st.lists(st.sampled_from(SOUP)), st.integers(1, 9), st.integers(1, 3))
 def test_any_soup_of_quotes_is_cut_where_a_standard_reader_cuts_it(pieces, split_bytes, batch_rows):
     # The last line closes a quote if one is open, and is plain text otherwise.
     content = b"".join(pieces) + b'\nx"\n'
@@ -64,12 +65,17 @@ def test_any_soup_of_quotes_is_cut_where_a_standard_reader_cuts_it(pieces, split
         glued.setdefault(piece["record_no"], []).append(piece)
     assert list(glued) == list(range(len(glued)))
     assert all(piece["is_whole"] == (len(parts) == 1) for parts in glued.values() for piece in parts)
-    texts = {parts[0]["byte_offset"]: b"".join(piece["record"] for piece in parts) for parts in glued.values()}
+    texts = {parts[0]["byte_offset"]: b"".join(part["record"] for part in parts) for parts in glued.values()}
     found = [(at, fields) for at, text in texts.items() for _, fields in standard_records(text, "ascii")[:1]]
     assert found == standard_records(content, "ascii")
 
 
-@pytest.mark.parametrize("split_bytes", [1, 17, None])
+def test_a_file_may_be_split_at_every_byte(spark, tmp_path):
+    content = '\N{BYTE ORDER MARK}h\r\n1,2,3,"é\r\n""\n",,\r\n4,5,6,,,'.encode()
+    assert load(spark, tmp_path, content, split_bytes=1) == standard_rows(content, "utf-8")
+
+
+@pytest.mark.parametrize("split_bytes", [17, None])
 def test_splits_inside_quotes_line_ends_and_characters_change_nothing(spark, tmp_path, split_bytes):
     content = b"\xef\xbb\xbf" + HEADER + b"\r\n" + RECORDS.replace("ÿ", "漢😀").encode()
     assert load(spark, tmp_path, content, split_bytes=split_bytes) == standard_rows(content, "utf-8")

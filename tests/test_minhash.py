@@ -26,7 +26,7 @@ def recall_of(found, keys, new, known, min_jaccard=0.5):
 
 def search(spark, new, known, min_jaccard=0.5):
     tables = (
-        spark.createDataFrame([(n, list(tokens)) for n, tokens in enumerate(sets)], f"{key} long, tokens array<string>")
+        spark.createDataFrame(enumerate(map(list, sets)), f"{key} long, tokens array<string>")
         for key, sets in (("qid", known), ("text_no", new))
     )
     found, asked = closest_wordings(*tables, min_jaccard), {(n,): tokens for n, tokens in enumerate(new)}

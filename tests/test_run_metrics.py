@@ -31,8 +31,8 @@ def ingested(data_dir):
 
 def test_three_jobs_share_one_table_and_repeating_them_adds_nothing(spark, odd_dir, tmp_path):
     n_read, kept = len(load(odd_dir, "question_pairs")), brute_force.pairs_with_texts(odd_dir)
-    expected = logged("preprocess", "1", {"n_read": n_read, "n_dropped": n_read - len(kept), **label_counts(kept)})
-    expected += ingested(odd_dir)[1]
+    counts = {"n_read": n_read, "n_dropped": n_read - len(kept), **label_counts(kept)}
+    expected = logged("preprocess", "1", counts) + ingested(odd_dir)[1]
     for row in records(training_runs.evaluate_checkpoints(spark, odd_dir)):
         expected += logged("evaluate", f"{row.pop('run_name')}/{row.pop('epoch_no')}", row)
     assert any(row["value"] is None for row in expected)
@@ -46,8 +46,9 @@ def test_three_jobs_share_one_table_and_repeating_them_adds_nothing(spark, odd_d
     assert set((tmp_path / "run_metrics").rglob("*")) == files
 
 
-def test_a_stream_that_stops_before_or_after_logging_counts_each_row_once(spark, odd_dir, tmp_path, monkeypatch):
-    files, arrivals, log = pq.read_table(f"{odd_dir}/pair_files.parquet"), tmp_path / "pair_files.parquet", MetricsTable.log
+def test_a_stream_that_stops_before_or_after_logging_counts_rows_once(spark, odd_dir, tmp_path, monkeypatch):
+    files, log = pq.read_table(f"{odd_dir}/pair_files.parquet"), MetricsTable.log
+    arrivals = tmp_path / "pair_files.parquet"
     arrivals.mkdir()
 
     def crash(table, job, run_id, values, batch_no=-1):
