@@ -86,13 +86,16 @@ def search_tiles(
     copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     leading = stage(_once(vectors).withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
     n, widest = leading.agg(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))).first()
-    area = _area(leading, math.ceil(2 * n / shard_rows), min(widest, _PLACING_WIDTH))
+    n_centres = math.ceil(2 * n / shard_rows)
+    area = _area(leading, n_centres, min(widest, _PLACING_WIDTH))
     blocks = with_blocks(leading.withColumn("area", area), "area", spread_by="vec_id", block_rows=shard_rows)
     sharded = stage(blocks.select(F.xxhash64("area", "block").alias("shard"), "vec_id", "embedding"))
     asked = _once(queries).withColumn("home", F.xxhash64(area, F.lit(0)))
 
     at_home = asked.withColumns({"bar": F.lit(None).cast(method.score_type), "shards": F.array("home")})
     best = best_of(_search_shards(sharded, at_home, method, block_rows))
+    if n_centres <= 1:
+        return best
     balls = materialise(sharded.groupBy("shard").applyInArrow(_ball, _BALL_SCHEMA))
     n_shards = balls.count()
     for wave in _waves(n_shards, max(1, MAX_WAVE_BYTES // (8 * widest + BYTES_PER_NARROW_ROW))):
@@ -131,9 +134,8 @@ def _ball(shard: pa.Table) -> pa.Table:
 
 
 def _waves(n_shards: int, longest: int) -> Iterator[range]:
-    """A single shard is the home of every query that it can serve, and needs no wave."""
     done = 0
-    while n_shards > max(done, 1):
+    while done < n_shards:
         wave = range(done, min(max(done, 2) * WAVE_GROWTH, done + longest, n_shards))
         done = wave.stop
         yield wave
