@@ -74,7 +74,8 @@ class Cells:
         for centres in self.centres:
             flat = left_over.reshape(-1, vectors.shape[1])
             distances = squared_distances(flat, centres).reshape(len(rows), -1)
-            best = np.argpartition(distances, min(n, distances.shape[1]) - 1)[:, :n]
+            last = min(n, distances.shape[1]) - 1
+            best = np.argpartition(distances, last)[:, :n] if last else distances.argmin(1, keepdims=True)
             parents, choices = np.divmod(best[rows, distances[rows, best].argsort()], len(centres))
             cells = cells[rows, parents] * len(centres) + choices
             left_over = left_over[rows, parents] - centres[choices]

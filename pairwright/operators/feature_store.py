@@ -59,6 +59,10 @@ class FeatureStore:
         """
         return read_bucketed(self.spark, Version.latest(self.spark, self.folder).path("pairs"))
 
+    def n_buckets(self) -> int:
+        """A table with as many buckets by id joins the store without an exchange."""
+        return Version.latest(self.spark, self.folder).facts()["n_buckets"]
+
     def create(self, pairs: DataFrame, stop_words: DataFrame, n_buckets: int | None = None) -> None:
         """Save a first store. Its number of buckets stays, and by default follows the rows."""
         n_buckets = n_buckets or max(MIN_BUCKETS, math.ceil(pairs.count() / ROWS_PER_BUCKET))

@@ -58,6 +58,7 @@ JOBS = {
         features.build_final_features,
         features.build_embedding_store,
         features.build_feature_store,
+        features.bucketed_final_features,
         features.refresh_feature_store,
         features.standard_scale_store,
         feature_analysis.feature_class_means,

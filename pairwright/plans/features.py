@@ -14,10 +14,13 @@ from pairwright.operators.partitioning import run_side_by_side, use_all_cores
 from pairwright.operators.profiling import missing_values
 from pairwright.operators.scaling import with_standardised
 from pairwright.operators.skew import find_hot_keys
+from pairwright.operators.splits import part, with_stable_split
 from pairwright.plans.embeddings import read_usable_embeddings
+from pairwright.sources.bucketed import write_bucketed
 from pairwright.sources.deliveries import parse_deliveries, valid_records
 from pairwright.sources.outputs import OutputFolder
 from pairwright.sources.schemas import vector_width
+from pairwright.sources.storage import timestamped_name
 from pairwright.sources.tables import read_pairs, read_stop_words, read_table
 
 
@@ -90,10 +93,7 @@ def question_word_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idf_weighted_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum each question's word vectors weighted by their idf, saved as ``text_vectors``."""
-    pairs = use_all_cores(read_pairs(spark, data_dir))
-    word_vectors, width = read_table(spark, data_dir, "word_vectors"), vector_width(spark, "word_vector")
-    vectors = weighted_text_vectors(pairs, inverse_document_frequency(pairs), word_vectors, width)
-    return OutputFolder(spark, output_dir).save_table("text_vectors", vectors)
+    return OutputFolder(spark, output_dir).save_table("text_vectors", _text_vectors(spark, data_dir))
 
 
 def build_final_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,6 +133,30 @@ def build_feature_store(
     return store.read()
 
 
+def bucketed_final_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_buckets: int | None = None,
+    split: str | None = None,
+) -> DataFrame:
+    """The rows of ``build_final_features`` with their stable ``split``, as a join that needs no shuffle.
+
+    Saves a ``feature_store``, and a new version of ``bucketed_vectors`` with the same buckets and split
+    folders. The merged table is never written: it costs one read of both, or of only the given ``split``.
+    """
+    output = OutputFolder(spark, output_dir)
+    stored = build_feature_store(spark, data_dir, output.location, n_buckets)
+    n_buckets = FeatureStore(spark, output.path("feature_store")).n_buckets()
+    location = output.path("bucketed_vectors", timestamped_name())
+    rows = with_stable_split(_text_vectors(spark, data_dir))
+    vectors = write_bucketed(rows, location, n_buckets, partition_by=["split"])
+    if split:
+        stored, vectors = part(stored, split), part(vectors, split)
+    packed = stored.select("id", "split", "is_duplicate", features.feature_array())
+    return packed.join(vectors.drop("split"), "id")
+
+
 def refresh_feature_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
@@ -174,5 +198,11 @@ def load_embedding_store(spark: SparkSession, location: str) -> DataFrame:
     return store
 
 
+def _text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs = use_all_cores(read_pairs(spark, data_dir))
+    word_vectors, width = read_table(spark, data_dir, "word_vectors"), vector_width(spark, "word_vector")
+    return weighted_text_vectors(pairs, inverse_document_frequency(pairs), word_vectors, width)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(with_both_texts(read_pairs(spark, data_dir)))

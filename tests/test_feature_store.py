@@ -113,6 +113,14 @@ def test_tables_with_the_same_buckets_join_without_an_exchange(spark, refreshed,
     assert len(joined.collect()) == len(refreshed[1]) and "Exchange" not in plan_of(joined)
 
 
+def test_final_features_of_one_split_come_from_its_folders_without_an_exchange(spark, odd_dir, no_broadcasts):
+    joined = features.bucketed_final_features(spark, odd_dir, n_buckets=3, split="test")
+    expected = with_stable_split(features.build_final_features(spark, odd_dir)).where("split = 'test'")
+    plan = plan_of(joined)
+    assert "Exchange" not in plan and plan.count("PartitionFilters: [isnotnull(split") == 2
+    assert_same_rows(joined, records(expected))
+
+
 def test_a_missing_store_is_an_error(spark, odd_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         features.refresh_feature_store(spark, odd_dir, store_dir=str(tmp_path))
