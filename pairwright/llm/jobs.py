@@ -177,8 +177,9 @@ def whiten_embeddings(
     fitted = whitening.distinct_vectors(rows)
     model = whitening.fit_whitening(fitted, n_components)
     measured = rows.withColumn("deviation", whitening.exact_deviation(F.col("embedding"), fitted, model.n))
-    entries = whitening.with_whitened(measured, model).select("vec_id", "deviation", F.posexplode("whitened"))
-    return entries.select(
+    # Ahead of an inner explode Spark filters out empty arrays, for which it would whiten every vector twice.
+    entries = whitening.with_whitened(measured, model).select("*", F.posexplode_outer("whitened"))
+    return entries.dropna(subset="pos").select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(model.n).cast("long").alias("n"),

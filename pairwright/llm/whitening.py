@@ -160,7 +160,9 @@ def exact_deviation(vector: Column, vectors: DataFrame, n: int) -> Column:
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and holds only finite numbers. Never null."""
-    return F.coalesce(F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf), F.lit(False))
+    values = F.array_append(vector.cast("array<double>"), 0.0)
+    # NaN sorts above infinity, and a search that finds nothing is null if any value is null.
+    return F.coalesce((F.array_max(values) < math.inf) & ~F.array_contains(values, -math.inf), F.lit(False))
 
 
 def _solve_in_turn(rows: np.ndarray, factors: Sequence[np.ndarray]) -> np.ndarray:
