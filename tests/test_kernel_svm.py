@@ -15,16 +15,18 @@ from tests.support import columns_of, reported, training_rows
 def exact_margins(kernel, labels):
     """Solve the dual for C = 1 by pairs of rows. The first rows of ``kernel`` are labelled."""
     signs, gram = 2.0 * labels - 1, kernel[: len(labels)]
-    weights, slopes, highest = np.zeros(len(labels)), signs.copy(), np.maximum(signs, 0)
-    while True:
+    weights, slopes = np.zeros(len(labels)), signs.copy()
+    lowest, highest = np.minimum(signs, 0), np.maximum(signs, 0)
+    for _ in range(200_000):
         up = np.where(weights < highest, slopes, -np.inf).argmax()
-        down = np.where(weights > highest - 1, slopes, np.inf).argmin()
+        down = np.where(weights > lowest, slopes, np.inf).argmin()
         if slopes[up] - slopes[down] < 1e-3:
             return kernel @ weights + slopes[up]
         ideal = (slopes[up] - slopes[down]) / (gram[up, up] + gram[down, down] - 2 * gram[up, down] + 1e-12)
-        step = min(ideal, highest[up] - weights[up], weights[down] - highest[down] + 1)
+        step = min(ideal, highest[up] - weights[up], weights[down] - lowest[down])
         weights[[up, down]] += step, -step
         slopes -= step * (gram[up] - gram[down])
+    raise AssertionError("the exact machine did not converge")
 
 
 def hinge(margins, labels):
