@@ -132,7 +132,8 @@ def test_waves_of_shards_keep_exact_results_ties_and_recall(spark, monkeypatch):
 @pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
 def test_a_query_with_too_few_results_has_no_bar_in_the_next_wave(spark, search):
     # The last odd vector is shortened here, so that all of its scores fit 64 bits.
-    rows = table(spark, [*ODD_VECTORS[:-1], (11, [-(2.0**40), 0.0]), *((20 + n, [n + 1.0]) for n in range(6))])
+    odd = [*ODD_VECTORS[:-1], (11, [-(2.0**40), 0.0])]
+    rows = table(spark, [*odd, *((20 + n, [n + 1.0]) for n in range(6))])
     assert listed(search(rows, rows, k=5, shard_rows=1)) == listed(search(rows, rows, k=5))
 
 
