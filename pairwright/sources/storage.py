@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ MAX_FILE_BYTES = 900 * 2**20
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_staged_tables: ContextVar[OwnFolders] = ContextVar("staged_tables")
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -79,12 +81,24 @@ def stage(rows: DataFrame) -> DataFrame:
     released as soon as the table is written.
     """
     spark = rows.sparkSession
-    location = join_path(scratch_folder(spark), "rows")
+    location = _staged_tables.get(OwnFolders(spark)).name_new(scratch_folder(spark))
     with default_setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def releasing_staged(spark: SparkSession) -> Iterator[None]:
+    """After a block that saves its result, remove the tables that its thread has written with ``stage``."""
+    tables = OwnFolders(spark)
+    outer = _staged_tables.set(tables)
+    try:
+        yield
+    finally:
+        _staged_tables.reset(outer)
+        tables.remove_all_but(())
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
     folder = join_path(shared_folder(spark), f"pairwright-{uuid.uuid4().hex}")

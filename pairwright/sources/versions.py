@@ -43,6 +43,16 @@ class Version:
             raise FileNotFoundError(f"nothing is saved in {folder}")
         return versions[-1]
 
+    @property
+    def folder(self) -> str:
+        """Where it lies, beside the other versions."""
+        return self.location.rpartition("/")[0]
+
+    @property
+    def name(self) -> str:
+        """What tells it from the other versions, also after their folder was moved."""
+        return self.location.rpartition("/")[2]
+
     def path(self, name: str) -> str:
         """The location of one of its parts."""
         return join_path(self.location, name)
