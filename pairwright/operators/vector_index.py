@@ -4,11 +4,15 @@ It is a table of ``ProductCodes``, one row of about 30 bytes per question of 64
 The unchanged embeddings lie beside it in the same order. A search sends the probes to the index, which
 is never shuffled, and reads only the cells that they visit. Estimates from the codes rule out all
 questions that cannot be among the best; the few others get their exact cosine from the embeddings.
+
+An update writes only what has changed: a segment of new rows, and a list of the rows that no longer count
+in earlier segments. Readers broadcast that list. Before it outgrows a broadcast, or the segments become
+many, an update merges them into one instead.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -25,17 +29,20 @@ from pairwright.operators.cells import FITTING_ROWS, Cells
 from pairwright.operators.neighbours import best_matches, directions, nearest_to_probes, usable_points
 from pairwright.operators.product_codes import ProductCodes, on_grid
 from pairwright.operators.sampling import bounded_sample
-from pairwright.sources.storage import materialise, read_file, write_new_file
+from pairwright.sources.storage import join_path, materialise, read_file, write_new_file
 from pairwright.sources.versions import Version
 
 # At most this many questions are searched exactly, to measure how many cells a probe must visit.
 CALIBRATION_PROBES = 500
 # Up to this many wanted cells become a filter that reaches the Parquet scan.
 MAX_LISTED_CELLS = 10_000
+MAX_SEGMENTS = 8
 
 _CODE_SCHEMA = "cell long, qid long, code binary, factor float, error float, copy_no int"
 _VECTOR_SCHEMA = "cell long, qid long, embedding array<float>"
 _BOUND_SCHEMA = "id long, cell long, qid long, lower float, upper float"
+_RETIRED_SCHEMA = "segment int, qid long"
+_FACTS = ("width", "n_questions", "n_visits", "earlier_segments", "n_retired", "lost_copies")
 _PROBES_PER_STEP = 128
 
 
@@ -57,28 +64,64 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A saved version of the index, of which only the centres and words are held in memory."""
+    """A saved version of the index, of which only the centres and words are held in memory.
+
+    Its rows lie in the versions named by ``earlier_segments`` and in its own, and ``n_retired`` of them no
+    longer count. No group of equal vectors has lost more than ``lost_copies`` rows that way.
+    """
 
     version: Version
     quantiser: ProductCodes
     width: int
     n_questions: int
     n_visits: int
+    earlier_segments: Sequence[str] = ()
+    n_retired: int = 0
+    lost_copies: int = 0
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
-        """The latest index that ``build_index`` has saved in a folder. A missing one is an error."""
+        """The latest version of the index in a folder. A missing one is an error."""
         version = Version.latest(spark, folder)
         quantiser = ProductCodes.from_bytes(read_file(spark, version.path("quantiser.npz")))
         return cls(version, quantiser, **version.facts())
 
     def codes(self) -> DataFrame:
         """The index proper: one row per question."""
-        return self.version.spark.read.schema(_CODE_SCHEMA).parquet(self.version.path("codes"))
+        return self._current("codes", _CODE_SCHEMA).drop("segment")
 
     def vectors(self) -> DataFrame:
         """The embeddings that lie beside it."""
-        return _vectors(self.version)
+        return self._current("vectors", _VECTOR_SCHEMA).drop("segment")
+
+    def update(self, questions: DataFrame, remove_others: bool = False) -> "VectorIndex":
+        """Save a version in which each given ``qid`` has its ``embedding``, or none if that is unusable.
+
+        With ``remove_others``, questions that are not given leave the index too. Cells and words stay as they
+        were fitted, so build anew when the encoder changes or the table has grown several times over. Stored
+        vectors are compared by a 64-bit hash, and if nothing differs, nothing is saved. Run one update at a
+        time; readers of earlier versions are not disturbed.
+        """
+        points = usable_points(questions, "qid", self.width)
+        differences = self._differences(points, None if remove_others else questions.select("qid").distinct())
+        n_retired, n_differences = differences.agg(F.count("segment"), F.count("*")).first()
+        if not n_differences:
+            return self
+        retired, missing = differences.where("segment IS NOT NULL"), differences.where("segment IS NULL")
+        added = _housed(points.join(missing.select("qid").toDF("id"), "id", "left_semi"), self.quantiser)
+        version = Version.begin(self.version.spark, self.version.folder)
+        n_questions = self.n_questions + n_differences - 2 * n_retired
+        updated = VectorIndex(version, self.quantiser, self.width, n_questions, self.n_visits)
+
+        earlier, n_retired = [*self.earlier_segments, self.version.name], self.n_retired + n_retired
+        if len(earlier) >= MAX_SEGMENTS or not skew.fits_broadcast(n_retired * skew.BYTES_PER_NARROW_ROW):
+            kept = self.vectors().join(retired, "qid", "left_anti")
+            _write_segment(version, added.unionByName(kept), self.quantiser)
+            return updated._published()
+        _write_segment(version, added, self.quantiser)
+        self._retired().union(retired.select("segment", "qid")).write.parquet(version.path("retired"))
+        lost = self.lost_copies + (retired.groupBy("fingerprint").count().agg(F.max("count")).first()[0] or 0)
+        return replace(updated, earlier_segments=earlier, n_retired=n_retired, lost_copies=lost)._published()
 
     def search(
         self, probes: DataFrame, k: int = 10, n_visits: int | None = None, n_errors: float = 1.5
@@ -122,6 +165,34 @@ class VectorIndex:
                 turns.append(materialise(contenders.select(bounds.columns)))
         return reduce(DataFrame.union, turns).select("id", "cell", "qid")
 
+    def _current(self, part: str, schema: str) -> DataFrame:
+        """The rows that count in one part of all segments, with the number of their ``segment``."""
+        reader, names = self.version.spark.read.schema(schema), [*self.earlier_segments, self.version.name]
+        tables = (reader.parquet(join_path(self.version.folder, name, part)) for name in names)
+        numbered = (table.withColumn("segment", F.lit(number)) for number, table in enumerate(tables))
+        rows = reduce(DataFrame.union, numbered)
+        if not self.n_retired:
+            return rows
+        return rows.join(F.broadcast(self._retired()), ["segment", "qid"], "left_anti").select(rows.columns)
+
+    def _retired(self) -> DataFrame:
+        locations = [self.version.path("retired")] if self.n_retired else []
+        return self.version.spark.read.schema(_RETIRED_SCHEMA).parquet(*locations)
+
+    def _differences(self, points: DataFrame, scope: DataFrame | None) -> DataFrame:
+        """Stored rows in ``scope`` that the points lack and, with a null segment, points not yet stored."""
+        fingerprint = F.xxhash64("embedding").alias("fingerprint")
+        stored = self._current("vectors", _VECTOR_SCHEMA).select("qid", fingerprint, "segment")
+        compared = stored if scope is None else stored.join(scope, "qid", "left_semi")
+        given = points.select("id", fingerprint, F.lit(True)).toDF("qid", "fingerprint", "is_given")
+        both = compared.join(given.distinct(), ["qid", "fingerprint"], "full")
+        return materialise(both.where("segment IS NULL OR is_given IS NULL").drop("is_given"))
+
+    def _published(self) -> "VectorIndex":
+        write_new_file(self.version.spark, self.version.path("quantiser.npz"), self.quantiser.to_bytes())
+        self.version.publish({name: getattr(self, name) for name in _FACTS})
+        return self
+
     def _bounds(self, probes: pa.Table, k: int, n_errors: float) -> DataFrame:
         """Scan the visited cells. Each task leaves out what its own ``k`` best so far rule out."""
         visits, quantiser = to_matrix(probes["cells"]), self.quantiser
@@ -146,7 +217,7 @@ class VectorIndex:
                         yield pa.record_batch([*found, lower[kept], upper[kept]], names)
 
         visited = _in_cells(self.codes(), np.unique(visits).tolist())
-        return visited.where(F.col("copy_no") < k).mapInArrow(scan, _BOUND_SCHEMA)
+        return visited.where(F.col("copy_no") < k + self.lost_copies).mapInArrow(scan, _BOUND_SCHEMA)
 
     def _with_embeddings(self, found: DataFrame) -> DataFrame:
         if not skew.fits_broadcast(found.count() * skew.BYTES_PER_NARROW_ROW):
@@ -168,24 +239,28 @@ def build_index(
     sample = np.unique(directions(sampled["embedding"]), axis=0) if len(sampled) else np.zeros((1, width))
     n_cells = settings.n_cells or max(1, math.isqrt(n))
     quantiser = ProductCodes.fit(sample, n_cells, settings.part_width, settings.seed)
+    vectors = _write_segment(version, _housed(points, quantiser), quantiser)
+    n_visits = _visits_needed(vectors, width, quantiser.cells, settings)
+    return VectorIndex(version, quantiser, width, n, n_visits)._published()
+
+
+def _housed(points: DataFrame, quantiser: ProductCodes) -> DataFrame:
+    return points.select(_nearest_cells(quantiser.cells, 1)[0], "*").toDF("cell", "qid", "embedding")
+
+
+def _write_segment(version: Version, housed: DataFrame, quantiser: ProductCodes) -> DataFrame:
+    """Save vectors and their codes in the order of their cells, and return the vectors as read back."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _encoded(quantiser, batch.sort_by([("cell", "ascending"), ("qid", "ascending")]))
 
-    housed = points.select(_nearest_cells(quantiser.cells, 1)[0], "*").toDF("cell", "qid", "embedding")
     ordered = housed.repartitionByRange("cell", "qid").distinct().sortWithinPartitions("cell", "qid")
     ordered.write.parquet(version.path("vectors"))
-    fingerprinted = _vectors(version).withColumn("fingerprint", F.xxhash64("embedding"))
+    vectors = version.spark.read.schema(_VECTOR_SCHEMA).parquet(version.path("vectors"))
+    fingerprinted = vectors.withColumn("fingerprint", F.xxhash64("embedding"))
     fingerprinted.mapInArrow(encode, _CODE_SCHEMA).write.parquet(version.path("codes"), compression="zstd")
-    write_new_file(version.spark, version.path("quantiser.npz"), quantiser.to_bytes())
-    n_visits = _visits_needed(_vectors(version), width, quantiser.cells, settings)
-    version.publish({"width": width, "n_questions": n, "n_visits": n_visits})
-    return VectorIndex(version, quantiser, width, n, n_visits)
-
-
-def _vectors(version: Version) -> DataFrame:
-    return version.spark.read.schema(_VECTOR_SCHEMA).parquet(version.path("vectors"))
+    return vectors
 
 
 def _nearest_cells(cells: Cells, n: int) -> Column:

@@ -85,6 +85,7 @@ JOBS = {
         discovery.nearest_questions,
         discovery.approx_nearest_questions,
         discovery.build_question_index,
+        discovery.update_question_index,
         discovery.search_saved_index,
         discovery.match_new_questions,
         discovery.approx_similar_questions,

@@ -4,14 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pairwright.operators import cells, skew
+from pairwright.operators import cells, skew, vector_index
 from pairwright.operators.neighbours import usable_points
 from pairwright.operators.product_codes import ProductCodes, on_grid
 from pairwright.operators.vector_index import IndexSettings, VectorIndex, build_index
 from pairwright.plans import discovery
 from pairwright.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, grouped, load, plan_of, records
+from tests.support import assert_same_rows, grouped, load, plan_of, records, write_tables
 
 
 def recall_of(found, probes, embeddings, k=10):
@@ -118,6 +118,75 @@ def test_odd_embeddings_and_more_places_than_questions(spark, odd_dir):
     assert recall_of(found, usable_probes(odd_dir), brute_force.usable_embeddings(odd_dir), k=100) == 1
 
 
+def changes(spark, embeddings):
+    rows = [(qid, None if vector is None else vector.tolist()) for qid, vector in embeddings.items()]
+    return spark.createDataFrame(2 * rows, "qid long, embedding array<float>").coalesce(2)
+
+
+def random_embeddings(qids, seed, width=16):
+    vectors = np.random.default_rng(seed).normal(size=(len(qids), width)).astype(np.float32)
+    return dict(zip(qids, vectors.astype(float), strict=True))
+
+
+def assert_holds(index, embeddings):
+    stored = sorted((row.qid, row.embedding) for row in index.vectors().collect())
+    assert stored == sorted((qid, vector.tolist()) for qid, vector in embeddings.items())
+    assert sorted(row.qid for row in index.codes().collect()) == sorted(embeddings)
+    assert index.n_questions == len(embeddings)
+
+
+def test_updates_write_only_what_changed_until_the_segments_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_index, "MAX_SEGMENTS", 3)
+    current = original = random_embeddings(range(400), seed=0)
+    first = build_index(changes(spark, original), 16, str(tmp_path))
+    deliveries = [
+        (random_embeddings(range(380, 440), seed=1) | {0: None, 1: original[1], 999: None}, 60, 1),
+        ({0: original[0], 390: original[390], 430: np.zeros(16)}, 2, 2),
+        (random_embeddings([5, 500], seed=2), 440, 0),
+    ]
+    for delivery, n_written, n_earlier in deliveries:
+        VectorIndex.load(spark, str(tmp_path)).update(changes(spark, delivery))
+        index = VectorIndex.load(spark, str(tmp_path))
+        current = {qid: vector for qid, vector in (current | delivery).items() if np.any(vector)}
+        assert_holds(index, current)
+        assert spark.read.parquet(index.version.path("codes")).count() == n_written
+        assert len(index.earlier_segments) == n_earlier
+        if n_earlier == 2:
+            probes = {qid: current[qid] for qid in range(370, 410)}
+            found = index.search(changes(spark, probes).withColumnRenamed("qid", "probe_id"))
+            assert recall_of(records(found), probes, current) >= 0.9
+            assert plan_of(found).count("PushedFilters: [In(cell") >= 3
+    assert_holds(first, original)
+
+    files = files_in(tmp_path)
+    assert index.update(changes(spark, current), remove_others=True) is index and files_in(tmp_path) == files
+
+
+def test_later_copies_move_up_when_the_first_are_removed(spark, tmp_path):
+    embeddings = random_embeddings(range(60), seed=0)
+    embeddings |= dict.fromkeys(range(40), embeddings[0])
+    index = build_index(changes(spark, embeddings), 16, str(tmp_path))
+    probe = changes(spark, {7: embeddings[0]}).withColumnRenamed("qid", "probe_id")
+    found = index.update(changes(spark, dict.fromkeys(range(12)))).search(probe, k=3)
+    assert [row.qid for row in found.orderBy("place").collect()] == [12, 13, 14]
+
+
+def test_the_job_drops_missing_questions_and_merges_beyond_a_broadcast(spark, tmp_path_factory, monkeypatch):
+    def folder_with(embeddings):
+        rows = [(qid, vector.tolist()) for qid, vector in embeddings.items()]
+        return write_tables(tmp_path_factory.mktemp("tables"), question_embeddings=rows)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 5 * skew.BYTES_PER_NARROW_ROW)
+    old, new = random_embeddings(range(20), 0, width=64), random_embeddings(range(18, 25), 1, width=64)
+    folder, delivery = str(tmp_path_factory.mktemp("index")), folder_with(new)
+    build_index(changes(spark, {}), 64, folder).update(changes(spark, old))
+    for only_changes, expected, n_retired in ((True, old | new, 2), (False, new, 0)):
+        discovery.update_question_index(spark, delivery, folder, only_changes)
+        index = VectorIndex.load(spark, folder)
+        assert_holds(index, expected)
+        assert index.n_retired == n_retired
+
+
 def test_a_missing_or_unfinished_index_is_an_error(spark, odd_dir, tmp_path):
     (tmp_path / "20240301T000000000000-0" / "codes").mkdir(parents=True)
     with pytest.raises(FileNotFoundError):
