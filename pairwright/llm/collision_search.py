@@ -5,13 +5,14 @@ query if its projection falls into a window around the query's. Widening the win
 hashing again with a larger radius ("virtual rehashing"), and only the entries that a wider window
 adds are counted. A vector whose collisions reach a threshold is verified by its true distance, and
 the search ends once k verified vectors lie within the radius (Gan et al., 2012; Huang et al.,
-"Query-aware locality-sensitive hashing", 2015).
+"Query-aware locality-sensitive hashing", 2015). Many queries widen their windows together.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -19,9 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwright.functions.randomness import DEFAULT_SEED
+from pairwright.llm.batches import positions_in_runs
+from pairwright.llm.leaders import Leaders, marked_pairs
 from pairwright.llm.tiles import BLOCK_ROWS, SHARD_ROWS, Method, finite_vectors, search_tiles
 from pairwright.operators.cells import squared_distances
 
+# Where windows gain more than this share of the arrays, comparing places beats listing the new entries.
+_NARROW_SHARE = 1 / 64
+
 
 @dataclass(frozen=True)
 class CollisionSettings:
@@ -44,73 +50,84 @@ class CollisionSettings:
 
 
 class CollisionIndex:
-    """Inside a task: the sorted projections of all vectors of one shard."""
+    """Inside a task: the sorted projections of all vectors of one shard.
+
+    Windows are given by their first place and the place behind their last, each by query and array.
+    """
 
     def __init__(self, vectors: np.ndarray, settings: CollisionSettings):
         self._vectors, self._settings = vectors.astype(np.float64), settings
         self._threshold = settings.min_collisions()
         generator = np.random.default_rng(settings.seed)
         self._directions = generator.normal(size=(settings.n_projections, vectors.shape[1]))
-        projections = self._directions @ self._vectors.T
-        self._rows = np.argsort(projections, axis=1)
-        # Complex numbers sort by their real part first, so one binary search serves all the arrays.
-        self._arrays = np.arange(settings.n_projections)
-        self._keys = (self._arrays[:, None] + 1j * np.sort(projections, axis=1)).ravel()
-        self._resolution = 1e-12 * np.abs(projections).max()
+        self._arrays = self._directions @ self._vectors.T
+        self._rows, self._places = np.empty((2, *self._arrays.shape), np.min_scalar_type(len(vectors)))
+        for values, rows, places in zip(self._arrays, self._rows, self._places, strict=True):
+            order = np.argsort(values)
+            values[:], rows[:], places[order] = values[order], order, np.arange(len(vectors))
+        self._starts = np.arange(settings.n_projections) * len(vectors)
+        self._resolution = 1e-12 * np.abs(self._arrays[:, [0, -1]]).max()
         self.n_verified = 0
 
     def search(
-        self, query: np.ndarray, excluded: np.ndarray, k: int, bar: float | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and distances of the ``k`` nearest vectors found, nearest first, ties by row.
+        self, queries: np.ndarray, allowed: np.ndarray, bars: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, row and distance of the ``k`` nearest vectors found for each, nearest first, ties by row.
 
-        With a ``bar``, only vectors within that distance are wanted, and one radius is enough.
+        A query whose bar is not NaN wants only vectors within that distance, and one radius is enough.
         """
-        n, settings = len(self._vectors), self._settings
-        worst = math.inf if bar is None else bar
-        centres = self._directions @ query.astype(np.float64)
-        collisions, is_open = np.zeros(n, np.int64), np.ones(n, bool)
-        is_open[excluded] = False
-        rows, distances = np.empty(0, np.int64), np.empty(0)
-        left = right = self._places(centres)
-        radius = self._first_radius(centres, left) if bar is None else bar
-
-        while is_open.any():
-            reach = settings.half_width * radius + self._resolution
-            wider_left, wider_right = self._places(centres - reach), self._places(centres + reach, "right")
-            collisions += self._count([*zip(wider_left, left), *zip(right, wider_right)])
-            left, right = wider_left, wider_right
-
-            fresh = np.flatnonzero(is_open & (collisions >= self._threshold))
-            is_open[fresh] = False
-            self.n_verified += len(fresh)
-            rows = np.append(rows, fresh)
-            distances = np.append(distances, np.linalg.norm(self._vectors[fresh] - query, axis=1))
-            wanted = np.flatnonzero(distances <= worst)
-            best = wanted[np.lexsort((rows[wanted], distances[wanted]))[:k]]
-            rows, distances = rows[best], distances[best]
-
-            worst = distances[-1] if len(rows) == k else worst
-            if worst <= radius:
-                break
+        settings, best = self._settings, Leaders(k, bars, np.float64)
+        active, centres, is_open = np.arange(len(queries)), queries @ self._directions.T, allowed
+        collisions = np.zeros(allowed.shape, np.min_scalar_type(settings.n_projections))
+        left = right = self._find(centres - self._resolution)
+        radii = np.where(np.isnan(bars), self._first_radii(centres, left), bars)
+
+        while len(active):
+            reach = settings.half_width * radii[:, None] + self._resolution
+            wider = self._find(np.stack([centres - reach, np.nextafter(centres + reach, np.inf)]))
+            collisions = self._widen(collisions, (left, right), wider)
+            fresh = is_open & (collisions >= self._threshold)
+            for places, rows in marked_pairs(fresh):
+                askers = active[places]
+                best.offer(askers, rows, np.linalg.norm(self._vectors[rows] - queries[askers], axis=1))
+                self.n_verified += len(rows)
+
+            is_open, worst = is_open & ~fresh, best.worst[active]
+            goes_on = (worst > radii) & is_open.any(axis=1)
             # Counts grow no faster than the windows, so radii at which none can qualify are skipped.
-            shortfall = self._threshold / collisions.max(where=is_open, initial=1)
-            radius = min(radius * max(settings.growth, shortfall), worst)
-        return rows, distances
-
-    def _places(self, values: np.ndarray, side: str = "left") -> list[int]:
-        return np.searchsorted(self._keys, self._arrays + 1j * values, side).tolist()
-
-    def _first_radius(self, centres: np.ndarray, places: list[int]) -> float:
-        """A radius at which a typical window holds a few entries, whatever the scale of the data."""
-        n = len(self._vectors)
-        nearby = np.minimum(np.add(places, 8), self._arrays * n + n - 1)
-        gap = np.median(np.abs(self._keys[nearby].imag - centres))
-        return max(gap, self._resolution) / self._settings.half_width
-
-    def _count(self, ranges: list[tuple[int, int]]) -> np.ndarray:
-        entries = self._rows.ravel()
-        return np.bincount(np.concatenate([entries[a:b] for a, b in ranges]), minlength=len(self._vectors))
+            shortfall = self._threshold / (collisions * is_open).max(axis=1, initial=1)
+            radii = np.minimum(radii * np.maximum(settings.growth, shortfall), worst)
+            state = active, centres, is_open, collisions, *wider, radii
+            active, centres, is_open, collisions, left, right, radii = (each[goes_on] for each in state)
+        return best.askers, best.rows, best.costs
+
+    def _find(self, values: np.ndarray) -> np.ndarray:
+        """How many entries lie below each value. The last axis tells the array."""
+        return np.array([*map(np.ndarray.searchsorted, self._arrays, values.T)]).T
+
+    def _first_radii(self, centres: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Radii at which a typical window holds a few entries, whatever the scale of the data."""
+        nearby = self._starts + np.minimum(places + 8, len(self._vectors) - 1)
+        gaps = np.median(np.abs(self._arrays.take(nearby) - centres), axis=1)
+        return np.maximum(gaps, self._resolution) / self._settings.half_width
+
+    def _widen(self, collisions: np.ndarray, windows: tuple, wider: np.ndarray) -> np.ndarray:
+        """The collisions by query and vector in the ``wider`` windows, given those in the ``windows``."""
+        firsts = np.hstack([self._starts + wider[0], self._starts + windows[1]]).ravel()
+        gains = np.hstack([windows[0] - wider[0], wider[1] - windows[1]])
+        if gains.sum() > _NARROW_SHARE * len(collisions) * self._rows.size:
+            return self._count_inside(*wider, np.zeros_like(collisions))
+        rows = self._rows.take(np.repeat(firsts, gains.ravel()) + positions_in_runs(gains.ravel()))
+        askers = np.repeat(np.arange(len(collisions)), gains.sum(axis=1))
+        added = np.bincount(askers * len(self._vectors) + rows, minlength=collisions.size)
+        return collisions + added.reshape(collisions.shape).astype(collisions.dtype)
+
+    def _count_inside(self, left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        firsts, widths = (each.T[:, :, None].astype(self._places.dtype) for each in (left, right - left))
+        for places, first, width in zip(self._places, firsts, widths, strict=True):
+            # Places are unsigned, so those ahead of a window wrap round to beyond any width.
+            counts += (places - first < width).view(np.uint8)
+        return counts
 
 
 def nearest_neighbours(
@@ -138,8 +155,7 @@ def nearest_neighbours(
         return finite_vectors(rows).where(F.exists("embedding", lambda x: x != 0))
 
     def build_index(shard: np.ndarray):
-        index = CollisionIndex(shard, settings)
-        return lambda query, excluded, bar: index.search(query, excluded, k, bar)
+        return partial(CollisionIndex(shard, settings).search, k=k)
 
     method = Method(build_index, _may_reach, "double", highest_first=False)
     return search_tiles(usable(vectors), usable(queries), method, k, shard_rows, block_rows)

@@ -3,8 +3,8 @@
 Each shard stores the distances from all its vectors to some pivots. By the triangle inequality,
 the largest |d(q, p) - d(x, p)| over the pivots is a lower bound of d(q, x), and since
 2 <q, x> = |q|^2 + |x|^2 - d(q, x)^2 that bounds the score from above. Candidates are scored in the
-order of their bounds until none that is left can reach the k-th score (after Micó, Oncina and
-Vidal, 1994).
+order of their bounds, in batches that grow, until none that is left can reach the k-th score (after
+Micó, Oncina and Vidal, 1994). Many queries take each of these steps together.
 
 How much is eliminated depends on the data: most of it if the vectors form clusters or have few
 intrinsic dimensions, little if they are spread evenly over many. The result is exact either way.
@@ -12,10 +12,13 @@ intrinsic dimensions, little if they are spread evenly over many. The result is
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairwright.llm.leaders import Leaders, marked_pairs
 from pairwright.llm.tiles import BLOCK_ROWS, SHARD_ROWS, Method, finite_vectors, search_tiles
 
 # While the product of two lengths stays below this, so does every partial sum of the inner product.
@@ -25,6 +28,9 @@ _BEYOND_LONG = 2**63 - 1
 # Bounds are loosened by this share of the distances involved, far more than rounding can cost.
 _SLACK = 1e-6
 _FIRST_CANDIDATES = 32
+_BATCH_GROWTH = 8
+# Where more than this share of all pairs is due, one matrix product beats fetching their vectors.
+_SPARSE_SHARE = 1 / 32
 
 
 class PivotTable:
@@ -32,55 +38,65 @@ class PivotTable:
 
     def __init__(self, vectors: np.ndarray, n_pivots: int):
         self._vectors = points = vectors.astype(np.float64)
-        self._squared_lengths = (points**2).sum(axis=1)
+        self._squared_lengths = _row_products(points, points)
         pivots, table, gaps = [], [], self._squared_lengths
+        offsets = np.empty_like(points)
         for _ in range(min(n_pivots, len(points))):
             pivots.append(points[gaps.argmax()])
-            table.append(np.linalg.norm(points - pivots[-1], axis=1))
+            np.subtract(points, pivots[-1], out=offsets)
+            table.append(np.sqrt(_row_products(offsets, offsets)))
             gaps = np.minimum(gaps, table[-1]) if len(table) > 1 else table[-1]
-        self._pivots, self._table = np.array(pivots), np.array(table)
-        self._longest = np.sqrt(self._squared_lengths.max())
+        # In units of the longest vector, all distances fit single precision.
+        self._longest = max(1.0, np.sqrt(self._squared_lengths.max()))
+        self._pivots, self._table = np.array(pivots), (np.array(table) / self._longest).astype(np.float32)
         self.n_scored = 0
 
-    def score_bounds(self, query: np.ndarray) -> np.ndarray:
-        """For every vector, a number that its inner product with ``query`` cannot exceed."""
-        point = query.astype(np.float64)
-        to_pivots = np.linalg.norm(self._pivots - point, axis=1)
-        differences = self._table - to_pivots[:, None]
-        scale = 2 * self._longest + np.linalg.norm(point)
-        nearest = np.maximum(np.abs(differences, out=differences).max(axis=0) - _SLACK * scale, 0)
-        return (point @ point + self._squared_lengths - nearest**2) / 2 + (_SLACK * scale) ** 2
+    def score_bounds(self, queries: np.ndarray) -> np.ndarray:
+        """By query and vector, a number that their inner product cannot exceed."""
+        to_pivots = np.linalg.norm(self._pivots[:, None] - queries, axis=2, keepdims=True) / self._longest
+        to_pivots = np.minimum(to_pivots, np.finfo(np.float32).max).astype(np.float32)
+        widest, gaps = np.zeros((2, len(queries), len(self._vectors)), np.float32)
+        for of_vectors, of_queries in zip(self._table, to_pivots, strict=True):
+            np.subtract(of_vectors, of_queries, out=gaps)
+            np.maximum(widest, np.abs(gaps, out=gaps), out=widest)
+        squared_lengths = _row_products(queries, queries)[:, None]
+        slack = _SLACK * (2 * self._longest + np.sqrt(squared_lengths))
+        nearest = np.maximum(widest.astype(np.float64) * self._longest - slack, 0)
+        return (squared_lengths + 2 * slack**2 + self._squared_lengths - nearest**2) / 2
 
     def search(
-        self, query: np.ndarray, excluded: np.ndarray, k: int, bar: int | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and scores of the ``k`` highest inner products, highest first, ties by row.
+        self, queries: np.ndarray, allowed: np.ndarray, bars: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, row and score of each query's ``k`` highest inner products, highest first, ties by row.
 
-        With a ``bar``, only scores of at least that much are wanted, which eliminates more.
+        A query whose bar is not NaN wants only scores of at least that much, which eliminates more.
         """
-        worst = -np.inf if bar is None else bar
-        bounds = self.score_bounds(query)
+        bounds, best = self.score_bounds(queries), Leaders(k, -bars, np.int64)
+        ascending, is_open, n_due = np.sort(bounds, axis=1), allowed, max(k, _FIRST_CANDIDATES)
         # A bound that only equals the worst score wanted could still win the tie.
-        is_open = bounds >= worst
-        is_open[excluded] = False
-        waiting = np.flatnonzero(is_open)[np.argsort(-bounds[is_open])]
-        rows, scores, step = np.empty(0, np.int64), np.empty(0, np.int64), max(k, _FIRST_CANDIDATES)
-        while len(waiting) and bounds[waiting[0]] >= worst:
-            batch, waiting, step = waiting[:step], waiting[step:], 2 * step
-            self.n_scored += len(batch)
-            products = self._exact_scores(batch, query.astype(np.float64))
-            contends = products >= worst
-            rows, scores = np.append(rows, batch[contends]), np.append(scores, products[contends])
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-            worst = scores[-1] if len(rows) == k else worst
-        return rows, scores
-
-    def _exact_scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        is_wide = self._squared_lengths[rows] * (query @ query) >= _EXACT_IN_DOUBLES**2
-        scores = np.where(is_wide, 0, self._vectors[rows] @ query).astype(np.int64)
+        while (is_open := is_open & (bounds >= -best.worst[:, None])).any():
+            due = is_open & (bounds >= ascending[:, [max(0, len(self._vectors) - n_due)]])
+            for askers, rows in marked_pairs(self._contenders(queries, due, -best.worst)):
+                best.offer(askers, rows, -self._exact_scores(queries[askers], rows))
+            self.n_scored += np.count_nonzero(due)
+            is_open, n_due = is_open & ~due, _BATCH_GROWTH * n_due
+        return best.askers, best.rows, -best.costs
+
+    def _contenders(self, queries: np.ndarray, due: np.ndarray, worst: np.ndarray) -> np.ndarray:
+        """The pairs that are ``due``. If they are many, only those whose rounded score is high enough."""
+        if np.count_nonzero(due) <= _SPARSE_SHARE * due.size:
+            return due
+        rounding = _SLACK * self._longest * np.linalg.norm(queries, axis=1)
+        # The lowest score also stands for all below it, so it rules out none.
+        lowest = np.where(worst > -_BEYOND_LONG, worst - rounding, -np.inf)
+        return due & (queries @ self._vectors.T >= lowest[:, None])
+
+    def _exact_scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        vectors = self._vectors[rows]
+        is_wide = self._squared_lengths[rows] * _row_products(queries, queries) >= _EXACT_IN_DOUBLES**2
+        scores = np.where(is_wide, 0, _row_products(queries, vectors)).astype(np.int64)
         for place in np.flatnonzero(is_wide):
-            product = sum(int(x) * int(y) for x, y in zip(self._vectors[rows[place]], query, strict=True))
+            product = sum(int(x) * int(y) for x, y in zip(vectors[place], queries[place], strict=True))
             scores[place] = max(-_BEYOND_LONG, min(product, _BEYOND_LONG))
         return scores
 
@@ -108,8 +124,7 @@ def top_inner_products(
         raise ValueError(f"n_pivots must be at least 1, not {n_pivots}")
 
     def build_index(shard: np.ndarray):
-        table = PivotTable(shard, n_pivots)
-        return lambda query, excluded, bar: table.search(query, excluded, k, bar)
+        return partial(PivotTable(shard, n_pivots).search, k=k)
 
     method = Method(build_index, _may_reach, "long", highest_first=True)
     integers = quantise(vectors, scale), quantise(queries, scale)
@@ -129,6 +144,10 @@ def quantise(rows: DataFrame, scale: float) -> DataFrame:
     return finite_vectors(rows).withColumn("embedding", F.transform("embedding", whole))
 
 
+def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
 def _may_reach(queries: np.ndarray, bars: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
     """With a shard's centre as the pivot, no score in it exceeds <q, centre> + |q| radius."""
     reach = radii + _SLACK * (radii + np.linalg.norm(centres, axis=1))

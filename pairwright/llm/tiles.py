@@ -27,9 +27,9 @@ from pairwright.operators.sampling import bounded_sample
 from pairwright.operators.skew import BYTES_PER_NARROW_ROW, every_block, lookup_join, with_blocks
 from pairwright.sources.storage import materialise, stage
 
-# Takes a query, the shard's rows that it must not find, and the worst score that is still wanted, if
-# any is known. Returns the query's best rows and their scores.
-Search = Callable[[np.ndarray, np.ndarray, float | None], tuple[np.ndarray, np.ndarray]]
+# Takes some queries, a matrix of the shard's rows that each may find, and the worst score that each still
+# wants or NaN. Returns the best results of all as three arrays: the query, the row and the score.
+Search = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 65_536
@@ -42,6 +42,8 @@ _SAMPLE_PER_CENTRE = 64
 # Only this many leading components decide where a vector lives. Balls always take in all.
 _PLACING_WIDTH = 512
 _BOUNDS_PER_STEP = 1 << 21
+# Queries search a shard together, as many as keep their working matrices in the processor's cache.
+_PAIRS_PER_STEP = 1 << 17
 _BALL_SCHEMA = "shard long, centre array<double>, radius double"
 
 
@@ -196,7 +198,9 @@ def _search_shards(sharded: DataFrame, routed: DataFrame, method: Method, block_
 def _search(shard: pa.Table, block: pa.Table, method: Method) -> Iterator[tuple]:
     shard = shard.sort_by("vec_id")
     ids, search = shard["vec_id"].to_numpy(), method.build_index(to_matrix(shard["embedding"]))
-    queries = zip(block["vec_id"].to_numpy(), to_matrix(block["embedding"]), block["bar"].to_pylist())
-    for query_id, query, bar in queries:
-        rows, scores = search(query, np.flatnonzero(ids == query_id), bar)
-        yield np.full(len(rows), query_id), ids[rows], scores
+    query_ids, queries = block["vec_id"].to_numpy(), to_matrix(block["embedding"]).astype(np.float64)
+    bars, step = block["bar"].to_numpy().astype(np.float64), max(1, _PAIRS_PER_STEP // len(shard))
+    for start in range(0, len(block), step):
+        some = slice(start, start + step)
+        askers, rows, scores = search(queries[some], query_ids[some, None] != ids, bars[some])
+        yield query_ids[some][askers], ids[rows], scores

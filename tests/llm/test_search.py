@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from pairwright.llm import jobs, sql, tiles
+from pairwright.llm import collision_search, jobs, pivot_search, sql, tiles
 from pairwright.llm.collision_search import CollisionIndex, CollisionSettings, nearest_neighbours
 from pairwright.llm.pivot_search import PivotTable, top_inner_products
 from pairwright.llm.tables import SCHEMAS
@@ -44,6 +44,12 @@ def clustered(n, width=32, spread=0.05):
     ).astype(np.float32).astype(float)
 
 
+def search_first(index, vectors, n, k):
+    """Search a shard's index for its first ``n`` vectors, none of which may find itself."""
+    others = ~np.eye(n, len(vectors), dtype=bool)
+    return index.search(vectors[:n].astype(float), others, np.full(n, np.nan), k)
+
+
 def listed(found):
     return [tuple(row) for row in found.orderBy("query_id", "rank").collect()]
 
@@ -73,8 +79,7 @@ def test_collisions_find_the_neighbours_across_shards_at_any_scale(spark, spread
 def test_only_few_vectors_reach_the_collision_threshold():
     vectors = clustered(4000)
     index = CollisionIndex(vectors, CollisionSettings())
-    for query in range(20):
-        index.search(vectors[query], np.array([query]), 10)
+    search_first(index, vectors, 20, 10)
     assert index.n_verified < 0.06 * 20 * len(vectors)
 
 
@@ -109,9 +114,8 @@ def test_pivots_give_exactly_the_highest_products_with_ties_and_unequal_lengths(
 def test_bounds_hold_and_eliminate_most_of_clustered_data():
     vectors = np.floor(256 * clustered(4000)).astype(np.int64)
     pivots = PivotTable(vectors, 32)
-    for query in range(20):
-        assert (pivots.score_bounds(vectors[query]) >= vectors @ vectors[query]).all()
-        pivots.search(vectors[query], np.array([query]), 5)
+    assert (pivots.score_bounds(vectors[:20].astype(float)) >= vectors[:20] @ vectors.T).all()
+    search_first(pivots, vectors, 20, 5)
     assert pivots.n_scored < 0.1 * 20 * len(vectors)
 
 
@@ -139,18 +143,41 @@ def test_a_query_with_too_few_results_has_no_bar_in_the_next_wave(spark, search)
 
 def test_a_bar_from_other_shards_spares_most_of_the_work():
     vectors = np.floor(256 * clustered(64_000, width=8, spread=1)).astype(np.int64)
-    shard, nothing = vectors[-1000:], np.empty(0, int)
+    shard, queries = vectors[-1000:], vectors[:20].astype(float)
+    everything, no_bars = np.ones((20, 1000), bool), np.full(20, np.nan)
     plain_index, barred_index = (CollisionIndex(shard, CollisionSettings()) for _ in range(2))
     plain_table, barred_table = (PivotTable(shard, 32) for _ in range(2))
-    for query in vectors[:20]:
-        plain_index.search(query, nothing, 10)
-        barred_index.search(query, nothing, 10, np.sort(np.linalg.norm(vectors - query, axis=1))[10])
-        plain_table.search(query, nothing, 5)
-        barred_table.search(query, nothing, 5, np.sort(vectors @ query)[-5])
+    distances = np.array([np.linalg.norm(vectors - query, axis=1) for query in queries])
+    plain_index.search(queries, everything, no_bars, 10)
+    barred_index.search(queries, everything, np.sort(distances)[:, 10], 10)
+    plain_table.search(queries, everything, no_bars, 5)
+    barred_table.search(queries, everything, np.sort(queries @ vectors.T)[:, -5], 5)
     assert barred_index.n_verified < plain_index.n_verified / 4
     assert barred_table.n_scored < plain_table.n_scored / 4
 
 
+@pytest.mark.parametrize("n", [255, 256, 2000])
+@pytest.mark.parametrize("kind, setting", [(CollisionIndex, CollisionSettings()), (PivotTable, 32)])
+def test_neither_other_queries_nor_the_way_of_counting_change_a_result(monkeypatch, n, kind, setting):
+    vectors = np.floor(4 * clustered(n, width=6, spread=0.5))
+    index = kind(vectors, setting)
+    askers, rows, scores = together = search_first(index, vectors, 30, 7)
+    for query in range(30):
+        alone = index.search(vectors[[query]], np.arange(n)[None] != query, np.array([np.nan]), 7)
+        np.testing.assert_equal(alone[1:], (rows[askers == query], scores[askers == query]))
+    for share in (0, 1):
+        monkeypatch.setattr(collision_search, "_NARROW_SHARE", share)
+        monkeypatch.setattr(pivot_search, "_SPARSE_SHARE", share)
+        np.testing.assert_equal(search_first(index, vectors, 30, 7), together)
+
+
+@pytest.mark.parametrize("shard_scale, query_scale", [(1, 2**140), (2**140, 1), (2**140, 2**140), (0, 1)])
+def test_bounds_hold_beyond_the_range_of_single_precision(shard_scale, query_scale):
+    vectors = np.floor(256 * clustered(200, width=3))
+    shard, queries = float(shard_scale) * vectors, float(query_scale) * vectors
+    assert (PivotTable(shard, 32).score_bounds(queries) >= queries @ shard.T).all()
+
+
 def test_odd_vectors(spark):
     rows = with_clashing_columns(table(spark, ODD_VECTORS))
     queries = rows.where("vec_id < 8 or vec_id is null")
