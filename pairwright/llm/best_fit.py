@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwright.functions.randomness import DEFAULT_SEED, random_bits
+from pairwright.functions.randomness import DEFAULT_SEED
 from pairwright.llm.batches import binary_column, offsets_of, positions_in_runs, text_slices
+from pairwright.llm.repeats import drawn_rows
 from pairwright.llm.tokens import Encoder, Vocabulary
 from pairwright.operators.partitioning import shuffle_width
 
@@ -108,8 +109,9 @@ def pack_sequences(
     * ``doc_ids`` and ``doc_starts``: each segment's document, and that document's ids before it.
 
     A null or empty text is the end id alone, and no id of a long text is lost. Rows that repeat, or
-    whose ``doc_id`` is null, are each packed. Segments of equal size go in the order of a seeded
-    hash. Other columns are ignored, and an empty table gives no sequences.
+    whose ``doc_id`` is null, are each packed, and a flood of them is spread over all shards. Segments
+    of equal size go in the order of a seeded hash. Other columns are ignored, and an empty table gives
+    no sequences.
     """
     if not 1 <= length <= 2**16:
         raise ValueError(f"length must be from 1 to {2**16}, not {length}")
@@ -126,7 +128,7 @@ def pack_sequences(
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     total_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
-    drawn = texts.withColumn("draw", random_bits(seed, "shard", "doc_id", "text"))
+    drawn = drawn_rows(texts, texts.columns, seed, "shard")
     encoded = drawn.mapInArrow(encode, "doc_id bigint, draw bigint, ids binary")
     n_shards = math.ceil(total_bytes / shard_bytes)
     sharded = encoded.withColumn("shard", F.pmod("draw", n_shards).cast("int"))

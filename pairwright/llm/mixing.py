@@ -15,8 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwright.functions.randomness import DEFAULT_SEED, random_bits, uniform
+from pairwright.functions.randomness import DEFAULT_SEED, uniform
 from pairwright.llm.expressions import let, running, set_aside
+from pairwright.llm.repeats import drawn_rows, repeat
 from pairwright.operators.partitioning import shuffle_width
 from pairwright.operators.skew import lookup_join
 from pairwright.sources.storage import materialise
@@ -41,7 +42,8 @@ def mix_sources(
     not on partitioning.
 
     The draw is a hash of ``doc_id`` and the whole ``text``, either of which may be null, so rows
-    that repeat both get equal counts and tied keys. An empty table gives no rows.
+    that repeat both get equal counts and tied keys. Only in a flood of one id does each row draw for
+    itself; see ``drawn_rows``. An empty table gives no rows.
     """
     rates = repetition_rates(docs, weights, temperature, epochs)
     size = F.sum(F.col("size") * F.col("rate"))
@@ -50,11 +52,11 @@ def mix_sources(
     tables = rates.select(_source_key().alias("source"), poisson_table(F.col("rate")).alias("table"))
 
     carried, restored = set_aside(docs.drop("copy", "shuffle_key").columns)
-    draw = random_bits(seed, "document", "doc_id", "text").alias("draw")
-    keyed = docs.select(*carried, _source_key().alias("source"), draw)
+    keyed = drawn_rows(docs, [*carried, _source_key().alias("source")], seed, "document")
     joined = lookup_join(keyed, tables, "source", table_bytes=table_bytes or 0, spread_by="draw")
     copies = poisson_quantile(F.col("table"), uniform(seed, "copies", "draw"))
-    repeated = _repeat(joined.withColumn("copies", copies), top_rate or 0)
+    is_often_repeated = (top_rate or 0) > COPIES_PER_TASK
+    repeated = repeat(joined.withColumn("copies", copies), COPIES_PER_TASK, spread=is_often_repeated)
 
     # The keys are uniform, so equal ranges of them are balanced without a pass to sample them.
     n_partitions = max(shuffle_width(docs.sparkSession), math.ceil((total_size or 0) / CHARS_PER_PARTITION))
@@ -123,14 +125,3 @@ def _weight_of_source(weights: Mapping[str | None, float]) -> Column:
     entries = {"" if name is None else f"={name}": float(weight) for name, weight in weights.items()}
     lookup = F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
     return F.coalesce(lookup[_source_key()], F.lit(0.0)) if entries else F.lit(0.0)
-
-
-def _repeat(counted: DataFrame, top_rate: float) -> DataFrame:
-    """One row per ``copy``. Where a small source is repeated very often, many tasks share the work."""
-    last = F.col("copies") - 1
-    firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK)))
-    runs = counted.withColumn("first", F.explode(firsts))
-    if top_rate > COPIES_PER_TASK:
-        runs = runs.repartition(shuffle_width(counted.sparkSession), "draw", "first")
-    copies = F.sequence("first", F.least(last, F.col("first") + COPIES_PER_TASK - 1))
-    return runs.withColumn("copy", F.explode(copies))

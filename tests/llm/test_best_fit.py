@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from pairwright.llm import jobs
 from pairwright.llm.best_fit import best_fit_decreasing, pack_sequences, to_matrices, write_sequences
+from pairwright.operators import skew
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from tests.support import grouped, load, records
 
@@ -92,6 +93,16 @@ def test_shards_do_not_depend_on_partitioning_and_a_flood_of_copies_loses_nothin
     )
 
 
+def test_a_flood_of_equal_rows_is_spread_over_all_shards(spark, vocabulary, ids_of, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 100)
+    rows = [(n if n % 3 == 0 else None, prose(9, n % 3 == 0), None, None, None) for n in range(1000)]
+    packed = pack_sequences(documents(spark, rows), vocabulary, 64, shard_bytes=6000).toArrow()
+
+    assert segments_of(packed) == chunks_of(rows, ids_of, 64)
+    per_shard = Counter(packed["shard"].to_pylist())
+    assert len(per_shard) > 5 and max(per_shard.values()) < 1.5 * len(packed) / len(per_shard)
+
+
 def test_an_empty_table_gives_no_sequences(no_docs, vocabulary, tmp_path):
     assert records(write_sequences(pack_sequences(no_docs, vocabulary), str(tmp_path / "packed"))) == []
 

@@ -105,6 +105,19 @@ def test_only_the_seed_changes_the_result(skewed, monkeypatch):
     assert records(mix_sources(skewed.repartition(3))) == expected
 
 
+def test_a_flood_of_one_id_is_spread_evenly_and_keeps_its_share(spark, skewed, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 100)
+    flood = spark.range(5000).selectExpr("null", "'0123456789'", "'flood'", "map('kind', id % 2)")
+    docs = skewed.withColumn("copies", F.expr("map('kind', 2L)")).union(flood)
+    rows = records(mix_sources(docs, temperature=1).withColumn("task", F.spark_partition_id()))
+
+    kinds = Counter(dict(row["copies"])["kind"] for row in rows if row["doc_id"] is None)
+    assert kinds == pytest.approx({0: 2500, 1: 2500}, rel=0.08)
+    per_task = Counter(row.pop("task") for row in rows)
+    assert max(per_task.values()) < 1.3 * len(rows) / len(per_task)
+    assert records(mix_sources(docs.repartition(3), temperature=1)) == rows
+
+
 def test_a_tiny_source_is_repeated_as_often_as_its_weight_asks(spark):
     docs = documents(spark, [(1, "a" * 99_999, None, "large", None), (2, "b", None, "tiny", None)])
     assert mix_sources(docs, {"large": 1, "tiny": 1}).where("doc_id = 2").count() == pytest.approx(
