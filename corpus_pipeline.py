@@ -23,6 +23,7 @@ from pairwright.llm.tables import read_table
 from pairwright.llm.tokens import Vocabulary
 from pairwright.operators.partitioning import use_all_cores
 from pairwright.sources.outputs import OutputFolder
+from pairwright.sources.storage import releasing_staged
 from pairwright.sources.versions import Version
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -69,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Every stage's result is written as Parquet, in a new version of its sub-folder of ``output_dir`` or of
     the shared scratch folder, and read back for the next. A lost executor therefore costs only part of one
-    stage. A rerun into the same folder skips the stages that have finished on the same input files.
+    stage, whose own intermediate tables go once it is written. A rerun into the same folder skips the
+    stages that have finished on the same input files.
     """
     output, docs = OutputFolder(spark, output_dir), read_table(spark, sf_dir, "documents")
     origin = [_files_digest(docs), _files_digest(read_table(spark, sf_dir, "labels"))]
@@ -78,9 +80,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         finished = [each for each in Version.published(spark, output.path(name)) if each.facts() == facts]
         version = finished[-1] if finished else Version.begin(spark, output.path(name))
         if not finished:
-            apply_stage(spark, docs, sf_dir).write.parquet(version.path("rows"), compression="zstd")
+            with releasing_staged(spark):
+                apply_stage(spark, docs, sf_dir).write.parquet(version.path("rows"), compression="zstd")
             version.publish(facts)
-        docs, origin = spark.read.parquet(version.path("rows")), version.location.rpartition("/")[2]
+        docs, origin = spark.read.parquet(version.path("rows")), version.name
     return docs
 
 
