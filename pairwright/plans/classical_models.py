@@ -256,7 +256,11 @@ def boosted_trees_search(
     table_dir: str | None = None,
     shards: int | None = None,
 ) -> DataFrame:
-    """Cross-validate five random boosting settings, then refit and test the best."""
+    """Cross-validate five random settings of second-order boosting, then refit and test the best.
+
+    The settings mean what they do in ``second_order_boosting``. All fifteen fits share one binned copy
+    of the rows and every pass over it.
+    """
     columns = (
         "trial int, n_rounds int, learning_rate double, max_depth int, row_share double, "
         "input_share double, min_gain double"

@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pairwright.models import histograms
-from pairwright.models.boosting import Boosting
-from pairwright.models.histograms import NO_INPUT, BinnedRows, Draw, Tree
+from pairwright.models import boosting, histograms
+from pairwright.models.boosting import Boosting, cross_validate
+from pairwright.models.histograms import NO_INPUT, BinnedRows, Draw, Request, Tree
 from pairwright.models.scoring import load_model, save_model, score
 from pairwright.operators.features import FEATURES
 from pairwright.plans.classical_models import second_order_boosting
@@ -63,24 +64,58 @@ def test_a_small_fit_equals_an_exhaustive_search(toy, monkeypatch, min_gain):
 
 
 def test_each_tree_draws_its_inputs_and_no_partitioning_changes_the_model(spark, toy, monkeypatch, tmp_path):
-    boosting, rows = Boosting(4, 2, row_share=0.7, input_share=0.4, seed=1), toy[2]
-    model = boosting.fit(rows)
+    setting, rows = Boosting(4, 2, row_share=0.7, input_share=0.4, seed=1), toy[2]
+    model = setting.fit(rows)
     used = [frozenset(inputs) - {NO_INPUT} for inputs, _, _ in trees_of(model)]
     assert max(map(len, used)) == 2 and len(frozenset.union(*used)) > 2
 
     monkeypatch.setattr(histograms, "MIN_TASK_ROWS", 1)
     monkeypatch.setattr(histograms, "FAN_IN", 3)
-    save_model(spark, boosting.fit(rows.repartition(8)), str(tmp_path))
+    save_model(spark, setting.fit(rows.repartition(8)), str(tmp_path))
     assert trees_of(load_model(spark, str(tmp_path))) == trees_of(model)
 
 
+def test_shared_passes_give_the_losses_of_separate_fits(toy, monkeypatch):
+    x, _, rows = toy
+    monkeypatch.setattr(histograms, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "quantile_limits", lambda _: [np.unique(column) for column in x.T])
+    folded = rows.withColumn("fold", (F.col("id") % 3 == 0).cast("int"))
+    settings = [Boosting(3, 2, 0.5, row_share=0.7), Boosting(1, 3, 0.3, input_share=0.6, min_gain=0.2)]
+
+    def separate_loss(setting, fold):
+        is_held_out = F.col("fold") == fold
+        scored = columns_of(score(setting.fit(folded.where(~is_held_out)), folded.where(is_held_out)))
+        return brute_force.log_loss(scored["probability"], scored["is_duplicate"])
+
+    expected = [[separate_loss(setting, fold) for fold in (0, 1)] for setting in settings]
+    served, one_pass = [], BinnedRows._one_pass
+    monkeypatch.setattr(BinnedRows, "_one_pass", lambda *given: served.append(given[1]) or one_pass(*given))
+    np.testing.assert_allclose(cross_validate(folded, settings, 2), expected, rtol=1e-9)
+    assert len(served) == 3 + 2 + 2 and len(served[0]) == 4
+
+    served.clear()
+    monkeypatch.setattr(histograms, "MAX_PASS_BYTES", 1)
+    np.testing.assert_allclose(cross_validate(folded, settings, 2), expected, rtol=1e-9)
+    assert set(map(len, served)) == {1}
+
+
+def test_folds_that_cannot_be_fitted_or_scored_are_refused(toy):
+    rows = toy[2]
+    with pytest.raises(ValueError, match="both duplicates and non-duplicates"):
+        cross_validate(rows.withColumn("fold", F.col("is_duplicate")), [Boosting()], 2)
+    with pytest.raises(ValueError, match="fold 2 has no rows"):
+        cross_validate(rows.withColumn("fold", F.col("id") % 2), [Boosting()], 3)
+    with pytest.raises(ValueError, match="one seed"):
+        cross_validate(rows, [Boosting(seed=1), Boosting(seed=2)], 2)
+
+
 def test_a_pass_returns_only_sums_over_the_drawn_share_of_the_rows(spark):
     rows = spark.range(20_000).selectExpr("id", "1 AS is_duplicate", "array(double(id % 2)) AS inputs")
     root = Tree(np.full(4, NO_INPUT), np.zeros(4), np.zeros(4))
-    with BinnedRows(rows, 20_000, [np.array([0.0])], base=0.0, seed=1) as binned:
+    with BinnedRows(rows.withColumn("fold", F.lit(0)), 20_000, [np.array([0.0])], [0.0], seed=1) as binned:
         shares = {1: 1.0, 3**39: 0.3, 5**27: 0.3}
         draws = (Draw(np.uint64(odd), share, np.array([0])) for odd, share in shares.items())
-        whole, some, others = (binned.histograms(root, [1], draw) for draw in draws)
+        whole, some, others = binned.histograms([Request(0, root, [1], draw) for draw in draws])
 
     assert whole.shape == (2, 1, 1, 256) and whole[:, 0, 0, :3].tolist() == [[5000, 5000, 0], [2500, 2500, 0]]
     assert some.sum() != others.sum()
