@@ -25,6 +25,7 @@ JOBS = {
         ingestion.ingest_csv_folder,
         ingestion.import_pairs_csv,
         ingestion.load_csv_file,
+        ingestion.salvage_csv_file,
         ingestion.pairs_csv_round_trip,
         ingestion.coerce_feature_sheet,
         exploration.explore_pairs,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairwright.operators.cleaning import coerce_cells, coercion_losses
 from pairwright.operators.partitioning import use_all_cores
@@ -16,7 +17,7 @@ from pairwright.sources.large_csv import open_large_csv
 from pairwright.sources.outputs import OutputFolder
 from pairwright.sources.pair_csv import read_pairs_csv
 from pairwright.sources.schemas import PAIR_COLUMNS, SCHEMAS, SHEET_CELLS
-from pairwright.sources.storage import materialise
+from pairwright.sources.storage import materialise, releasing_staged, stage
 from pairwright.sources.tables import read_pairs, read_table
 
 
@@ -58,12 +59,41 @@ def load_csv_file(
     """Load the one large CSV file at ``data_dir``, in parallel, as the ``question_pairs`` table.
 
     ``record_no`` and ``byte_offset`` keep the file's order. The ``encoding`` is UTF-8 or ISO-8859-1, and
-    one task reads about ``split_bytes``. A missing file or a malformed record is an error.
+    one task reads about ``split_bytes``. A missing file is an error, and so is a malformed record; for
+    a file that may hold some, see ``salvage_csv_file``.
     """
     with open_large_csv(spark, data_dir, SCHEMAS["question_pairs"], encoding, split_bytes) as pairs:
         return OutputFolder(spark, output_dir).save_table("question_pairs.parquet", pairs)
 
 
+def salvage_csv_file(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    encoding: str = "UTF-8",
+    split_bytes: int | None = None,
+    max_bad_share: float = 0.1,
+) -> DataFrame:
+    """Load one large CSV file like ``load_csv_file``, but set its malformed records aside.
+
+    ``quarantine`` gets each with its ``record_no``, ``byte_offset``, ``reason`` and raw bytes, and the
+    report ``csv_records`` counts the records by reason. More than ``max_bad_share`` of them is an error,
+    which leaves an earlier ``question_pairs`` as it was. Returns all records, the bad ones without values.
+    """
+    output, schema = OutputFolder(spark, output_dir), SCHEMAS["question_pairs"]
+    is_bad = F.col("reason").isNotNull()
+    with releasing_staged(spark):
+        with open_large_csv(spark, data_dir, schema, encoding, split_bytes, keep_bad=True) as parsed:
+            records = stage(parsed)
+        set_aside = output.save_table("quarantine", records.where(is_bad).drop(*PAIR_COLUMNS))
+        counts = output.report("csv_records", records.groupBy("reason").agg(F.count("*").alias("n")))
+        n, n_bad = sum(entry["n"] for entry in counts), sum(entry["n"] for entry in counts if entry["reason"])
+        if n_bad > max_bad_share * n:
+            raise ValueError(f"{n_bad} of {n} records are malformed; see {output.path('quarantine')}")
+        pairs = output.save_table("question_pairs.parquet", valid_records(records))
+    return pairs.unionByName(set_aside.drop("record"), allowMissingColumns=True)
+
+
 def pairs_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export ``question_pairs`` as CSV files in ``pairs_csv`` and return what they read back as.
 

@@ -5,6 +5,7 @@ cannot know whether it is inside a quote. Here Spark's text source cuts the file
 whole lines, on any file system. A first pass surveys each split under both assumptions. A prefix scan
 over these few numbers then tells every split its true state, first record number and byte offset, and
 a second pass parses the records where they lie. Only a record that spans splits is shuffled.
+Fields reach Spark as bytes, and it decodes and types them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from pyarrow import csv
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from pairwright.functions.runs import grouped_runs
 from pairwright.session import overridden_settings
@@ -33,6 +33,7 @@ _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _SURVEY_SCHEMA = "start long, length long, n_bytes long, n_records array<long>, ends_quoted array<boolean>"
 _PIECE_COLUMNS = ["record_no", "byte_offset", "record", "is_whole"]
+_SHAPE_REASONS = [None, "carriage return outside quotes", "too few fields", "too many fields"]
 
 
 class Entry(NamedTuple):
@@ -45,7 +46,12 @@ class Entry(NamedTuple):
 
 @contextmanager
 def open_large_csv(
-    spark: SparkSession, path: str, schema: str, encoding: str = "UTF-8", split_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    encoding: str = "UTF-8",
+    split_bytes: int | None = None,
+    keep_bad: bool = False,
 ) -> Iterator[DataFrame]:
     """The records after the header, typed by ``schema``, with ``record_no`` (from 1) and ``byte_offset``.
 
@@ -55,6 +61,9 @@ def open_large_csv(
     LF or CRLF ends a record, and blank lines are none. A quote opens a field only as its first character,
     and is doubled inside it. An empty field is null, and undecodable bytes become U+FFFD. A missing
     file, a quote that never closes and a record that does not fit the schema are errors.
+
+    With ``keep_bad``, a record that does not fit is a row like the others, and alone has a ``reason``
+    and its raw bytes as ``record``.
     """
     if encoding not in ("UTF-8", "ISO-8859-1"):
         raise ValueError(f"a file is UTF-8 or ISO-8859-1, not {encoding!r}")
@@ -72,12 +81,12 @@ def open_large_csv(
         skipped = len(_BYTE_ORDER_MARK) * (read_start(spark, path, 3) == _BYTE_ORDER_MARK)
         entries = scan_surveys(lines.mapInArrow(survey_splits, _SURVEY_SCHEMA).collect(), skipped)
         declared = T.StructType.fromDDL(schema)
-        records = _parse_splits(lines, entries, declared)
-        yield records.select(*(_decoded(field, encoding) for field in declared), "record_no", "byte_offset")
+        records = _typed(_parse_splits(lines, entries, declared.names, keep_bad), declared, encoding)
+        yield records if keep_bad else _insist_on_fit(records)
 
 
 def quoted_at(data: np.ndarray, offsets: np.ndarray, starts_quoted: bool) -> np.ndarray:
-    """Whether a quote is open at each of the ``offsets`` between the whole lines in ``data``.
+    """Whether a quote is open at each of the ``offsets``, none inside a run of quotes, of whole lines.
 
     Only an odd run of quotes changes anything. At the start of a field it opens a closed quote and
     closes an open one. Anywhere else it either closes the quote or is plain text, so none is open after it.
@@ -140,6 +149,31 @@ def cut_records(batches: Iterable[pa.RecordBatch], entries: Mapping) -> Iterator
             yield _number(rest, np.array([0, len(rest)]), entry, False)[0]
 
 
+def split_fields(records: pa.Array, names: list[str]) -> pa.Table:
+    """The fields of whole records as bytes. One of another shape has only nulls, and a ``reason``."""
+    data, offsets = _flat(records)
+    marks = np.flatnonzero((data == _COMMA) | (data == _CR))
+    marks = marks[~quoted_at(data, marks, False)]
+    is_comma = data[marks] == _COMMA
+    n_commas, n_returns = (
+        np.diff(np.searchsorted(marks[chosen], offsets))
+        for chosen in (is_comma, ~is_comma & (data[marks + 1] != _LF))
+    )
+    reasons = np.select([n_returns > 0, n_commas < len(names) - 1, n_commas >= len(names)], [1, 2, 3])
+    fits = reasons == 0
+    # After a blank line, the reader neither takes a record's first bytes for a mark nor finds nothing.
+    content = b"".join([b"\n", data if fits.all() else data[fits.repeat(np.diff(offsets))]])
+    types = dict.fromkeys(names, pa.binary())
+    fields = csv.read_csv(
+        pa.BufferReader(content),
+        csv.ReadOptions(column_names=names, use_threads=False, block_size=len(content) + 1),
+        csv.ParseOptions(newlines_in_values=True),
+        csv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True),
+    )
+    aligned = fields.take(pa.array(np.cumsum(fits) - 1, mask=~fits))
+    return aligned.append_column("reason", pa.array(_SHAPE_REASONS).take(reasons))
+
+
 def _number(data: np.ndarray, offsets: np.ndarray, entry: Entry, ends: bool) -> tuple[pa.RecordBatch, Entry]:
     """The pieces between ``offsets`` without blank lines, and the entry after them if the last ``ends``."""
     goes_on = (offsets[:-1] == 0) & entry.is_quoted
@@ -152,13 +186,12 @@ def _number(data: np.ndarray, offsets: np.ndarray, entry: Entry, ends: bool) ->
     return pa.record_batch(columns, _PIECE_COLUMNS).filter(begins | goes_on), after
 
 
-def _parse_splits(lines: DataFrame, entries: dict, declared: T.StructType) -> DataFrame:
-    """The typed records, with texts still as bytes."""
-    fields = [T.StructField(f.name, T.BinaryType() if _is_text(f) else f.dataType) for f in declared]
+def _parse_splits(lines: DataFrame, entries: dict, names: list[str], with_raw: bool) -> DataFrame:
+    """The columns of ``split_fields``, each record's place and, on request, the raw ``record``."""
     # Plain tuples, since executors that lack this package could not unpickle its classes from a broadcast.
     shared = lines.sparkSession.sparkContext.broadcast({split: (*entry,) for split, entry in entries.items()})
-    types = to_arrow_schema(T.StructType(fields))
-    schema = T.StructType(fields).add("record_no", "long").add("byte_offset", "long")
+    schema = T.StructType([T.StructField(name, T.BinaryType()) for name in names]).add("reason", "string")
+    schema = schema.add("record_no", "long").add("byte_offset", "long").add("record", "binary")
 
     def pieces(batches: Iterable[pa.RecordBatch], is_whole: bool) -> Iterator[pa.RecordBatch]:
         for cut in cut_records(batches, shared.value):
@@ -167,7 +200,9 @@ def _parse_splits(lines: DataFrame, entries: dict, declared: T.StructType) -> Da
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in filter(len, batches):
-            yield from _parse_fields(records, types).to_batches()
+            raw = records["record"] if with_raw else pa.nulls(len(records), pa.binary())
+            columns = [*split_fields(records["record"], names).columns, *records.columns[:2], raw]
+            yield from pa.table(columns, schema.names).to_batches()
 
     whole = lines.mapInArrow(lambda batches: parse(pieces(batches, True)), schema)
     starts = [start for start, _ in entries]
@@ -182,21 +217,20 @@ def _parse_splits(lines: DataFrame, entries: dict, declared: T.StructType) -> Da
     return whole.union(mended.mapInArrow(parse, schema))
 
 
-def _parse_fields(records: pa.RecordBatch, types: pa.Schema) -> pa.Table:
-    data, numbers = _flat(records["record"])[0], records["record_no"]
-    where = f"records {pc.min(numbers)} to {pc.max(numbers)}"
-    try:
-        table = csv.read_csv(
-            pa.BufferReader(pa.py_buffer(data)),
-            csv.ReadOptions(column_names=types.names, use_threads=False, block_size=len(data) + 1),
-            csv.ParseOptions(newlines_in_values=True),
-            csv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True),
-        )
-    except pa.ArrowInvalid as error:
-        raise ValueError(f"one of the {where} does not fit the schema: {error}") from error
-    if len(table) != len(records):
-        raise ValueError(f"one of the {where} holds a carriage return outside quotes")
-    return table.append_column("record_no", numbers).append_column("byte_offset", records["byte_offset"])
+def _typed(records: DataFrame, declared: T.StructType, encoding: str) -> DataFrame:
+    """A record of the right shape gets as its ``reason`` the first field that is not of its type."""
+    values = {field.name: _value(field, encoding) for field in declared}
+    converted = [field.name for field in declared if not _is_text(field)]
+    misfits = (F.when(F.col(name).isNotNull() & values[name].isNull(), f"bad {name}") for name in converted)
+    judged = records.withColumns({**values, "reason": F.coalesce("reason", *misfits)})
+    raw = F.when(F.col("reason").isNotNull(), F.col("record")).alias("record")
+    return judged.select(*values, "record_no", "byte_offset", "reason", raw)
+
+
+def _insist_on_fit(records: DataFrame) -> DataFrame:
+    complaint = "record %d at byte %d does not fit the schema: %s"
+    message = F.format_string(complaint, "record_no", "byte_offset", "reason")
+    return records.where(F.assert_true(F.col("reason").isNull(), message).isNull()).drop("reason", "record")
 
 
 def _flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -215,9 +249,8 @@ def _is_text(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.StringType)
 
 
-def _decoded(field: T.StructField, encoding: str) -> Column:
+def _value(field: T.StructField, encoding: str) -> Column:
     value = F.col(field.name)
     if not _is_text(field):
-        return value
-    text = F.make_valid_utf8(value.cast("string")) if encoding == "UTF-8" else F.decode(value, encoding)
-    return text.alias(field.name)
+        return value.cast("string").try_cast(field.dataType)
+    return F.make_valid_utf8(value.cast("string")) if encoding == "UTF-8" else F.decode(value, encoding)

@@ -21,6 +21,7 @@ READ_OTHER_FOLDERS = {
     "ingest_csv_folder",
     "import_pairs_csv",
     "load_csv_file",
+    "salvage_csv_file",
     "analyse_feature_table",
     "update_question_index",
 }

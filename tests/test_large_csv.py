@@ -8,14 +8,20 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
-
-from pairwright.plans.ingestion import load_csv_file
-from pairwright.sources.large_csv import cut_records, open_large_csv, scan_surveys, survey_splits
+from pyspark.errors import SparkRuntimeException
+
+from pairwright.plans.ingestion import load_csv_file, salvage_csv_file
+from pairwright.sources.large_csv import (
+    cut_records,
+    open_large_csv,
+    scan_surveys,
+    split_fields,
+    survey_splits,
+)
 from pairwright.sources.schemas import SCHEMAS
 from pairwright.sources.tables import read_pairs
 from tests.odd_tables import HEADER
-from tests.support import plan_of
+from tests.support import plan_of, reported
 
 SOUP = (b'"', b'"', b",", b"\n", b"\r\n", b"x")
 RECORDS = (
@@ -70,6 +76,20 @@ def test_any_soup_of_quotes_is_cut_where_a_standard_reader_cuts_it(pieces, split
     assert found == standard_records(content, "ascii")
 
 
+@settings(deadline=None, database=None, max_examples=400)
+@given(st.lists(st.sampled_from([*SOUP, b"\xef\xbb\xbf"])))
+def test_any_soup_of_quotes_has_the_fields_that_a_standard_reader_finds(pieces):
+    content = b"".join(pieces) + b'\nx"\n'
+    starts, expected = zip(*standard_records(content, "latin-1"), strict=True)
+    records = pa.array([content[start:end] for start, end in pairwise([*starts, len(content)])])
+
+    for row, fields in zip(split_fields(records, ["a", "b"]).to_pylist(), expected, strict=True):
+        if len(fields) == 2:
+            assert [*row.values()] == [*(field.encode("latin-1") or None for field in fields), None]
+        else:
+            assert [*row.values()] == [None, None, "too few fields" if len(fields) < 2 else "too many fields"]
+
+
 def test_a_file_may_be_split_at_every_byte(spark, tmp_path):
     content = '\N{BYTE ORDER MARK}h\r\n1,2,3,"é\r\n""\n",,\r\n4,5,6,,,'.encode()
     assert load(spark, tmp_path, content, split_bytes=1) == standard_rows(content, "utf-8")
@@ -108,5 +128,35 @@ def test_a_missing_cut_off_or_malformed_file_is_an_error(spark, tmp_path):
         load_csv_file(spark, str(tmp_path / "absent.csv"))
     with pytest.raises(ValueError, match="inside a quote of record 2"):
         load(spark, tmp_path, HEADER + b'\n1,2,3,a,b,0\n4,5,6,"cut off\n7,8,9,a,b,0')
-    with pytest.raises(PythonException, match="does not fit the schema"):
+    with pytest.raises(SparkRuntimeException, match="record 1 at byte 46 does not fit the schema: too few"):
         load(spark, tmp_path, HEADER + b"\n1,2,3,too few,0")
+    with pytest.raises(SparkRuntimeException, match="record 2 at byte 58 does not fit the schema: bad qid2"):
+        load(spark, tmp_path, HEADER + b"\n1,2,3,a,b,0\n4,5,6.5,a,b,0")
+
+
+@pytest.mark.parametrize("split_bytes", [23, None])
+def test_bad_records_are_set_aside_byte_for_byte_and_the_others_load(spark, tmp_path, split_bytes):
+    reasons = {
+        b'1,2,3,"caf\xe9\r\n",b,1\r\n': None,
+        b'4,5,"too few,\nover two lines, which\nlie in different splits"\n': "too few fields",
+        b"7,8,9,\xff,b,0,\n": "too many fields",
+        HEADER + b"\r\n": "bad id",
+        b"10,9223372036854775808,12,a,b,0\n": "bad qid1",
+        b"13,14,15,a,b,yes\n": "bad is_duplicate",
+        b"16,17,18,a,b,0\r19,20,21,a,b,0\n": "carriage return outside quotes",
+        b'22,23,24,"\r",,\n': None,
+    }
+    path, parts = tmp_path / "train.csv", [HEADER + b"\n", *reasons]
+    path.write_bytes(b"".join(parts))
+    result = salvage_csv_file(spark, str(path), str(tmp_path), "ISO-8859-1", split_bytes, max_bad_share=0.75)
+
+    expected = [*zip(range(1, 9), accumulate(map(len, parts)), reasons.values(), reasons)]
+    assert sorted(row[-3:] for row in result.collect()) == [record[:3] for record in expected]
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/quarantine").collect())) == expected[1:-1]
+    assert {entry["reason"]: entry["n"] for entry in reported(tmp_path, "csv_records")}[None] == 2
+
+    path.write_bytes(b"".join(parts[:-1]))
+    with pytest.raises(ValueError, match="6 of 7 records are malformed"):
+        salvage_csv_file(spark, str(path), str(tmp_path), max_bad_share=0.75)
+    pairs = sorted(map(tuple, read_pairs(spark, str(tmp_path)).collect()))
+    assert pairs == [(1, 2, 3, "café\r\n", "b", 1), (22, 23, 24, "\r", None, None)]
