@@ -1,14 +1,19 @@
 """A saved table of pair features that follows deliveries of new and corrected pairs.
 
 It has a folder per split and is bucketed by id. A refresh computes text features only for texts that
-have changed, and counts the question frequencies anew from the ids alone. The wide stored rows then
-meet these narrow changes in a join that does not shuffle them, on their way into a new version.
+have changed, and never shuffles the wide stored rows.
+
+Few changes are saved as a patch: the changed rows and the new frequencies of the questions that they
+touch, which readers lay over the stored rows. Once the patch has grown too large, a refresh counts all
+frequencies anew from the ids alone, and writes the whole table again.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +23,26 @@ from pairwright.operators.cleaning import TEXT_COLUMNS, with_both_texts
 from pairwright.operators.features import FEATURES, FREQUENCY_FEATURES
 from pairwright.operators.ordering import newest
 from pairwright.operators.partitioning import shuffle_width
+from pairwright.operators.skew import BYTES_PER_NARROW_ROW, fits_broadcast
 from pairwright.operators.splits import with_stable_split
 from pairwright.sources.bucketed import read_bucketed, write_bucketed
 from pairwright.sources.deliveries import PRECEDENCE
 from pairwright.sources.schemas import PAIR_COLUMNS
-from pairwright.sources.storage import materialise
+from pairwright.sources.storage import join_path, materialise
 from pairwright.sources.versions import Version
 
 NEW, CHANGED, KEPT = "new", "changed", "kept"
 ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 8
+DEFAULT_PATCH_SHARE = 0.05
 
 _COLUMNS = (*PAIR_COLUMNS, *FEATURES, "text_digest", "status")
 # What tells whether a pair has changed, and what follows from its two raw texts alone.
 _CONTENT = ("qid1", "qid2", "is_duplicate", "text_digest")
 _FROM_TEXTS = (*TEXT_COLUMNS, *(name for name in FEATURES if name not in FREQUENCY_FEATURES))
+_NARROW = ("id", *_CONTENT, "status")
+# An update touches the questions on both sides of a pair, before and after it.
+_QUESTIONS_PER_UPDATE = 4
 # Per id that was ever delivered, also if that removed it: the winning record and the first content.
 _LEDGER_SCHEMA = (
     "id bigint, origin struct<delivered_at: timestamp, file_id: bigint, record_no: int>, "
@@ -40,9 +50,20 @@ _LEDGER_SCHEMA = (
 )
 
 
+class Patch(NamedTuple):
+    """All that has changed since a store was last written whole. Its ids and counts fit a broadcast.
+
+    ``rows`` has every updated pair without its frequencies, and a removed one with a null ``text_digest``.
+    ``counts`` has the ``count`` by ``side`` and ``qid`` of every question that an update has touched.
+    """
+
+    rows: DataFrame
+    counts: DataFrame
+
+
 @dataclass(frozen=True)
 class FeatureStore:
-    """The store in ``folder``. Every change adds a whole version, and earlier ones stay."""
+    """The store in ``folder``. Every change adds a version, and earlier ones stay."""
 
     spark: SparkSession
     folder: str
@@ -57,10 +78,10 @@ class FeatureStore:
         The status compares with the first store: ``new`` if that lacked the id, ``changed`` if a question
         id, a raw text or the label differs from it, and otherwise ``kept``.
         """
-        return read_bucketed(self.spark, Version.latest(self.spark, self.folder).path("pairs"))
+        return patched(*self._open(Version.latest(self.spark, self.folder)))
 
     def n_buckets(self) -> int:
-        """A table with as many buckets by id joins the store without an exchange."""
+        """A table with as many buckets by id joins a store that has no patch without an exchange."""
         return Version.latest(self.spark, self.folder).facts()["n_buckets"]
 
     def create(self, pairs: DataFrame, stop_words: DataFrame, n_buckets: int | None = None) -> None:
@@ -70,16 +91,22 @@ class FeatureStore:
         rows = features.pair_features(marked, stop_words, keep=("text_digest", "status"))
         self._save(rows, self.spark.createDataFrame([], _LEDGER_SCHEMA).limit(0), n_buckets)
 
-    def refresh(self, records: DataFrame, stop_words: DataFrame) -> dict[str, int]:
+    def refresh(
+        self, records: DataFrame, stop_words: DataFrame, max_patch_share: float = DEFAULT_PATCH_SHARE
+    ) -> dict[str, int]:
         """Apply valid delivered records, and count the ids that were updated, recomputed and removed.
 
         Per id the record that is last in ``PRECEDENCE`` wins, also across refreshes, so neither the order
         of the deliveries nor repeating them matters. A winner without both texts removes its pair.
+
+        The updates since the last whole write stay a patch while they are at most ``max_patch_share`` of
+        its rows and fit a broadcast. That decides only what is written, never what is read.
         """
         version = Version.latest(self.spark, self.folder)
-        stored = read_bucketed(self.spark, version.path("pairs"))
+        (base, patch), facts = self._open(version), version.facts()
         ledger = self.spark.read.schema(_LEDGER_SCHEMA).parquet(version.path("ledger"))
-        updates = materialise(_updates(records, stored, ledger).repartition(shuffle_width(self.spark), "id"))
+        updates = _updates(records, base, patch, ledger)
+        updates = materialise(updates.repartition(shuffle_width(self.spark), "id"))
 
         digest, stored_digest = F.col("text_digest"), F.col("stored.text_digest")
         has_new_texts = digest.isNotNull() & ~digest.eqNullSafe(stored_digest)
@@ -88,13 +115,36 @@ class FeatureStore:
             F.count_if(has_new_texts).alias("n_recomputed"),
             F.count_if(digest.isNull() & stored_digest.isNotNull()).alias("n_removed"),
         ).first()
-        if counts.n_updated:
-            rewritten = updates.where(has_new_texts).select(*PAIR_COLUMNS)
-            fresh = features.with_text_features(rewritten, stop_words)
-            ledger = ledger.join(updates, "id", "left_anti").union(updates.select(ledger.columns))
-            self._save(merged(stored, updates, fresh), ledger, version.facts()["n_buckets"])
+        if not counts.n_updated:
+            return counts.asDict()
+
+        fresh = features.with_text_features(updates.where(has_new_texts).select(*PAIR_COLUMNS), stop_words)
+        stored, sources = patched(base, patch), [fresh, patch.rows, base] if patch else [fresh, base]
+        ledger = ledger.join(updates, "id", "left_anti").union(updates.select(ledger.columns))
+        n_patched = facts.get("n_patched", 0) + counts.n_updated
+        is_small = fits_broadcast(n_patched * _QUESTIONS_PER_UPDATE * BYTES_PER_NARROW_ROW)
+        if is_small and n_patched <= max_patch_share * base.count():
+            facts = {"base": version.name} | facts | {"n_patched": n_patched}
+            self._save_patch(_extended(patch, stored, updates, sources), ledger, facts)
+        else:
+            self._save(merged(stored, updates, sources), ledger, facts["n_buckets"])
         return counts.asDict()
 
+    def _open(self, version: Version) -> tuple[DataFrame, Patch | None]:
+        """The rows as they were last written whole, and the patch since, if any."""
+        base_name = version.facts().get("base", version.name)
+        base = read_bucketed(self.spark, join_path(version.folder, base_name, "pairs"))
+        if base_name == version.name:
+            return base, None
+        return base, Patch(*(self.spark.read.parquet(version.path(name)) for name in Patch._fields))
+
+    def _save_patch(self, patch: Patch, ledger: DataFrame, facts: dict) -> None:
+        version = Version.begin(self.spark, self.folder)
+        patch.rows.hint("rebalance", "split").write.parquet(version.path("rows"), partitionBy="split")
+        patch.counts.write.parquet(version.path("counts"))
+        ledger.write.parquet(version.path("ledger"))
+        version.publish(facts)
+
     def _save(self, rows: DataFrame, ledger: DataFrame, n_buckets: int) -> None:
         version, assigned = Version.begin(self.spark, self.folder), with_stable_split(rows.select(*_COLUMNS))
         write_bucketed(assigned, version.path("pairs"), n_buckets, partition_by=["split"])
@@ -102,26 +152,66 @@ class FeatureStore:
         version.publish({"n_buckets": n_buckets})
 
 
-def merged(stored: DataFrame, updates: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The current pairs with new frequencies, and their ``fresh`` text features or else the stored ones."""
-    narrow = "id", *_CONTENT, "status"
-    untouched = stored.select(*narrow).join(updates, "id", "left_anti")
-    current = materialise(untouched.union(with_both_texts(updates).select(*narrow)))
-    counted = features.with_frequency_features(current, features.side_counts(current))
-    for name, table in (("fresh", fresh), ("stored", stored)):
+def patched(base: DataFrame, patch: Patch | None) -> DataFrame:
+    """The current rows of a store. None is shuffled, and a filter on ``split`` still skips folders."""
+    if not patch:
+        return base
+    untouched = base.join(F.broadcast(patch.rows.select("id")), "id", "left_anti")
+    rows = untouched.unionByName(patch.rows.where(F.col("text_digest").isNotNull()), allowMissingColumns=True)
+    for side in (1, 2):
+        key, name = f"qid{side}", f"freq_qid{side}"
+        counts = patch.counts.where(F.col("side") == key).select(F.col("qid").alias(key), "count")
+        joined = rows.join(F.broadcast(counts), key, "left")
+        rows = joined.withColumn(name, F.coalesce("count", name)).drop("count")
+    return features.with_derived_frequencies(rows).select(base.columns)
+
+
+def merged(stored: DataFrame, updates: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
+    """The current pairs with new frequencies, and the text features of the first source that has them."""
+    untouched = stored.select(*_NARROW).join(updates, "id", "left_anti")
+    current = materialise(untouched.union(with_both_texts(updates).select(*_NARROW)))
+    return _with_texts_from(features.with_frequency_features(current, features.side_counts(current)), sources)
+
+
+def _extended(patch: Patch | None, stored: DataFrame, updates: DataFrame, sources: list[DataFrame]) -> Patch:
+    """The patch after some more updates. Only the questions that these touch are counted again."""
+
+    def questions(pairs: DataFrame) -> DataFrame:
+        return pairs.unpivot([], ["qid1", "qid2"], "side", "qid")
+
+    ids, keys = F.broadcast(updates.select("id")), ["side", "qid"]
+    touched = F.broadcast(questions(updates).union(questions(updates.select("stored.*"))).distinct())
+    current = questions(stored.join(ids, "id", "left_anti")).union(questions(with_both_texts(updates)))
+    counts = current.join(touched, keys, "left_semi").groupBy(keys).count()
+    rows = with_stable_split(_with_texts_from(updates.select(*_NARROW), sources))
+    if not patch:
+        return Patch(rows, counts)
+    return Patch(
+        rows.unionByName(patch.rows.join(ids, "id", "left_anti")),
+        counts.unionByName(patch.counts.join(touched, keys, "left_anti")),
+    )
+
+
+def _with_texts_from(rows: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
+    joined, names = rows, [f"source{number}" for number in range(len(sources))]
+    for name, table in zip(names, sources, strict=True):
         # A merge join keeps the rows in the stored buckets, whatever the sizes.
         packed = table.select("id", F.struct(*_FROM_TEXTS).alias(name)).hint("merge")
-        counted = counted.join(packed, "id", "left")
-    chosen = counted.withColumn("chosen", F.coalesce("fresh", "stored"))
-    return chosen.select(*narrow, *FREQUENCY_FEATURES, "chosen.*")
+        joined = joined.join(packed, "id", "left")
+    return joined.withColumn("chosen", F.coalesce(*names)).select(*rows.columns, "chosen.*")
 
 
-def _updates(records: DataFrame, stored: DataFrame, ledger: DataFrame) -> DataFrame:
+def _updates(records: DataFrame, base: DataFrame, patch: Patch | None, ledger: DataFrame) -> DataFrame:
     """The winning records that the store lacks, with ``status``, ``stored`` and ``first`` content."""
     origin, content = F.struct(*PRECEDENCE), F.struct(*_CONTENT)
     winners = newest(records, ["id"], PRECEDENCE).withColumn("text_digest", _text_digest())
     later = winners.join(ledger, "id", "left").where(F.col("origin").isNull() | (origin > F.col("origin")))
-    compared = later.join(stored.select("id", content.alias("stored")), "id", "left")
+    compared = later.join(base.select("id", content.alias("stored")), "id", "left")
+    if patch:
+        newer = F.col("newer")
+        stored = F.when(newer.isNull(), F.col("stored")).when(newer["text_digest"].isNotNull(), newer)
+        compared = compared.join(patch.rows.select("id", content.alias("newer")), "id", "left")
+        compared = compared.withColumn("stored", stored)
     first = F.when(F.col("origin").isNull(), F.col("stored")).otherwise(F.col("first"))
     status = F.when(first.isNull(), NEW).when(first.eqNullSafe(content), KEPT).otherwise(CHANGED)
     return compared.withColumns({"origin": origin, "first": first, "status": status})

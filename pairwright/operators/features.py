@@ -93,7 +93,15 @@ def with_frequency_features(
     hot = find_hot_keys(rows, "qid1", "qid2")
     for key, table in zip(("qid1", "qid2"), counts, strict=True):
         rows = salted_join(rows, table, key, spread_by=row_key, how="left", hot=hot)
-    return _with_derived_frequencies(rows)
+    return with_derived_frequencies(rows)
+
+
+def with_derived_frequencies(rows: DataFrame) -> DataFrame:
+    """Complete ``FREQUENCY_FEATURES`` from ``freq_qid1`` and ``freq_qid2``, in which null counts 0."""
+    first, second = F.col("freq_qid1"), F.col("freq_qid2")
+    return rows.fillna(0, ["freq_qid1", "freq_qid2"]).withColumns(
+        {"freq_diff": F.abs(first - second), "freq_sum": first + second}
+    )
 
 
 def with_text_features(rows: DataFrame, stop_words: DataFrame, row_key: str = "id") -> DataFrame:
@@ -253,14 +261,7 @@ def _with_own_frequencies(pairs: DataFrame) -> DataFrame:
         counts = repeated.where(F.col("side") == side).select("qid", "count").toDF(key, name)
         once = F.col(key).isNotNull().cast("long")
         rows = rows.join(F.broadcast(counts), key, "left").withColumn(name, F.coalesce(name, once))
-    return _with_derived_frequencies(rows)
-
-
-def _with_derived_frequencies(rows: DataFrame) -> DataFrame:
-    first, second = F.col("freq_qid1"), F.col("freq_qid2")
-    return rows.fillna(0, ["freq_qid1", "freq_qid2"]).withColumns(
-        {"freq_diff": F.abs(first - second), "freq_sum": first + second}
-    )
+    return with_derived_frequencies(rows)
 
 
 def _with_content_tokens(tokenised: DataFrame, stop_words: DataFrame, row_key: str) -> DataFrame:

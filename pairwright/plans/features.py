@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairwright.functions.passages import shared_passage
 from pairwright.operators import features, training_tables
 from pairwright.operators.cleaning import preprocess, with_both_texts
-from pairwright.operators.feature_store import FeatureStore
+from pairwright.operators.feature_store import DEFAULT_PATCH_SHARE, FeatureStore
 from pairwright.operators.idf import inverse_document_frequency, weighted_text_vectors
 from pairwright.operators.partitioning import run_side_by_side, use_all_cores
 from pairwright.operators.profiling import missing_values
@@ -158,20 +158,26 @@ def bucketed_final_features(
 
 
 def refresh_feature_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    max_patch_share: float = DEFAULT_PATCH_SHARE,
 ) -> DataFrame:
     """Bring a ``feature_store`` up to date with ``pair_files``, and return it as read back.
 
     ``store_dir`` names a saved store, and it is an error if none lies there. Otherwise that of the output
     folder is used, and built first if need be. Only new texts get their features computed; the report
-    ``store_refresh`` tells how many. ``status`` says whether a pair is new, changed or kept.
+    ``store_refresh`` tells how many. ``status`` says whether a pair is new, changed or kept. Until the
+    updates exceed ``max_patch_share`` of the rows, only they are written; 0 always writes the whole table.
     """
     output = OutputFolder(spark, output_dir)
     store = FeatureStore(spark, store_dir or output.path("feature_store"))
     if store_dir is None and not store.exists():
         build_feature_store(spark, data_dir, output.location)
     records = valid_records(parse_deliveries(use_all_cores(read_table(spark, data_dir, "pair_files"))))
-    output.record("store_refresh", [store.refresh(records, read_stop_words(spark, data_dir))])
+    counts = store.refresh(records, read_stop_words(spark, data_dir), max_patch_share)
+    output.record("store_refresh", [counts])
     return store.read().select("id", "split", "is_duplicate", features.feature_array(), "status")
 
 

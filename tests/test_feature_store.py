@@ -96,6 +96,29 @@ def test_late_files_and_a_crash_change_nothing_and_stored_rows_never_move(
     assert "Bucketed: true" in stored_side and "Exchange" not in stored_side and "Python" not in stored_side
 
 
+def test_small_deliveries_write_only_their_rows_and_read_like_a_whole_refresh(spark, refreshed, tmp_path):
+    first_version, store = min((refreshed[0] / "feature_store").iterdir()), tmp_path / "store"
+    shutil.copytree(first_version, store / first_version.name)
+    # A removed pair returns, a patched one changes its label, one its questions, and one more goes.
+    later = (
+        b"\n5,102,205,How far is town 5?,Where is town 5?,1\n3,100,203,How far is TOWN 3?,Where is town 3?,0"
+        b"\n7,999,204,How far is town 7?,Where is town 7?,1\n60,100,260,,Where?,0"
+    )
+    files = [*FILES, (9, "later.csv", START + timedelta(days=9), "UTF-8", HEADER + later)]
+    for delivered in (FILES, files):
+        write_tables(tmp_path, question_pairs=PAIRS, pair_files=delivered, stop_words=[("is",)])
+        rows = features.refresh_feature_store(spark, str(tmp_path), str(tmp_path), str(store), 0.5)
+
+    (tmp_path / "afresh").mkdir()
+    assert_same_rows(rows, computed_afresh(spark, tmp_path, tmp_path / "afresh"))
+    assert [report["n_recomputed"] for report in reported(tmp_path, "store_refresh")] == [3, 1]
+    assert len([*store.glob("*/pairs")]) == 1
+    assert spark.read.parquet(str(max(store.iterdir()) / "rows")).count() == 10
+    plan = plan_of(rows.where("split = 'test'"))
+    assert plan.count("PartitionFilters: [isnotnull(split") == 2
+    assert plan.count("Exchange") == plan.count("BroadcastExchange")
+
+
 def test_one_split_is_read_without_the_others(spark, refreshed, tmp_path):
     folder, rows = refreshed
     shutil.copytree(folder / "feature_store", tmp_path / "a copy")
