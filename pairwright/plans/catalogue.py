@@ -140,5 +140,6 @@ JOBS = {
         run_metrics.log_ingestion,
         run_metrics.log_evaluation,
         run_metrics.log_run_metrics,
+        run_metrics.compact_run_metrics,
     )
 }

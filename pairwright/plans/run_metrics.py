@@ -86,6 +86,13 @@ def log_evaluation(
     return metrics.totals("evaluate")
 
 
+def compact_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the many small entries of the metrics table at ``data_dir``, and return its unchanged totals."""
+    metrics = MetricsTable(spark, data_dir)
+    metrics.compact()
+    return metrics.totals()
+
+
 def _destinations(
     spark: SparkSession, output_dir: str | None, metrics_dir: str | None
 ) -> tuple[OutputFolder, MetricsTable]:

@@ -3,6 +3,9 @@
 An entry is what one run, or one micro-batch of it, has to report. Each is written to a folder of its
 own and becomes visible when that is finished. Writers skip what is logged already, and should two of
 them race, readers keep the earlier row. So no replay, rerun or crash counts anything twice.
+
+Entries go to the latest of a job's numbered periods. A compaction opens the next period and merges all
+before it into one table, so readers need neither list nor open the older folders.
 """
 
 from __future__ import annotations
@@ -15,12 +18,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pairwright.sources.storage import MARK_SUCCESS, find_paths, join_path, materialise, timestamped_name
+from pairwright.sources.storage import (
+    MARK_SUCCESS,
+    find_paths,
+    join_path,
+    materialise,
+    timestamped_name,
+    write_new_file,
+)
 
 SCHEMA = "job string, run_id string, batch_no bigint, metric string, value double, logged_at timestamp"
 # The ``batch_no`` of entries that belong to no micro-batch.
 NO_BATCH = -1
 
+_OPENED, _FINISHED = "_OPENED", "_SUCCESS"
+
 
 class Counters:
     """Counts that the rows gather on their way to a write, so that they cost no pass of their own.
@@ -50,40 +62,75 @@ class MetricsTable:
 
     def has(self, job: str, run_id: str, batch_no: int = NO_BATCH) -> bool:
         """Whether ``log`` has finished this entry. It costs the same however long the table is."""
-        return bool(find_paths(self.spark, join_path(self._folder(job, run_id, batch_no), "*", "_SUCCESS")))
+        return bool(find_paths(self.spark, self._receipt(job, run_id, batch_no, "*")))
 
     def log(self, job: str, run_id: str, values: Mapping[str, float], batch_no: int = NO_BATCH) -> None:
         """Append the values of one run or micro-batch, unless they are there."""
         if not self.has(job, run_id, batch_no):
             columns = (F.lit(value).alias(name) for name, value in {"run_id": run_id, **values}.items())
             rows = _long_form(self.spark.range(1, numPartitions=1).select(*columns))
-            self._append(job, rows, batch_no, self._folder(job, run_id, batch_no))
+            self._append(job, rows, batch_no)
+            write_new_file(self.spark, self._receipt(job, run_id, batch_no, timestamped_name()), b"")
 
     def log_runs(self, job: str, runs: DataFrame) -> None:
         """Append any number of runs, each a row of ``run_id`` and metrics, except those that are there."""
         new = materialise(_long_form(runs.join(self.entries(job), "run_id", "left_anti")))
         if not new.isEmpty():
-            self._append(job, new, NO_BATCH, join_path(self.location, folder_name(job), "runs"))
+            self._append(job, new, NO_BATCH)
 
     def entries(self, job: str | None = None) -> DataFrame:
         """The rows in ``SCHEMA`` of one job or of all, each with the time at which it was first logged."""
-        pattern = join_path(self.location, folder_name(job) if job else "*", "*", "*", "_SUCCESS")
-        folders = [marker.rpartition("/")[0] for marker in find_paths(self.spark, pattern)]
-        logged = self.spark.read.schema(SCHEMA).parquet(*folders)
-        return logged.groupBy("job", "run_id", "batch_no", "metric").agg(
-            F.min_by("value", "logged_at").alias("value"), F.min("logged_at").alias("logged_at")
-        )
+        return self._read([part for folder in self._job_folders(job) for part in self._parts(folder)])
 
     def totals(self, job: str | None = None) -> DataFrame:
         """Per ``job``, ``run_id`` and ``metric`` its ``value``, which for a stream sums the micro-batches."""
         return self.entries(job).groupBy("job", "run_id", "metric").agg(F.sum("value").alias("value"))
 
-    def _folder(self, job: str, run_id: str, batch_no: int) -> str:
-        return join_path(self.location, folder_name(job), f"{folder_name(run_id)}.{batch_no}")
+    def compact(self) -> None:
+        """Merge each job's entries into one table. Jobs may go on logging meanwhile; nothing is removed."""
+        for folder in self._job_folders():
+            if len(self._parts(folder)) > 1:
+                period = str(self._latest_period(folder) + 1)
+                write_new_file(self.spark, join_path(folder, "periods", period, _OPENED), b"")
+                merged = self._read(self._parts(folder))
+                merged.write.options(**MARK_SUCCESS).parquet(join_path(folder, "before", period))
+
+    def _job_folders(self, job: str | None = None) -> list[str]:
+        return find_paths(self.spark, join_path(self.location, folder_name(job) if job else "*"))
+
+    def _receipt(self, job: str, run_id: str, batch_no: int, name: str) -> str:
+        return join_path(self.location, folder_name(job), "logged", f"{folder_name(run_id)}.{batch_no}", name)
+
+    def _marked(self, parent: str, marker: str) -> list[str]:
+        """The names of the folders in ``parent`` that hold a marker file."""
+        return [path.split("/")[-2] for path in find_paths(self.spark, join_path(parent, "*", marker))]
+
+    def _latest_period(self, folder: str) -> int:
+        return max(map(int, self._marked(join_path(folder, "periods"), _OPENED)), default=0)
+
+    def _parts(self, folder: str) -> list[str]:
+        """The tables that hold a job's rows: its last compaction, and the entries since."""
+        first = max(map(int, self._marked(join_path(folder, "before"), _FINISHED)), default=0)
+        parts = [join_path(folder, "before", str(first))] if first else []
+        for period in range(first, self._latest_period(folder) + 1):
+            parent = join_path(folder, "periods", str(period))
+            parts += [join_path(parent, name) for name in self._marked(parent, _FINISHED)]
+        return parts
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        logged = self.spark.read.schema(SCHEMA).parquet(*parts)
+        return logged.groupBy("job", "run_id", "batch_no", "metric").agg(
+            F.min_by("value", "logged_at").alias("value"), F.min("logged_at").alias("logged_at")
+        )
 
-    def _append(self, job: str, rows: DataFrame, batch_no: int, folder: str) -> None:
+    def _append(self, job: str, rows: DataFrame, batch_no: int) -> None:
+        """A compaction that begins meanwhile may miss the entry, which then goes to its new period too."""
         entry = {"job": F.lit(job), "batch_no": F.lit(batch_no).cast("long"), "logged_at": F.now()}
-        rows.withColumns(entry).write.options(**MARK_SUCCESS).parquet(join_path(folder, timestamped_name()))
+        folder, written_to = join_path(self.location, folder_name(job)), None
+        while written_to != (period := self._latest_period(folder)):
+            location = join_path(folder, "periods", str(period), timestamped_name())
+            rows.withColumns(entry).write.options(**MARK_SUCCESS).parquet(location)
+            written_to = period
 
 
 def folder_name(name: str) -> str:

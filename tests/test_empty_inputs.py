@@ -24,6 +24,7 @@ READ_OTHER_FOLDERS = {
     "salvage_csv_file",
     "analyse_feature_table",
     "update_question_index",
+    "compact_run_metrics",
 }
 
 

@@ -82,6 +82,44 @@ def test_counts_are_gathered_in_the_one_pass_that_writes(spark, tmp_path):
     assert counters.values() == {"n_read": 100, "n_written": 30} and n_seen.value == 100
 
 
+def test_compacting_keeps_every_entry_also_one_that_is_being_written(spark, tmp_path, monkeypatch):
+    table, latest_period = MetricsTable(spark, str(tmp_path)), MetricsTable._latest_period
+    for batch_no in range(3):
+        table.log("ingest", "1", {"n": 10**batch_no, "missing": None}, batch_no)
+    before = set(table.entries().collect())
+
+    def overtaken(table, folder):
+        """A whole compaction runs between a writer's choice of the period and its write."""
+        monkeypatch.undo()
+        period = latest_period(table, folder)
+        table.compact()
+        assert set(table.entries().collect()) == before and len(table.entries().inputFiles()) == 1
+        return period
+
+    monkeypatch.setattr(MetricsTable, "_latest_period", overtaken)
+    table.log("ingest", "1", {"n": 1000}, 3)
+    table.log("ingest", "1", {"n": 7}, 0)
+    assert table.has("ingest", "1", 0) and len(table.entries().inputFiles()) == 2
+
+    totals = run_metrics.compact_run_metrics(spark, str(tmp_path))
+    assert_same_rows(totals, logged("ingest", "1", {"n": 1111, "missing": None}))
+    assert len(totals.inputFiles()) == 1
+
+
+def test_a_compaction_that_stops_halfway_loses_nothing(spark, tmp_path, monkeypatch):
+    def crash(*arguments):
+        raise ConnectionError("made-up failure after the next period was opened")
+
+    table = MetricsTable(spark, str(tmp_path))
+    for batch_no in range(2):
+        table.log("ingest", "1", {"n": 1}, batch_no)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(MetricsTable, "_read", crash)
+        table.compact()
+    table.log("ingest", "1", {"n": 1}, 2)
+    assert_same_rows(table.totals(), logged("ingest", "1", {"n": 3}))
+
+
 def test_earlier_runs_stay_however_many_and_the_first_of_racing_writers_wins(spark, tmp_path, monkeypatch):
     table = MetricsTable(spark, str(tmp_path))
     for n_runs, value in ((6_000, 1), (8_000, 2)):
