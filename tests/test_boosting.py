@@ -1,5 +1,8 @@
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from pairwright.models import boosting, histograms
@@ -99,6 +102,34 @@ def test_shared_passes_give_the_losses_of_separate_fits(toy, monkeypatch):
     assert set(map(len, served)) == {1}
 
 
+@pytest.fixture
+def collected_bytes(monkeypatch):
+    """The size of every result that an RDD brings to the driver."""
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        result = collect(rdd)
+        sizes.append(len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
+def test_a_search_in_lanes_and_shards_gives_the_same_losses_and_collects_no_histograms(
+    toy, monkeypatch, collected_bytes
+):
+    monkeypatch.setattr(histograms, "TREES_PER_CHECKPOINT", 2)
+    folded = toy[2].withColumn("fold", (F.col("id") % 2).cast("int"))
+    settings = [Boosting(3, 2, 0.5, row_share=0.7), Boosting(1, 3, 0.3, input_share=0.6)]
+    expected = cross_validate(folded, settings, 2)
+    assert max(collected_bytes) < 16 * histograms.N_BINS
+
+    monkeypatch.setattr(histograms, "_layout", lambda *_: (2, 3))
+    np.testing.assert_allclose(cross_validate(folded, settings, 2), expected, rtol=1e-12)
+    assert max(collected_bytes) < 16 * histograms.N_BINS
+
+
 def test_folds_that_cannot_be_fitted_or_scored_are_refused(toy):
     rows = toy[2]
     with pytest.raises(ValueError, match="both duplicates and non-duplicates"):
