@@ -72,6 +72,16 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_in_many_tasks(spark, no_broad
     assert max(map(len, grouped(rows, "task").values())) < len(rows) / 3
 
 
+def test_rows_without_a_partner_mostly_stay_out_of_the_shuffle(spark, monkeypatch):
+    left, right = (spark.range(start, start + 5000).selectExpr("id AS key") for start in (0, 4800))
+    moved, deal = [], type(left).repartition
+    monkeypatch.setattr(type(left), "repartition", lambda *given: moved.append(given[0]) or deal(*given))
+
+    joined = skew.blocked_join(left, right, "key", ("key", "key"), 20)
+    assert sorted(row.key for row in joined.collect()) == list(range(4800, 5000))
+    assert len(moved) == 2 and max(rows.count() for rows in moved) < 700
+
+
 def test_the_job_matches_the_new_sides_of_requests(spark, data_dir):
     known = {qid: set(stems) for qid, stems in brute_force.question_stems(data_dir).items()}
     new = {
