@@ -32,9 +32,22 @@ class PretrainedEncoder:
 
     def first_token_vectors(self, texts: DataFrame, length: int = 512) -> DataFrame:
         """Replace ``text`` by ``embedding``, the vector of the first of at most ``length`` tokens."""
-        start, separator = self._special_ids()
-        ids = F.concat(start, F.slice(self._pieces("text"), 1, length - 2), separator)
-        return texts.withColumn("embedding", self._run("last_hidden_state", ids, F.lit(length))).drop("text")
+        definition, model = self.tokenizer_json, self.model_onnx
+
+        # Every Python step of a task is a process of its own, so this one both tokenises and encodes.
+        @F.arrow_udf("array<float>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokenizer, session = _load_tokenizer(definition), _load_model(model)
+            start, separator = map(tokenizer.token_to_id, (START, SEPARATOR))
+
+            def vector(text: str) -> np.ndarray:
+                pieces = tokenizer.encode(text, add_special_tokens=False).ids[: length - 2]
+                return _first_vector(session, "last_hidden_state", [start, *pieces, separator], length)
+
+            for batch in batches:
+                yield pa.array([vector(text) for text in batch.to_pylist()], pa.list_(pa.float32()))
+
+        return texts.withColumn("embedding", encode("text")).drop("text")
 
     def pooled_pair_vectors(self, pairs: DataFrame, length: int = 256) -> DataFrame:
         """Add ``embedding``, the pooled vector of both questions read together as two segments."""
@@ -64,7 +77,6 @@ class PretrainedEncoder:
         return word_pieces(text)
 
     def _run(self, output: str, ids: Column, first_segment: Column) -> Column:
-        """Windows run one at a time and unpadded, so no other row can change even a rounding."""
         model = self.model_onnx
 
         @F.arrow_udf("array<float>")
@@ -72,15 +84,8 @@ class PretrainedEncoder:
             session = _load_model(model)
 
             def vector(window: pa.StructScalar) -> np.ndarray:
-                tokens = window["ids"].values.to_numpy().astype(np.int64)[None]
-                segments = (np.arange(tokens.size) >= window["first_segment"].as_py()).astype(np.int64)[None]
-                feed = {
-                    "input_ids": tokens,
-                    "attention_mask": np.ones_like(tokens),
-                    "token_type_ids": segments,
-                }
-                (values,) = session.run([output], feed)
-                return values.reshape(-1, values.shape[-1])[0].copy()
+                tokens = window["ids"].values.to_numpy()
+                return _first_vector(session, output, tokens, window["first_segment"].as_py())
 
             for windows in batches:
                 yield pa.array([vector(window) for window in windows], pa.list_(pa.float32()))
@@ -88,6 +93,15 @@ class PretrainedEncoder:
         return encode(F.struct(ids.alias("ids"), first_segment.alias("first_segment")))
 
 
+def _first_vector(session, output: str, ids: list[int] | np.ndarray, first_segment: int) -> np.ndarray:
+    """Windows run one at a time and unpadded, so no other row can change even a rounding."""
+    tokens = np.array([ids], np.int64)
+    segments = (np.arange(tokens.size) >= first_segment).astype(np.int64)[None]
+    feed = {"input_ids": tokens, "attention_mask": np.ones_like(tokens), "token_type_ids": segments}
+    (values,) = session.run([output], feed)
+    return values.reshape(-1, values.shape[-1])[0].copy()
+
+
 def _load_tokenizer(definition: bytes):
     """Only these jobs need the two libraries, so they are imported on first use."""
     from tokenizers import Tokenizer

@@ -22,8 +22,10 @@ def encode_questions(
     A question is encoded once, however many pairs it stands in. Saved as ``encoded_questions``.
     """
     # Encoding costs far more than moving the texts, so even a few of them go to all cores.
-    texts = question_texts(read_pairs(spark, data_dir)).repartition(shuffle_width(spark))
-    encoded = _encoder(spark, model_dir or data_dir).first_token_vectors(preprocess(texts, ["text"]))
+    # Stemming comes before that shuffle, so that no task needs a second Python process.
+    texts = preprocess(question_texts(read_pairs(spark, data_dir)), ["text"])
+    encoder = _encoder(spark, model_dir or data_dir)
+    encoded = encoder.first_token_vectors(texts.repartition(shuffle_width(spark)))
     return OutputFolder(spark, output_dir).save_table("encoded_questions", encoded)
 
 

@@ -58,3 +58,9 @@ def test_no_pairs_give_no_rows_and_no_encoder_is_an_error(spark, sample_dir, tmp
     assert job(spark, data_dir, model_dir=sample_dir).collect() == []
     with pytest.raises(ValueError, match="expected one encoder"):
         job(spark, data_dir)
+
+
+def test_a_task_that_encodes_questions_needs_only_one_python_process(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(encoding.OutputFolder, "save_table", lambda _, name, rows: rows)
+    stages = plan_of(encoding.encode_questions(spark, sample_dir)).split("Exchange")
+    assert max(stage.count("ArrowEvalPython") for stage in stages) == 1
