@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 
 import pandas as pd
 import pyarrow as pa
@@ -166,3 +167,14 @@ def test_masks_depend_on_the_seed_but_not_on_partitioning(spark, odd_dir):
     masked = mask_windows(windows)
     assert_same_rows(mask_windows(windows.repartition(5)), records(masked))
     assert not mask_windows(windows, seed=1).subtract(masked).isEmpty()
+
+
+def test_a_growing_vocabulary_does_not_fill_the_memory_of_a_worker():
+    tracemalloc.start()
+    try:
+        for start in range(0, 400_000, 10_000):
+            stem_tokens.func(pa.array([[f"w{n}"] for n in range(start, start + 10_000)]))
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 16 * 2**20
