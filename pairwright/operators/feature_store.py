@@ -32,7 +32,8 @@ from pairwright.sources.storage import join_path, materialise
 from pairwright.sources.versions import Version
 
 NEW, CHANGED, KEPT = "new", "changed", "kept"
-ROWS_PER_BUCKET = 2_000_000
+# One task writes or joins a whole bucket. With the text vectors, this many rows take about 140 MB.
+ROWS_PER_BUCKET = 250_000
 MIN_BUCKETS = 8
 DEFAULT_PATCH_SHARE = 0.05
 

@@ -147,3 +147,13 @@ def test_final_features_of_one_split_come_from_its_folders_without_an_exchange(s
 def test_a_missing_store_is_an_error(spark, odd_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         features.refresh_feature_store(spark, odd_dir, store_dir=str(tmp_path))
+
+
+def test_buckets_stay_small_as_the_pairs_grow(spark, tmp_path, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(feature_store.features, "pair_features", lambda pairs, *_, **__: pairs)
+    monkeypatch.setattr(FeatureStore, "_save", lambda *given: chosen.append(given[-1]))
+    for n_pairs in (4_000_000, 24_000_000):
+        pairs = spark.range(n_pairs).selectExpr("id", "'How?' AS question1", "'Why?' AS question2")
+        FeatureStore(spark, str(tmp_path)).create(pairs, None)
+        assert n_pairs / chosen[-1] <= 250_000
