@@ -130,6 +130,12 @@ def test_a_search_in_lanes_and_shards_gives_the_same_losses_and_collects_no_hist
     assert max(collected_bytes) < 16 * histograms.N_BINS
 
 
+def test_a_fit_in_several_shards_collects_no_histograms(toy, monkeypatch, collected_bytes):
+    monkeypatch.setattr(histograms, "MIN_TASK_ROWS", 100)
+    Boosting(1, 2).fit(toy[2])
+    assert max(collected_bytes) < 16 * histograms.N_BINS
+
+
 def test_folds_that_cannot_be_fitted_or_scored_are_refused(toy):
     rows = toy[2]
     with pytest.raises(ValueError, match="both duplicates and non-duplicates"):
