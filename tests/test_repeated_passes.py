@@ -2,9 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from pairwright.models import linear
 from pairwright.operators import newton
 from tests import brute_force
+from tests.support import columns_of, plan_of, training_rows
 
 
 @pytest.mark.parametrize("n_repeats", [400_000, 2_400_000])
@@ -28,3 +31,14 @@ def test_an_elastic_net_converges_when_one_question_is_extremely_frequent(n_repe
     slopes = evaluate(None, solutions)[1] + l2 * solutions
     assert (abs(slopes) <= l1 + 1e-9).all()
     np.testing.assert_allclose((slopes + l1 * np.sign(solutions))[solutions != 0], 0, atol=1e-9)
+
+
+def test_held_out_margins_need_no_interpreted_loop_over_the_inputs(spark):
+    generator = np.random.default_rng(1)
+    x, per_fold = generator.normal(size=(30, 20)), generator.normal(size=(3, 21))
+    folded = training_rows(spark, x, np.zeros(30)).withColumn("fold", F.col("id") % 3)
+    margins = folded.select("id", linear.held_out_margin(per_fold).alias("margin"))
+
+    scored = [columns_of(linear.LinearScorer(each, keeps_margin=True).transform(folded)) for each in per_fold]
+    assert columns_of(margins)["margin"].tolist() == [scored[row % 3]["margin"][row] for row in range(30)]
+    assert "lambdafunction" not in plan_of(margins)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pairwright.functions import text
 from pairwright.operators import features, reduction, skew
 from pairwright.operators.ordering import with_running_total
+from pairwright.operators.profiling import missing_values
 from pairwright.operators.sampling import bounded_sample
 from pairwright.operators.skew import salted_join, with_blocks
 from pairwright.plans.catalogue import JOBS
@@ -156,6 +157,13 @@ def test_texts_skip_only_the_replacements_that_cannot_apply(spark):
     assert all(found == wanted for found, wanted in rows.collect())
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_gaps_in_vectors_are_found_without_an_interpreted_loop(spark, kind):
+    vectors = [[1.0, float("inf")], [], None, [1.0, None], [1.0, float("nan")], [None, float("nan")]]
+    counted = missing_values(spark.createDataFrame(zip(vectors), f"vector array<{kind}>"))
+    assert counted.collect() == [("vector", 4)] and "lambdafunction" not in plan_of(counted)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir):
     assert "EqualTo(stage,validation)" in plan_of(JOBS["best_checkpoints"](spark, odd_dir))
     assert "question1" not in plan_of(JOBS["pair_cosine"](spark, odd_dir))
