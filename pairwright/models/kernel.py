@@ -3,11 +3,12 @@
 The exact machine needs the kernel between all rows. Here the margin is a weighted sum of the kernel to
 a fixed number of landmark rows (Williams and Seeger, "Using the Nyström method to speed up kernel
 machines", 2001), and the weights are fitted on all rows. Tasks compute kernel values as they go, so
-nothing wider than the inputs is ever stored, and only gradients leave them.
+nothing wider than the inputs is ever stored, and only sums leave them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +22,21 @@ from pyspark.sql import functions as F
 
 from pairwright.functions.losses import sigmoid
 from pairwright.functions.randomness import DEFAULT_SEED
-from pairwright.functions.vectors import to_matrix
+from pairwright.functions.vectors import from_triangle, to_matrix, to_triangle
 from pairwright.models.linear import NO_FOLD, calibrate_margins
 from pairwright.models.scoring import checked_size
-from pairwright.operators.quasi_newton import minimise
-from pairwright.operators.reduction import sum_over_partitions
+from pairwright.operators.passes import CachedBatches
+from pairwright.operators.quasi_newton import minimise, refine
 from pairwright.operators.sampling import bounded_sample
 from pairwright.operators.splits import N_FOLDS, with_folds
-from pairwright.sources.storage import cached
 
 DEFAULT_LANDMARKS = 1_024
 # The hinge's kink is rounded off over this width of margins, which changes it by an eighth of that at most.
 KINK_WIDTH = 0.2
 
 _TOLERANCE = 2e-6
+# That of a starting point, from which the search goes on over all rows.
+_ROUGH_TOLERANCE = 1e-3
 # The sample from which landmarks are drawn is this much larger, and also tells how to scale the steps.
 _SAMPLE_PER_LANDMARK = 4
 _ROWS_PER_STEP = 1_024
@@ -112,28 +114,30 @@ def fit_kernel_svm(
     By default ``gamma`` is 1 over the number of inputs that vary, which suits standardised inputs. The
     probabilities are calibrated on margins from machines that were fitted without the row's fold.
     """
-    n, folded = checked_size(train), with_folds(train)
-    with cached(folded.select("id", "is_duplicate", "fold", "inputs")) as rows:
-        if gamma is None:
-            deviations = rows.select(Summarizer.std(F.col("inputs"))).first()[0]
-            gamma = 1 / max(1, int(deviations.numNonzeros()))
-        arrays = rows.withColumn("inputs", vector_to_array("inputs"))
-        sampled = bounded_sample(arrays, "id", _SAMPLE_PER_LANDMARK * n_landmarks, seed).toArrow()
-        sample = np.random.default_rng(seed).permutation(np.unique(to_matrix(sampled["inputs"]), axis=0))
-        kernel = RadialKernel(sample[:n_landmarks], gamma)
-
-        sizes = {NO_FOLD: n} | dict.fromkeys(range(N_FOLDS), n - n / N_FOLDS)
-        fitted = _solve(arrays, kernel, sample, {fold: 1 / (c * size) for fold, size in sizes.items()})
-        calibration = calibrate_margins(rows, kernel.margin(fitted[1:], F.col("fold")))
+    n, rows = checked_size(train), with_folds(train).select("id", "is_duplicate", "fold", "inputs")
+    if gamma is None:
+        deviations = rows.select(Summarizer.std(F.col("inputs"))).first()[0]
+        gamma = 1 / max(1, int(deviations.numNonzeros()))
+    arrays = rows.withColumn("inputs", vector_to_array("inputs"))
+    sampled = bounded_sample(arrays, "id", _SAMPLE_PER_LANDMARK * n_landmarks, seed).toArrow()
+    sample = np.random.default_rng(seed).permutation(np.unique(to_matrix(sampled["inputs"]), axis=0))
+    kernel = RadialKernel(sample[:n_landmarks], gamma)
+
+    sizes = {NO_FOLD: n} | dict.fromkeys(range(N_FOLDS), n - n / N_FOLDS)
+    fitted = _solve(arrays, n, kernel, sample, {fold: 1 / (c * size) for fold, size in sizes.items()})
+    calibration = calibrate_margins(rows, kernel.margin(fitted[1:], F.col("fold")))
     values = {"landmarks": kernel.landmarks.tolist(), "coefficients": fitted[0].tolist()}
     return PipelineModel([KernelScorer(**values, gamma=gamma, calibration=list(calibration))])
 
 
-def _solve(rows: DataFrame, kernel: RadialKernel, sample: np.ndarray, alphas: dict[int, float]) -> np.ndarray:
+def _solve(
+    rows: DataFrame, n_rows: int, kernel: RadialKernel, sample: np.ndarray, alphas: dict[int, float]
+) -> np.ndarray:
     """Per held-out fold, the coefficients that minimise the mean loss plus ``alpha * norm**2 / 2``.
 
     The search runs on features that are centred, decorrelated and scaled on the sample, where it needs
-    far fewer passes. That moves no optimum.
+    far fewer passes. Many rows need fewer still from the optimum of some of them, once the curvature there
+    is known. Neither moves the optimum.
     """
     basis, held_out = kernel.basis(), np.array(list(alphas))
     features = kernel.values(sample) @ basis
@@ -146,17 +150,31 @@ def _solve(rows: DataFrame, kernel: RadialKernel, sample: np.ndarray, alphas: di
     shared = rows.sparkSession.sparkContext.broadcast(kernel.landmarks)
     gamma = kernel.gamma
 
-    def evaluate(problems: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def evaluate(source: CachedBatches, problems: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
         coefficients, folds = points @ to_coefficients.T, held_out[problems]
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             return _hinge_sums(batches, RadialKernel(shared.value, gamma), coefficients, folds)
 
-        sums = sum_over_partitions(rows, summarise).reshape(len(points), -1)
+        sums = source.sum(summarise).reshape(len(points), -1)
         means, shrinking = sums[:, 1:] / np.maximum(sums[:, :1], 1), penalties[problems] * points
         return means[:, 0] + (shrinking * points).sum(axis=1) / 2, means[:, 1:] @ to_coefficients + shrinking
 
-    return minimise(evaluate, np.zeros_like(penalties), _TOLERANCE) @ to_coefficients.T
+    def curvature(source: CachedBatches, point: np.ndarray) -> np.ndarray:
+        at = to_coefficients @ point
+        total = source.sum(lambda batches: _hinge_curvature(batches, RadialKernel(shared.value, gamma), at))
+        mean = from_triangle(total / n_rows, len(at))
+        return to_coefficients.T @ mean @ to_coefficients + np.diag(penalties[0])
+
+    points = np.zeros_like(penalties)
+    with CachedBatches.of(rows) as whole:
+        if some := whole.thinned(n_rows):
+            with some:
+                points[:] = minimise(partial(evaluate, some), points[:1], _ROUGH_TOLERANCE)
+            points = refine(partial(evaluate, whole), points, curvature(whole, points[0]), _TOLERANCE)
+        else:
+            points = minimise(partial(evaluate, whole), points, _TOLERANCE)
+    return points @ to_coefficients.T
 
 
 def _hinge_sums(
@@ -177,5 +195,22 @@ def _hinge_sums(
     return sums
 
 
+def _hinge_curvature(
+    batches: Iterator[pa.RecordBatch], kernel: RadialKernel, coefficients: np.ndarray
+) -> np.ndarray:
+    """One model's summed Hessian as a triangle. Only rows within the kink add to it."""
+    total = np.zeros((len(coefficients), len(coefficients)))
+    for batch in batches:
+        bent = [np.empty((0, len(kernel.landmarks)))]
+        for some in (batch[rows] for rows in _steps(len(batch))):
+            values = kernel.values(to_matrix(some["inputs"]), np.float32)
+            signs = 2.0 * some["is_duplicate"].to_numpy() - 1
+            margins = values @ coefficients[:-1] + coefficients[-1]
+            bent.append(values[np.abs(margins - signs) < KINK_WIDTH / 2])
+        design = np.pad(np.vstack(bent), ((0, 0), (0, 1)), constant_values=1)
+        total += design.T @ design
+    return to_triangle(total) / KINK_WIDTH
+
+
 def _steps(n_rows: int) -> Iterator[slice]:
     return (slice(start, start + _ROWS_PER_STEP) for start in range(0, n_rows, _ROWS_PER_STEP))

@@ -17,6 +17,8 @@ _MAX_PASSES = 1_000
 _REMEMBERED_STEPS = 50
 # A step must gain this share of what its slope promises.
 _SUFFICIENT_GAIN = 1e-4
+# Keeps the first steps short along directions in which the start happens to be flat.
+_LEAST_CURVATURE = 1e-2
 
 
 def minimise(evaluate: Evaluate, starts: np.ndarray, tolerance: float) -> np.ndarray:
@@ -36,6 +38,18 @@ def minimise(evaluate: Evaluate, starts: np.ndarray, tolerance: float) -> np.nda
     raise RuntimeError(f"{len(descents)} problems did not converge in {_MAX_PASSES} passes")
 
 
+def refine(evaluate: Evaluate, starts: np.ndarray, hessian: np.ndarray, tolerance: float) -> np.ndarray:
+    """``minimise`` on axes on which one ``hessian``, which all problems roughly share, is the identity."""
+    curvatures, axes = np.linalg.eigh(hessian)
+    axes /= np.sqrt(np.maximum(curvatures, _LEAST_CURVATURE))
+
+    def on_axes(problems: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        objectives, gradients = evaluate(problems, starts[problems] + moves @ axes.T)
+        return objectives, gradients @ axes
+
+    return starts + minimise(on_axes, np.zeros_like(starts), tolerance) @ axes.T
+
+
 def _descend(point: np.ndarray, tolerance: float) -> Generator[np.ndarray, tuple, np.ndarray]:
     """Yield points to try, take their objective and gradient, and return the last accepted one."""
     (objective, gradient), history = (yield point), deque(maxlen=_REMEMBERED_STEPS)

@@ -5,7 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairwright.models import linear
-from pairwright.operators import newton
+from pairwright.models.kernel import fit_kernel_svm
+from pairwright.models.scoring import score
+from pairwright.operators import newton, passes
+from pairwright.operators.passes import CachedBatches
+from pairwright.operators.reduction import sum_over_partitions
 from tests import brute_force
 from tests.support import columns_of, plan_of, training_rows
 
@@ -42,3 +46,35 @@ def test_held_out_margins_need_no_interpreted_loop_over_the_inputs(spark):
     scored = [columns_of(linear.LinearScorer(each, keeps_margin=True).transform(folded)) for each in per_fold]
     assert columns_of(margins)["margin"].tolist() == [scored[row % 3]["margin"][row] for row in range(30)]
     assert "lambdafunction" not in plan_of(margins)
+
+
+def test_cached_batches_add_up_exactly_like_their_rows(spark):
+    def summarise(batches):
+        return sum((np.sin(batch["id"].to_numpy()[:, None] * [1, 2]).sum(0) for batch in batches), np.ones(2))
+
+    rows = spark.range(0, 100, numPartitions=20).where("id >= 10")
+    with CachedBatches.of(rows) as batches:
+        assert batches.sum(summarise).tolist() == sum_over_partitions(rows, summarise).tolist()
+
+
+@pytest.fixture(scope="module")
+def noisy(spark):
+    generator = np.random.default_rng(2)
+    x = generator.normal(size=(20_000, 3))
+    labels = generator.random(len(x)) < brute_force.sigmoid(3 * x[:, 0] + x[:, 1] ** 2 - 1)
+    return training_rows(spark, x, labels).localCheckpoint()
+
+
+def plain_and_started(fit, rows, monkeypatch):
+    """Without and with a rough start: the probabilities, and the number of passes over all rows."""
+    read, add_up = [], CachedBatches.sum
+    monkeypatch.setattr(CachedBatches, "sum", lambda *given: read.append(given[0]) or add_up(*given))
+    for n_rough in (rows.count(), 2_000):
+        monkeypatch.setattr(passes, "ROUGH_FIT_ROWS", n_rough)
+        yield columns_of(score(fit(rows), rows))["probability"], read.count(read[-1])
+
+
+def test_a_rough_start_gives_the_same_kernel_machine_in_fewer_passes(noisy, monkeypatch):
+    fits = plain_and_started(lambda rows: fit_kernel_svm(rows, n_landmarks=20), noisy, monkeypatch)
+    (expected, n_plain), (found, n_started) = fits
+    assert np.abs(found - expected).mean() < 2e-3 and n_started < 0.7 * n_plain
