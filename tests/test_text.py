@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pairwright.functions import alignment
 from pairwright.functions.alignment import common_lengths, subsequence_length, substring_length
 from pairwright.functions.markup import strip_html
 from pairwright.functions.stemming import porter_stem, stem_tokens
@@ -148,6 +149,19 @@ def test_alignment_beyond_one_byte_of_length_and_alphabet():
     assert measured.to_dict("records") == [brute_force.common_lengths(*pair) for pair in pairs]
 
 
+@pytest.mark.parametrize("n_rare", [0, 600])
+def test_a_subsequence_alone_needs_no_comparison_of_all_substrings(monkeypatch, n_rare):
+    chance = random.Random(3)
+    alphabet = "abc" * 200 + "".join(map(chr, range(0x4E00, 0x4E00 + n_rare)))
+    sizes = [(0, 5), (62, 63), (63, 64), (64, 126), (100, 127), (190, 255), (250, 256), (3, 900), (700, 800)]
+    pairs = [tuple("".join(chance.choices(alphabet, k=n)) for n in size) for size in sizes * 2]
+    left, right = map(pd.Series, zip(*pairs, ("a" * 130, "a" * 200), ("ab", "b" + "c" * 200 + "a")))
+    expected = common_lengths.func(left, right)["subsequence"].tolist()
+
+    monkeypatch.setattr(alignment, "_comb", None)
+    assert subsequence_length.func(left, right).tolist() == expected
+
+
 def test_masks_hit_only_words_at_the_asked_rate(spark, larger_dir):
     rows = records(text.mask_tokens(spark, larger_dir))
     hits = {}
