@@ -192,3 +192,20 @@ def test_a_growing_vocabulary_does_not_fill_the_memory_of_a_worker():
     finally:
         tracemalloc.stop()
     assert kept < 16 * 2**20
+
+
+def aligned_in_little_memory(align):
+    """The result for a large batch, which must take less memory than its texts would as code points."""
+    left, right = pd.Series(["ab" * 50] * 40_000), pd.Series(["ba" * 50] * 40_000)
+    tracemalloc.start()
+    try:
+        lengths = align.func(left, right)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * 200 * 40_000
+    return lengths
+
+
+def test_subsequences_of_a_large_batch_take_little_memory():
+    assert set(aligned_in_little_memory(subsequence_length)) == {99}
