@@ -209,3 +209,7 @@ def aligned_in_little_memory(align):
 
 def test_subsequences_of_a_large_batch_take_little_memory():
     assert set(aligned_in_little_memory(subsequence_length)) == {99}
+
+
+def test_substrings_of_a_large_batch_take_little_memory():
+    assert set(aligned_in_little_memory(substring_length)) == {99}
