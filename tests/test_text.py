@@ -213,3 +213,7 @@ def test_subsequences_of_a_large_batch_take_little_memory():
 
 def test_substrings_of_a_large_batch_take_little_memory():
     assert set(aligned_in_little_memory(substring_length)) == {99}
+
+
+def test_best_windows_of_a_large_batch_take_little_memory():
+    assert set(aligned_in_little_memory(common_lengths)["best_window"]) == {99}
